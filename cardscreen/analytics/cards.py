@@ -2,48 +2,49 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions.times import DAY, HOUR, seconds_between
 from cardscreen.functions.values import cents, finite, is_fraud, is_genuine
 from cardscreen.operators.joins import lookup
-from cardscreen.operators.timeline import Timeline, last_known, previous_row, running_max, running_sum
+from cardscreen.operators.timeline import Timeline, last_known, next_row, previous_row, running_max, running_sum
 
 _IN_TIME = ("txn_ts", "seq")
-_EXACT_MONEY = "decimal(18, 6)"
+# Taking a larger amount off a running total could leave cents behind, so such amounts have a total of their own.
+_OUTSIZED = 1e8
 
 
 def card_velocity(clean: DataFrame) -> DataFrame:
     """For each transaction, its card's count, spending and distinct terminals in the hour and day before.
 
-    A sliding window costs the square of a busy card's rate. Instead, activity is added when it enters a window
-    and taken off when it leaves, and each transaction reads the running totals: one sort, at any rate.
+    A sliding window costs the square of a busy card's rate. Instead every transaction becomes four events: it
+    reads the running totals, joins them a second later, and leaves them an hour and a day after that.
     """
     txns = clean.select("seq", "card_id", "pos_id", "amount", F.unix_seconds("txn_ts").alias("at"))
-    parts = [txns.select("seq", "card_id", "at"), _spending_changes(txns), _terminal_changes(txns)]
-    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    totals = Timeline.of(events, ["card_id"], ["at", "seq"], census=txns).add(
-        txns_1h=running_sum(F.col("in_hour")),
-        txns_24h=running_sum(F.col("in_day")),
-        exact_24h=running_sum(F.col("exact")),
-        outsized_24h=running_sum(F.col("outsized")),
-        outsized_txns_24h=running_sum(F.col("outsized_txns")),
-        terminals_24h=running_sum(F.col("terminals")),
-        previous=running_max(F.col("seen")),
-    )
-    outsized = F.when(F.col("outsized_txns_24h") > 0, F.col("outsized_24h")).otherwise(0.0)
-    return totals.rows().dropna(subset=["seq"]).select(
-        "seq",
-        "card_id",
-        F.zeroifnull("txns_1h").alias("txns_1h"),
-        F.zeroifnull("txns_24h").alias("txns_24h"),
-        cents(F.zeroifnull("exact_24h").cast("double") + outsized).alias("amount_24h"),
-        F.zeroifnull("terminals_24h").alias("terminals_24h"),
-        (F.col("at") - F.col("previous")).alias("seconds_since_prev"),
+    age = F.col("age")
+    events = _mark_terminal_stays(txns).withColumn("age", F.explode(F.lit([0, 1, HOUR + 1, DAY + 1])))
+    joins, leaves_hour, leaves_day = (age == 1), (age == HOUR + 1), (age == DAY + 1)
+
+    def change(enters: Column, exits: Column) -> Column:
+        return F.when(enters, 1).when(exits, -1).otherwise(0)
+
+    in_day, outsized = change(joins, leaves_day), F.abs("amount") >= _OUTSIZED
+    ordered = events.withColumns({"at": F.col("at") + age, "reads": age == 0})
+    census = txns.withColumn("reads", F.explode(F.lit([False, True])))
+    totals = Timeline.of(ordered, ["card_id"], ["at", "reads", "seq"], census).add(
+        txns_1h=running_sum(change(joins, leaves_hour)),
+        txns_24h=running_sum(in_day),
+        usual_amount=running_sum(F.when(outsized, 0.0).otherwise(in_day * F.col("amount"))),
+        outsized_amount=running_sum(F.when(outsized, in_day * F.col("amount"))),
+        outsized_txns=running_sum(F.when(outsized, in_day)),
+        terminals_24h=running_sum(change(joins & F.col("opens_stay"), leaves_day & F.col("closes_stay"))),
+        previous=running_max(F.when(joins, F.col("at") - 1)),
     )
+    amount = F.col("usual_amount") + F.when(F.col("outsized_txns") > 0, F.col("outsized_amount")).otherwise(0.0)
+    since = (F.col("at") - F.col("previous")).alias("seconds_since_prev")
+    readings = totals.rows().where("reads")
+    return readings.select("seq", "card_id", "txns_1h", "txns_24h", cents(amount).alias("amount_24h"), "terminals_24h", since)
 
 
 def double_charges(clean: DataFrame, max_gap_seconds: int = 120) -> DataFrame:
@@ -115,41 +116,15 @@ def member_exposure(verdicts: DataFrame, members: DataFrame, scores: DataFrame)
     return by_member.join(scores, "member_id", "left").select("member_id", "cards", "credit_score", *totals)
 
 
-def _spending_changes(txns: DataFrame) -> DataFrame:
-    """For each card and second, what enters the windows a second later and leaves them an hour or a day later.
+def _mark_terminal_stays(txns: DataFrame) -> DataFrame:
+    """Mark the first and last of each chain of a card's visits to one terminal that are at most a day apart.
 
-    Decimals take an amount off again without a trace. The few amounts too large for them are kept apart, so
-    that their rounding errors leave with them.
+    The terminal counts for the card from when the first joins the day's window until the last leaves it.
     """
-    exact = F.col("amount").try_cast(_EXACT_MONEY)
-    seconds = txns.groupBy("card_id", "at").agg(
-        F.count("*").alias("in_day"),
-        F.sum(exact).alias("exact"),
-        F.sum(F.when(exact.isNull(), F.col("amount"))).alias("outsized"),
-        F.count_if(exact.isNull()).alias("outsized_txns"),
-    )
-    age = F.col("age")
+    visits = Timeline.of(txns, ["card_id", "pos_id"], ["at", "seq"]).add(before=previous_row("at"), after=next_row("at"))
 
-    def change(name: str, leaves_after: int) -> Column:
-        return F.when(age == 0, F.col(name)).when(age == leaves_after, -F.col(name))
+    def no_visit_within_a_day(side: str) -> Column:
+        return F.col("pos_id").isNotNull() & F.coalesce(F.abs(F.col(side).at - F.col("at")) > DAY, F.lit(True))
 
-    return seconds.withColumn("age", F.explode(F.lit([0, HOUR, DAY]))).select(
-        "card_id",
-        (F.col("at") + age + 1).alias("at"),
-        F.col("at").alias("seen"),
-        change("in_day", HOUR).alias("in_hour"),
-        *(change(name, DAY).alias(name) for name in ("in_day", "exact", "outsized", "outsized_txns")),
-    )
-
-
-def _terminal_changes(txns: DataFrame) -> DataFrame:
-    """When each terminal starts and stops counting for its card.
-
-    One calendar day's visits count from the first until 24 hours after the last, or until the next day's take
-    over. The window holds one row for each day, however often the card comes.
-    """
-    days = txns.dropna(subset=["pos_id"]).groupBy("card_id", "pos_id", F.floor(F.col("at") / DAY))
-    spans = days.agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    next_visit = F.lead("first").over(Window.partitionBy("card_id", "pos_id").orderBy("first"))
-    bounded = spans.withColumn("until", F.least(F.col("last") + DAY, next_visit))
-    return bounded.selectExpr("card_id", "stack(2, first + 1, 1, until + 1, -1) AS (at, terminals)")
+    marks = [no_visit_within_a_day("before").alias("opens_stay"), no_visit_within_a_day("after").alias("closes_stay")]
+    return visits.rows().select("seq", "card_id", "amount", "at", *marks)

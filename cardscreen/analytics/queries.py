@@ -71,7 +71,7 @@ def travel_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each of the history's speed verdicts."""
     data = Dataset(spark, data_dir)
-    verdicts = data.history_verdicts().select("seq", "card_id", "postcode", "txn_ts", "outcome", "reason")
+    verdicts = data.history_verdicts("seq", "card_id", "postcode", "txn_ts")
     return travel.speed_evidence(materialize(verdicts), data.directory())
 
 
@@ -107,7 +107,7 @@ def member_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's approved and flagged spending."""
     data = Dataset(spark, data_dir)
-    return cards.member_exposure(data.history_verdicts(), data.table("card_member"), data.scores())
+    return cards.member_exposure(data.history_verdicts("card_id", "amount"), data.table("card_member"), data.scores())
 
 
 def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,14 +162,13 @@ def propagate_fraud_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_review_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each day's 100 cards with the most money flagged, as exported to ``output`` in one folder for each date."""
-    queue = review.review_queue(Dataset(spark, data_dir).message_verdicts("arrived_at"))
+    queue = review.review_queue(Dataset(spark, data_dir).message_verdicts("seq", "card_id", "amount", "arrived_at"))
     return Table(spark, output or scratch_path(spark, "queue")).replace(queue, partition_by=["review_date"])
 
 
 def sample_verdicts_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 200 history rows for each kind of verdict."""
-    verdicts = Dataset(spark, data_dir).history_verdicts().select("seq", "card_id", "reason")
-    return review.audit_sample(materialize(verdicts))
+    return review.audit_sample(materialize(Dataset(spark, data_dir).history_verdicts("seq", "card_id")))
 
 
 def fraud_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:

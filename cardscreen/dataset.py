@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardscreen import schemas
 from cardscreen.operators.rules import Rules
 from cardscreen.operators.scoring import score_batch
 from cardscreen.operators.travel import postcode_directory
@@ -15,23 +16,23 @@ from cardscreen.plans.profiles import card_limits
 from cardscreen.sources.messages import decode_transactions
 from cardscreen.store.scratch import materialize
 
-_SCREENED = ("seq", "card_id", "amount", "postcode")
+_SCREENED = ("seq", "card_id", "amount", "postcode", "txn_ts")
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The input tables, each stored as ``<folder>/<name>.parquet``. The README lists their columns."""
+    """The input tables, each stored as ``<folder>/<name>.parquet``."""
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """One table as it was delivered."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        """One table as it was delivered, with the columns that ``schemas.EXTRACTS`` declares."""
+        return self.spark.read.schema(schemas.ddl(schemas.EXTRACTS[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def scores(self) -> DataFrame:
-        """Each member's ``credit_score`` and ``ucl``."""
-        return project_member_scores(self.table("member_score"))
+        """Each member's ``credit_score`` and ``ucl``. The file's own columns are read, so missing limits are noticed."""
+        return project_member_scores(self.spark.read.parquet(f"{self.folder}/member_score.parquet"))
 
     def limits(self) -> DataFrame:
         """Each card's ``credit_score`` and ``ucl`` according to the register and the scores."""
@@ -54,11 +55,10 @@ class Dataset:
         return decode_transactions(self.table("txn_messages")).drop("payload")
 
     def history_verdicts(self, *columns: str, rules: Rules = Rules()) -> DataFrame:
-        """The raw history, screened by the members' current scores and limits, keeping those further columns."""
-        txns = self.table("txn_history").select(*_SCREENED, "transaction_dt", *columns)
-        return score_batch(txns, self.limits(), self.directory(), rules)
+        """Those columns of the raw history, with its verdicts by the members' current scores and limits."""
+        return score_batch(self.table("txn_history"), self.limits(), self.directory(), rules, keep=columns)
 
     def message_verdicts(self, *columns: str) -> DataFrame:
-        """The verdicts that stream screening gives the messages, keeping those further columns."""
-        txns = materialize(self.decoded().select(*_SCREENED, "txn_ts", *columns))
-        return score_batch(txns, self.table("card_lookup"), self.directory())
+        """Those columns of the decoded messages, with the verdicts that stream screening gives them."""
+        txns = materialize(self.decoded().select(*dict.fromkeys([*_SCREENED, *columns])))
+        return score_batch(txns, self.table("card_lookup"), self.directory(), keep=columns)

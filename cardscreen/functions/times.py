@@ -12,12 +12,19 @@ DAY = 86400
 # Terminals send day-first text without a zone, such as 31-01-2024 23:05:09. Only the year must be padded.
 _SHAPE = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 _PATTERN_WITH_ZONE = "d-M-yyyy H:m:sX"
+_PADDED_LENGTH = 19
 
 
 def parse_time(text: Column | str) -> Column:
-    """The instant that day-first text names, or null unless it is a real date and time."""
+    """The instant that day-first text names, or null unless it is a real date and time.
+
+    Nearly all times are fully padded. Those are reordered and cast, which is much faster than a pattern.
+    """
+    year, month, day, clock = (F.substring(text, *place) for place in ((7, 4), (3, 4), (1, 2), (11, 9)))
+    reordered = F.concat(year, month, day, clock, F.lit("Z")).try_cast("timestamp_ltz")
     parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(_PATTERN_WITH_ZONE))
-    return F.when(F.rlike(text, F.lit(_SHAPE)), parsed)
+    instant = F.when(F.octet_length(text) == _PADDED_LENGTH, reordered).otherwise(parsed)
+    return F.when(F.rlike(text, F.lit(_SHAPE)), instant)
 
 
 def format_time(instant: Column | str) -> Column:

@@ -47,7 +47,7 @@ def learn_fraud_classifier(
 def tune_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model settings compared on successive months, and the best of them compared with the fixed rules."""
     data = Dataset(spark, data_dir)
-    return tuning.tune(_features(data), data.history_verdicts())
+    return tuning.tune(_features(data), data.history_verdicts("seq"))
 
 
 def explain_model_alerts(spark: SparkSession, data_dir: str, cutoff: datetime = _CUTOFF) -> DataFrame:

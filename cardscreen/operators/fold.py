@@ -12,65 +12,95 @@ That typically takes two passes, and at worst one for each block; the result is
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardscreen.operators.skew import BLOCK, split_busy_keys
-from cardscreen.operators.walks import Walk, end_states, walk_rows
+from cardscreen.operators.skew import BLOCK, Cuts
+from cardscreen.operators.walks import OPENS, Walk, Walker
+from cardscreen.store.scratch import pin_partitions
 
 Piece = tuple[int, int]
-"""A busy key and the number of one of its blocks."""
-
-
-def fold_by_key(
-    rows: DataFrame, key: str, order: Sequence[str], walks: Sequence[Walk], census: DataFrame | None = None
-) -> DataFrame:
-    """Run the walks side by side over each key's rows in ``order``, and add the columns that they produce.
-
-    ``key`` is an integer column. Rows with a null key belong to no sequence and are spread over all tasks.
-    ``census`` is as in ``split_busy_keys``.
-    """
-    keyed = (rows if census is None else census).dropna(subset=[key])
-    ordinary, blocks = split_busy_keys(rows, [key], order, keyed)
-    produced = [field for walk in walks for field in walk.produces]
-
-    def walked(arranged: DataFrame, block: str | None, entries: dict[Piece, str]) -> DataFrame:
-        task = partial(walk_rows, walks=walks, key=key, block=block, entries=entries)
-        return arranged.mapInArrow(task, StructType([*arranged.schema, *produced]))
-
-    keyless = F.when(F.col(key).isNull(), F.xxhash64(*order))
-    result = walked(ordinary.repartition(key, keyless).sortWithinPartitions(key, *order), None, {})
-    if blocks is None:
-        return result
-    return result.unionByName(walked(blocks, BLOCK, _settle_entry_states(blocks, key, walks)).drop(BLOCK))
-
-
-def _settle_entry_states(blocks: DataFrame, key: str, walks: Sequence[Walk]) -> dict[Piece, str]:
+"""A busy key's hash, and the number of one of its blocks."""
+
+_PIECE = ("_key", BLOCK)
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """Rows on their way into a recurrence, with those of busy keys kept apart from the ordinary ones."""
+
+    key: str
+    order: Sequence[str]
+    cuts: Cuts | None
+    ordinary: DataFrame
+    busy: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], census: DataFrame | None = None) -> Sequences:
+        """Each key's rows in ``order``. ``census`` is as in ``Timeline.of``."""
+        cuts = Cuts.find(rows if census is None else census, [key], order)
+        if cuts is None:
+            return cls(key, order, None, rows, None)
+        return cls(key, order, cuts, rows.where(~cuts.is_busy), rows.where(cuts.is_busy))
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
+        """Apply a step that treats each row on its own."""
+        return replace(self, ordinary=step(self.ordinary), busy=step(self.busy) if self.cuts else None)
+
+    def join(self, table: DataFrame) -> Sequences:
+        """Add the columns of a table with one row per key, at no cost of a further shuffle of the rows.
+
+        Ordinary keys are not skewed, so their join shares the shuffle of ``fold``. The table's rows for busy
+        keys are broadcast: ``Cuts`` bounds their number.
+        """
+        busy = self.busy.join(F.broadcast(table.where(self.cuts.is_busy)), self.key, "left") if self.cuts else None
+        return replace(self, ordinary=self.ordinary.join(table, self.key, "left"), busy=busy)
+
+    def fold(self, walks: Sequence[Walk], keep: Sequence[str]) -> DataFrame:
+        """Run the walks side by side. The result has the columns ``keep`` and those that the walks produce."""
+        walker = Walker(walks, keep)
+        schema = StructType([*self.ordinary.select(*keep).schema, *(field for walk in walks for field in walk.produces)])
+        result = self._arranged(self.ordinary, [self.key]).select(walker.needs).mapInArrow(walker.rows, schema)
+        if self.cuts is None:
+            return result
+
+        spread = self.cuts.assign(self.busy).repartitionById(self.cuts.block_count, BLOCK)
+        arranged = self._arranged(spread, [self.key, BLOCK]).withColumn("_key", F.xxhash64(self.key))
+        blocks = pin_partitions(arranged.select(*walker.needs, *_PIECE))
+        settled = Walker(walks, keep, _PIECE, _settle_entry_states(blocks, walks))
+        return result.union(blocks.mapInArrow(settled.rows, schema))
+
+    def _arranged(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The window obliges Spark to keep each group in one task, which a repartition after a join does not."""
+        opens = F.row_number().over(Window.partitionBy(*group).orderBy(*self.order)) == 1
+        return rows.withColumn(OPENS, opens).sortWithinPartitions(*group, *self.order)
+
+
+def _settle_entry_states(blocks: DataFrame, walks: Sequence[Walk]) -> dict[Piece, str]:
     """The state, as JSON, in which a single pass over the whole key would enter each block.
 
     Only one small state for each block and pass leaves the executors.
     """
     fresh = json.dumps([None] * len(walks))
-    narrow = blocks.select(key, BLOCK, *dict.fromkeys(column for walk in walks for column in walk.reads))
     ends: dict[Piece, dict[str, str]] = {}
     entries: dict[Piece, str] = {}
-    unsettled = narrow
+    unsettled = blocks
     while True:
-        task = partial(end_states, walks=walks, key=key, block=BLOCK, entries=entries)
-        for row in unsettled.mapInArrow(task, "key BIGINT, block INT, state STRING").collect():
-            piece = (row.key, row.block)
-            ends.setdefault(piece, {})[entries.get(piece, fresh)] = row.state
+        walker = Walker(walks, _PIECE, _PIECE, entries)
+        results = unsettled.select(walker.needs).mapInArrow(walker.end_states, "key BIGINT, block INT, state STRING")
+        for key, block, state in results.collect():
+            ends.setdefault((key, block), {})[entries.get((key, block), fresh)] = state
         entries = _chain(ends, fresh)
-        numbers = {number for (value, number), state in entries.items() if state not in ends[value, number]}
+        numbers = {block for (key, block), state in entries.items() if state not in ends[key, block]}
         if not numbers:
             return entries
-        unsettled = narrow.where(F.col(BLOCK).isin(list(numbers)))
+        unsettled = blocks.where(F.col(BLOCK).isin(list(numbers)))
 
 
 def _chain(ends: dict[Piece, dict[str, str]], fresh: str) -> dict[Piece, str]:

@@ -34,25 +34,25 @@ def low_score(min_score: int = Rules.min_score) -> Column:
     return F.coalesce("credit_score", F.lit(0)) < min_score
 
 
-def first_reason(is_over_limit: Column, is_low_score: Column, is_too_fast: Column) -> Column:
-    """Why a transaction is not genuine, or null if it is.
+def first_reason(is_over_limit: Column, is_low_score: Column, is_too_fast: Column | None = None) -> Column:
+    """Why a transaction is not genuine, or null if it is. Without ``is_too_fast``, null means that only speed can tell.
 
     The time is checked only when the speed rule needs it, so an over-limit purchase with a broken date is
     still reported as fraud.
     """
-    return (
+    early = (
         F.when(F.col("card_id").isNull(), "no_card")
         .when(F.col("amount").isNull() | F.isnan("amount"), "bad_amount")
         .when(is_over_limit, "over_limit")
         .when(is_low_score, "low_score")
         .when(F.col("txn_ts").isNull(), "bad_timestamp")
-        .when(is_too_fast, "too_fast")
     )
+    return early if is_too_fast is None else early.when(is_too_fast, "too_fast")
 
 
-def reaches_speed_rule(rules: Rules) -> Column:
-    """Whether nothing before the speed rule decides the transaction."""
-    return first_reason(over_limit(rules.limit_factor), low_score(rules.min_score), F.lit(False)).isNull()
+def reason_before_speed(rules: Rules) -> Column:
+    """The reason of a transaction with its profile that is decided without the speed rule; otherwise null."""
+    return first_reason(over_limit(rules.limit_factor), low_score(rules.min_score))
 
 
 def verdict() -> Column:

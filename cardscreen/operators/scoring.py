@@ -12,25 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.functions.geo import EARTH_RADIUS_KM
+from cardscreen.functions.geo import KM_PER_DEGREE
 from cardscreen.functions.times import parse_time
-from cardscreen.operators.fold import fold_by_key
+from cardscreen.operators.fold import Sequences
 from cardscreen.operators.joins import lookup
-from cardscreen.operators.rules import (
-    Rules,
-    classify,
-    first_reason,
-    flag_low_score,
-    flag_over_limit,
-    low_score,
-    reaches_speed_rule,
-)
+from cardscreen.operators.rules import Rules, classify, first_reason, flag_low_score, flag_over_limit
 from cardscreen.operators.travel import geocode
-from cardscreen.operators.walks import POSITION, START_POSITION, AdaptiveLimitWalk, SpeedLimit, SpeedWalk
+from cardscreen.operators.walks import START_POSITION, AdaptiveLimitWalk, SpeedLimit, SpeedWalk
 
 CONTROL_WINDOW = 10
 CONTROL_DEVIATIONS = 3
+
 _LIMITS = ("credit_score", "ucl", "recent_amounts")
+_CLASSIFIED_BY = ("card_id", "amount", "txn_ts")
 
 
 def attach_profile(txns: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -39,49 +33,55 @@ def attach_profile(txns: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup(txns, known, "card_id").fillna({"has_profile": False})
 
 
-def prepare(txns: DataFrame, profiles: DataFrame | None, directory: DataFrame) -> DataFrame:
-    """Add what the rules look at: the time and place of each transaction, and its card's profile.
+def score_batch(
+    txns: DataFrame,
+    profiles: DataFrame | None,
+    directory: DataFrame,
+    rules: Rules = Rules(),
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """Screen a bounded set of transactions, each card's in ``seq`` order. See ``prepare`` for the inputs.
 
-    ``profiles`` gives ``credit_score`` and ``ucl``, unless the transactions bring their own. If it has
-    ``postcode`` and ``transaction_dt``, they are where each card starts; otherwise cards start nowhere.
+    Every row comes back with ``outcome``, ``reason`` and ``geo_skipped``, and with the columns ``keep``: by
+    default its own and ``txn_ts``, ``credit_score`` and ``ucl``. Spark cannot prune columns across the
+    recurrence, so naming fewer makes it cheaper.
     """
-    rows = geocode(txns, directory)
-    if "txn_ts" not in rows.columns:
-        rows = rows.withColumn("txn_ts", parse_time("transaction_dt"))
-    if profiles is not None:
-        limits = [column for column in _LIMITS if column in profiles.columns and column not in txns.columns]
-        rows = lookup(rows, _starting_points(profiles, limits, directory), "card_id")
-    nowhere = {column: F.lit(None).cast("double") for column in START_POSITION if column not in rows.columns}
-    return rows.withColumns({"seconds": F.unix_seconds("txn_ts"), **nowhere})
+    kept = [*txns.columns, "txn_ts", "credit_score", "ucl"] if keep is None else keep
+    return judge_prepared(prepare(txns, profiles, directory), rules, kept)
 
 
-def speed_limit(rules: Rules) -> SpeedLimit:
-    """The speed rule's threshold, in the form that the walks take."""
-    return SpeedLimit(rules.max_kmh, EARTH_RADIUS_KM)
-
-
-def apply_speed_rule(
-    prepared: DataFrame, rules: Rules, order: Sequence[str] = ("seq",), census: DataFrame | None = None
-) -> DataFrame:
-    """Add ``too_fast`` and ``geo_skipped`` to prepared rows, taking each card's rows in ``order``."""
-    marked = prepared.withColumn("eligible", reaches_speed_rule(rules))
-    return fold_by_key(marked, "card_id", order, [SpeedWalk(speed_limit(rules))], census).drop("eligible")
+def prepare(
+    txns: DataFrame,
+    profiles: DataFrame | None,
+    directory: DataFrame,
+    order: Sequence[str] = ("seq",),
+    census: DataFrame | None = None,
+) -> Sequences:
+    """Each card's transactions, with what the rules look at: their time and place, and the card's profile.
 
+    ``txns`` has ``seq``, ``card_id``, ``amount``, ``postcode``, and ``transaction_dt`` or ``txn_ts``.
+    ``profiles`` gives ``credit_score`` and ``ucl``; without it the transactions bring their own. If it has
+    ``postcode`` and ``transaction_dt``, they are where each card starts; otherwise cards start nowhere.
+    """
+    timed = txns if "txn_ts" in txns.columns else txns.withColumn("txn_ts", parse_time("transaction_dt"))
+    starts = None if profiles is None else _starting_points(profiles, directory)
+    given = [] if starts is None else starts.columns
+    nowhere = {column: F.lit(None).cast("double") for column in START_POSITION if column not in given}
+    placed = geocode(timed, directory).withColumns({"seconds": F.unix_seconds("txn_ts"), **nowhere})
+    cards = Sequences.of(placed, "card_id", order, timed if census is None else census)
+    return cards if starts is None else cards.join(starts)
 
-def judge_prepared(prepared: DataFrame, rules: Rules, census: DataFrame | None = None) -> DataFrame:
-    """Apply all three rules to prepared rows, and leave their verdicts in place of the working columns."""
-    walked = apply_speed_rule(prepared, rules, census=census)
-    flagged = flag_low_score(flag_over_limit(walked, rules.limit_factor), rules.min_score)
-    return classify(flagged).drop(*POSITION, *START_POSITION)
 
+def judge_prepared(cards: Sequences, rules: Rules, keep: Sequence[str]) -> DataFrame:
+    """Apply all three rules to the result of ``prepare``."""
 
-def score_batch(txns: DataFrame, profiles: DataFrame | None, directory: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Screen a bounded set of transactions, each card's in ``seq`` order.
+    def flag(rows: DataFrame) -> DataFrame:
+        flagged = flag_low_score(flag_over_limit(rows, rules.limit_factor), rules.min_score)
+        return flagged.withColumn("eligible", first_reason(F.col("over_limit"), F.col("low_score")).isNull())
 
-    Every row is kept, and gains ``txn_ts``, ``credit_score``, ``ucl``, ``geo_skipped``, ``outcome`` and
-    ``reason``. All columns of ``txns`` travel through the shuffle, so select the needed ones first.
-    """
-    return judge_prepared(prepare(txns, profiles, directory), rules, census=txns)
+    walk = SpeedWalk(speed_limit(rules), skipped="geo_skipped")
+    walked = cards.map(flag).fold([walk], _unique(*keep, *_CLASSIFIED_BY, "over_limit", "low_score"))
+    return classify(walked).select(*_unique(*keep), "outcome", "reason", "geo_skipped")
 
 
 def score_adaptively(txns: DataFrame, profiles: DataFrame, directory: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -91,21 +91,29 @@ def score_adaptively(txns: DataFrame, profiles: DataFrame, directory: DataFrame,
     first. Once there are ``CONTROL_WINDOW`` of them, the limit is their mean plus ``CONTROL_DEVIATIONS``
     standard deviations, to the cent. The result's ``ucl`` is the limit that was in force before each row.
     """
-    prepared = prepare(txns, profiles, directory).withColumns(
-        {
-            "start_ucl": F.coalesce("ucl", F.lit(0.0)) * rules.limit_factor,
-            "eligible": first_reason(F.lit(False), low_score(rules.min_score), F.lit(False)).isNull(),
-        }
-    )
+    inputs = {
+        "start_ucl": F.coalesce("ucl", F.lit(0.0)) * rules.limit_factor,
+        "eligible": first_reason(F.lit(False), F.col("low_score")).isNull(),
+    }
+    cards = prepare(txns, profiles, directory).map(lambda rows: flag_low_score(rows, rules.min_score).withColumns(inputs))
     walk = AdaptiveLimitWalk(speed_limit(rules), CONTROL_WINDOW, CONTROL_DEVIATIONS)
-    walked = fold_by_key(prepared, "card_id", ["seq"], [walk], census=txns)
-    limited = walked.withColumn("ucl", F.when(F.col("card_id").isNotNull(), F.col("ucl_used")))
-    flagged = flag_low_score(flag_over_limit(limited), rules.min_score)
-    return classify(flagged).drop(*POSITION, *START_POSITION, "start_ucl", "recent_amounts", "eligible", "ucl_used")
+    walked = cards.fold([walk], _unique(*txns.columns, *_CLASSIFIED_BY, "credit_score", "low_score"))
+    limited = walked.withColumn("ucl", F.when(F.col("card_id").isNotNull(), F.col("ucl_used"))).drop("ucl_used")
+    return classify(flag_over_limit(limited))
+
+
+def speed_limit(rules: Rules) -> SpeedLimit:
+    """The speed rule's threshold, in the form that the walks take."""
+    return SpeedLimit(rules.max_kmh, KM_PER_DEGREE)
 
 
-def _starting_points(profiles: DataFrame, limits: Sequence[str], directory: DataFrame) -> DataFrame:
+def _starting_points(profiles: DataFrame, directory: DataFrame) -> DataFrame:
+    limits = [column for column in _LIMITS if column in profiles.columns]
     if "transaction_dt" not in profiles.columns:
         return profiles.select("card_id", *limits)
     since = F.unix_seconds(parse_time("transaction_dt")).alias("start_seconds")
     return geocode(profiles, directory, prefix="start_").select("card_id", *limits, since, "start_lat", "start_lon")
+
+
+def _unique(*columns: str) -> list[str]:
+    return list(dict.fromkeys(columns))

@@ -8,42 +8,61 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscreen.store.scratch import pin_partitions
-
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.cardscreen.blockRows"
 _DEFAULT_BLOCK_ROWS = 50_000
+_BLOCKS_PER_TASK = 4
+_SAMPLES_PER_BLOCK = 16
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Which keys are busy, and where their rows are cut. Cuts decide how work is spread, never a result."""
+
+    is_busy: Column
+    """Whether a row's key is busy. It reads only the key columns."""
+    position: Column
+    """A row's place in the order of all busy keys' rows."""
+    points: DataFrame
+    """One row, with the sorted array of the positions at which a new block begins."""
+    block_count: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts | None:
+        """Count the keys and sample the busy ones; None if no key is busy.
+
+        A key is busy when it has more rows than ``spark.cardscreen.blockRows``. There are at most four busy
+        keys and four blocks for each task of a shuffle, so what is fetched here follows the size of the cluster
+        and not of the data, and a key that is passed over holds less than a quarter of an average task.
+        """
+        spark = rows.sparkSession
+        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
+        most = _BLOCKS_PER_TASK * _task_count(spark)
+        fingerprint = F.xxhash64(*key)
+        counts = rows.groupBy(fingerprint).count().where(F.col("count") > block_rows)
+        busy = dict(counts.orderBy(F.desc("count")).limit(most).collect())
+        if not busy:
+            return None
 
+        is_busy, position = fingerprint.isin(list(busy)), F.struct(fingerprint.alias("_key"), *order)
+        block_count = min(math.ceil(sum(busy.values()) / block_rows), most)
+        share = min(1.0, _SAMPLES_PER_BLOCK * block_count / sum(busy.values()))
+        sample = rows.where(is_busy).sample(share, seed=0).agg(F.sort_array(F.collect_list(position)).alias("sample"))
+        points = sample.select(F.filter("sample", lambda _, at: (at + 1) % _SAMPLES_PER_BLOCK == 0).alias("at")).toArrow()
+        return cls(is_busy, position, spark.createDataFrame(points), len(points["at"][0]) + 1)
 
-def split_busy_keys(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], census: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Return the rows of ordinary keys, and those of busy keys cut into blocks (None without busy keys).
-
-    A key is busy when it has more rows than ``spark.cardscreen.blockRows``. Only the busiest are taken, four
-    for each task of a shuffle, so any other key is smaller than a quarter of an average task. Each block is
-    one checkpointed partition, sorted by key and order, and ``BLOCK`` numbers the blocks in that order.
-
-    Keys are counted in ``census`` when it is given: rows with the same keys that are cheaper to compute.
-    The counts decide only how work is spread, never a result.
-    """
-    spark = rows.sparkSession
-    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
-    most = 4 * _task_count(spark)
-    fingerprint = F.xxhash64(*key)
-    counts = (rows if census is None else census).groupBy(fingerprint).count()
-    busy = dict(counts.where(F.col("count") > block_rows).orderBy(F.desc("count")).limit(most).collect())
-    if not busy:
-        return rows, None
-
-    is_busy = fingerprint.isin(list(busy))
-    block_count = min(math.ceil(sum(busy.values()) / block_rows), most)
-    ranges = rows.where(is_busy).repartitionByRange(block_count, *key, *order).sortWithinPartitions(*key, *order)
-    return rows.where(~is_busy), pin_partitions(ranges.withColumn(BLOCK, F.spark_partition_id()))
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK``, which rises along a busy key's order and is 0 for other keys, by binary search."""
+        rows = rows.withColumns({"_points": self.points.scalar(), "_at": F.when(self.is_busy, self.position), BLOCK: F.lit(0)})
+        for bit in reversed(range((self.block_count - 1).bit_length())):
+            further = F.col(BLOCK) + (1 << bit)
+            rows = rows.withColumn(BLOCK, F.when(F.get("_points", further - 1) <= F.col("_at"), further).otherwise(F.col(BLOCK)))
+        return rows.drop("_points", "_at")
 
 
 def _task_count(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardscreen.operators.skew import BLOCK, split_busy_keys
+from cardscreen.operators.skew import BLOCK, Cuts
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def trailing_values(value: Column, count: int) -> Running:
         within=lambda window: F.collect_list(value).over(window.rowsBetween(1 - count, 0)),
         summary=F.max_by,
         across=lambda summary, window: newest(F.flatten(F.collect_list(summary).over(window.rowsBetween(-count, -1)))),
-        merge=lambda own, inherited: newest(F.concat(inherited, own)),
+        merge=lambda own, inherited: F.coalesce(newest(F.concat(inherited, own)), own),
     )
 
 
@@ -111,44 +111,41 @@ class Timeline:
 
     key: Sequence[str]
     order: Sequence[str]
-    ordinary: DataFrame
-    blocks: DataFrame | None
+    cuts: Cuts | None
+    frame: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], census: DataFrame | None = None) -> Timeline:
-        """Arrange the rows, which are read more than once: pass stored rows, or ones that are cheap to compute.
+        """Arrange the rows by ``order``, which is ascending with nulls first.
 
-        ``order`` is ascending with nulls first. ``census`` is as in ``split_busy_keys``.
+        Finding busy keys takes a pass of its own. If the rows are costly to compute, store them first, or pass
+        as ``census`` cheaper rows in which the key and order columns are distributed alike.
         """
-        return cls(key, order, *split_busy_keys(rows, key, order, census))
+        cuts = Cuts.find(rows if census is None else census, key, order)
+        return cls(key, order, cuts, cuts.assign(rows) if cuts else rows)
 
     def add(self, **values: Running) -> Timeline:
         """Add one column for each running value. A later step may use the columns of an earlier one."""
-        ordinary = self._within(self.ordinary, self.key, values)
-        return replace(self, ordinary=ordinary, blocks=None if self.blocks is None else self._stitched(values))
+        window = Window.partitionBy(*self.key, *([BLOCK] if self.cuts else [])).orderBy(*self.order)
+        own = self.frame.withColumns({name: value.within(window) for name, value in values.items()})
+        return replace(self, frame=self._stitched(own, values) if self.cuts else own)
 
     def rows(self) -> DataFrame:
         """All rows, with the added columns."""
-        return self.ordinary if self.blocks is None else self.ordinary.unionByName(self.blocks.drop(BLOCK))
+        return self.frame.drop(BLOCK) if self.cuts else self.frame
 
-    def _within(self, rows: DataFrame, group: Sequence[str], values: Mapping[str, Running]) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(*self.order)
-        return rows.withColumns({name: value.within(window) for name, value in values.items()})
-
-    def _stitched(self, values: Mapping[str, Running]) -> DataFrame:
+    def _stitched(self, own: DataFrame, values: Mapping[str, Running]) -> DataFrame:
         piece = [*self.key, BLOCK]
-        own = self._within(self.blocks, piece, values)
         position = F.struct(*self.order)
-        summaries = own.groupBy(*piece).agg(
-            *(value.summary(F.col(name), position).alias(name) for name, value in values.items())
-        )
+        blocks = own.where(self.cuts.is_busy).groupBy(*piece)
+        summaries = blocks.agg(*(value.summary(F.col(name), position).alias(name) for name, value in values.items()))
         in_order = Window.partitionBy(*self.key).orderBy(BLOCK)
         inherited = summaries.select(
             *(F.col(column).alias(f"_of_{column}") for column in piece),
             *(value.across(F.col(name), in_order).alias(f"_inherited_{name}") for name, value in values.items()),
         )
-        # One row per busy key and block; split_busy_keys bounds both by the number of tasks.
-        joined = own.join(F.broadcast(inherited), [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in piece])
+        # One row for each busy key and block, and Cuts bounds both by the number of tasks.
+        joined = own.join(F.broadcast(inherited), [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in piece], "left")
         merged = {name: value.merge(F.col(name), F.col(f"_inherited_{name}")) for name, value in values.items()}
         return joined.withColumns(merged).drop(*inherited.columns)
 

@@ -10,22 +10,26 @@ import json
 import math
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql.types import BooleanType, DoubleType, StructField
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+OPENS = "_opens"
+"""The column that marks the first row of a key, or of a block."""
+
 # A position is epoch seconds, latitude and longitude. NaN stands for no time, or for an unlocated postcode.
 POSITION = ("seconds", "lat", "lon")
 START_POSITION = ("start_seconds", "start_lat", "start_lon")
 
+_SAFETY = 1.001
+
 
 class Walk(Protocol):
     """A recurrence: the columns that it reads, those that it produces, and its step over one batch."""
@@ -41,41 +45,96 @@ class Walk(Protocol):
         """
 
 
+@dataclass(frozen=True)
+class Walker:
+    """Runs walks over the batches of one task, carrying their states from each batch to the next.
+
+    For blocks of busy keys, ``piece`` names the columns that identify a block, and ``entries`` gives the states
+    (as JSON) that blocks start from.
+    """
+
+    walks: Sequence[Walk]
+    keep: Sequence[str]
+    piece: Sequence[str] = ()
+    entries: Mapping[tuple, str] = field(default_factory=dict)
+
+    @property
+    def needs(self) -> list[str]:
+        """The columns that the batches must have."""
+        return list(dict.fromkeys([*self.keep, OPENS, *(column for walk in self.walks for column in walk.reads)]))
+
+    def rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The kept columns of every row, followed by the produced ones."""
+        names = [*self.keep, *(produced.name for walk in self.walks for produced in walk.produces)]
+        for batch, columns, _ in self._steps(batches):
+            yield pa.record_batch([*(batch[column] for column in self.keep), *columns], names)
+
+    def end_states(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each block, with the walks' states after its last row."""
+        ends = {self._piece_of(batch): json.dumps(states) for batch, _, states in self._steps(batches)}
+        for (key, block), states in ends.items():
+            yield pa.record_batch({"key": [key], "block": pa.array([block], pa.int32()), "state": [states]})
+
+    def _steps(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list]]:
+        states = []
+        for batch in self._slices(batches):
+            opens = _flags(batch, OPENS)
+            if opens[0]:
+                entry = self.entries.get(self._piece_of(batch))
+                states = json.loads(entry) if entry else [None] * len(self.walks)
+            runs = opens.cumsum() - opens[0]
+            results = [walk.step(batch, runs, state) for walk, state in zip(self.walks, states, strict=True)]
+            states = [state for _, state in results]
+            yield batch, [column for columns, _ in results for column in columns], states
+
+    def _slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only a batch's first run can be handed a state, so every block begins a batch of its own."""
+        for batch in batches:
+            starts = np.flatnonzero(_flags(batch, OPENS)).tolist() if self.piece else []
+            yield from (batch[start:end] for start, end in pairwise([0, *starts, len(batch)]) if end > start)
+
+    def _piece_of(self, batch: pa.RecordBatch) -> tuple:
+        return tuple(batch[column][0].as_py() for column in self.piece)
+
+
 @dataclass(frozen=True)
 class SpeedLimit:
     """The fastest believable travel between two positions."""
 
     max_kmh: float
-    radius_km: float
-
-    def broken(self, start: Sequence[float], end: Sequence[float]) -> bool:
-        """Whether both are located and the trip takes no time, goes back in time or is too fast."""
-        north = math.sin(math.radians(end[1] - start[1]) / 2) ** 2
-        east = math.sin(math.radians(end[2] - start[2]) / 2) ** 2
-        haversine = north + math.cos(math.radians(start[1])) * math.cos(math.radians(end[1])) * east
+    km_per_degree: float
+
+    def broken(self, start: Sequence[float], seconds: float, lat: float, lon: float) -> bool:
+        """Whether both ends are located and the trip takes no time, goes back in time or is too fast."""
+        hours = (seconds - start[0]) / 3600
+        if abs(lat - start[1]) * self.km_per_degree > self.max_kmh * hours * _SAFETY:
+            return True
+        north = math.sin(math.radians(lat - start[1]) / 2) ** 2
+        east = math.sin(math.radians(lon - start[2]) / 2) ** 2
+        haversine = north + math.cos(math.radians(start[1])) * math.cos(math.radians(lat)) * east
         if math.isnan(haversine):
             return False
-        hours = (end[0] - start[0]) / 3600
-        return hours <= 0 or 2 * self.radius_km * math.asin(math.sqrt(min(haversine, 1.0))) / hours > self.max_kmh
+        km = self.km_per_degree * math.degrees(2 * math.asin(math.sqrt(min(haversine, 1.0))))
+        return hours <= 0 or km / hours > self.max_kmh
 
     def maybe_broken(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A quick test of many trips, false only where ``broken`` is: no trip is longer than its two legs."""
-        seconds, north, east = (ends - starts).T
-        longest_km = np.radians(np.abs(north) + np.abs(east)) * self.radius_km
-        return longest_km * 1.001 >= self.max_kmh * seconds / 3600
+        seconds, north, east = ends - starts
+        return (np.abs(north) + np.abs(east)) * self.km_per_degree * _SAFETY >= self.max_kmh * seconds / 3600
 
 
 @dataclass(frozen=True)
 class SpeedWalk:
-    """Flags the ``eligible`` rows that cannot be reached from the card's last eligible, unflagged row.
+    """Sets ``flag`` on the ``eligible`` rows that cannot be reached from the card's last eligible, unflagged row.
 
-    Produces ``too_fast``, and ``geo_skipped`` where a postcode without coordinates kept the rule from being
-    applied, both with ``suffix``. The state is the last genuine position.
+    ``skipped``, if named, is set where a postcode without coordinates kept the rule from being applied. The
+    state is the last genuine position.
     """
 
     limit: SpeedLimit
     eligible: str = "eligible"
-    suffix: str = ""
+    flag: str = "too_fast"
+    skipped: str | None = None
 
     @property
     def reads(self) -> list[str]:
@@ -83,39 +142,41 @@ class SpeedWalk:
 
     @property
     def produces(self) -> list[StructField]:
-        return [StructField(name + self.suffix, BooleanType()) for name in ("too_fast", "geo_skipped")]
+        return [StructField(name, BooleanType()) for name in (self.flag, self.skipped) if name]
 
     def step(self, batch: pa.RecordBatch, runs: np.ndarray, state: Any) -> tuple[list[np.ndarray], Any]:
-        too_fast, geo_skipped = np.zeros((2, len(runs)), bool)
         rows = np.flatnonzero(_flags(batch, self.eligible))
-        here = _numbers(batch, POSITION)[rows]
+        here = _numbers(batch, POSITION)[:, rows]
         opens = np.diff(runs[rows], prepend=-1) > 0
-        before = np.roll(here, 1, axis=0)
-        before[opens] = _numbers(batch, START_POSITION)[rows[opens]]
+        before = np.roll(here, 1, axis=1)
+        before[:, opens] = _numbers(batch, START_POSITION)[:, rows[opens]]
         if state is not None and len(rows) and runs[rows[0]] == 0:
-            before[0] = state
-
-        flagged = self._flagged(before, here, opens)
-        too_fast[rows[flagged]] = True
-        geo_skipped[rows] = ~np.isnan(before[:, 0]) & np.isnan(before[:, 1] + here[:, 1])
-        genuine = here[~flagged & (runs[rows] == runs[-1])]
-        unmoved = state if runs[-1] == 0 else None
-        return [too_fast, geo_skipped], genuine[-1].tolist() if len(genuine) else unmoved
+            before[:, 0] = state
+
+        too_fast, skipped = np.zeros((2, len(runs)), bool)
+        too_fast[rows] = flagged = self._flagged(before, here, opens)
+        skipped[rows] = ~np.isnan(before[0]) & np.isnan(before[1] + here[1])
+        genuine = np.flatnonzero(~flagged & (runs[rows] == runs[-1]))
+        if len(genuine):
+            state = here[:, genuine[-1]].tolist()
+        elif runs[-1] > 0:
+            state = None
+        return [too_fast, skipped] if self.skipped else [too_fast], state
 
     def _flagged(self, before: np.ndarray, here: np.ndarray, opens: np.ndarray) -> np.ndarray:
         """Most rows follow a genuine one and pass in bulk. Only runs of flagged rows are stepped through."""
-        flagged = np.zeros(len(here), bool)
-        positions, stops = here.tolist(), [*opens.tolist(), True]
-        decided = 0
-        for row in np.flatnonzero(self.limit.maybe_broken(before, here)).tolist():
-            if row < decided:
+        flagged = np.zeros(len(opens), bool)
+        (seconds, lat, lon), closes = here.tolist(), [*opens[1:].tolist(), True]
+        suspects, row = np.flatnonzero(self.limit.maybe_broken(before, here)).tolist(), -1
+        for suspect in suspects:
+            if suspect <= row:
                 continue
-            anchor, decided = before[row].tolist(), row + 1
-            while self.limit.broken(anchor, positions[decided - 1]):
-                flagged[decided - 1] = True
-                if stops[decided]:
+            anchor, row = before[:, suspect].tolist(), suspect
+            while self.limit.broken(anchor, seconds[row], lat[row], lon[row]):
+                flagged[row] = True
+                if closes[row]:
                     break
-                decided += 1
+                row += 1
         return flagged
 
 
@@ -135,26 +196,26 @@ class AdaptiveLimitWalk:
     produces = (StructField("ucl_used", DoubleType()), StructField("too_fast", BooleanType()))
 
     def step(self, batch: pa.RecordBatch, runs: np.ndarray, state: Any) -> tuple[list[np.ndarray], Any]:
-        amounts, limits = _numbers(batch, ("amount", "start_ucl")).T.tolist()
-        positions, starts = _numbers(batch, POSITION).tolist(), _numbers(batch, START_POSITION)
-        too_fast = np.zeros(len(runs), bool)
+        amounts, limits = _numbers(batch, ("amount", "start_ucl")).tolist()
+        starts, too_fast = _numbers(batch, START_POSITION), np.zeros(len(runs), bool)
+        rows = zip(runs.tolist(), _flags(batch, "eligible").tolist(), amounts, zip(*_numbers(batch, POSITION).tolist()))
         current_run = None
-        for row, (run, eligible) in enumerate(zip(runs.tolist(), _flags(batch, "eligible").tolist())):
+        for row, (run, eligible, amount, here) in enumerate(rows):
             if run != current_run:
                 if run > 0 or state is None:
-                    state = [starts[row].tolist(), batch["recent_amounts"][row].as_py() or []]
-                current_run, learned = run, self._control_limit(state[1])
+                    state = starts[:, row].tolist(), batch["recent_amounts"][row].as_py() or []
+                current_run, (position, recent) = run, state
+                learned = self._control_limit(recent)
             if learned is not None:
                 limits[row] = learned
-            if not eligible or amounts[row] > limits[row]:
+            if not eligible or amount > limits[row]:
                 continue
-            position, recent = state
-            if self.limit.broken(position, positions[row]):
+            if self.limit.broken(position, *here):
                 too_fast[row] = True
             else:
-                state = [positions[row], [*recent, amounts[row]][-self.window :]]
-                learned = self._control_limit(state[1])
-        return [np.array(limits), too_fast], state
+                position, recent = here, [*recent, amount][-self.window :]
+                learned = self._control_limit(recent)
+        return [np.array(limits), too_fast], (position, recent)
 
     def _control_limit(self, amounts: list[float]) -> float | None:
         if len(amounts) < self.window:
@@ -165,59 +226,10 @@ class AdaptiveLimitWalk:
         return math.copysign(math.floor(abs(in_cents) + 0.5), in_cents) / 100 if math.isfinite(in_cents) else in_cents
 
 
-def walk_rows(
-    batches: Iterable[pa.RecordBatch], walks: Sequence[Walk], key: str, block: str | None, entries: Mapping[tuple, str]
-) -> Iterator[pa.RecordBatch]:
-    """The rows with the walks' columns added. With ``block``, each key and block starts from its entry state."""
-    names = [field.name for walk in walks for field in walk.produces]
-    for _, batch, columns, _ in _steps(batches, walks, key, block, entries):
-        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], [*batch.schema.names, *names])
-
-
-def end_states(
-    batches: Iterable[pa.RecordBatch], walks: Sequence[Walk], key: str, block: str, entries: Mapping[tuple, str]
-) -> Iterator[pa.RecordBatch]:
-    """One row for each key and block, with the walks' states after its last row."""
-    ends = {piece: json.dumps(states) for piece, _, _, states in _steps(batches, walks, key, block, entries)}
-    if ends:
-        keys, numbers = zip(*ends)
-        columns = [pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()), pa.array(list(ends.values()))]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "block", "state"])
-
-
-def _steps(
-    batches: Iterable[pa.RecordBatch], walks: Sequence[Walk], key: str, block: str | None, entries: Mapping[tuple, str]
-) -> Iterator[tuple[tuple, pa.RecordBatch, list[np.ndarray], list]]:
-    """Carry the states from batch to batch. Yields the last key and block, the batch, its columns, the states."""
-
-    def piece_at(batch: pa.RecordBatch, row: int) -> tuple:
-        return batch[key][row].as_py(), batch[block][row].as_py() if block else None
-
-    piece, states = None, []
-    for batch in _single_key_slices(batches, key) if block else filter(len, batches):
-        opening = piece_at(batch, 0)
-        if opening != piece or opening[0] is None:
-            states = json.loads(entries[opening]) if opening in entries else [None] * len(walks)
-        runs = np.insert(_key_changes(batch[key]), 0, False).cumsum()
-        results = [walk.step(batch, runs, state) for walk, state in zip(walks, states)]
-        piece, states = piece_at(batch, -1), [state for _, state in results]
-        yield piece, batch, [column for columns, _ in results for column in columns], states
-
-
-def _single_key_slices(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        cuts = (np.flatnonzero(_key_changes(batch[key])) + 1).tolist()
-        yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
-
-
-def _key_changes(keys: pa.Array) -> np.ndarray:
-    """For each row but the first, whether its key differs from the one before. Null differs from everything."""
-    return pc.not_equal(keys[1:], keys[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
-
-
 def _numbers(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    return np.column_stack([batch[column].to_numpy(zero_copy_only=False).astype(float) for column in columns])
+    """One row of floats for each column, with NaN for null."""
+    return np.array([batch[column].to_numpy(zero_copy_only=False) for column in columns], float)
 
 
 def _flags(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    return batch[column].fill_null(False).to_numpy(zero_copy_only=False)
+    return batch[column].to_numpy(zero_copy_only=False)

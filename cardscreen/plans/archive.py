@@ -32,7 +32,7 @@ def clean_transactions(history: DataFrame) -> DataFrame:
 
 def archive_history(history: DataFrame, archive: Table, quarantine: Table) -> DataFrame:
     """Store the clean history in one folder for each month, and every other row with the reason for its refusal."""
-    kept = archive.replace(clean_transactions(history).hint("rebalance", "txn_month"), partition_by=["txn_month"])
+    kept = archive.replace(clean_transactions(history), partition_by=["txn_month"])
     quarantine.replace(history.join(kept, "seq", "left_anti").withColumn("reason", _refusal()))
     return kept
 

@@ -40,9 +40,8 @@ def build_card_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_batch(spark: SparkSession, data_dir: str, rules: Rules = Rules(), output: str | None = None) -> DataFrame:
     """Every history row's outcome and reason, rejected rows included, as written to the table at ``output``."""
-    verdicts = Dataset(spark, data_dir).history_verdicts(rules=rules)
-    table = Table(spark, output or scratch_path(spark, "verdicts"))
-    return table.replace(verdicts.select("seq", "card_id", "amount", "outcome", "reason"))
+    verdicts = Dataset(spark, data_dir).history_verdicts("seq", "card_id", "amount", rules=rules)
+    return Table(spark, output or scratch_path(spark, "verdicts")).replace(verdicts).drop("geo_skipped")
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +156,6 @@ def screen_with_scores_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_transaction_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card's history and judged messages as one numbered ledger, as stored."""
     data = Dataset(spark, data_dir)
-    clean = data.archive("seq", "card_id", "amount", "pos_id", "postcode", "txn_ts", "label")
-    entries = ledger.transaction_ledger(clean, materialize(data.message_verdicts("pos_id")))
+    columns = ("seq", "card_id", "amount", "pos_id", "postcode", "txn_ts")
+    entries = ledger.transaction_ledger(data.archive(*columns, "label"), materialize(data.message_verdicts(*columns)))
     return Table(spark, scratch_path(spark, "ledger")).replace(entries)

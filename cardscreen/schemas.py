@@ -45,6 +45,24 @@ CARD_LOOKUP = {
 
 POSTCODE_FILE = {"postcode": "STRING", "lat": "DOUBLE", "lon": "DOUBLE", "town": "STRING", "area": "STRING"}
 
+RAW_MESSAGE = {"seq": "BIGINT", "topic_partition": "INT", "arrived_at": "TIMESTAMP", "payload": "BINARY"}
+
+_SOURCE_SCORE = {"member_id": "BIGINT", "score": "INT", "ucl": "DOUBLE"}
+
+# The tables of a folder of extracts. In each, seq is the order of arrival or of the file, not of time.
+EXTRACTS = {
+    "txn_history": {"seq": "BIGINT", **TRANSACTION},
+    "txn_messages": RAW_MESSAGE,
+    "history_lines": {"seq": "BIGINT", "file_name": "STRING", "line_text": "STRING"},
+    "card_member": CARD_MEMBER,
+    "member_score": _SOURCE_SCORE,
+    "card_lookup": CARD_LOOKUP,
+    "member_updates": {"seq": "BIGINT", "changed_at": "TIMESTAMP", **CARD_MEMBER},
+    "score_updates": {"seq": "BIGINT", "changed_at": "TIMESTAMP", **_SOURCE_SCORE},
+    "lookup_writes": {"seq": "BIGINT", "written_at": "TIMESTAMP", "written": "ARRAY<STRING>", **CARD_LOOKUP},
+    "postcodes": {"seq": "BIGINT", **POSTCODE_FILE},
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string for Spark's readers."""

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from cardscreen import schemas
 from cardscreen.functions.times import parse_time
 
-RAW_MESSAGE = "seq BIGINT, topic_partition INT, arrived_at TIMESTAMP, payload BINARY"
-
 # Five-minute timeouts ride out a quiet or slow broker; the cap keeps a backlog from becoming one huge batch.
 KAFKA_DEFAULTS = {
     "kafka.fetch.max.wait.ms": "300000",
@@ -32,7 +30,7 @@ def read_transaction_stream(spark: SparkSession, source_format: str, options: Ma
     reader = spark.readStream.format(source_format)
     if source_format == "kafka":
         return from_kafka_records(reader.options(**{**KAFKA_DEFAULTS, **options}).load())
-    return reader.schema(RAW_MESSAGE).options(**options).load()
+    return reader.schema(schemas.ddl(schemas.RAW_MESSAGE)).options(**options).load()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

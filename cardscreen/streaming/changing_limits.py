@@ -76,9 +76,9 @@ def _score_with_writes(
     relevant = writes.join(txns.select("card_id").distinct(), "card_id", "left_semi")
     changes = relevant.withColumn("arrived_at", F.greatest("written_at", first_arrival)).groupBy("card_id", "arrived_at")
     latest = changes.agg(*(F.max(written_value(column)).alias(f"new_{column}") for column in LIMIT_COLUMNS))
-    prepared = prepare(as_of(txns, latest, "card_id", "arrived_at", census=txns), profiles, directory)
+    cards = prepare(as_of(txns, latest, "card_id", "arrived_at", census=txns), profiles, directory, census=txns)
     current = {column: F.nvl2(f"new_{column}", f"new_{column}.value", column) for column in LIMIT_COLUMNS}
-    return judge_prepared(prepared.withColumns(current).drop(*(f"new_{column}" for column in current)), rules, txns)
+    return judge_prepared(cards.map(lambda rows: rows.withColumns(current)), rules, [*txns.columns, *LIMIT_COLUMNS])
 
 
 def _slide_windows(windows: DataFrame, genuine: DataFrame) -> DataFrame:
