@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions.times import DAY, HOUR, seconds_between
-from cardscreen.functions.values import cents, finite, is_fraud, is_genuine
+from cardscreen.functions.values import cents, finite, is_fraud, is_genuine, present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.timeline import Timeline, last_known, next_row, previous_row, running_max, running_sum
 
@@ -62,7 +62,7 @@ def double_charges(clean: DataFrame, max_gap_seconds: int = 120) -> DataFrame:
 
 def fraud_episodes(clean: DataFrame) -> DataFrame:
     """Each card's unbroken runs of fraudulent transactions, as cases. Unlabelled rows do not break a run."""
-    labelled = clean.dropna(subset=["label"]).select("card_id", "pos_id", "amount", "label", *_IN_TIME)
+    labelled = clean.where(present("label")).select("card_id", "pos_id", "amount", "label", *_IN_TIME)
     opens = is_fraud() & ~is_fraud("before.label")
     timeline = Timeline.of(labelled, ["card_id"], _IN_TIME).add(before=previous_row("label", "txn_ts"))
     frauds = timeline.add(episode=running_sum(opens.cast("int"))).rows().where(is_fraud())
@@ -109,7 +109,7 @@ def member_exposure(verdicts: DataFrame, members: DataFrame, scores: DataFrame)
         "fraud_amount": cents(F.sum("fraud_amount")),
         "flagged_cards": F.count_if(F.col("fraud_txns") > 0),
     }
-    cards = members.select("card_id", "member_id").dropna().join(by_card, "card_id", "left")
+    cards = members.select("card_id", "member_id").where(present("member_id")).join(by_card, "card_id", "left")
     by_member = cards.groupBy("member_id").agg(
         F.count("*").alias("cards"), *(total.alias(name) for name, total in totals.items())
     )

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.functions.values import is_fraud
+from cardscreen.functions.values import is_fraud, present
 from cardscreen.operators.components import connected_components
 from cardscreen.operators.joins import lookup
 from cardscreen.store.scratch import materialize, materialize_measured
@@ -41,7 +41,7 @@ def propagate_risk(clean: DataFrame, damping: float = 0.5, tolerance: float = 0.
     fraud. The iteration works on risk per link, for which a step is a plain average over neighbours.
     """
     pairs = materialize(clean.groupBy("card_id", "pos_id").agg(F.bool_or(is_fraud()).alias("defrauded")))
-    links = pairs.dropna(subset=["pos_id"]).select("card_id", "pos_id")
+    links = pairs.where(present("pos_id")).select("card_id", "pos_id")
     linked = pairs.groupBy("card_id").agg(F.count("pos_id").alias("degree"), F.bool_or("defrauded").alias("seed"))
     own = (1 - damping) * F.col("seed").cast("double") / F.col("degree")
     cards, start = materialize_measured(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions.times import parse_time, utc_date
-from cardscreen.functions.values import cents, finite, is_finite, label_of
+from cardscreen.functions.values import cents, finite, is_finite, label_of, present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.timeline import Timeline, running_sum
 from cardscreen.operators.travel import geocode, normalize_postcodes
@@ -40,7 +40,7 @@ def unlocated_postcodes(history: DataFrame, messages: DataFrame, directory: Data
     def uses(txns: DataFrame, streamed: bool) -> DataFrame:
         return normalize_postcodes(txns).select("postcode", "card_id", F.lit(streamed).alias("streamed"))
 
-    both = uses(history, False).union(uses(messages, True)).dropna()
+    both = uses(history, False).union(uses(messages, True)).where(present("postcode", "card_id"))
     lost = lookup(both, directory.select("postcode", "located"), "postcode").where("located IS NOT TRUE")
     cause = F.when(F.col("located").isNull(), "unknown").otherwise("no_coordinates")
     return lost.groupBy("postcode", cause.alias("cause")).agg(

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscreen.functions.times import utc_date
-from cardscreen.functions.values import cents, finite, is_fraud, mask_card
-from cardscreen.operators.picks import top_rows_per_key
+from cardscreen.functions.values import cents, finite, is_fraud, mask_card, present
+from cardscreen.operators.picks import leaderboards
 from cardscreen.operators.rules import verdict
 
 
@@ -21,7 +21,7 @@ def review_queue(verdicts: DataFrame, cards_per_day: int = 100) -> DataFrame:
         F.min_by("reason", "seq").alias("first_reason"),
     )
     most_money_first = [F.desc("flagged_amount"), F.asc("first_seq")]
-    queue = top_rows_per_key(cards, ["review_date"], most_money_first, cards_per_day, "queue_rank")
+    queue = leaderboards(cards, "review_date", most_money_first, cards_per_day, "queue_rank")
     masked = mask_card(F.col("card_id")).alias("masked_card")
     return queue.select("review_date", "queue_rank", masked, "alerts", "flagged_amount", "first_seq", "first_reason")
 
@@ -32,7 +32,7 @@ def audit_sample(verdicts: DataFrame, per_verdict: int = 200, seed: int = 0) ->
     Rows are drawn by a hash of ``seq``, so the same input gives the same sample however it is laid out.
     """
     rows = verdicts.select("seq", "card_id", verdict().alias("verdict"))
-    drawn = top_rows_per_key(rows, ["verdict"], [F.xxhash64(F.lit(seed), "seq"), F.col("seq")], per_verdict, "draw")
+    drawn = leaderboards(rows, "verdict", [F.xxhash64(F.lit(seed), "seq"), F.col("seq")], per_verdict, "draw")
     strata = rows.groupBy("verdict").agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_verdict))
     return drawn.join(strata, "verdict").select("seq", "card_id", "verdict", "stratum_rows", weight.alias("weight"))
@@ -43,7 +43,7 @@ def fraud_by_score_band(clean: DataFrame, limits: DataFrame, width: int = 50) ->
 
     A missing score counts as 0, as in screening. The running shares are taken over one row for each band.
     """
-    labelled = clean.dropna(subset=["label"]).groupBy("card_id")
+    labelled = clean.where(present("label")).groupBy("card_id")
     cards = labelled.agg(F.count("*").alias("labelled"), F.count_if(is_fraud()).alias("frauds"))
     band_start = F.floor(F.zeroifnull("credit_score") / width) * width
     bands = cards.join(limits, "card_id", "left").groupBy(band_start.alias("band_start")).agg(

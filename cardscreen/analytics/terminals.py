@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscreen.functions.times import DAY, seconds_between
-from cardscreen.functions.values import is_fraud, is_genuine
+from cardscreen.functions.values import is_fraud, is_genuine, present
 from cardscreen.operators.joins import lookup
-from cardscreen.operators.picks import top_rows_per_key
+from cardscreen.operators.picks import leaderboards
 
 # 2^13 HyperLogLog buckets: at most 8 KB for a terminal and month, with a standard error of about 1.1%.
 _SKETCH_BITS = 13
@@ -34,7 +34,7 @@ def common_points_of_purchase(
 
 def monthly_ranking(clean: DataFrame, top: int = 20) -> DataFrame:
     """Each month's terminals with the most recorded fraud, beside their fraud in the month before."""
-    by_card = clean.dropna(subset=["label", "pos_id"]).groupBy("txn_month", "pos_id", F.when(is_fraud(), F.col("card_id")).alias("victim")).count()
+    by_card = clean.where(present("label", "pos_id")).groupBy("txn_month", "pos_id", F.when(is_fraud(), F.col("card_id")).alias("victim")).count()
     months = by_card.groupBy("txn_month", "pos_id").agg(
         F.sum("count").alias("labelled"),
         F.sum(F.when(F.col("victim").isNotNull(), F.col("count"))).alias("frauds"),
@@ -46,14 +46,14 @@ def monthly_ranking(clean: DataFrame, top: int = 20) -> DataFrame:
         {"fraud_rate": F.col("frauds") / F.col("labelled"), "prev_frauds": F.zeroifnull(F.sum("frauds").over(month_before))}
     )
     worst_first = [F.desc("frauds"), F.asc("labelled"), F.asc("pos_id")]
-    return top_rows_per_key(compared, ["txn_month"], worst_first, top, "month_rank").select(
+    return leaderboards(compared, "txn_month", worst_first, top, "month_rank").select(
         "txn_month", "pos_id", "month_rank", "labelled", "frauds", "fraud_cards", "fraud_rate", "prev_frauds"
     )
 
 
 def card_sketches(clean: DataFrame) -> DataFrame:
     """For each terminal and month, its transactions and a small mergeable sketch of its distinct cards."""
-    months = clean.dropna(subset=["pos_id"]).groupBy("pos_id", "txn_month")
+    months = clean.where(present("pos_id")).groupBy("pos_id", "txn_month")
     return months.agg(F.count("*").alias("txns"), F.hll_sketch_agg("card_id", _SKETCH_BITS).alias("sketch"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.functions.values import is_genuine
+from cardscreen.functions.values import is_genuine, present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.rules import Rules, flag_too_fast
 from cardscreen.operators.timeline import Timeline, last_known, previous_row
@@ -18,7 +18,7 @@ def travel_legs(clean: DataFrame, directory: DataFrame, max_kmh: float = Rules.m
     """Distance, time and speed between each card's consecutive transactions, in ``seq`` order."""
     stops = geocode(clean, directory).select("card_id", *_STOP)
     paired = Timeline.of(stops, ["card_id"], ["seq"], census=clean).add(origin=previous_row(*_STOP)).rows()
-    legs = flag_too_fast(measure_trips(paired.dropna(subset=["origin"])), max_kmh)
+    legs = flag_too_fast(measure_trips(paired.where(present("origin"))), max_kmh)
     return legs.select("seq", "card_id", F.col("origin.seq").alias("prev_seq"), "km", "hours", "speed_kmh", "too_fast")
 
 
@@ -50,8 +50,8 @@ def cross_card_travel(
     clean: DataFrame, members: DataFrame, directory: DataFrame, max_kmh: float = Rules.max_kmh
 ) -> DataFrame:
     """Impossible trips from a member's last transaction on one card to a transaction on another."""
-    located = geocode(clean, directory).dropna(subset=["lat"]).select("card_id", *_STOP)
-    stops = lookup(located, members.select("card_id", "member_id").dropna(), "card_id", how="inner")
+    located = geocode(clean, directory).where(present("lat")).select("card_id", *_STOP)
+    stops = lookup(located, members.select("card_id", "member_id").where(present("member_id")), "card_id", how="inner")
     timeline = Timeline.of(stops, ["member_id"], ["txn_ts", "seq"]).add(before=previous_row("card_id", *_STOP))
     last_on_other_card = last_known(F.when(F.col("before.card_id") != F.col("card_id"), F.col("before")))
     trips = measure_trips(timeline.add(origin=last_on_other_card).rows())

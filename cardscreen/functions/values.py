@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,11 @@ GENUINE = "genuine"
 REJECTED = "rejected"
 
 
+def present(*names: str) -> Column:
+    """Whether none of the named columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def is_finite(amount: Column | str) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(amount) < math.inf

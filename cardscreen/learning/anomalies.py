@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.geo import distance_km
 from cardscreen.functions.times import utc_date, utc_hour
+from cardscreen.functions.values import present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.travel import geocode
 from cardscreen.store.scratch import materialize
@@ -26,7 +27,8 @@ def anomaly_scores(clean: DataFrame, directory: DataFrame) -> DataFrame:
     history is assumed to behave like cards in general.
     """
     banded = materialize(_banded(clean, directory))
-    counts = banded.select("card_id", F.explode(F.array(*_TRAITS)).alias("band")).dropna().groupBy("card_id", "band").count()
+    bands = banded.select("card_id", F.explode(F.array(*_TRAITS)).alias("band"))
+    counts = bands.where(present("band")).groupBy("card_id", "band").count()
     habits = materialize(
         counts.groupBy("card_id").agg(
             F.sum(F.when(F.col("band") < _CODES_PER_TRAIT, F.col("count"))).alias("txns"),

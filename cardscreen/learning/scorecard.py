@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.geo import distance_km
 from cardscreen.functions.times import utc_hour
-from cardscreen.functions.values import is_fraud
+from cardscreen.functions.values import is_fraud, present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.rules import low_score, over_limit
 from cardscreen.operators.travel import geocode
@@ -48,7 +48,7 @@ def fit_scorecard(signalled: DataFrame, penalty: float = 0.0005) -> DataFrame:
     unless both labels occur. Four signals have only 16 patterns, so one aggregation yields all that the fit
     needs, however long the history.
     """
-    labelled = signalled.dropna(subset=["label"]).groupBy(*SIGNALS)
+    labelled = signalled.where(present("label")).groupBy(*SIGNALS)
     patterns = np.array(labelled.agg(F.count("*"), F.count_if(is_fraud())).collect(), float).reshape(-1, len(SIGNALS) + 2)
     design, (rows, frauds) = np.insert(patterns[:, :-2], 0, 1, axis=1), patterns[:, -2:].T
     learnable = 0 < frauds.sum() < rows.sum()

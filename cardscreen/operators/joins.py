@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardscreen.functions.values import present
+
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Add ``table``'s other columns to the rows with the same ``key``. A null key matches nothing.
@@ -15,6 +17,6 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     comparison gives it those, since Spark partitions it by other expressions than the bare key.
     """
     renamed = {column: f"_lookup_{column}" for column in key}
-    entries = table.dropna(subset=list(key)).withColumnsRenamed(renamed)
+    entries = table.where(present(*key)).withColumnsRenamed(renamed)
     same_key = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
     return rows.join(entries, same_key, how).drop(*renamed.values())

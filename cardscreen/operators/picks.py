@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_HEATS = 512
+
 
 def last_row_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """Each key's row with the highest ``order``, whole, nulls included."""
@@ -28,6 +30,17 @@ def top_rows_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
+def leaderboards(rows: DataFrame, board: str, order: Sequence[Column], count: int, rank: str) -> DataFrame:
+    """``top_rows_per_key`` for a key with few values, such as a date.
+
+    Every input partition has candidates for every board, which adds up at a million partitions. They are
+    therefore merged in two steps, and no task gets more than a small share of them.
+    """
+    heats = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    finalists = top_rows_per_key(heats, [board, "_heat"], order, count, rank).drop("_heat", rank)
+    return top_rows_per_key(finalists, [board], order, count, rank)
+
+
 def _one_row_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

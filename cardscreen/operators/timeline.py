@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardscreen.functions.values import present
 from cardscreen.operators.skew import BLOCK, Cuts
 
 
@@ -158,7 +159,7 @@ def as_of(rows: DataFrame, changes: DataFrame, key: str, at: str, census: DataFr
     among the changes at or before its time; a change without a time has always been in force.
     """
     settings = [column for column in changes.columns if column not in (key, at)]
-    merged = rows.unionByName(changes.dropna(subset=[key]), allowMissingColumns=True)
+    merged = rows.unionByName(changes.where(present(key)), allowMissingColumns=True)
     timeline = Timeline.of(merged, [key], [at, "seq"], census)
     in_force = timeline.add(**{f"_{name}": running_max(F.col(name)) for name in settings}).rows()
-    return in_force.dropna(subset=["seq"]).select(*rows.columns, *(F.col(f"_{name}").alias(name) for name in settings))
+    return in_force.where(present("seq")).select(*rows.columns, *(F.col(f"_{name}").alias(name) for name in settings))

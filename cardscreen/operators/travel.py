@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.geo import distance_km, on_globe, postcode_key, speed_kmh
 from cardscreen.functions.times import HOUR, seconds_between
+from cardscreen.functions.values import present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.picks import first_row_per_key
 
@@ -22,7 +23,7 @@ def normalize_postcodes(rows: DataFrame, column: str = "postcode") -> DataFrame:
 
 def first_row_per_postcode(postcodes: DataFrame) -> DataFrame:
     """One row for each postcode key: the first in the file, even if it has no coordinates."""
-    return first_row_per_key(normalize_postcodes(postcodes).dropna(subset=["postcode"]), ["postcode"], "seq")
+    return first_row_per_key(normalize_postcodes(postcodes).where(present("postcode")), ["postcode"], "seq")
 
 
 def postcode_directory(postcodes: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardscreen import schemas
 from cardscreen.operators.travel import postcode_directory
+from cardscreen.session import concurrently
 from cardscreen.sources.csv_files import read_history_csv, read_postcodes
 from cardscreen.sources.relational import RelationalSource
 from cardscreen.store.card_store import CardStore
@@ -125,11 +126,12 @@ def ingest(
     multiline: bool = False,
 ) -> dict[str, LoadReport]:
     """Load the history and both member tables, and return a report for each of the store's tables."""
-    return {
-        "card_transactions": load_history(store, history_path, multiline=multiline),
-        "card_member": import_members(store, source, member_table),
-        "member_score": import_scores(store, source, score_table),
+    loads = {
+        "card_transactions": lambda: load_history(store, history_path, multiline=multiline),
+        "card_member": lambda: import_members(store, source, member_table),
+        "member_score": lambda: import_scores(store, source, score_table),
     }
+    return dict(zip(loads, concurrently(store.spark, *loads.values())))
 
 
 def load_summary(store: CardStore, reports: Mapping[str, LoadReport]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions.times import format_time, parse_time
-from cardscreen.functions.values import is_genuine
+from cardscreen.functions.values import is_genuine, present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.picks import last_row_per_key
 from cardscreen.plans.ingest import require_limits
@@ -98,7 +98,8 @@ def profile_changes(
 
     Only cards that an update touches, directly or through their owner, are compared.
     """
-    moves = last_row_per_key(member_updates.select("card_id", "member_id", "seq").dropna(subset="card_id"), ["card_id"], "seq")
+    updates = member_updates.where(present("card_id")).select("card_id", "member_id", "seq")
+    moves = last_row_per_key(updates, ["card_id"], "seq")
     rescored = last_row_per_key(score_updates, ["member_id"], "seq")
     owners = members.select("card_id", "member_id", F.col("member_id").alias("old_member_id"))
     moved = moves.drop("seq").join(owners.drop("member_id"), "card_id", "left")

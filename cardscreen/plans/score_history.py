@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardscreen.functions.values import present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.picks import last_row_per_key
 from cardscreen.operators.timeline import Timeline, as_of, next_row, previous_row, running_sum
@@ -17,7 +18,7 @@ def score_versions(scores: DataFrame, updates: DataFrame) -> DataFrame:
     ``scores`` holds what was true since always. ``updates`` also has ``seq`` and ``changed_at``, and takes
     effect by the latter, however late it was delivered. ``valid_to`` is exclusive; a null bound is open.
     """
-    dated = updates.withColumnRenamed("changed_at", "valid_from").dropna(subset=["member_id", "valid_from"])
+    dated = updates.withColumnRenamed("changed_at", "valid_from").where(present("member_id", "valid_from"))
     final = last_row_per_key(dated, ["member_id", "valid_from"], "seq").drop("seq")
     states = final.unionByName(scores, allowMissingColumns=True)
 

@@ -1,11 +1,16 @@
-"""A Spark session set up for the screening jobs."""
+"""The Spark session that the jobs run in."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +34,10 @@ def is_single_process(spark: SparkSession) -> bool:
     """Whether every task of the session runs inside one JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Submit independent Spark jobs together, so that small ones share the cluster. The first error is raised."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]

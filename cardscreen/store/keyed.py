@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardscreen.functions.values import present
 from cardscreen.operators.picks import last_row_per_key
 from cardscreen.store.table import PART, Table
 
@@ -43,36 +44,42 @@ class KeyedTable:
         self.upsert_rows(nothing)
         return True
 
-    def upsert_rows(self, rows: DataFrame, order: str | None = None, name: str | None = None) -> None:
+    def upsert_rows(self, rows: DataFrame, order: str | None = None, name: str | None = None) -> bool:
         """Insert or replace whole rows, nulls included. Rows without a key are left out.
 
         Of several rows with one key, the one with the highest ``order`` wins; without ``order`` the keys
-        must be unique. An upsert whose ``name`` has completed before is skipped.
+        must be unique. An upsert whose ``name`` has completed before is skipped, and returns False.
         """
-        self._append(_as_whole_rows(self._one_per_key(rows, order)), name)
+        return self._append(_as_whole_rows(self._one_per_key(rows, order)), name)
 
     def upsert_columns(
         self, rows: DataFrame, columns: Sequence[str], order: str | None = None, name: str | None = None
-    ) -> None:
+    ) -> bool:
         """Like ``upsert_rows``, but set only ``columns``. A new key has null in the others."""
         changes = self._one_per_key(rows.select(*self.key, *columns, *([order] if order else [])), order)
-        self._append(changes.withColumn(_WRITTEN, F.lit(list(columns))), name)
+        return self._append(changes.withColumn(_WRITTEN, F.lit(list(columns))), name)
 
     def upsert_cells(
         self, rows: DataFrame, columns: Sequence[str], written: str, order: str, name: str | None = None
-    ) -> None:
+    ) -> bool:
         """Like ``upsert_columns``, but each row sets only those of ``columns`` that its array ``written`` names."""
         sets = {column: F.array_contains(written, column) for column in columns}
         values = [F.max_by(column, F.when(sets[column], F.col(order))).alias(column) for column in columns]
         names = F.array_compact(F.array(*(F.when(F.bool_or(sets[column]), column) for column in columns)))
-        changes = rows.dropna(subset=self.key).groupBy(*self.key).agg(*values, names.alias(_WRITTEN))
-        self._append(changes.where(F.size(_WRITTEN) > 0), name)
+        changes = rows.where(present(*self.key)).groupBy(*self.key).agg(*values, names.alias(_WRITTEN))
+        return self._append(changes.where(F.size(_WRITTEN) > 0), name)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``only`` holds some or all key columns and narrows the read to those keys."""
+    def read(self, only: DataFrame | None = None, recent: Column | None = None) -> DataFrame:
+        """The current rows, narrowed before they are shuffled.
+
+        ``only`` holds some or all key columns, and keeps those keys. ``recent`` is applied in the scan, so it must
+        be a condition that stays true in every later write of a key, such as a bound on a time that only rises.
+        """
         parts = self._writes.live_parts()
         writes = self._writes.read_parts(parts)
         columns = [column for column in writes.columns if column not in (*self.key, _WRITTEN, PART)]
+        if recent is not None:
+            writes = writes.where(recent)
         if only is not None:
             writes = writes.join(only.distinct(), only.columns, "left_semi")
         if len(parts) == 1:
@@ -93,13 +100,14 @@ class KeyedTable:
         self._writes.replace(_as_whole_rows(self.read()))
 
     def _one_per_key(self, rows: DataFrame, order: str | None) -> DataFrame:
-        keyed = rows.dropna(subset=self.key)
+        keyed = rows.where(present(*self.key))
         return last_row_per_key(keyed, self.key, order).drop(order) if order else keyed
 
-    def _append(self, changes: DataFrame, name: str | None) -> None:
-        self._writes.append(changes, name)
+    def _append(self, changes: DataFrame, name: str | None) -> bool:
+        written = self._writes.append(changes, name)
         if len(self._writes.live_parts()) > self._compact_after:
             self.compact()
+        return written
 
 
 def _as_whole_rows(rows: DataFrame) -> DataFrame:

@@ -38,9 +38,9 @@ class Table:
         """Whether the write of that name has completed."""
         return bool(self._complete_parts(name))
 
-    def append(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Add the rows, unless a write of that name has completed."""
-        self._write(rows, "append", name, partition_by)
+    def append(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> bool:
+        """Add the rows. If a write of that name has completed, do nothing and return False."""
+        return self._write(rows, "append", name, partition_by)
 
     def replace(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
@@ -72,17 +72,18 @@ class Table:
         markers = files.glob(self.spark, self.path, f"{PART}=*+{name}/_SUCCESS")
         return [f"{self.path}/{marker.split('/')[0]}" for marker in markers]
 
-    def _write(self, rows: DataFrame, kind: str, name: str | None, partition_by: Sequence[str]) -> None:
+    def _write(self, rows: DataFrame, kind: str, name: str | None, partition_by: Sequence[str]) -> bool:
         if name is not None and not _NAME.fullmatch(name):
             raise ValueError(f"a write's name may hold only letters, digits, '_', '.' and '-': {name!r}")
         if name is not None and self.has(name):
-            return
+            return False
         begun = files.glob(self.spark, self.path, f"{PART}=*")
         number = int(_PART_FOLDER.search(begun[-1])["number"]) + 1 if begun else 0
         part = f"{self.path}/{PART}={number:010d}+{kind}+{name or uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(part)
         self._schemas[part] = rows.schema
+        return True
 
 
 class SiftedTable:
@@ -95,7 +96,7 @@ class SiftedTable:
         self._table = Table(spark, path)
         self._raw = raw
 
-    def append(self, rows: DataFrame, refused: Column, name: str | None = None) -> None:
+    def append(self, rows: DataFrame, refused: Column, name: str | None = None) -> bool:
         """Quarantine the rows for which ``refused`` is true and accept the others."""
         sifted = rows.withColumns(
             {
@@ -103,7 +104,7 @@ class SiftedTable:
                 "destination": F.when(refused, "quarantine").otherwise("accepted"),
             }
         )
-        self._table.append(sifted, name, partition_by=["destination"])
+        return self._table.append(sifted, name, partition_by=["destination"])
 
     def read(self) -> DataFrame:
         """Accepted and quarantined rows together."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.functions.times import HOUR, MINUTE, period_number, period_start, seconds_between
-from cardscreen.functions.values import cents, finite
+from cardscreen.functions.values import cents, finite, present
+from cardscreen.operators.joins import lookup
 from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.table import Table
 from cardscreen.streaming.feed import timely_messages, with_timely_watermark
@@ -34,7 +35,7 @@ def alert_on_velocity(
     busy = windows.where(F.col("messages") >= min_messages).select(
         "card_id", F.col("window.start").alias("window_start"), "messages", "total_amount", "max_amount"
     )
-    return run.for_each_batch(busy, lambda changed, name: alerts.upsert_rows(changed, name=name), "update")
+    return run.write_each_batch(busy, lambda changed, name: alerts.upsert_rows(changed, name=name), "update")
 
 
 def alert_on_card_testing(
@@ -46,21 +47,21 @@ def alert_on_card_testing(
     set in the state store would make one huge value of a busy terminal.
     """
     probe = (F.col("amount") > 0) & (F.col("amount") <= max_probe)
-    messages = timely_messages(raw).dropna(subset=["pos_id"]).select(
+    messages = timely_messages(raw).where(present("pos_id")).select(
         "pos_id", period_start("txn_ts", 10 * MINUTE).alias("window_start"), F.when(probe, F.col("card_id")).alias("probed")
     )
 
     def handle(batch: DataFrame, name: str) -> None:
         tallies.append(batch.groupBy(*TESTING_KEY, "probed").count(), name)
         recent = tallies.read().where(F.col("window_start") >= batch.agg(F.min("window_start")).scalar())
-        by_card = recent.groupBy(*TESTING_KEY, "probed").agg(F.sum("count").alias("count"))
+        touched = lookup(recent, batch.select(*TESTING_KEY).distinct(), *TESTING_KEY, how="left_semi")
+        by_card = touched.groupBy(*TESTING_KEY, "probed").agg(F.sum("count").alias("count"))
         windows = by_card.groupBy(*TESTING_KEY).agg(
             F.count("probed").alias("probe_cards"),
             F.sum(F.when(F.col("probed").isNotNull(), F.col("count"))).alias("probes"),
             F.sum("count").alias("messages"),
         )
-        suspicious = windows.where(F.col("probe_cards") >= min_cards)
-        alerts.upsert_rows(suspicious.join(batch.select(*TESTING_KEY).distinct(), list(TESTING_KEY)), name=name)
+        alerts.upsert_rows(windows.where(F.col("probe_cards") >= min_cards), name=name)
 
     return run.for_each_batch(messages, handle)
 
@@ -81,7 +82,8 @@ def track_sessions(raw: DataFrame, sessions: KeyedTable, run: StreamRun, idle_se
             F.sum(finite("amount")).alias("amount"),
         )
         if sessions.exists():
-            stored = sessions.read(only=batch.select("card_id")).where(F.col("messages") > 0)
+            reachable = batch.agg(F.min("txn_ts") - F.make_dt_interval(secs=F.lit(idle_seconds))).scalar()
+            stored = sessions.read(batch.select("card_id"), F.col("end_ts") >= reachable).where(F.col("messages") > 0)
             spans = spans.unionByName(stored, allowMissingColumns=True)
         sessions.upsert_rows(_merge_spans(spans, idle_seconds), name=name)
 

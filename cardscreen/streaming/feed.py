@@ -48,11 +48,8 @@ def with_timely_watermark(timely: DataFrame, arrival_lag_seconds: int) -> DataFr
 
 def route_messages(raw: DataFrame, target: SiftedTable, run: StreamRun) -> StreamingQuery:
     """Start accepting timely messages into ``target``, and quarantining the others with their route and payload."""
-
-    def handle(batch: DataFrame, name: str) -> None:
-        target.append(batch, F.col("route") != "timely", name)
-
-    return run.for_each_batch(add_route(raw), handle)
+    refused = F.col("route") != "timely"
+    return run.write_each_batch(add_route(raw), lambda batch, name: target.append(batch, refused, name))
 
 
 def drop_resent_messages(raw: DataFrame, target: Table, run: StreamRun, arrival_lag_seconds: int = HOUR) -> StreamingQuery:
@@ -67,7 +64,8 @@ def drop_resent_messages(raw: DataFrame, target: Table, run: StreamRun, arrival_
         F.min_by("arrived_at", "seq").alias("arrived_at"),
         (F.min("batch") == F.max("batch")).alias("new"),
     )
-    return run.for_each_batch(copies.where("new").select("seq", "arrived_at", *MESSAGE_FIELDS), target.append, "update")
+    first_copies = copies.where("new").select("seq", "arrived_at", *MESSAGE_FIELDS)
+    return run.write_each_batch(first_copies, target.append, "update")
 
 
 def watch_feed_health(raw: DataFrame, target: KeyedTable, run: StreamRun) -> StreamingQuery:
@@ -86,4 +84,4 @@ def watch_feed_health(raw: DataFrame, target: KeyedTable, run: StreamRun) -> Str
         F.max(F.when(route == "timely", F.col("delay_seconds"))).alias("max_delay_seconds"),
         F.max("seq").alias("last_seq"),
     )
-    return run.for_each_batch(figures, lambda changed, name: target.upsert_rows(changed, name=name), "update")
+    return run.write_each_batch(figures, lambda changed, name: target.upsert_rows(changed, name=name), "update")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.functions.times import DAY, period_number
+from cardscreen.functions.values import present
 from cardscreen.operators.rules import Rules
 from cardscreen.sources.messages import decode_transactions, drop_missing_card
 from cardscreen.store.table import Table
@@ -30,7 +31,7 @@ def match_spend_after_low_score(
     drops = score_updates.where(F.col("score") < min_score).select(
         F.col("seq").alias("update_seq"), "member_id", F.col("changed_at").alias("at"), "score"
     )
-    feed = spending.unionByName(drops, allowMissingColumns=True).dropna(subset=["member_id", "at"])
+    feed = spending.unionByName(drops, allowMissingColumns=True).where(present("member_id", "at"))
 
     def handle(batch: DataFrame, name: str) -> None:
         # Matches are written first, so ``seen`` holds only earlier batches for as long as they are not done.

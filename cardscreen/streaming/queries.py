@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscreen.dataset import Dataset
-from cardscreen.functions.values import FRAUD, GENUINE, REJECTED, is_genuine
+from cardscreen.functions.values import FRAUD, GENUINE, REJECTED, is_genuine, present
 from cardscreen.learning.queries import card_backgrounds, learn_risk_weights
 from cardscreen.operators.bloom import BloomTable
 from cardscreen.plans.screening import Screener
@@ -181,7 +181,7 @@ def approx_first_visit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message, whether the history probably has a genuine purchase of that card at that terminal."""
     trial = Trial(spark, data_dir)
     known, checked = trial.table("visits"), trial.table("checked")
-    visits = trial.data.archive(*summaries.VISIT_KEY, "label").where(is_genuine()).dropna()
+    visits = trial.data.archive(*summaries.VISIT_KEY, "label").where(is_genuine() & present("pos_id"))
     BloomTable.write(visits, summaries.VISIT_KEY, known)
     summaries.check_first_visits(trial.stream(), known, checked, trial.run).awaitTermination()
     return checked.read()

@@ -10,8 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardscreen.store.scratch import scratch_path
 
-BatchHandler = Callable[[DataFrame, str], object]
-"""Takes a micro-batch and its name. The name is the same whenever that batch is delivered again."""
+BatchHandler = Callable[[DataFrame, str], None]
+"""Takes a micro-batch and its name."""
+
+BatchWriter = Callable[[DataFrame, str], bool]
+"""Takes a micro-batch and its name, and returns False if it had been written before."""
 
 
 @dataclass(frozen=True)
@@ -35,20 +38,32 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
-        """Start a query that computes each micro-batch once and passes it to ``handle``.
+    def write_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+        """Start a query that makes one named write of each micro-batch, such as ``Table.append``.
 
         Batch numbers start again with a new checkpoint, so a batch's name also holds the id that the checkpoint
-        gives the query. An error in ``handle`` stops the query, and the batch comes again on restart.
+        gives the query. An error stops the query, and the batch comes again on restart under the same name.
         """
+        spark = stream.sparkSession
 
         def process(batch: DataFrame, number: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # A query runs in a copy of the session. Moved back, the batch reuses compiled code and Python workers.
+            rows = spark.range(0).select().limit(0).unionByName(batch, allowMissingColumns=True)
+            if not write(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"):
+                # Stateful steps commit only when their batch is computed.
+                rows.write.save(format="noop", mode="append")
+
+        return self.start(stream.writeStream.outputMode(mode).foreachBatch(process))
+
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Like ``write_each_batch``, for a job that reads each micro-batch several times. It is computed once."""
+
+        def write(batch: DataFrame, name: str) -> bool:
             try:
-                # Stateful steps commit only if the batch is computed, even when all of its writes are done already.
                 batch.persist().count()
-                handle(batch, f"{query_id}-{number}")
+                handle(batch, name)
             finally:
                 batch.unpersist()
+            return True
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(process))
+        return self.write_each_batch(stream, write)

@@ -55,7 +55,7 @@ def tap_raw_stream(raw: DataFrame, run: StreamRun, target: Table | None = None)
     """Start copying undecoded messages to ``target``, or without one to the console."""
     if target is None:
         return run.start(raw_text(raw).writeStream.format("console").option("truncate", False))
-    return run.for_each_batch(raw_text(raw), target.append)
+    return run.write_each_batch(raw_text(raw), target.append)
 
 
 def raw_text(raw: DataFrame) -> DataFrame:

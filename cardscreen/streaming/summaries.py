@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardscreen.functions.values import finite
+from cardscreen.functions.values import finite, present
 from cardscreen.learning.scorecard import add_signals, fraud_probability
 from cardscreen.operators.bloom import BloomTable
 from cardscreen.sources.messages import decode_transactions
@@ -28,7 +28,7 @@ def track_heavy_keys(raw: DataFrame, summary: Table, run: StreamRun, counters: i
     """
 
     def handle(batch: DataFrame, name: str) -> None:
-        ids = batch.unpivot([], list(_KINDS), "key_kind", "key_id").dropna()
+        ids = batch.unpivot([], list(_KINDS), "key_kind", "key_id").where(present("key_id"))
         counts = ids.groupingSets([["key_kind", "key_id"], ["key_kind"]], "key_kind", "key_id").count()
         if summary.exists():
             counts = counts.union(summary.read()).groupBy("key_kind", "key_id").agg(F.sum("count").alias("count"))
@@ -42,15 +42,16 @@ def track_heavy_keys(raw: DataFrame, summary: Table, run: StreamRun, counters: i
 def heavy_keys(summary: DataFrame, min_share: float = 0.0005) -> DataFrame:
     """The ids that certainly have at least that share of their kind's messages."""
     totals = summary.where("key_id IS NULL").select("key_kind", F.col("count").alias("total"))
-    heavy = summary.dropna().join(totals, "key_kind").where(F.col("count") >= min_share * F.col("total"))
+    ids = summary.where(present("key_id")).join(totals, "key_kind")
+    heavy = ids.where(F.col("count") >= min_share * F.col("total"))
     return heavy.select("key_kind", "key_id", "total", F.col("count").alias("approx_messages"))
 
 
 def check_first_visits(raw: DataFrame, known_visits: Table, target: Table, run: StreamRun) -> StreamingQuery:
     """Start marking whether each card was ``seen_before`` at its terminal, from a stored ``BloomTable`` alone."""
     known = BloomTable.read(known_visits, VISIT_KEY)
-    visits = decode_transactions(raw).select("seq", *VISIT_KEY).dropna()
-    return run.for_each_batch(visits, lambda batch, name: target.append(known.probe(batch, "seen_before"), name))
+    visits = decode_transactions(raw).select("seq", *VISIT_KEY).where(present(*VISIT_KEY))
+    return run.write_each_batch(visits, lambda batch, name: target.append(known.probe(batch, "seen_before"), name))
 
 
 def score_with_scorecard(
@@ -60,12 +61,13 @@ def score_with_scorecard(
     chance = fraud_probability(scorecard.read())
     unusable = F.col("card_id").isNull() | finite("amount").isNull() | F.col("txn_ts").isNull()
 
-    def handle(batch: DataFrame, name: str) -> None:
-        scored = add_signals(batch, backgrounds, directory).select(*batch.columns, F.when(~unusable, chance).alias("fraud_probability"))
-        target.append(scored, unusable, name)
+    def write(batch: DataFrame, name: str) -> bool:
+        signalled = add_signals(batch, backgrounds, directory)
+        scored = signalled.select(*batch.columns, F.when(~unusable, chance).alias("fraud_probability"))
+        return target.append(scored, unusable, name)
 
     txns = decode_transactions(raw).select("seq", "card_id", "amount", "postcode", "txn_ts", "payload")
-    return run.for_each_batch(txns.withColumn("payload", F.when(unusable, F.col("payload"))), handle)
+    return run.write_each_batch(txns.withColumn("payload", F.when(unusable, F.col("payload"))), write)
 
 
 def _trimmed(counts: DataFrame, counters: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.functions.times import HOUR, period_start
-from cardscreen.functions.values import REJECTED, cents, finite, is_fraud
+from cardscreen.functions.values import REJECTED, cents, finite, is_fraud, present
 from cardscreen.operators.rules import verdict
 from cardscreen.operators.timeline import Timeline, last_known, previous_row, running_sum
 from cardscreen.plans.screening import Screener
@@ -84,6 +84,6 @@ def _count_streaks(judged: DataFrame, stored: DataFrame, length: int) -> DataFra
         .add(start=last_known(F.when(starts, F.struct("first_seq", (F.col("frauds") - weight).alias("frauds")))))
         .add(alert_no=running_sum(F.coalesce("earlier_alerts", alert.cast("long"))))
     )
-    return timeline.rows().dropna(subset=["seq"]).select(
+    return timeline.rows().where(present("seq")).select(
         "seq", "card_id", "arrived_at", "reason", "alert_no", "start.first_seq", streak.alias("streak"), alert.alias("alert")
     )
