@@ -62,17 +62,31 @@ def double_charges(clean: DataFrame, max_gap_seconds: int = 120) -> DataFrame:
 
 def fraud_episodes(clean: DataFrame) -> DataFrame:
     """Each card's unbroken runs of fraudulent transactions, as cases. Unlabelled rows do not break a run."""
-    labelled = clean.where(present("label")).select("card_id", "pos_id", "amount", "label", *_IN_TIME)
-    opens = is_fraud() & ~is_fraud("before.label")
-    timeline = Timeline.of(labelled, ["card_id"], _IN_TIME).add(before=previous_row("label", "txn_ts"))
-    frauds = timeline.add(episode=running_sum(opens.cast("int"))).rows().where(is_fraud())
-    return frauds.groupBy("card_id", F.col("episode").cast("int").alias("episode_no")).agg(
+    return _frauds_in_episodes(clean).groupBy("card_id", "episode_no").agg(
         F.min("txn_ts").alias("start_ts"),
         F.max("txn_ts").alias("end_ts"),
         F.count("*").alias("txns"),
         cents(F.sum("amount")).alias("loss"),
         F.count_distinct("pos_id").alias("terminals"),
-        F.max(F.when(opens, F.col("before.txn_ts"))).alias("last_genuine_ts"),
+        F.max(F.when(is_genuine("before.label"), F.col("before.txn_ts"))).alias("last_genuine_ts"),
+    )
+
+
+def detection_delays(clean: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """For each of ``fraud_episodes``, which rule first noticed it, how soon, and what was approved all the same.
+
+    A card can be blocked at its first alert, so this says more about the rules than recall by transaction does.
+    ``first_rule`` and ``delay_seconds`` are null for an episode that was never noticed.
+    """
+    alerts = verdicts.where(is_fraud("outcome")).select("seq", "reason")
+    frauds = _frauds_in_episodes(clean).join(alerts, "seq", "left")
+    flagged = present("reason")
+    return frauds.groupBy("card_id", "episode_no").agg(
+        F.count("*").alias("txns"),
+        F.min_by("reason", F.when(flagged, F.struct(*_IN_TIME))).alias("first_rule"),
+        seconds_between(F.min("txn_ts"), F.min(F.when(flagged, F.col("txn_ts")))).alias("delay_seconds"),
+        F.count_if(~flagged).alias("approved_txns"),
+        cents(F.sum(F.when(~flagged, F.col("amount")))).alias("approved_amount"),
     )
 
 
@@ -128,3 +142,11 @@ def _mark_terminal_stays(txns: DataFrame) -> DataFrame:
 
     marks = [no_visit_within_a_day("before").alias("opens_stay"), no_visit_within_a_day("after").alias("closes_stay")]
     return visits.rows().select("seq", "card_id", "amount", "at", *marks)
+
+
+def _frauds_in_episodes(clean: DataFrame) -> DataFrame:
+    """The rows labelled fraud, with their ``episode_no`` and the labelled row ``before`` them."""
+    timeline = Timeline.of(clean.where(present("label")), ["card_id"], _IN_TIME)
+    opens = is_fraud() & ~is_fraud("before.label")
+    numbered = timeline.add(before=previous_row("label", "txn_ts")).add(episode_no=running_sum(opens.cast("int")))
+    return numbered.rows().where(is_fraud()).withColumn("episode_no", F.col("episode_no").cast("int"))

@@ -8,8 +8,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.functions.times import parse_time, utc_date
-from cardscreen.functions.values import cents, finite, is_finite, label_of, present
+from cardscreen.functions.times import parse_time, utc_date, utc_month
+from cardscreen.functions.values import FRAUD, cents, finite, is_finite, is_genuine, label_of, present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.timeline import Timeline, running_sum
 from cardscreen.operators.travel import geocode, normalize_postcodes
@@ -50,6 +50,22 @@ def unlocated_postcodes(history: DataFrame, messages: DataFrame, directory: Data
     )
 
 
+def speed_rule_coverage(verdicts: DataFrame) -> DataFrame:
+    """For each month, how often the speed rule was needed but skipped because one end had no coordinates.
+
+    ``skipped_frauds`` and their amount are the recorded frauds that were approved through that gap.
+    """
+    reached = verdicts.where(is_genuine("outcome") | (F.col("reason") == "too_fast"))
+    slipped = F.col("geo_skipped") & (label_of("status") == FRAUD)
+    return reached.groupBy(utc_month("txn_ts").alias("txn_month")).agg(
+        F.count("*").alias("txns"),
+        F.count_if("geo_skipped").alias("skipped"),
+        F.avg(F.col("geo_skipped").cast("int")).alias("skipped_share"),
+        F.count_if(slipped).alias("skipped_frauds"),
+        cents(F.sum(F.when(slipped, finite("amount")))).alias("skipped_fraud_amount"),
+    )
+
+
 def column_profile(history: DataFrame, members: DataFrame, scores: DataFrame, directory: DataFrame) -> DataFrame:
     """For each column of the raw history, its null, invalid and distinct values.
 

@@ -27,6 +27,11 @@ def unlocated_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unlocated_postcodes(data.table("txn_history"), data.decoded(), data.directory())
 
 
+def speed_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month of the history, how often the speed rule was skipped, and the fraud that got through."""
+    return quality.speed_rule_coverage(Dataset(spark, data_dir).history_verdicts("amount", "txn_ts", "status"))
+
+
 def history_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, invalid and distinct values in each column of the raw history."""
     data = Dataset(spark, data_dir)
@@ -75,6 +80,12 @@ def explain_speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.speed_evidence(materialize(verdicts), data.directory())
 
 
+def speed_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions in the history that got a card's genuine purchases refused three times or more."""
+    verdicts = Dataset(spark, data_dir).history_verdicts("seq", "card_id", "amount", "txn_ts", "status")
+    return travel.speed_lockouts(materialize(verdicts))
+
+
 def member_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible travel between different cards of one member."""
     data = Dataset(spark, data_dir)
@@ -98,6 +109,13 @@ def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.fraud_episodes(clean)
 
 
+def fraud_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run of recorded fraud, which rule first noticed it and how soon."""
+    data = Dataset(spark, data_dir)
+    clean = data.archive("seq", "card_id", "amount", "txn_ts", "label")
+    return cards.detection_delays(clean, data.history_verdicts("seq"))
+
+
 def member_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards used under a member id other than their owner's."""
     data = Dataset(spark, data_dir)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.functions.values import is_genuine, present
+from cardscreen.functions.values import cents, finite, is_fraud, is_genuine, label_of, present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.rules import Rules, flag_too_fast
 from cardscreen.operators.timeline import Timeline, last_known, previous_row
@@ -28,12 +30,8 @@ def speed_evidence(verdicts: DataFrame, directory: DataFrame) -> DataFrame:
     ``kind`` tells impossible ``travel`` from rows that are merely ``late`` or at the ``same_time``. Cards must
     have started without a position, so that every anchor is among the verdicts.
     """
-    alert = F.col("reason") == "too_fast"
-    relevant = normalize_postcodes(verdicts.where(alert | is_genuine("outcome")))
-    stops = geocode(relevant, directory).select("card_id", "reason", "postcode", *_STOP)
-    anchor = F.when(F.col("reason").isNull(), F.struct("postcode", *_STOP))
-    anchored = Timeline.of(stops, ["card_id"], ["seq"], census=verdicts).add(origin=last_known(anchor)).rows()
-    return measure_trips(anchored.where(alert)).select(
+    stops = geocode(normalize_postcodes(verdicts), directory)
+    return measure_trips(_alerts_with_anchor(stops, ["postcode", *_STOP], census=verdicts)).select(
         "seq",
         "card_id",
         F.col("origin.seq").alias("anchor_seq"),
@@ -46,6 +44,32 @@ def speed_evidence(verdicts: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def speed_lockouts(verdicts: DataFrame, min_refused: int = 3) -> DataFrame:
+    """Positions that got a card refused again and again, although the purchases were recorded as genuine.
+
+    Only a genuine verdict moves a position, so one approved fraud or one clock set ahead can lock the rightful
+    holder out. ``cause`` is ``approved_fraud``, ``dated_ahead`` (no refused row is later) or ``distance``.
+    """
+    labelled = verdicts.withColumn("label", label_of("status"))
+    refused = _alerts_with_anchor(labelled, ["seq", "txn_ts", "label"]).where(is_genuine())
+    lockouts = refused.groupBy("card_id", "origin").agg(
+        F.count("*").alias("refused"),
+        cents(F.sum(finite("amount"))).alias("refused_amount"),
+        F.max("txn_ts").alias("last_refused_ts"),
+    )
+    ahead = F.col("last_refused_ts") <= F.col("origin.txn_ts")
+    cause = F.when(is_fraud("origin.label"), "approved_fraud").when(ahead, "dated_ahead").otherwise("distance")
+    return lockouts.where(F.col("refused") >= min_refused).select(
+        "card_id",
+        F.col("origin.seq").alias("anchor_seq"),
+        F.col("origin.txn_ts").alias("anchor_ts"),
+        "refused",
+        "refused_amount",
+        "last_refused_ts",
+        cause.alias("cause"),
+    )
+
+
 def cross_card_travel(
     clean: DataFrame, members: DataFrame, directory: DataFrame, max_kmh: float = Rules.max_kmh
 ) -> DataFrame:
@@ -64,3 +88,10 @@ def cross_card_travel(
         "km",
         "hours",
     )
+
+
+def _alerts_with_anchor(verdicts: DataFrame, fields: Sequence[str], census: DataFrame | None = None) -> DataFrame:
+    """The ``too_fast`` rows, each with those fields of the last genuine row before it as the struct ``origin``."""
+    alert, genuine = F.col("reason") == "too_fast", is_genuine("outcome")
+    timeline = Timeline.of(verdicts.where(alert | genuine), ["card_id"], ["seq"], census)
+    return timeline.add(origin=last_known(F.when(genuine, F.struct(*fields)))).rows().where(alert)

@@ -9,9 +9,11 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardscreen.analytics.backtests import limit_accuracy
 from cardscreen.dataset import Dataset
 from cardscreen.learning import anomalies, classifier, limits, scorecard, segments, tuning
 from cardscreen.learning.features import transaction_features
+from cardscreen.plans.limits import control_limits
 from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.scratch import materialize, scratch_path
 from cardscreen.store.table import Table
@@ -72,6 +74,19 @@ def learn_card_limits(
     return table.read()
 
 
+def compare_limit_policies(spark: SparkSession, data_dir: str, cutoff: datetime = _CUTOFF) -> DataFrame:
+    """The issuer's limits, control limits and learned limits, all set before ``cutoff`` and tried on what follows."""
+    data = Dataset(spark, data_dir)
+    earlier, later = _split(data.archive("seq", "card_id", "amount", "txn_ts", "label"), cutoff)
+    learned = limits.learn_limits(limits.genuine_spending(earlier), data.table("card_member"))
+    policies = {
+        "issuer": data.limits(),
+        "control": control_limits(earlier),
+        "learned": learned.withColumnRenamed("learned_ucl", "ucl"),
+    }
+    return limit_accuracy(later, policies)
+
+
 def learn_card_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every active card's habits and segment. The centres and scales are stored at ``output``."""
     habits = materialize(segments.spending_habits(limits.genuine_spending(Dataset(spark, data_dir).clean())))

@@ -69,21 +69,25 @@ def last_known(value: Column) -> Running:
 
 def running_sum(value: Column) -> Running:
     """The sum up to and including this row; null until there is a non-null value."""
-    return Running(
-        within=lambda window: F.sum(value).over(_so_far(window)),
-        summary=lambda *_: F.sum(value),
-        across=lambda summary, window: F.sum(summary).over(_before(window)),
-        merge=lambda own, inherited: F.coalesce(own + inherited, own, inherited),
-    )
+    return _running_aggregate(F.sum, value, lambda own, inherited: F.coalesce(own + inherited, own, inherited))
 
 
 def running_max(value: Column) -> Running:
     """The greatest non-null value up to and including this row."""
+    return _running_aggregate(F.max, value, F.greatest)
+
+
+def running_min(value: Column) -> Running:
+    """The least non-null value up to and including this row."""
+    return _running_aggregate(F.min, value, F.least)
+
+
+def _running_aggregate(aggregate: Callable[[Column], Column], value: Column, merge: Callable) -> Running:
     return Running(
-        within=lambda window: F.max(value).over(_so_far(window)),
-        summary=lambda *_: F.max(value),
-        across=lambda summary, window: F.max(summary).over(_before(window)),
-        merge=F.greatest,
+        within=lambda window: aggregate(value).over(_so_far(window)),
+        summary=lambda *_: aggregate(value),
+        across=lambda summary, window: aggregate(summary).over(_before(window)),
+        merge=merge,
     )
 
 

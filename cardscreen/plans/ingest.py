@@ -121,13 +121,14 @@ def ingest(
     store: CardStore,
     history_path: str,
     source: RelationalSource,
+    expected_rows: int | None = None,
+    multiline: bool = False,
     member_table: str = "card_member",
     score_table: str = "member_score",
-    multiline: bool = False,
 ) -> dict[str, LoadReport]:
     """Load the history and both member tables, and return a report for each of the store's tables."""
     loads = {
-        "card_transactions": lambda: load_history(store, history_path, multiline=multiline),
+        "card_transactions": lambda: load_history(store, history_path, expected_rows, multiline),
         "card_member": lambda: import_members(store, source, member_table),
         "member_score": lambda: import_scores(store, source, score_table),
     }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardscreen import schemas
 from cardscreen.functions.times import parse_time
+from cardscreen.store.table import Table
 
 # Five-minute timeouts ride out a quiet or slow broker; the cap keeps a backlog from becoming one huge batch.
 KAFKA_DEFAULTS = {
@@ -33,6 +34,13 @@ def read_transaction_stream(spark: SparkSession, source_format: str, options: Ma
     return reader.schema(schemas.ddl(schemas.RAW_MESSAGE)).options(**options).load()
 
 
+def read_stored_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Raw messages from Parquet files, or from a tap's table, which holds the payload as ``raw_value``."""
+    tapped = Table(spark, path)
+    stored = tapped.read().withColumnRenamed("raw_value", "payload") if tapped.exists() else spark.read.parquet(path)
+    return stored.select([F.col(name).cast(kind) for name, kind in schemas.RAW_MESSAGE.items()])
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's columns as raw messages.
 

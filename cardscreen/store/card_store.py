@@ -12,7 +12,7 @@ from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.scratch import scratch_path
 from cardscreen.store.table import Table
 
-_DECLARED = {
+KEYED_TABLES = {
     "card_transactions": schemas.TRANSACTION,
     "card_member": schemas.CARD_MEMBER,
     "member_score": schemas.MEMBER_SCORE,
@@ -52,7 +52,7 @@ class CardStore:
         Returns each table's name and key, whether it was created now, and its row count.
         """
         reports = []
-        for name, columns in _DECLARED.items():
+        for name, columns in KEYED_TABLES.items():
             table: KeyedTable = getattr(self, name)
             created = table.create(columns)
             reports.append(

@@ -14,10 +14,14 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def literal(path: str) -> str:
+    """The path as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match ``pattern``, both relative to ``folder``; none if the folder is missing."""
-    literal_folder = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    file_system, hadoop_pattern = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, hadoop_pattern = _resolve(spark, f"{literal(folder)}/{pattern}")
     matches = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(hadoop_pattern))
     # Fetched as one text, "{path,path}", because a call into the JVM for each of many paths is slow.
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(matches)

@@ -61,12 +61,12 @@ class Table:
         """The rows of those folders, with a ``part`` column that sorts in the order of writing."""
         if not parts:
             raise FileNotFoundError(f"nothing has been written to the table at {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
+        reader, paths = self.spark.read.option("basePath", self.path), map(files.literal, parts)
         if not all(part in self._schemas for part in parts):
-            return reader.option("mergeSchema", True).parquet(*parts)
+            return reader.option("mergeSchema", True).parquet(*paths)
         fields = {field.name: field for part in parts for field in self._schemas[part]}
         schema = StructType(list(fields.values())).add(PART, "string")
-        return reader.schema(schema).parquet(*parts).select(*fields, PART)
+        return reader.schema(schema).parquet(*paths).select(*fields, PART)
 
     def _complete_parts(self, name: str = "*") -> list[str]:
         markers = files.glob(self.spark, self.path, f"{PART}=*+{name}/_SUCCESS")

@@ -24,6 +24,7 @@ class Sources:
     history_csv: str
     postcode_csv: str
     members: RelationalSource
+    expected_history_rows: int | None = None
     multiline: bool = False
 
 
@@ -35,7 +36,7 @@ def run_system(store: CardStore, sources: Sources, raw: DataFrame, run: StreamRu
     """
     if not store.postcode_directory.exists():
         store.ensure_tables()
-        ingest(store, sources.history_csv, sources.members, multiline=sources.multiline)
+        ingest(store, sources.history_csv, sources.members, sources.expected_history_rows, sources.multiline)
         build_lookup(store)
         load_postcodes(store, sources.postcode_csv, sources.multiline)
     return score_stream(raw, Screener(store, store.postcode_directory.read(), rules), run)

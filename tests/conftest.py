@@ -10,8 +10,6 @@ from cardscreen.session import build_session
 from cardscreen.sources.replay import MIN_BATCHES_SETTING
 from tests import odd_tables
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -11,6 +11,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cardscreen.expected import expected_sql
 
 
 def data_folder(name: str) -> str:
@@ -18,6 +22,13 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the rows. Going through Arrow spares every later action a trip to a Python worker."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the folder's tables."""
     with duckdb.connect() as connection:
@@ -34,6 +45,11 @@ def records(table: DataFrame | pa.Table) -> list[dict]:
     return pa.table(columns, arrow.column_names).to_pylist()
 
 
+def expected_records(name: str, folder: str) -> list[dict]:
+    """The rows of one of the library's SQL statements, as input for a brute-force check."""
+    return records(run_sql(expected_sql(name), folder))
+
+
 def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """The same rows in any order. Floating-point numbers may differ by rounding noise, and NaN equals NaN."""
     got, wanted = (sorted(_tuples(rows), key=_sort_key) for rows in (actual, expected))
@@ -45,7 +61,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     """The same columns and rows as the DuckDB statement gives."""
     expected = run_sql(sql, folder)
-    assert actual.columns == expected.column_names
+    assert actual.columns == expected.column_names, f"got {actual.columns}, expected {expected.column_names}"
     assert_rows(actual, expected)
 
 
