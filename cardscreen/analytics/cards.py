@@ -9,6 +9,7 @@ from cardscreen.functions.times import DAY, HOUR, seconds_between
 from cardscreen.functions.values import cents, finite, is_fraud, is_genuine, present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.timeline import Timeline, last_known, next_row, previous_row, running_max, running_sum
+from cardscreen.store.scratch import materialize
 
 _IN_TIME = ("txn_ts", "seq")
 # Taking a larger amount off a running total could leave cents behind, so such amounts have a total of their own.
@@ -23,7 +24,7 @@ def card_velocity(clean: DataFrame) -> DataFrame:
     """
     txns = clean.select("seq", "card_id", "pos_id", "amount", F.unix_seconds("txn_ts").alias("at"))
     age = F.col("age")
-    events = _mark_terminal_stays(txns).withColumn("age", F.explode(F.lit([0, 1, HOUR + 1, DAY + 1])))
+    events = materialize(_mark_terminal_stays(txns)).withColumn("age", F.explode(F.lit([0, 1, HOUR + 1, DAY + 1])))
     joins, leaves_hour, leaves_day = (age == 1), (age == HOUR + 1), (age == DAY + 1)
 
     def change(enters: Column, exits: Column) -> Column:
@@ -42,9 +43,16 @@ def card_velocity(clean: DataFrame) -> DataFrame:
         previous=running_max(F.when(joins, F.col("at") - 1)),
     )
     amount = F.col("usual_amount") + F.when(F.col("outsized_txns") > 0, F.col("outsized_amount")).otherwise(0.0)
-    since = (F.col("at") - F.col("previous")).alias("seconds_since_prev")
     readings = totals.rows().where("reads")
-    return readings.select("seq", "card_id", "txns_1h", "txns_24h", cents(amount).alias("amount_24h"), "terminals_24h", since)
+    return readings.select(
+        "seq",
+        "card_id",
+        "txns_1h",
+        "txns_24h",
+        cents(amount).alias("amount_24h"),
+        "terminals_24h",
+        (F.col("at") - F.col("previous")).alias("seconds_since_prev"),
+    )
 
 
 def double_charges(clean: DataFrame, max_gap_seconds: int = 120) -> DataFrame:
@@ -135,7 +143,8 @@ def _mark_terminal_stays(txns: DataFrame) -> DataFrame:
 
     The terminal counts for the card from when the first joins the day's window until the last leaves it.
     """
-    visits = Timeline.of(txns, ["card_id", "pos_id"], ["at", "seq"]).add(before=previous_row("at"), after=next_row("at"))
+    timeline = Timeline.of(txns, ["card_id", "pos_id"], ["at", "seq"])
+    visits = timeline.add(before=previous_row("at"), after=next_row("at"))
 
     def no_visit_within_a_day(side: str) -> Column:
         return F.col("pos_id").isNotNull() & F.coalesce(F.abs(F.col(side).at - F.col("at")) > DAY, F.lit(True))

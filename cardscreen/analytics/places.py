@@ -20,21 +20,29 @@ NEIGHBOURHOOD_KM = 25
 
 def fraud_by_place(clean: DataFrame, directory: DataFrame) -> DataFrame:
     """Volume, distinct cards, recorded fraud and loss at three grains: ``town``, ``area`` and ``total``."""
-    by_card = _with_place_names(clean, directory).groupBy("area", "town", "card_id").agg(
+    named = _with_place_names(clean, directory)
+    by_card = named.groupBy("area", "town", "card_id").agg(
         F.count("*").alias("txns"),
         F.count("label").alias("labelled"),
         F.count_if(is_fraud()).alias("frauds"),
         F.sum(F.when(is_fraud(), F.col("amount"))).alias("fraud_amount"),
     )
-    grains = by_card.rollup("area", "town").agg(
-        F.when(F.grouping("area") == 1, "total").when(F.grouping("town") == 1, "area").otherwise("town").alias("grain"),
-        F.sum("txns").alias("txns"),
+    grain = F.col("grain")
+    # A row that counts nothing keeps the total in the report even when the history is empty.
+    nothing = clean.sparkSession.range(1).select(F.lit("total").alias("grain"))
+    at_each_grain = by_card.withColumn("grain", F.explode(F.lit(["town", "area", "total"])))
+    places = at_each_grain.unionByName(nothing, allowMissingColumns=True).groupBy(
+        grain,
+        F.when(grain == "total", ALL).otherwise(F.col("area")).alias("area"),
+        F.when(grain == "town", F.col("town")).otherwise(ALL).alias("town"),
+    )
+    return places.agg(
+        F.zeroifnull(F.sum("txns")).alias("txns"),
         F.count_distinct("card_id").alias("cards"),
-        F.sum("frauds").alias("frauds"),
+        F.zeroifnull(F.sum("frauds")).alias("frauds"),
         cents(F.sum("fraud_amount")).alias("fraud_amount"),
         F.try_divide(F.sum("frauds"), F.sum("labelled")).alias("fraud_rate"),
     )
-    return grains.fillna(ALL).select("grain", "area", "town", "txns", "cards", "frauds", "fraud_amount", "fraud_rate")
 
 
 def amount_quantiles(
@@ -72,21 +80,27 @@ def fraud_hotspots(
     """
     counts = clean.where(is_fraud()).groupBy("postcode").agg(F.count("*").alias("frauds"))
     grid = Grid(radius_km)
-    places = materialize(grid.place(counts.join(directory.where("located").select("postcode", "lat", "lon"), "postcode")))
+    located = counts.join(directory.where("located").select("postcode", "lat", "lon"), "postcode")
+    spots = materialize(grid.place(located))
+    around = grid.near(spots, spots.withColumnRenamed("frauds", "nearby"), nearby=F.sum)
+    places = materialize(around.groupBy(*spots.columns).agg((F.sum("nearby") >= min_frauds).alias("is_core")))
 
-    around = grid.near(places, places.withColumnRenamed("frauds", "nearby"), nearby=F.sum)
-    places = materialize(around.groupBy(*places.columns).agg((F.sum("nearby") >= min_frauds).alias("is_core")))
     cores = places.where("is_core")
     reach = materialize(grid.near(places, cores).select("postcode", "is_core", "cell", "other_cell").distinct())
-
-    joined = connected_components(reach.where("is_core").select(F.col("cell").alias("a"), F.col("other_cell").alias("b")))
-    cells = cores.groupBy(F.col("cell").alias("node")).agg(F.min("postcode").alias("first")).join(joined, "node", "left")
-    cells = cells.select(F.col("node").alias("other_cell"), "first", F.coalesce("component", "node").alias("component"))
-    named = lookup(cells, cells.groupBy("component").agg(F.min("first").alias("hotspot_id")), "component")
-    hotspots = lookup(reach, named, "other_cell").groupBy("postcode").agg(F.min("hotspot_id").alias("hotspot_id"))
+    reached = lookup(reach, _hotspot_of_cell(cores, reach.where("is_core")), "other_cell")
+    hotspots = reached.groupBy("postcode").agg(F.min("hotspot_id").alias("hotspot_id"))
     return places.join(hotspots, "postcode", "left").select("postcode", "frauds", "is_core", "hotspot_id")
 
 
+def _hotspot_of_cell(cores: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``hotspot_id`` of every cell that holds a core postcode, as ``other_cell``."""
+    components = connected_components(links.select(F.col("cell").alias("a"), F.col("other_cell").alias("b")))
+    firsts = cores.groupBy(F.col("cell").alias("node")).agg(F.min("postcode").alias("first"))
+    cells = firsts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    names = cells.groupBy("component").agg(F.min("first").alias("hotspot_id"))
+    return lookup(cells, names, "component").select(F.col("node").alias("other_cell"), "hotspot_id")
+
+
 def _with_place_names(clean: DataFrame, directory: DataFrame) -> DataFrame:
     named = lookup(clean, directory.select("postcode", "area", "town"), "postcode")
     return named.fillna(UNKNOWN, subset=["area", "town"])

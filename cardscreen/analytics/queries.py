@@ -1,4 +1,7 @@
-"""The reports, each run over a folder of Parquet extracts. What they store goes to scratch space."""
+"""The reports, each run over a folder of Parquet extracts.
+
+The tables that a report stores go to the folder ``output``, or without one to scratch space.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardscreen.analytics import backtests, cards, networks, places, quality, review, terminals, travel
 from cardscreen.dataset import Dataset
 from cardscreen.operators.rules import Rules
-from cardscreen.store.scratch import materialize, scratch_path
-from cardscreen.store.table import Table
+from cardscreen.store.folder import Folder
+from cardscreen.store.scratch import materialize
 
 _SWEEP = [Rules(score, kmh, factor) for factor, score, kmh in product((1, 2), (200, 300), (250, 500, 900))]
 
@@ -89,8 +92,7 @@ def speed_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible travel between different cards of one member."""
     data = Dataset(spark, data_dir)
-    clean = data.archive("seq", "card_id", "postcode", "txn_ts")
-    return travel.cross_card_travel(clean, data.table("card_member"), data.directory())
+    return travel.cross_card_travel(data.clean(), data.table("card_member"), data.directory())
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +132,8 @@ def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminals that many victims used in the 30 days before their first fraud."""
-    return terminals.common_points_of_purchase(Dataset(spark, data_dir).clean())
+    clean = Dataset(spark, data_dir).archive("card_id", "pos_id", "txn_ts", "label")
+    return terminals.common_points_of_purchase(clean)
 
 
 def terminal_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,10 +141,10 @@ def terminal_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return terminals.monthly_ranking(Dataset(spark, data_dir).clean())
 
 
-def approx_cards_per_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cards_per_terminal(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated distinct cards of each terminal, by month and overall, from stored sketches."""
     sketches = terminals.card_sketches(Dataset(spark, data_dir).clean())
-    return terminals.estimate_cards(Table(spark, scratch_path(spark, "sketches")).replace(sketches))
+    return terminals.estimate_cards(Folder.at(spark, output).table("card_sketches").replace(sketches))
 
 
 def fraud_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,9 +182,9 @@ def propagate_fraud_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each day's 100 cards with the most money flagged, as exported to ``output`` in one folder for each date."""
+    """Each day's 100 cards with the most money flagged, as exported in one folder for each date."""
     queue = review.review_queue(Dataset(spark, data_dir).message_verdicts("seq", "card_id", "amount", "arrived_at"))
-    return Table(spark, output or scratch_path(spark, "queue")).replace(queue, partition_by=["review_date"])
+    return Folder.at(spark, output).table("review_queue").replace(queue, partition_by=["review_date"])
 
 
 def sample_verdicts_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,5 +9,6 @@ SELECT r.seq, r.card_id, r.label, count(g.seq)::INT AS n_prior,
        CASE WHEN count(g.seq) > 1 THEN avg(g.amount) + 3 * stddev_pop(g.amount) END AS ucl,
        r.amount - ucl > 0.0001 AS over_limit
 FROM numbered r
-LEFT JOIN numbered g ON g.card_id = r.card_id AND g.label = 'genuine' AND g.earlier BETWEEN r.earlier - 10 AND r.earlier - 1
+LEFT JOIN numbered g ON g.card_id = r.card_id AND g.label = 'genuine'
+    AND g.earlier BETWEEN r.earlier - 10 AND r.earlier - 1
 GROUP BY r.seq, r.card_id, r.label, r.amount

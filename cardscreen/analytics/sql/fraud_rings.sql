@@ -1,7 +1,8 @@
 -- The cards that fraud connects through shared terminals.
 -- uses: clean_history
 WITH RECURSIVE links AS (
-    SELECT card_id, pos_id, count(*) AS frauds FROM clean_history WHERE label = 'fraud' AND pos_id IS NOT NULL GROUP BY ALL
+    SELECT card_id, pos_id, count(*) AS frauds
+    FROM clean_history WHERE label = 'fraud' AND pos_id IS NOT NULL GROUP BY ALL
 ), neighbours AS (
     SELECT DISTINCT a.card_id, b.card_id AS other FROM links a JOIN links b USING (pos_id)
 ), reached(origin, card_id) AS (

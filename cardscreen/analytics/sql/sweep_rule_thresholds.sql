@@ -1,7 +1,8 @@
 -- The history's verdict counts under twelve combinations of thresholds.
 -- uses: history_inputs
 WITH inputs AS (
-    FROM history_inputs, unnest([1, 2]) a(limit_factor), unnest([200, 300]) b(min_score), unnest([250, 500, 900]) c(max_kmh)
+    FROM history_inputs, unnest([1, 2]) a(limit_factor), unnest([200, 300]) b(min_score),
+         unnest([250, 500, 900]) c(max_kmh)
 ), checked AS (
     SELECT *, CASE WHEN card_id IS NULL THEN 'no_card'
                    WHEN amount IS NULL OR isnan(amount) THEN 'bad_amount'
@@ -31,5 +32,6 @@ WITH inputs AS (
 SELECT limit_factor, min_score, max_kmh,
        count(*) FILTER (outcome = 'genuine') AS genuine, count(*) FILTER (outcome = 'rejected') AS rejected,
        count(*) FILTER (reason = 'over_limit') AS over_limit, count(*) FILTER (reason = 'low_score') AS low_score,
-       count(*) FILTER (reason = 'too_fast') AS too_fast, count(*) FILTER (outcome = 'fraud' AND label = 'fraud') AS caught
+       count(*) FILTER (reason = 'too_fast') AS too_fast,
+       count(*) FILTER (outcome = 'fraud' AND label = 'fraud') AS caught
 FROM verdicts GROUP BY ALL

@@ -34,17 +34,17 @@ def common_points_of_purchase(
 
 def monthly_ranking(clean: DataFrame, top: int = 20) -> DataFrame:
     """Each month's terminals with the most recorded fraud, beside their fraud in the month before."""
-    by_card = clean.where(present("label", "pos_id")).groupBy("txn_month", "pos_id", F.when(is_fraud(), F.col("card_id")).alias("victim")).count()
-    months = by_card.groupBy("txn_month", "pos_id").agg(
-        F.sum("count").alias("labelled"),
-        F.sum(F.when(F.col("victim").isNotNull(), F.col("count"))).alias("frauds"),
-        F.count("victim").alias("fraud_cards"),
+    labelled = clean.where(present("label", "pos_id"))
+    months = labelled.groupBy("txn_month", "pos_id").agg(
+        F.count("*").alias("labelled"),
+        F.count_if(is_fraud()).alias("frauds"),
+        F.count_distinct(F.when(is_fraud(), F.col("card_id"))).alias("fraud_cards"),
+        (F.count_if(is_fraud()) / F.count("*")).alias("fraud_rate"),
     )
     month_number = F.substring("txn_month", 1, 4).cast("int") * 12 + F.substring("txn_month", 6, 2).cast("int")
     month_before = Window.partitionBy("pos_id").orderBy(month_number).rangeBetween(-1, -1)
-    compared = months.where(F.col("frauds") > 0).withColumns(
-        {"fraud_rate": F.col("frauds") / F.col("labelled"), "prev_frauds": F.zeroifnull(F.sum("frauds").over(month_before))}
-    )
+    defrauded = months.where(F.col("frauds") > 0)
+    compared = defrauded.withColumn("prev_frauds", F.zeroifnull(F.sum("frauds").over(month_before)))
     worst_first = [F.desc("frauds"), F.asc("labelled"), F.asc("pos_id")]
     return leaderboards(compared, "txn_month", worst_first, top, "month_rank").select(
         "txn_month", "pos_id", "month_rank", "labelled", "frauds", "fraud_cards", "fraud_rate", "prev_frauds"

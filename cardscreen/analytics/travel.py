@@ -12,6 +12,7 @@ from cardscreen.operators.joins import lookup
 from cardscreen.operators.rules import Rules, flag_too_fast
 from cardscreen.operators.timeline import Timeline, last_known, previous_row
 from cardscreen.operators.travel import geocode, measure_trips, normalize_postcodes
+from cardscreen.store.scratch import materialize
 
 _STOP = ("seq", "txn_ts", "lat", "lon")
 
@@ -75,7 +76,8 @@ def cross_card_travel(
 ) -> DataFrame:
     """Impossible trips from a member's last transaction on one card to a transaction on another."""
     located = geocode(clean, directory).where(present("lat")).select("card_id", *_STOP)
-    stops = lookup(located, members.select("card_id", "member_id").where(present("member_id")), "card_id", how="inner")
+    owners = members.select("card_id", "member_id").where(present("member_id"))
+    stops = materialize(lookup(located, owners, "card_id", how="inner"))
     timeline = Timeline.of(stops, ["member_id"], ["txn_ts", "seq"]).add(before=previous_row("card_id", *_STOP))
     last_on_other_card = last_known(F.when(F.col("before.card_id") != F.col("card_id"), F.col("before")))
     trips = measure_trips(timeline.add(origin=last_on_other_card).rows())

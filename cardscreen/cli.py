@@ -17,15 +17,31 @@ from cardscreen.operators.rules import Rules
 from cardscreen.plans import ingest, profiles
 from cardscreen.plans.screening import Screener, write_verdicts
 from cardscreen.session import build_session
+from cardscreen.sources.csv_files import watch_lines
 from cardscreen.sources.messages import decode_transactions, read_stored_messages, read_transaction_stream
 from cardscreen.sources.relational import JdbcDatabase, ParquetExport, RelationalSource
 from cardscreen.store.card_store import KEYED_TABLES, CardStore
+from cardscreen.store.folder import Folder
 from cardscreen.store.scratch import materialize
 from cardscreen.store.table import Table
+from cardscreen.streaming import activity, feed, summaries
+from cardscreen.streaming.history_files import merge_delivered_files
 from cardscreen.streaming.runner import StreamRun
 from cardscreen.streaming.screening import score_stream, tap_raw_stream
+from cardscreen.streaming.verdict_monitors import HourlyVerdicts, StreakAlerts
 from cardscreen.system import Sources, run_system
 
+_VERDICT_MONITORS = {"streaks": StreakAlerts, "hourly": HourlyVerdicts}
+_FEED_JOBS = {
+    "route": feed.route_messages,
+    "dedup": feed.drop_resent_messages,
+    "health": feed.watch_feed_health,
+    "velocity": activity.alert_on_velocity,
+    "card-testing": activity.alert_on_card_testing,
+    "sessions": activity.track_sessions,
+    "heavy-keys": summaries.track_heavy_keys,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. ``--help`` lists them."""
@@ -86,7 +102,23 @@ def _screen_batch(spark: SparkSession, options: Namespace) -> None:
 def _screen_stream(spark: SparkSession, options: Namespace) -> None:
     """Screen the message stream against the store."""
     raw, screener = _stream(spark, options), _screener(spark, options)
-    score_stream(raw, screener, _run(options), options.status_only, _raw_copy(spark, options)).awaitTermination()
+    monitors = [_VERDICT_MONITORS[name](screener.store.folder).update for name in options.monitor]
+    query = score_stream(raw, screener, _run(options), options.status_only, _raw_copy(spark, options), monitors)
+    query.awaitTermination()
+
+
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Run a job that needs only the message stream."""
+    job = _FEED_JOBS[options.job](_stream(spark, options), Folder(spark, options.output), _run(options))
+    job.query.awaitTermination()
+
+
+def _merge_files(spark: SparkSession, options: Namespace) -> None:
+    """Merge history files with any column order into card_transactions as they are delivered."""
+    store, lines = CardStore(spark, options.store), watch_lines(spark, options.inbox)
+    parsed = store.folder.sifted("delivered_lines", raw="line_text")
+    query = merge_delivered_files(lines, parsed, store.card_transactions, _run(options), options.sequence_column)
+    query.awaitTermination()
 
 
 def _tap(spark: SparkSession, options: Namespace) -> None:
@@ -200,6 +232,10 @@ def _portion_arguments(parser: ArgumentParser) -> None:
 def _stream_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--format", default="kafka", help="kafka, or a file format such as parquet")
     parser.add_argument("--option", type=_setting, action="append", default=[], help="source option as name=value")
+    _run_arguments(parser)
+
+
+def _run_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder in which progress is saved")
     parser.add_argument("--interval", help="such as '30 seconds'; without it, stop after catching up")
 
@@ -208,6 +244,20 @@ def _copy_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--raw-copy", help="table that receives the undecoded messages")
 
 
+def _monitor_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--monitor", choices=_VERDICT_MONITORS, action="append", default=[], help="also keep this")
+
+
+def _watch_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=_FEED_JOBS)
+    parser.add_argument("--output", required=True, help="folder for the job's tables")
+
+
+def _inbox_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--inbox", required=True, help="folder into which the files are delivered")
+    parser.add_argument("--sequence-column", help="column by which the sender numbers rows across files")
+
+
 def _key_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("table", choices=KEYED_TABLES)
     parser.add_argument("key", type=int, help="card or member id")
@@ -233,6 +283,7 @@ def _parser() -> ArgumentParser:
 
     sources = (_history_arguments, _csv_arguments, _database_arguments)
     screening = (_store_arguments, _rule_arguments)
+    tapping = (_stream_arguments, _copy_arguments)
     add("create-tables", _create_tables, _store_arguments)
     add("load-history", _load_history, _store_arguments, _history_arguments, _csv_arguments)
     add("load-postcodes", _load_postcodes, _store_arguments, _postcode_arguments, _csv_arguments)
@@ -241,8 +292,10 @@ def _parser() -> ArgumentParser:
     add("ingest", _ingest, _store_arguments, *sources)
     add("build-lookup", _build_lookup, _store_arguments)
     add("screen-batch", _screen_batch, *screening, _verdict_arguments, _portion_arguments)
-    add("screen-stream", _screen_stream, *screening, _verdict_arguments, _stream_arguments, _copy_arguments)
-    add("tap", _tap, _stream_arguments, _copy_arguments)
+    add("screen-stream", _screen_stream, *screening, _verdict_arguments, *tapping, _monitor_arguments)
+    add("tap", _tap, *tapping)
+    add("watch", _watch, _watch_arguments, _stream_arguments)
+    add("merge-files", _merge_files, _store_arguments, _inbox_arguments, _run_arguments)
     add("run", _run_system, *screening, *sources, _postcode_arguments, _stream_arguments)
     add("show", _show, _store_arguments, _key_arguments)
     add("query", _query, _query_arguments)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardscreen import schemas
+from cardscreen.learning.scorecard import card_backgrounds
 from cardscreen.operators.rules import Rules
 from cardscreen.operators.scoring import score_batch
 from cardscreen.operators.travel import postcode_directory
@@ -31,7 +32,7 @@ class Dataset:
         return self.spark.read.schema(schemas.ddl(schemas.EXTRACTS[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def scores(self) -> DataFrame:
-        """Each member's ``credit_score`` and ``ucl``. The file's own columns are read, so missing limits are noticed."""
+        """Each member's ``credit_score`` and ``ucl``. The file's own schema is read, to notice missing limits."""
         return project_member_scores(self.spark.read.parquet(f"{self.folder}/member_score.parquet"))
 
     def limits(self) -> DataFrame:
@@ -42,6 +43,10 @@ class Dataset:
         """The postcode directory."""
         return postcode_directory(self.table("postcodes"))
 
+    def backgrounds(self) -> DataFrame:
+        """What the models know about each registered card."""
+        return card_backgrounds(self.table("card_member"), self.scores(), self.directory())
+
     def clean(self) -> DataFrame:
         """The valid history without repeats, for a query that reads it once."""
         return clean_transactions(self.table("txn_history"))

@@ -31,11 +31,12 @@ def genuine_spending(clean: DataFrame) -> DataFrame:
 
 def learn_limits(spending: DataFrame, members: DataFrame, quantile: float = 0.95) -> DataFrame:
     """For every registered card, ``learned_ucl``: the amount that this share of its purchases should stay under."""
-    cards = materialize(_card_distributions(spending, members))
-    # The margin is read from the data rather than from a normal curve, on residuals that leave their own row out.
+    cards = materialize(_estimate_levels(_observe_cards(spending, members)))
+    # The margin is read from the data rather than from a normal curve. A row pulls its own mean, hence the 1/n.
     residual = (F.log("amount") - F.col("mean")) / F.sqrt(F.col("variance") * (1 - 1 / F.col("train_txns")))
     repeated = lookup(spending, cards.where(F.col("train_txns") > 1), "card_id", how="inner")
-    margin = repeated.agg(F.percentile_approx(residual, quantile)).first()[0]
+    histogram = repeated.groupBy(F.round(residual, 3).alias("residual")).count()
+    margin = histogram.agg(F.percentile("residual", quantile, F.col("count"))).first()[0]
     margin = NormalDist().inv_cdf(quantile) if margin is None else margin
 
     log_limit = F.col("level") + margin * F.sqrt(F.col("variance") + F.col("doubt"))
@@ -53,9 +54,8 @@ def limit_report(spending: DataFrame, limits: DataFrame, quantile: float = 0.95)
     )
 
 
-def _card_distributions(spending: DataFrame, members: DataFrame) -> DataFrame:
-    """Each card's estimated mean log amount (``level``), that estimate's variance (``doubt``), and its own variance."""
-    txns = F.col("train_txns")
+def _observe_cards(spending: DataFrame, members: DataFrame) -> DataFrame:
+    """Each registered card's ``mean`` log amount (null without purchases), its ``variance``, and its tier's mean."""
     observed = spending.groupBy("card_id").agg(
         F.count("*").alias("train_txns"),
         F.avg(F.log("amount")).alias("mean"),
@@ -67,26 +67,27 @@ def _card_distributions(spending: DataFrame, members: DataFrame) -> DataFrame:
         mean=F.zeroifnull(F.avg("mean")),
         variance=F.greatest(F.avg("variance"), F.lit(_MIN_VARIANCE)),
     )
-
     tier_mean = (F.sum("mean") + _TIER_PRIOR_CARDS * overall["mean"]) / (F.count("mean") + _TIER_PRIOR_CARDS)
-    tiered = lookup(cards, cards.groupBy("tier").agg(tier_mean.alias("tier_mean")), "tier")
-    freedom = F.greatest(txns - 1, F.lit(0))
+    tiers = cards.groupBy("tier").agg(tier_mean.alias("tier_mean"))
+    freedom = F.greatest(F.col("train_txns") - 1, F.lit(0))
     squares = F.zeroifnull("variance") * freedom + _VARIANCE_PRIOR_TXNS * overall["variance"]
-    cards = tiered.fillna({"tier_mean": overall["mean"]}).withColumn("variance", squares / (freedom + _VARIANCE_PRIOR_TXNS))
+    steadied = cards.withColumn("variance", squares / (freedom + _VARIANCE_PRIOR_TXNS))
+    return lookup(steadied, tiers, "tier").fillna({"tier_mean": overall["mean"]})
+
 
+def _estimate_levels(cards: DataFrame) -> DataFrame:
+    """Add ``level``, the best estimate of each card's true mean log amount, and ``doubt``, that estimate's variance."""
+    txns = F.col("train_txns")
     offset, noise = F.col("mean") - F.col("tier_mean"), F.try_divide("variance", txns)
-    between = cards.agg(F.greatest(F.avg(offset**2 - noise), F.lit(_MIN_VARIANCE))).first()[0]
-    of_member, of_card = _MEMBER_SHARE * between, (1 - _MEMBER_SHARE) * between
-    precision = 1 / of_member + F.sum(1 / (of_card + noise))
-    owners = cards.where(txns > 0).groupBy("member_id").agg(
-        (F.sum(offset / (of_card + noise)) / precision).alias("member_offset"), (1 / precision).alias("member_doubt")
+    between_cards = cards.agg(F.greatest(F.avg(offset**2 - noise), F.lit(_MIN_VARIANCE))).first()[0]
+    of_member, of_card = _MEMBER_SHARE * between_cards, (1 - _MEMBER_SHARE) * between_cards
+
+    weight = 1 / (of_card + noise)
+    precision = 1 / of_member + F.sum(weight)
+    owners = cards.groupBy("member_id").agg(
+        (F.sum(weight * offset) / precision).alias("member_offset"), (1 / precision).alias("member_doubt")
     )
     borrowed = F.col("variance") / (F.col("variance") + txns * of_card)
-    return lookup(cards, owners, "member_id").select(
-        "card_id",
-        "train_txns",
-        "mean",
-        "variance",
-        (F.col("tier_mean") + borrowed * F.zeroifnull("member_offset") + (1 - borrowed) * F.zeroifnull(offset)).alias("level"),
-        (borrowed * of_card + borrowed**2 * F.coalesce("member_doubt", F.lit(of_member))).alias("doubt"),
-    )
+    level = F.col("tier_mean") + borrowed * F.zeroifnull("member_offset") + (1 - borrowed) * F.zeroifnull(offset)
+    doubt = borrowed * of_card + borrowed**2 * F.coalesce("member_doubt", F.lit(of_member))
+    return lookup(cards, owners, "member_id").withColumns({"level": level, "doubt": doubt})

@@ -1,4 +1,7 @@
-"""The models, each learned from a folder of Parquet extracts. What they store goes to scratch space."""
+"""The models, each learned from a folder of Parquet extracts.
+
+What a model stores goes to the folder ``output``, or without one to scratch space.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +17,8 @@ from cardscreen.dataset import Dataset
 from cardscreen.learning import anomalies, classifier, limits, scorecard, segments, tuning
 from cardscreen.learning.features import transaction_features
 from cardscreen.plans.limits import control_limits
-from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.scratch import materialize, scratch_path
+from cardscreen.store.folder import Folder
+from cardscreen.store.scratch import materialize
 from cardscreen.store.table import Table
 
 log = logging.getLogger(__name__)
@@ -24,10 +27,10 @@ _CUTOFF = datetime(2024, 2, 1, tzinfo=timezone.utc)
 
 
 def learn_risk_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The scorecard of four risk signals, as saved at ``output`` for the scoring stream."""
+    """The scorecard of four risk signals, as saved for the scoring stream."""
     data = Dataset(spark, data_dir)
-    signalled = scorecard.add_signals(data.clean(), card_backgrounds(data), data.directory())
-    return Table(spark, output or scratch_path(spark, "scorecard")).replace(scorecard.fit_scorecard(signalled))
+    signalled = scorecard.add_signals(data.clean(), data.backgrounds(), data.directory())
+    return Folder.at(spark, output).table("scorecard").replace(scorecard.fit_scorecard(signalled))
 
 
 def learn_fraud_classifier(
@@ -37,12 +40,12 @@ def learn_fraud_classifier(
 
     The model and a report of its quality on the scored rows are saved under ``output``.
     """
-    output = output or scratch_path(spark, "classifier")
+    folder = Folder.at(spark, output)
     earlier, later = _split(_features(Dataset(spark, data_dir)), cutoff)
-    classifier.train(earlier).save(f"{output}/model")
-    chance = classifier.probability(LogisticRegressionModel.load(f"{output}/model"))
+    classifier.train(earlier).save(f"{folder.path}/fraud_model")
+    chance = classifier.probability(LogisticRegressionModel.load(f"{folder.path}/fraud_model"))
     scored = later.select("seq", "card_id", "label", chance.alias("fraud_probability"))
-    _publish(classifier.quality_report(scored), f"{output}/quality")
+    _publish(classifier.quality_report(scored), folder.table("fraud_model_quality"))
     return scored
 
 
@@ -65,12 +68,12 @@ def learn_card_limits(
 
     The limits and a report on the spending from ``cutoff`` on are stored under ``output``.
     """
-    data, output = Dataset(spark, data_dir), output or scratch_path(spark, "limits")
+    data, folder = Dataset(spark, data_dir), Folder.at(spark, output)
     spending = materialize(limits.genuine_spending(data.clean()).select("card_id", "amount", "txn_ts"))
     earlier, later = _split(spending, cutoff)
-    table = KeyedTable(spark, f"{output}/limits", "card_id")
+    table = folder.keyed("learned_limits", "card_id")
     table.upsert_rows(limits.learn_limits(earlier, data.table("card_member")))
-    _publish(limits.limit_report(later, table.read()), f"{output}/quality")
+    _publish(limits.limit_report(later, table.read()), folder.table("learned_limits_quality"))
     return table.read()
 
 
@@ -88,9 +91,9 @@ def compare_limit_policies(spark: SparkSession, data_dir: str, cutoff: datetime
 
 
 def learn_card_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every active card's habits and segment. The centres and scales are stored at ``output``."""
+    """Every active card's habits and segment. The centres and scales are stored for assigning new cards."""
     habits = materialize(segments.spending_habits(limits.genuine_spending(Dataset(spark, data_dir).clean())))
-    model = Table(spark, output or scratch_path(spark, "segments")).replace(segments.fit_segments(habits))
+    model = Folder.at(spark, output).table("segment_centres").replace(segments.fit_segments(habits))
     return segments.assign_segments(habits, model)
 
 
@@ -100,14 +103,9 @@ def learn_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_scores(data.archive("seq", "card_id", "amount", "postcode", "txn_ts"), data.directory())
 
 
-def card_backgrounds(data: Dataset) -> DataFrame:
-    """What the models know about each registered card of the dataset."""
-    return scorecard.card_backgrounds(data.table("card_member"), data.scores(), data.directory())
-
-
 def _features(data: Dataset) -> DataFrame:
-    clean = data.archive("seq", "card_id", "member_id", "amount", "postcode", "txn_ts", "label")
-    return materialize(transaction_features(clean, card_backgrounds(data), data.directory()))
+    clean = data.archive("seq", "card_id", "member_id", "amount", "postcode", "pos_id", "txn_ts", "label")
+    return materialize(transaction_features(clean, data.backgrounds(), data.directory()))
 
 
 def _split(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -115,6 +113,6 @@ def _split(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return rows.where(earlier), rows.where(~earlier)
 
 
-def _publish(report: DataFrame, path: str) -> None:
-    stored = Table(report.sparkSession, path).replace(report)
-    log.info("quality on held-out rows, stored at %s: %s", path, stored.first().asDict())
+def _publish(report: DataFrame, table: Table) -> None:
+    figures = table.replace(report).first().asDict()
+    log.info("quality on held-out rows, stored at %s: %s", table.path, figures)

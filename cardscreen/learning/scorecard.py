@@ -48,8 +48,8 @@ def fit_scorecard(signalled: DataFrame, penalty: float = 0.0005) -> DataFrame:
     unless both labels occur. Four signals have only 16 patterns, so one aggregation yields all that the fit
     needs, however long the history.
     """
-    labelled = signalled.where(present("label")).groupBy(*SIGNALS)
-    patterns = np.array(labelled.agg(F.count("*"), F.count_if(is_fraud())).collect(), float).reshape(-1, len(SIGNALS) + 2)
+    counts = signalled.where(present("label")).groupBy(*SIGNALS).agg(F.count("*"), F.count_if(is_fraud()))
+    patterns = np.array(counts.collect(), float).reshape(-1, len(SIGNALS) + 2)
     design, (rows, frauds) = np.insert(patterns[:, :-2], 0, 1, axis=1), patterns[:, -2:].T
     learnable = 0 < frauds.sum() < rows.sum()
     factors = np.exp(_minimise_loss(design, rows, frauds, penalty)) if learnable else [None] * design.shape[1]
@@ -66,7 +66,8 @@ def fraud_probability(scorecard: DataFrame) -> Column:
     factors = {row.term: row.odds_factor for row in scorecard.collect()}
     if None in factors.values():
         return F.lit(None).cast("double")
-    log_odds = math.log(factors["intercept"]) + sum(math.log(factors[name]) * F.col(name).cast("int") for name in SIGNALS)
+    weights = {term: math.log(factor) for term, factor in factors.items()}
+    log_odds = weights["intercept"] + sum(weights[name] * F.col(name).cast("int") for name in SIGNALS)
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -34,7 +34,8 @@ def fit_segments(habits: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     centres = []
     if scales:
         scaled = array_to_vector(F.array(*(F.col(name) / scale for name, scale in scales.items())))
-        centres = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(habits.select(scaled.alias("features"))).clusterCenters()
+        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)
+        centres = kmeans.fit(habits.select(scaled.alias("features"))).clusterCenters()
     rows = [
         {"segment": segment, "feature": name, "centre": value * scale, "scale": scale}
         for segment, centre in enumerate(sorted(map(tuple, centres)))

@@ -65,7 +65,7 @@ class Sequences:
     def fold(self, walks: Sequence[Walk], keep: Sequence[str]) -> DataFrame:
         """Run the walks side by side. The result has the columns ``keep`` and those that the walks produce."""
         walker = Walker(walks, keep)
-        schema = StructType([*self.ordinary.select(*keep).schema, *(field for walk in walks for field in walk.produces)])
+        schema = StructType([*self.ordinary.select(*keep).schema, *walker.produces])
         result = self._arranged(self.ordinary, [self.key]).select(walker.needs).mapInArrow(walker.rows, schema)
         if self.cuts is None:
             return result

@@ -95,9 +95,10 @@ def score_adaptively(txns: DataFrame, profiles: DataFrame, directory: DataFrame,
         "start_ucl": F.coalesce("ucl", F.lit(0.0)) * rules.limit_factor,
         "eligible": first_reason(F.lit(False), F.col("low_score")).isNull(),
     }
-    cards = prepare(txns, profiles, directory).map(lambda rows: flag_low_score(rows, rules.min_score).withColumns(inputs))
+    cards = prepare(txns, profiles, directory)
+    flagged = cards.map(lambda rows: flag_low_score(rows, rules.min_score).withColumns(inputs))
     walk = AdaptiveLimitWalk(speed_limit(rules), CONTROL_WINDOW, CONTROL_DEVIATIONS)
-    walked = cards.fold([walk], _unique(*txns.columns, *_CLASSIFIED_BY, "credit_score", "low_score"))
+    walked = flagged.fold([walk], _unique(*txns.columns, *_CLASSIFIED_BY, "credit_score", "low_score"))
     limited = walked.withColumn("ucl", F.when(F.col("card_id").isNotNull(), F.col("ucl_used"))).drop("ucl_used")
     return classify(flag_over_limit(limited))
 

@@ -53,16 +53,19 @@ class Cuts:
         block_count = min(math.ceil(sum(busy.values()) / block_rows), most)
         share = min(1.0, _SAMPLES_PER_BLOCK * block_count / sum(busy.values()))
         sample = rows.where(is_busy).sample(share, seed=0).agg(F.sort_array(F.collect_list(position)).alias("sample"))
-        points = sample.select(F.filter("sample", lambda _, at: (at + 1) % _SAMPLES_PER_BLOCK == 0).alias("at")).toArrow()
-        return cls(is_busy, position, spark.createDataFrame(points), len(points["at"][0]) + 1)
+        spaced = F.filter("sample", lambda _, at: (at + 1) % _SAMPLES_PER_BLOCK == 0)
+        points = sample.select(spaced.alias("points")).toArrow()
+        return cls(is_busy, position, spark.createDataFrame(points), len(points["points"][0]) + 1)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``BLOCK``, which rises along a busy key's order and is 0 for other keys, by binary search."""
-        rows = rows.withColumns({"_points": self.points.scalar(), "_at": F.when(self.is_busy, self.position), BLOCK: F.lit(0)})
+        start = {"_points": self.points.scalar(), "_at": F.when(self.is_busy, self.position), BLOCK: F.lit(0)}
+        searched = rows.withColumns(start)
         for bit in reversed(range((self.block_count - 1).bit_length())):
             further = F.col(BLOCK) + (1 << bit)
-            rows = rows.withColumn(BLOCK, F.when(F.get("_points", further - 1) <= F.col("_at"), further).otherwise(F.col(BLOCK)))
-        return rows.drop("_points", "_at")
+            reached = F.get("_points", further - 1) <= F.col("_at")
+            searched = searched.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))
+        return searched.drop("_points", "_at")
 
 
 def _task_count(spark: SparkSession) -> int:

@@ -28,6 +28,7 @@ OPENS = "_opens"
 POSITION = ("seconds", "lat", "lon")
 START_POSITION = ("start_seconds", "start_lat", "start_lon")
 
+# Shortcuts keep this far from the speed limit, so that only the full formula decides close cases.
 _SAFETY = 1.001
 
 
@@ -63,9 +64,14 @@ class Walker:
         """The columns that the batches must have."""
         return list(dict.fromkeys([*self.keep, OPENS, *(column for walk in self.walks for column in walk.reads)]))
 
+    @property
+    def produces(self) -> list[StructField]:
+        """The columns that the walks add."""
+        return [column for walk in self.walks for column in walk.produces]
+
     def rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The kept columns of every row, followed by the produced ones."""
-        names = [*self.keep, *(produced.name for walk in self.walks for produced in walk.produces)]
+        names = [*self.keep, *(column.name for column in self.produces)]
         for batch, columns, _ in self._steps(batches):
             yield pa.record_batch([*(batch[column] for column in self.keep), *columns], names)
 

@@ -39,7 +39,9 @@ def parse_lines(lines: DataFrame, sequence_column: str | None = None) -> DataFra
     return values.select("seq", "file_name", *columns, problem.alias("problem"), "line_text")
 
 
-def store_lines(lines: DataFrame, target: SiftedTable, name: str | None = None, sequence_column: str | None = None) -> None:
+def store_lines(
+    lines: DataFrame, target: SiftedTable, name: str | None = None, sequence_column: str | None = None
+) -> None:
     """Parse the lines into ``target``: good ones typed, the others quarantined with their text and problem."""
     target.append(parse_lines(lines, sequence_column), F.col("problem").isNotNull(), name)
 

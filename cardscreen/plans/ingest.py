@@ -32,7 +32,9 @@ class LoadReport:
     rows_overwritten: int
 
 
-def load_rows(rows: DataFrame, target: KeyedTable, order: str | None = None, keyless: Table | None = None) -> LoadReport:
+def load_rows(
+    rows: DataFrame, target: KeyedTable, order: str | None = None, keyless: Table | None = None
+) -> LoadReport:
     """Upsert whole rows, reading their source only once, and account for every one.
 
     A key's row with the highest ``order`` wins; without ``order`` keys are expected to be unique. Rows without
@@ -108,7 +110,8 @@ def require_limits(scores: DataFrame) -> None:
 
 def import_members(store: CardStore, source: RelationalSource, table: str, order: str | None = None) -> LoadReport:
     """Import the card register, or with ``order`` an extract of its changes, whose time of change is not kept."""
-    return import_table(source, table, store.card_member, order, lambda rows: rows.drop("changed_at") if order else rows)
+    bookkeeping = ["changed_at"] if order else []
+    return import_table(source, table, store.card_member, order, lambda rows: rows.drop(*bookkeeping))
 
 
 def import_scores(store: CardStore, source: RelationalSource, table: str, order: str | None = None) -> LoadReport:

@@ -36,7 +36,8 @@ def build_card_profiles(members: DataFrame, scores: DataFrame) -> DataFrame:
 
 def build_lookup(store: CardStore) -> None:
     """Rebuild the profiles from the stored member tables. This clears positions, and deletes no card."""
-    store.card_lookup.upsert_rows(build_card_profiles(store.card_member.read(), store.member_score.read()))
+    members = store.card_member.scan("card_id", "member_id", "postcode")
+    store.card_lookup.upsert_rows(build_card_profiles(members, store.member_score.read()))
 
 
 def advance_profiles(card_lookup: KeyedTable, scored: DataFrame, name: str | None = None) -> None:
@@ -126,8 +127,8 @@ def profile_changes(
 def refresh_lookup(card_lookup: KeyedTable, changes: DataFrame) -> DataFrame:
     """Write ``profile_changes`` into the lookup, keeping positions, and return them. Orphans are only reported."""
     stored = materialize(changes)
-    current = stored.where(F.col("change_kind") != "orphaned")
-    card_lookup.upsert_columns(current.withColumnsRenamed({"new_score": "credit_score", "new_ucl": "ucl"}), LIMIT_COLUMNS)
+    limits = stored.withColumnsRenamed({"new_score": "credit_score", "new_ucl": "ucl"})
+    card_lookup.upsert_columns(limits.where(F.col("change_kind") != "orphaned"), LIMIT_COLUMNS)
     return stored
 
 

@@ -1,4 +1,7 @@
-"""The batch jobs, each run over a folder of Parquet extracts. What they store goes to scratch space."""
+"""The batch jobs, each run over a folder of Parquet extracts.
+
+The tables that a job stores go to the folder ``output``, or without one to scratch space.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +19,8 @@ from cardscreen.plans.screening import Screener, consecutive_portions
 from cardscreen.schemas import MESSAGE_FIELDS
 from cardscreen.sources.messages import decode_transactions, drop_missing_card
 from cardscreen.store.card_store import CardStore
-from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.scratch import materialize, scratch_path
-from cardscreen.store.table import SiftedTable, Table
+from cardscreen.store.folder import Folder
+from cardscreen.store.scratch import materialize
 
 _AUDIT_MOMENT = datetime(2024, 3, 8, tzinfo=timezone.utc)
 
@@ -41,14 +43,14 @@ def build_card_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_batch(spark: SparkSession, data_dir: str, rules: Rules = Rules(), output: str | None = None) -> DataFrame:
     """Every history row's outcome and reason, rejected rows included, as written to the table at ``output``."""
     verdicts = Dataset(spark, data_dir).history_verdicts("seq", "card_id", "amount", rules=rules)
-    return Table(spark, output or scratch_path(spark, "verdicts")).replace(verdicts).drop("geo_skipped")
+    return Folder.at(spark, output).table("verdicts").replace(verdicts).drop("geo_skipped")
 
 
-def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every message's typed fields. Those without a card are ``skipped``, and quarantined with their payload."""
     decoded = decode_transactions(Dataset(spark, data_dir).table("txn_messages"))
     rows = decoded.select("seq", *MESSAGE_FIELDS, "txn_ts", F.col("card_id").isNull().alias("skipped"), "payload")
-    table = SiftedTable(spark, scratch_path(spark, "messages"), raw="payload")
+    table = Folder.at(spark, output).sifted("decoded_messages", raw="payload")
     table.append(rows, refused=F.col("skipped"))
     return table.read().drop("payload")
 
@@ -73,16 +75,15 @@ def advance_card_lookup(spark: SparkSession, data_dir: str, runs: int = 2) -> Da
     return store.card_lookup.read().join(advanced, "card_id", "left").fillna({"advanced": False})
 
 
-def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The monthly archive of valid history rows without repeats."""
-    folder = scratch_path(spark, "history")
-    history = Dataset(spark, data_dir).table("txn_history")
-    return archive.archive_history(history, Table(spark, f"{folder}/archive"), Table(spark, f"{folder}/quarantine"))
+    history, folder = Dataset(spark, data_dir).table("txn_history"), Folder.at(spark, output)
+    return archive.archive_history(history, folder.table("history_archive"), folder.table("history_quarantine"))
 
 
-def parse_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_history_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line of the delivered files, read by its own header, with the problem of each bad one."""
-    table = SiftedTable(spark, scratch_path(spark, "deliveries"), raw="line_text")
+    table = Folder.at(spark, output).sifted("delivered_lines", raw="line_text")
     deliveries.store_lines(Dataset(spark, data_dir).table("history_lines"), table)
     return table.read().drop("line_text")
 
@@ -130,32 +131,33 @@ def audit_lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.lookup_drift(data.table("card_lookup"), data.limits())
 
 
-def compute_card_ucl(spark: SparkSession, data_dir: str) -> DataFrame:
+def compute_card_ucl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each card's control limit from its ten latest genuine amounts, as stored by card."""
-    table = KeyedTable(spark, scratch_path(spark, "limits"), "card_id")
+    table = Folder.at(spark, output).keyed("control_limits", "card_id")
     table.upsert_rows(limits.control_limits(Dataset(spark, data_dir).clean()))
     return table.read()
 
 
-def score_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dated versions of every member's score and limit, as stored."""
     data = Dataset(spark, data_dir)
     updates = project_member_scores(data.table("score_updates"), "seq", "changed_at")
-    return Table(spark, scratch_path(spark, "versions")).replace(score_history.score_versions(data.scores(), updates))
+    versions = score_history.score_versions(data.scores(), updates)
+    return Folder.at(spark, output).table("score_versions").replace(versions)
 
 
 def screen_with_scores_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict under the score and limit that were in force when it arrived."""
     data = Dataset(spark, data_dir)
-    txns = materialize(data.decoded().select("seq", "arrived_at", "card_id", "amount", "postcode", "txn_ts"))
+    txns = data.decoded().select("seq", "arrived_at", "card_id", "amount", "postcode", "txn_ts")
     dated = score_history.attach_scores_as_of(txns, data.table("card_member"), score_version_history(spark, data_dir))
     verdicts = score_batch(materialize(dated), None, data.directory())
     return verdicts.select("seq", "card_id", "credit_score", "ucl", "outcome", "reason")
 
 
-def build_transaction_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_transaction_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every card's history and judged messages as one numbered ledger, as stored."""
     data = Dataset(spark, data_dir)
     columns = ("seq", "card_id", "amount", "pos_id", "postcode", "txn_ts")
     entries = ledger.transaction_ledger(data.archive(*columns, "label"), materialize(data.message_verdicts(*columns)))
-    return Table(spark, scratch_path(spark, "ledger")).replace(entries)
+    return Folder.at(spark, output).table("ledger").replace(entries)

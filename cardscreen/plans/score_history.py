@@ -10,6 +10,7 @@ from cardscreen.operators.joins import lookup
 from cardscreen.operators.picks import last_row_per_key
 from cardscreen.operators.timeline import Timeline, as_of, next_row, previous_row, running_sum
 from cardscreen.plans.profiles import LIMIT_COLUMNS
+from cardscreen.store.scratch import materialize
 
 
 def score_versions(scores: DataFrame, updates: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def score_versions(scores: DataFrame, updates: DataFrame) -> DataFrame:
 
 def attach_scores_as_of(txns: DataFrame, members: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the ``credit_score`` and ``ucl`` that each card's owner had at the transaction's ``arrived_at``."""
-    owned = lookup(txns, members.select("card_id", F.col("member_id").alias("owner_id")), "card_id")
+    owned = materialize(lookup(txns, members.select("card_id", F.col("member_id").alias("owner_id")), "card_id"))
     changes = versions.select(
         F.col("member_id").alias("owner_id"),
         F.col("valid_from").alias("arrived_at"),

@@ -4,7 +4,8 @@ SELECT postcode, CASE WHEN located THEN lat END AS lat, CASE WHEN located THEN l
 FROM (
     SELECT * EXCLUDE (postcode),
            coalesce(isfinite(lat + lon) AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, false) AS located,
-           CASE WHEN regexp_full_match(postcode, '[0-9]{1,4}') THEN lpad(postcode, 5, '0') ELSE nullif(postcode, '') END AS postcode
+           CASE WHEN regexp_full_match(postcode, '[0-9]{1,4}') THEN lpad(postcode, 5, '0')
+                ELSE nullif(postcode, '') END AS postcode
     FROM postcodes
 )
 WHERE postcode IS NOT NULL

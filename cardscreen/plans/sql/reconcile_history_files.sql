@@ -2,7 +2,8 @@
 -- uses: parse_history_files
 WITH lines AS (
     SELECT *, problem IS NULL AS good,
-           seq > min(seq) OVER (PARTITION BY card_id, member_id, amount, postcode, pos_id, transaction_dt, status) AS seen,
+           seq > min(seq) OVER (PARTITION BY card_id, member_id, amount, postcode, pos_id, transaction_dt, status)
+               AS seen,
            seq = max(seq) OVER (PARTITION BY card_id) AS newest
     FROM parse_history_files
 )

@@ -62,4 +62,5 @@ def _split() -> Column:
 
 def _file_order(split: Column) -> Column:
     """Generated ids rise within one split of a file, but say nothing about the order of splits."""
-    return F.struct(split.path.alias("path"), split.offset.alias("offset"), F.monotonically_increasing_id().alias("row"))
+    row = F.monotonically_increasing_id().alias("row")
+    return F.struct(split.path.alias("path"), split.offset.alias("offset"), row)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscreen import schemas
+from cardscreen.store.folder import Folder
 from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.scratch import scratch_path
-from cardscreen.store.table import Table
 
 KEYED_TABLES = {
     "card_transactions": schemas.TRANSACTION,
@@ -30,13 +30,14 @@ class CardStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.card_transactions = KeyedTable(spark, f"{self.path}/card_transactions", "card_id")
-        self.card_member = KeyedTable(spark, f"{self.path}/card_member", "card_id")
-        self.member_score = KeyedTable(spark, f"{self.path}/member_score", "member_id")
-        self.card_lookup = KeyedTable(spark, f"{self.path}/card_lookup", "card_id")
-        self.postcode_directory = Table(spark, f"{self.path}/postcode_directory")
-        self.audit_log = Table(spark, f"{self.path}/audit_log")
-        self.rows_without_card = Table(spark, f"{self.path}/rows_without_card")
+        self.folder = Folder(spark, self.path)
+        self.card_transactions = self.folder.keyed("card_transactions", "card_id")
+        self.card_member = self.folder.keyed("card_member", "card_id")
+        self.member_score = self.folder.keyed("member_score", "member_id")
+        self.card_lookup = self.folder.keyed("card_lookup", "card_id")
+        self.postcode_directory = self.folder.table("postcode_directory")
+        self.audit_log = self.folder.table("audit_log")
+        self.rows_without_card = self.folder.table("rows_without_card")
 
     @classmethod
     def temporary(cls, spark: SparkSession, card_lookup: DataFrame | None = None) -> CardStore:

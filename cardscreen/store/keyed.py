@@ -91,9 +91,9 @@ class KeyedTable:
         ]
         return writes.groupBy(*self.key).agg(*latest)
 
-    def scan(self, columns: Mapping[str, str]) -> DataFrame:
-        """Chosen columns of the current rows, as ``{stored name: name in the result}``. Others are not read."""
-        return self.read().select([F.col(stored).alias(name) for stored, name in columns.items()])
+    def scan(self, *columns: str, **renamed: str) -> DataFrame:
+        """Only those columns of the current rows; ``limit="ucl"`` gives the stored ``ucl`` as ``limit``."""
+        return self.read().select(*columns, *(F.col(stored).alias(name) for name, stored in renamed.items()))
 
     def compact(self) -> None:
         """Write the current rows as one part, from which later reads start."""

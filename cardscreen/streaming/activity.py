@@ -7,25 +7,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.functions.times import HOUR, MINUTE, period_number, period_start, seconds_between
 from cardscreen.functions.values import cents, finite, present
 from cardscreen.operators.joins import lookup
-from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.table import Table
+from cardscreen.store.folder import Folder
 from cardscreen.streaming.feed import timely_messages, with_timely_watermark
-from cardscreen.streaming.runner import StreamRun
+from cardscreen.streaming.runner import StreamJob, StreamRun
 
-VELOCITY_KEY = ("card_id", "window_start")
-TESTING_KEY = ("pos_id", "window_start")
-SESSION_KEY = ("card_id", "start_ts")
+_TESTING_KEY = ("pos_id", "window_start")
+_SESSION_KEY = ("card_id", "start_ts")
 
 
 def alert_on_velocity(
-    raw: DataFrame, alerts: KeyedTable, run: StreamRun, arrival_lag_seconds: int = HOUR, min_messages: int = 3
-) -> StreamingQuery:
-    """Start alerting, by ``VELOCITY_KEY``, on cards used that often in a ten-minute window that slides by five."""
+    raw: DataFrame, output: Folder, run: StreamRun, arrival_lag_seconds: int = HOUR, min_messages: int = 3
+) -> StreamJob:
+    """Start alerting on cards used that often in a ten-minute window that slides by five."""
     timely = with_timely_watermark(timely_messages(raw), arrival_lag_seconds)
     windows = timely.groupBy("card_id", F.window("txn_ts", "10 minutes", "5 minutes")).agg(
         F.count("*").alias("messages"),
@@ -35,43 +32,47 @@ def alert_on_velocity(
     busy = windows.where(F.col("messages") >= min_messages).select(
         "card_id", F.col("window.start").alias("window_start"), "messages", "total_amount", "max_amount"
     )
-    return run.write_each_batch(busy, lambda changed, name: alerts.upsert_rows(changed, name=name), "update")
+    return run.upsert_changes(busy, output.keyed("velocity_alerts", "card_id", "window_start"))
 
 
 def alert_on_card_testing(
-    raw: DataFrame, tallies: Table, alerts: KeyedTable, run: StreamRun, max_probe: float = 2, min_cards: int = 4
-) -> StreamingQuery:
-    """Start alerting, by ``TESTING_KEY``, on terminals that try tiny amounts on many cards in ten minutes.
+    raw: DataFrame, output: Folder, run: StreamRun, max_probe: float = 2, min_cards: int = 4
+) -> StreamJob:
+    """Start alerting on terminals that try tiny amounts on many cards in ten minutes.
 
-    An exact count of cards must remember them. ``tallies`` does so with one row for each probed card, where a
+    An exact count of cards must remember them. A table does so with one row for each probed card, where a
     set in the state store would make one huge value of a busy terminal.
     """
+    tallies, alerts = output.table("probe_tallies"), output.keyed("card_testing_alerts", *_TESTING_KEY)
     probe = (F.col("amount") > 0) & (F.col("amount") <= max_probe)
     messages = timely_messages(raw).where(present("pos_id")).select(
-        "pos_id", period_start("txn_ts", 10 * MINUTE).alias("window_start"), F.when(probe, F.col("card_id")).alias("probed")
+        "pos_id",
+        period_start("txn_ts", 10 * MINUTE).alias("window_start"),
+        F.when(probe, F.col("card_id")).alias("probed"),
     )
 
     def handle(batch: DataFrame, name: str) -> None:
-        tallies.append(batch.groupBy(*TESTING_KEY, "probed").count(), name)
+        tallies.append(batch.groupBy(*_TESTING_KEY, "probed").count(), name)
         recent = tallies.read().where(F.col("window_start") >= batch.agg(F.min("window_start")).scalar())
-        touched = lookup(recent, batch.select(*TESTING_KEY).distinct(), *TESTING_KEY, how="left_semi")
-        by_card = touched.groupBy(*TESTING_KEY, "probed").agg(F.sum("count").alias("count"))
-        windows = by_card.groupBy(*TESTING_KEY).agg(
+        touched = lookup(recent, batch.select(*_TESTING_KEY).distinct(), *_TESTING_KEY, how="left_semi")
+        by_card = touched.groupBy(*_TESTING_KEY, "probed").agg(F.sum("count").alias("count"))
+        windows = by_card.groupBy(*_TESTING_KEY).agg(
             F.count("probed").alias("probe_cards"),
             F.sum(F.when(F.col("probed").isNotNull(), F.col("count"))).alias("probes"),
             F.sum("count").alias("messages"),
         )
         alerts.upsert_rows(windows.where(F.col("probe_cards") >= min_cards), name=name)
 
-    return run.for_each_batch(messages, handle)
+    return StreamJob(run.for_each_batch(messages, handle), alerts.read)
 
 
-def track_sessions(raw: DataFrame, sessions: KeyedTable, run: StreamRun, idle_seconds: int = 30 * MINUTE) -> StreamingQuery:
-    """Start keeping each card's spending sessions in ``sessions``, by ``SESSION_KEY``. Read ``current_sessions``.
+def track_sessions(raw: DataFrame, output: Folder, run: StreamRun, idle_seconds: int = 30 * MINUTE) -> StreamJob:
+    """Start keeping each card's spending sessions in a table. A session ends after ``idle_seconds``.
 
     Spark's session windows show a session only once it has closed. Here open ones show too, and a late message
     can extend one or join two; a session that is absorbed by another stays behind with no messages.
     """
+    sessions = output.keyed("card_sessions", *_SESSION_KEY)
 
     def handle(batch: DataFrame, name: str) -> None:
         # Messages in one period of the idle time always share a session, so a busy card shrinks to a row for each.
@@ -87,13 +88,11 @@ def track_sessions(raw: DataFrame, sessions: KeyedTable, run: StreamRun, idle_se
             spans = spans.unionByName(stored, allowMissingColumns=True)
         sessions.upsert_rows(_merge_spans(spans, idle_seconds), name=name)
 
-    return run.for_each_batch(timely_messages(raw).select("card_id", "txn_ts", "amount"), handle)
+    def read() -> DataFrame:
+        standing = sessions.read().where(F.col("messages") > 0)
+        return standing.select(*_SESSION_KEY, "end_ts", "messages", cents("amount").alias("total_amount"))
 
-
-def current_sessions(sessions: KeyedTable) -> DataFrame:
-    """The sessions that ``track_sessions`` has found so far, open ones included."""
-    standing = sessions.read().where(F.col("messages") > 0)
-    return standing.select(*SESSION_KEY, "end_ts", "messages", cents("amount").alias("total_amount"))
+    return StreamJob(run.for_each_batch(timely_messages(raw).select("card_id", "txn_ts", "amount"), handle), read)
 
 
 def _merge_spans(spans: DataFrame, idle_seconds: int) -> DataFrame:
@@ -104,12 +103,13 @@ def _merge_spans(spans: DataFrame, idle_seconds: int) -> DataFrame:
     numbered = marked.withColumn("session_start", F.max(F.when(F.col("opens"), F.col("start_ts"))).over(in_time))
 
     session = Window.partitionBy("card_id", "session_start")
+    absorbed = F.col("period").isNull() & (F.col("start_ts") > F.col("session_start"))
     totals = numbered.select(
-        *SESSION_KEY,
+        *_SESSION_KEY,
         F.max("end_ts").over(session).alias("end_ts"),
         F.when(F.col("opens"), F.sum("messages").over(session)).otherwise(0).alias("messages"),
         F.sum("amount").over(session).alias("amount"),
         (F.count("period").over(session) > 0).alias("changed"),
-        (F.col("opens") | F.col("period").isNull() & (F.col("start_ts") > F.col("session_start"))).alias("keyed"),
+        (F.col("opens") | absorbed).alias("has_row"),
     )
-    return totals.where("changed AND keyed").drop("changed", "keyed")
+    return totals.where("changed AND has_row").drop("changed", "has_row")

@@ -30,8 +30,10 @@ def combine_feeds(raw: DataFrame, writes: DataFrame) -> DataFrame:
 
 def replay_with_writes(raw: DataFrame, writes: DataFrame) -> DataFrame:
     """Replay stored messages and writes as one feed, each write ahead of every message of its hour or later."""
-    feed = combine_feeds(raw, writes).withColumn("hour", period_number(F.coalesce("arrived_at", "write.written_at"), HOUR))
+    hour = period_number(F.coalesce("arrived_at", "write.written_at"), HOUR)
+    feed = combine_feeds(raw, writes).withColumn("hour", hour)
     hours = feed.groupBy("hour").agg(F.min("seq").alias("seq"))
+    # This window holds one row for each hour.
     deadlines = hours.select("hour", F.min("seq").over(Window.orderBy(F.desc("hour"))).alias("deadline"))
     due = lookup(feed, deadlines, "hour").withColumn("due", F.coalesce("seq", "deadline"))
     return replay(due.drop("hour", "deadline"), "due", "seq").drop("due")
@@ -53,7 +55,9 @@ def screen_with_live_profiles(feed: DataFrame, screener: Screener, write_log: Ta
     return run.for_each_batch(decode_transactions(feed).drop("payload"), handle)
 
 
-def screen_with_adaptive_limits(raw: DataFrame, screener: Screener, windows: KeyedTable, run: StreamRun) -> StreamingQuery:
+def screen_with_adaptive_limits(
+    raw: DataFrame, screener: Screener, windows: KeyedTable, run: StreamRun
+) -> StreamingQuery:
     """Start screening with limits that follow each card's last genuine amounts, which ``windows`` keeps by card."""
     windows.create({"card_id": "BIGINT", "recent_amounts": "ARRAY<DOUBLE>"})
 
@@ -73,9 +77,11 @@ def _score_with_writes(
 ) -> DataFrame:
     """Writes from before the batch's first arrival apply to all of it, so they shrink to one row for each card."""
     first_arrival = txns.agg(F.min("arrived_at")).scalar()
-    relevant = writes.join(txns.select("card_id").distinct(), "card_id", "left_semi")
-    changes = relevant.withColumn("arrived_at", F.greatest("written_at", first_arrival)).groupBy("card_id", "arrived_at")
-    latest = changes.agg(*(F.max(written_value(column)).alias(f"new_{column}") for column in LIMIT_COLUMNS))
+    relevant = lookup(writes, txns.select("card_id").distinct(), "card_id", how="left_semi")
+    changes = relevant.withColumn("arrived_at", F.greatest("written_at", first_arrival))
+    latest = changes.groupBy("card_id", "arrived_at").agg(
+        *(F.max(written_value(column)).alias(f"new_{column}") for column in LIMIT_COLUMNS)
+    )
     cards = prepare(as_of(txns, latest, "card_id", "arrived_at", census=txns), profiles, directory, census=txns)
     current = {column: F.nvl2(f"new_{column}", f"new_{column}.value", column) for column in LIMIT_COLUMNS}
     return judge_prepared(cards.map(lambda rows: rows.withColumns(current)), rules, [*txns.columns, *LIMIT_COLUMNS])

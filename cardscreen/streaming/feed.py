@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.functions.times import DAY, HOUR, MINUTE, period_start, seconds_between
 from cardscreen.schemas import MESSAGE_FIELDS
 from cardscreen.sources.messages import decode_transactions
-from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.table import SiftedTable, Table
-from cardscreen.streaming.runner import StreamRun
+from cardscreen.store.folder import Folder
+from cardscreen.streaming.runner import StreamJob, StreamRun
 
 # A message is timely from five minutes before its transaction time, which allows for fast clocks, to a day after.
 MAX_EARLY_SECONDS = 5 * MINUTE
 MAX_LATE_SECONDS = DAY
-HEALTH_KEY = ("topic_partition", "hour_start")
 
 
 def add_route(raw: DataFrame) -> DataFrame:
@@ -46,30 +43,33 @@ def with_timely_watermark(timely: DataFrame, arrival_lag_seconds: int) -> DataFr
     return timely.withWatermark("txn_ts", f"{MAX_EARLY_SECONDS + MAX_LATE_SECONDS + arrival_lag_seconds + 1} seconds")
 
 
-def route_messages(raw: DataFrame, target: SiftedTable, run: StreamRun) -> StreamingQuery:
-    """Start accepting timely messages into ``target``, and quarantining the others with their route and payload."""
-    refused = F.col("route") != "timely"
-    return run.write_each_batch(add_route(raw), lambda batch, name: target.append(batch, refused, name))
+def route_messages(raw: DataFrame, output: Folder, run: StreamRun) -> StreamJob:
+    """Start accepting the timely messages, and quarantining the others with their route and payload."""
+    routed, refused = output.sifted("routed_messages", raw="payload"), F.col("route") != "timely"
+    query = run.write_each_batch(add_route(raw), lambda batch, name: routed.append(batch, refused, name))
+    return StreamJob(query, routed.read)
 
 
-def drop_resent_messages(raw: DataFrame, target: Table, run: StreamRun, arrival_lag_seconds: int = HOUR) -> StreamingQuery:
-    """Start appending the first copy of each timely message to ``target``.
+def drop_resent_messages(raw: DataFrame, output: Folder, run: StreamRun, arrival_lag_seconds: int = HOUR) -> StreamJob:
+    """Start appending the first copy of each timely message to a table.
 
     Spark's own deduplication keeps any one copy from a micro-batch, not the first. So copies are aggregated
     instead, and a set of copies is passed on by the batch that sees it first, known by the batch's timestamp.
     """
-    stamped = with_timely_watermark(timely_messages(raw), arrival_lag_seconds).withColumn("batch", F.current_timestamp())
-    copies = stamped.groupBy("txn_ts", *MESSAGE_FIELDS).agg(
+    stamped = timely_messages(raw).withColumn("batch", F.current_timestamp())
+    timely = with_timely_watermark(stamped, arrival_lag_seconds)
+    copies = timely.groupBy("txn_ts", *MESSAGE_FIELDS).agg(
         F.min("seq").alias("seq"),
         F.min_by("arrived_at", "seq").alias("arrived_at"),
         (F.min("batch") == F.max("batch")).alias("new"),
     )
     first_copies = copies.where("new").select("seq", "arrived_at", *MESSAGE_FIELDS)
-    return run.write_each_batch(first_copies, target.append, "update")
+    unique = output.table("unique_messages")
+    return StreamJob(run.write_each_batch(first_copies, unique.append, "update"), unique.read)
 
 
-def watch_feed_health(raw: DataFrame, target: KeyedTable, run: StreamRun) -> StreamingQuery:
-    """Start keeping each topic partition's hourly figures in ``target``, keyed by ``HEALTH_KEY``.
+def watch_feed_health(raw: DataFrame, output: Folder, run: StreamRun) -> StreamJob:
+    """Start keeping each topic partition's hourly volume, unusable messages and delay in a table.
 
     There is no watermark: the state is one small row for each partition and hour, and a partition that lags
     far behind is just what this must not lose.
@@ -84,4 +84,4 @@ def watch_feed_health(raw: DataFrame, target: KeyedTable, run: StreamRun) -> Str
         F.max(F.when(route == "timely", F.col("delay_seconds"))).alias("max_delay_seconds"),
         F.max("seq").alias("last_seq"),
     )
-    return run.write_each_batch(figures, lambda changed, name: target.upsert_rows(changed, name=name), "update")
+    return run.upsert_changes(figures, output.keyed("feed_health", "topic_partition", "hour_start"))

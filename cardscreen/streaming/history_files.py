@@ -24,10 +24,11 @@ def merge_delivered_files(
     mean last delivered: ``target`` keeps each row's ``file_name`` and ``position``, so that a file that comes
     late cannot displace a newer line.
     """
+    position = F.col(sequence_column or "seq").alias("position")
 
     def handle(batch: DataFrame, name: str) -> None:
         store_lines(number_lines(batch), parsed, name, sequence_column)
-        rows = parsed.accepted(name).select(*TRANSACTION, "file_name", F.col(sequence_column or "seq").alias("position"))
+        rows = parsed.accepted(name).select(*TRANSACTION, "file_name", position)
         latest = last_row_per_key(rows, ["card_id"], "position")
         if target.exists():
             latest = _not_yet_outdated(latest, target.read(only=rows.select("card_id")))

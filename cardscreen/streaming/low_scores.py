@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.functions.times import DAY, period_number
 from cardscreen.functions.values import present
 from cardscreen.operators.rules import Rules
 from cardscreen.sources.messages import decode_transactions, drop_missing_card
-from cardscreen.store.table import Table
-from cardscreen.streaming.runner import StreamRun
+from cardscreen.store.folder import Folder
+from cardscreen.streaming.runner import StreamJob, StreamRun
 
 _PERIOD = "INTERVAL 24 HOURS"
 
 
 def match_spend_after_low_score(
-    raw: DataFrame, score_updates: DataFrame, seen: Table, matches: Table, run: StreamRun, min_score: int = Rules.min_score
-) -> StreamingQuery:
+    raw: DataFrame, score_updates: DataFrame, output: Folder, run: StreamRun, min_score: int = Rules.min_score
+) -> StreamJob:
     """Start matching each score below the minimum with its member's messages of the next 24 hours, each pair once.
 
     An update may be delivered any time later, so no message can be forgotten, and a stream-stream join would
-    hold them all in executor state. They are kept in ``seen`` instead, of which a micro-batch reads only the
+    hold them all in executor state. They are kept in a table instead, of which a micro-batch reads only the
     stretch of time that its own rows can match.
     """
+    seen, matches = output.table("low_score_feed"), output.table("low_score_spending")
     spending = drop_missing_card(decode_transactions(raw)).select(
         F.col("seq").alias("message_seq"), "member_id", F.col("arrived_at").alias("at"), "card_id", "amount"
     )
@@ -34,18 +34,20 @@ def match_spend_after_low_score(
     feed = spending.unionByName(drops, allowMissingColumns=True).where(present("member_id", "at"))
 
     def handle(batch: DataFrame, name: str) -> None:
-        # Matches are written first, so ``seen`` holds only earlier batches for as long as they are not done.
-        messages, updates = _messages(batch), _updates(batch)
-        pairs = _match(messages, updates)
-        if seen.exists():
-            earliest = batch.agg(F.min("at") - F.expr(_PERIOD)).scalar()
-            earlier = seen.read().where(F.col("at") >= earliest)
-            new_updates = updates.join(_updates(earlier), "update_seq", "left_anti")
-            pairs = _match(messages, new_updates.unionByName(_updates(earlier))).union(_match(_messages(earlier), new_updates))
-        matches.append(pairs, name)
+        earliest = batch.agg(F.min("at") - F.expr(_PERIOD)).scalar()
+        earlier = seen.read().where(F.col("at") >= earliest) if seen.exists() else batch.limit(0)
+        # The matches go first: until they are written, a batch that comes again must not find itself in ``seen``.
+        matches.append(_new_matches(batch, earlier), name)
         seen.append(batch, name)
 
-    return run.for_each_batch(feed, handle)
+    return StreamJob(run.for_each_batch(feed, handle), matches.read)
+
+
+def _new_matches(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of which at least one side is new. An update that is delivered again is not new."""
+    new_updates = _updates(batch).join(_updates(earlier), "update_seq", "left_anti")
+    of_new_messages = _match(_messages(batch), new_updates.unionByName(_updates(earlier)))
+    return of_new_messages.union(_match(_messages(earlier), new_updates))
 
 
 def _messages(feed: DataFrame) -> DataFrame:

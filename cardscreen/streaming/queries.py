@@ -10,27 +10,26 @@ from pyspark.sql import functions as F
 
 from cardscreen.dataset import Dataset
 from cardscreen.functions.values import FRAUD, GENUINE, REJECTED, is_genuine, present
-from cardscreen.learning.queries import card_backgrounds, learn_risk_weights
+from cardscreen.learning.queries import learn_risk_weights
 from cardscreen.operators.bloom import BloomTable
 from cardscreen.plans.screening import Screener
 from cardscreen.schemas import MESSAGE_FIELDS
 from cardscreen.sources.replay import arrival_lag_seconds, replay
 from cardscreen.store.card_store import CardStore
-from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.scratch import scratch_path
-from cardscreen.store.table import SiftedTable, Table
-from cardscreen.streaming import activity, changing_limits, feed, low_scores, screening, summaries, verdict_monitors
+from cardscreen.store.folder import Folder
+from cardscreen.streaming import activity, changing_limits, feed, low_scores, screening, summaries
 from cardscreen.streaming.runner import StreamRun
+from cardscreen.streaming.verdict_monitors import HourlyVerdicts, StreakAlerts
 
 
 class Trial:
     """What a job needs for a run over stored messages: the replay, a checkpoint, and somewhere to write."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
         self.data = Dataset(spark, data_dir)
         self.messages = self.data.table("txn_messages")
         self.run = StreamRun.temporary(spark)
+        self.output = Folder.at(spark)
 
     def stream(self) -> DataFrame:
         """The raw messages in order of arrival."""
@@ -38,21 +37,9 @@ class Trial:
 
     def screener(self) -> Screener:
         """A screener on a new store that starts from the dataset's profiles."""
-        store = CardStore.temporary(self.spark, self.data.table("card_lookup"))
+        store = CardStore.temporary(self.data.spark, self.data.table("card_lookup"))
         return Screener(store, store.postcode_directory.replace(self.data.directory()))
 
-    def table(self, purpose: str) -> Table:
-        """A new table."""
-        return Table(self.spark, scratch_path(self.spark, purpose))
-
-    def keyed(self, purpose: str, *key: str) -> KeyedTable:
-        """A new keyed table."""
-        return KeyedTable(self.spark, scratch_path(self.spark, purpose), key)
-
-    def sifted(self, purpose: str) -> SiftedTable:
-        """A new table with a quarantine for raw payloads."""
-        return SiftedTable(self.spark, scratch_path(self.spark, purpose), raw="payload")
-
 
 def screen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of stream screening: every message with its outcome and reason."""
@@ -67,7 +54,7 @@ def screen_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     screener = trial.screener()
     screening.rehearse_restart(trial.stream(), screener, trial.run).awaitTermination()
-    counts = [F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_count") for outcome in (GENUINE, FRAUD, REJECTED)]
+    counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in (GENUINE, FRAUD, REJECTED)]
     logged = screener.store.audit_log.read().groupBy("card_id").agg(*counts)
     return screener.store.card_transactions.read().join(logged, "card_id")
 
@@ -75,7 +62,7 @@ def screen_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def tap_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undecoded copy of every message."""
     trial = Trial(spark, data_dir)
-    copy = trial.table("raw")
+    copy = trial.output.table("raw")
     screening.tap_raw_stream(trial.stream(), trial.run, copy).awaitTermination()
     return copy.read()
 
@@ -83,16 +70,16 @@ def tap_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_screen_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict under the score and limit that other writers had set by the time it arrived."""
     trial = Trial(spark, data_dir)
-    screener = trial.screener()
+    screener, write_log = trial.screener(), trial.output.table("writes")
     both = changing_limits.replay_with_writes(trial.messages, trial.data.table("lookup_writes"))
-    changing_limits.screen_with_live_profiles(both, screener, trial.table("writes"), trial.run).awaitTermination()
+    changing_limits.screen_with_live_profiles(both, screener, write_log, trial.run).awaitTermination()
     return screener.store.audit_log.read().select("seq", "card_id", "credit_score", "ucl", "outcome", "reason")
 
 
 def stream_adaptive_ucl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict under a limit that follows its card's last ten genuine amounts."""
     trial = Trial(spark, data_dir)
-    screener, windows = trial.screener(), trial.keyed("amounts", "card_id")
+    screener, windows = trial.screener(), trial.output.keyed("recent_amounts", "card_id")
     changing_limits.screen_with_adaptive_limits(trial.stream(), screener, windows, trial.run).awaitTermination()
     return screener.store.audit_log.read().select("seq", "card_id", F.col("ucl").alias("ucl_used"), "outcome", "reason")
 
@@ -100,98 +87,82 @@ def stream_adaptive_ucl(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_streak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time that a card got three fraud verdicts in a row."""
     trial = Trial(spark, data_dir)
-    streaks, alerts = trial.keyed("streaks", "card_id"), trial.table("alerts")
-    verdict_monitors.alert_on_streaks(trial.stream(), trial.screener(), streaks, alerts, trial.run).awaitTermination()
-    return alerts.read()
+    streaks = StreakAlerts(trial.output)
+    screening.score_stream(trial.stream(), trial.screener(), trial.run, monitors=[streaks.update]).awaitTermination()
+    return streaks.alerts.read()
 
 
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and money by hour of arrival and verdict."""
     trial = Trial(spark, data_dir)
-    totals = trial.keyed("hourly", *verdict_monitors.HOURLY_KEY)
-    verdict_monitors.count_hourly_verdicts(trial.stream(), trial.screener(), totals, trial.run).awaitTermination()
-    return verdict_monitors.hourly_report(totals.read())
+    hourly = HourlyVerdicts(trial.output)
+    screening.score_stream(trial.stream(), trial.screener(), trial.run, monitors=[hourly.update]).awaitTermination()
+    return hourly.report()
 
 
 def stream_route_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's delay and route, from the timely output and the quarantine together."""
     trial = Trial(spark, data_dir)
-    routed = trial.sifted("routed")
-    feed.route_messages(trial.stream(), routed, trial.run).awaitTermination()
-    return routed.read().select("seq", "card_id", "txn_ts", "delay_seconds", "route")
+    routed = feed.route_messages(trial.stream(), trial.output, trial.run).result()
+    return routed.select("seq", "card_id", "txn_ts", "delay_seconds", "route")
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely messages without their resent copies."""
     trial = Trial(spark, data_dir)
-    first_copies, lag = trial.table("unique"), arrival_lag_seconds(trial.messages)
-    feed.drop_resent_messages(trial.stream(), first_copies, trial.run, lag).awaitTermination()
-    return first_copies.read()
+    lag = arrival_lag_seconds(trial.messages)
+    return feed.drop_resent_messages(trial.stream(), trial.output, trial.run, lag).result()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic partition's hourly volume, unusable messages and delay."""
     trial = Trial(spark, data_dir)
-    health = trial.keyed("health", *feed.HEALTH_KEY)
-    feed.watch_feed_health(trial.stream(), health, trial.run).awaitTermination()
-    return health.read()
+    return feed.watch_feed_health(trial.stream(), trial.output, trial.run).result()
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows in which a card was used three times or more."""
     trial = Trial(spark, data_dir)
-    alerts = trial.keyed("alerts", *activity.VELOCITY_KEY)
-    activity.alert_on_velocity(replay(trial.messages, "arrived_at", "seq"), alerts, trial.run).awaitTermination()
-    return alerts.read()
+    return activity.alert_on_velocity(replay(trial.messages, "arrived_at", "seq"), trial.output, trial.run).result()
 
 
 def stream_card_testing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute intervals in which a terminal tried tiny amounts on four cards or more."""
     trial = Trial(spark, data_dir)
-    alerts = trial.keyed("alerts", *activity.TESTING_KEY)
-    activity.alert_on_card_testing(trial.stream(), trial.table("tallies"), alerts, trial.run).awaitTermination()
-    return alerts.read()
+    return activity.alert_on_card_testing(trial.stream(), trial.output, trial.run).result()
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's spending sessions, which end after thirty idle minutes."""
     trial = Trial(spark, data_dir)
-    sessions = trial.keyed("sessions", *activity.SESSION_KEY)
-    activity.track_sessions(trial.stream(), sessions, trial.run).awaitTermination()
-    return activity.current_sessions(sessions)
+    return activity.track_sessions(trial.stream(), trial.output, trial.run).result()
 
 
 def stream_spend_after_low_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that arrived within a day after their member's score was set below 200."""
     trial = Trial(spark, data_dir)
-    updates, seen, matches = replay(trial.data.table("score_updates")), trial.table("seen"), trial.table("matches")
-    low_scores.match_spend_after_low_score(trial.stream(), updates, seen, matches, trial.run).awaitTermination()
-    return matches.read()
+    updates = replay(trial.data.table("score_updates"))
+    return low_scores.match_spend_after_low_score(trial.stream(), updates, trial.output, trial.run).result()
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards and terminals that dominate the stream, with estimated message counts."""
     trial = Trial(spark, data_dir)
-    summary = trial.table("frequent")
-    summaries.track_heavy_keys(trial.stream(), summary, trial.run).awaitTermination()
-    return summaries.heavy_keys(summary.read())
+    return summaries.track_heavy_keys(trial.stream(), trial.output, trial.run).result()
 
 
 def approx_first_visit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message, whether the history probably has a genuine purchase of that card at that terminal."""
     trial = Trial(spark, data_dir)
-    known, checked = trial.table("visits"), trial.table("checked")
     visits = trial.data.archive(*summaries.VISIT_KEY, "label").where(is_genuine() & present("pos_id"))
+    known = trial.output.table("known_visits")
     BloomTable.write(visits, summaries.VISIT_KEY, known)
-    summaries.check_first_visits(trial.stream(), known, checked, trial.run).awaitTermination()
-    return checked.read()
+    return summaries.check_first_visits(trial.stream(), known, trial.output, trial.run).result()
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable message's fraud probability, by the scorecard learned from the history."""
     trial = Trial(spark, data_dir)
-    scorecard, scores = trial.table("scorecard"), trial.sifted("scores")
-    learn_risk_weights(spark, data_dir, scorecard.path)
-    cards, directory = card_backgrounds(trial.data), trial.data.directory()
-    summaries.score_with_scorecard(trial.stream(), scorecard, cards, directory, scores, trial.run).awaitTermination()
-    return scores.accepted().select("seq", "card_id", "fraud_probability")
+    saved, cards, directory = learn_risk_weights(spark, data_dir), trial.data.backgrounds(), trial.data.directory()
+    scores = summaries.score_with_scorecard(trial.stream(), saved, cards, directory, trial.output, trial.run).result()
+    return scores.select("seq", "card_id", "fraud_probability")

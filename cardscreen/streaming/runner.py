@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.scratch import scratch_path
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -16,27 +18,53 @@ BatchHandler = Callable[[DataFrame, str], None]
 BatchWriter = Callable[[DataFrame, str], bool]
 """Takes a micro-batch and its name, and returns False if it had been written before."""
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A started query, and the way to read what it has found so far."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+    def result(self) -> DataFrame:
+        """Wait until the query ends, and read."""
+        self.query.awaitTermination()
+        return self.read()
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a query saves its progress, and how often it runs.
 
     With an ``interval`` such as ``"30 seconds"`` it runs until stopped. Without one it works through what has
-    arrived so far and ends, which suits a scheduled job.
+    arrived so far and ends, which suits a scheduled job. A checkpoint keeps the number of ``state_partitions``
+    of its first start for good; by default that is the session's number of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> StreamRun:
-        """A single catch-up run, with its checkpoint in scratch space."""
-        return cls(scratch_path(spark, "checkpoint"))
+        """A single catch-up run, with its checkpoint in scratch space and one partition of state for each core."""
+        return cls(scratch_path(spark, "checkpoint"), state_partitions=spark.sparkContext.defaultParallelism)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query that already has its sink."""
+    def start(self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
+        """Start writing the stream to the sink that ``sink`` sets up."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = sink(stream.writeStream).option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        settings = stream.sparkSession.conf
+        with _STARTING:
+            usual = settings.get(_PARTITIONS)
+            settings.set(_PARTITIONS, self.state_partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                settings.set(_PARTITIONS, usual)
 
     def write_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Start a query that makes one named write of each micro-batch, such as ``Table.append``.
@@ -53,7 +81,12 @@ class StreamRun:
                 # Stateful steps commit only when their batch is computed.
                 rows.write.save(format="noop", mode="append")
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(process))
+        return self.start(stream, lambda writer: writer.outputMode(mode).foreachBatch(process))
+
+    def upsert_changes(self, aggregates: DataFrame, table: KeyedTable) -> StreamJob:
+        """Start keeping a table equal to a streaming aggregation, by upserting the groups that each batch changes."""
+        query = self.write_each_batch(aggregates, lambda changed, name: table.upsert_rows(changed, name=name), "update")
+        return StreamJob(query, table.read)
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Like ``write_each_batch``, for a job that reads each micro-batch several times. It is computed once."""

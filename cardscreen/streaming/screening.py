@@ -2,12 +2,12 @@
 
 Each micro-batch is judged by the same code as a batch run, and cards' positions are kept in the store's lookup
 table rather than in Spark's state store. That way a card with a third of the traffic is still split over many
-tasks, other jobs can read and seed the positions, and a new limit applies without a restart.
+tasks, other jobs can read and seed the positions, and every micro-batch sees the current scores and limits.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -17,34 +17,46 @@ from pyspark.sql.streaming import StreamingQuery
 from cardscreen.plans.screening import Screener, write_verdicts
 from cardscreen.sources.messages import decode_transactions
 from cardscreen.store.table import Table
-from cardscreen.streaming.runner import StreamRun
+from cardscreen.streaming.runner import BatchHandler, StreamRun
 
 _DRILL = "stopped on purpose for a restart drill"
 
 
 def score_stream(
-    raw: DataFrame, screener: Screener, run: StreamRun, status_only: bool = False, raw_copy: Table | None = None
+    raw: DataFrame,
+    screener: Screener,
+    run: StreamRun,
+    status_only: bool = False,
+    raw_copy: Table | None = None,
+    monitors: Sequence[BatchHandler] = (),
 ) -> StreamingQuery:
     """Start screening raw messages.
 
     Every message goes to the audit log, genuine ones move their card's position, and each card's last fraud or
-    genuine one is stored in ``card_transactions``: whole, or with ``status_only`` just its status. ``raw_copy``
-    also receives the undecoded messages, without a second read of the topic.
+    genuine one is stored in ``card_transactions``: whole, or with ``status_only`` just its status. Without a
+    second read of the topic, ``raw_copy`` receives the undecoded messages and ``monitors`` each batch's verdicts.
     """
-    job = _Screening(screener, status_only, raw_copy)
-    return run.for_each_batch(job.decode(raw), job.handle)
+
+    def handle(batch: DataFrame, name: str) -> None:
+        if raw_copy:
+            raw_copy.append(raw_text(batch), name)
+        verdicts = screener.judge(batch.drop("payload"), name)
+        write_verdicts(verdicts, screener.store.card_transactions, status_only, name)
+        for monitor in monitors:
+            monitor(verdicts, name)
+
+    decoded = decode_transactions(raw)
+    return run.for_each_batch(decoded if raw_copy else decoded.drop("payload"), handle)
 
 
 def rehearse_restart(raw: DataFrame, screener: Screener, run: StreamRun) -> StreamingQuery:
     """A drill: fail at the worst moment, after the first batch is stored but before it is acknowledged, and resume."""
-    job = _Screening(screener)
 
-    def store_and_fail(batch: DataFrame, name: str) -> None:
-        job.handle(batch, name)
+    def fail(verdicts: DataFrame, name: str) -> None:
         raise RuntimeError(_DRILL)
 
     try:
-        run.for_each_batch(job.decode(raw), store_and_fail).awaitTermination()
+        score_stream(raw, screener, run, monitors=[fail]).awaitTermination()
     except StreamingQueryException as error:
         if _DRILL not in str(error):
             raise
@@ -54,7 +66,7 @@ def rehearse_restart(raw: DataFrame, screener: Screener, run: StreamRun) -> Stre
 def tap_raw_stream(raw: DataFrame, run: StreamRun, target: Table | None = None) -> StreamingQuery:
     """Start copying undecoded messages to ``target``, or without one to the console."""
     if target is None:
-        return run.start(raw_text(raw).writeStream.format("console").option("truncate", False))
+        return run.start(raw_text(raw), lambda writer: writer.format("console").option("truncate", False))
     return run.write_each_batch(raw_text(raw), target.append)
 
 
@@ -62,20 +74,3 @@ def raw_text(raw: DataFrame) -> DataFrame:
     """Raw messages in readable form: the whole payload as ``raw_value``, and its length in bytes."""
     text, length = F.col("payload").cast("string"), F.octet_length("payload")
     return raw.select("seq", "topic_partition", "arrived_at", text.alias("raw_value"), length.alias("n_bytes"))
-
-
-@dataclass(frozen=True)
-class _Screening:
-    screener: Screener
-    status_only: bool = False
-    raw_copy: Table | None = None
-
-    def decode(self, raw: DataFrame) -> DataFrame:
-        decoded = decode_transactions(raw)
-        return decoded if self.raw_copy else decoded.drop("payload")
-
-    def handle(self, batch: DataFrame, name: str) -> None:
-        if self.raw_copy:
-            self.raw_copy.append(raw_text(batch), name)
-        verdicts = self.screener.judge(batch.drop("payload"), name)
-        write_verdicts(verdicts, self.screener.store.card_transactions, self.status_only, name)

@@ -6,26 +6,27 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.functions.values import finite, present
 from cardscreen.learning.scorecard import add_signals, fraud_probability
 from cardscreen.operators.bloom import BloomTable
 from cardscreen.sources.messages import decode_transactions
-from cardscreen.store.table import SiftedTable, Table
-from cardscreen.streaming.runner import StreamRun
+from cardscreen.store.folder import Folder
+from cardscreen.store.table import Table
+from cardscreen.streaming.runner import StreamJob, StreamRun
 
 VISIT_KEY = ("card_id", "pos_id")
 _KINDS = {"card": "card_id", "terminal": "pos_id"}
 
 
-def track_heavy_keys(raw: DataFrame, summary: Table, run: StreamRun, counters: int = 4000) -> StreamingQuery:
-    """Start keeping a Misra-Gries summary of the most frequent cards and terminals. Read it with ``heavy_keys``.
+def track_heavy_keys(raw: DataFrame, output: Folder, run: StreamRun, counters: int = 4000) -> StreamJob:
+    """Start keeping a Misra-Gries summary of the most frequent cards and terminals.
 
     The summary has at most ``counters`` ids of each kind, whose counts are too low by at most 1/``counters`` of
     the total however the stream is cut (Agarwal and others, Mergeable Summaries, 2012). The row without an id
     holds its kind's exact total.
     """
+    summary = output.table("frequent_ids")
 
     def handle(batch: DataFrame, name: str) -> None:
         ids = batch.unpivot([], list(_KINDS), "key_kind", "key_id").where(present("key_id"))
@@ -36,7 +37,8 @@ def track_heavy_keys(raw: DataFrame, summary: Table, run: StreamRun, counters: i
         summary.replace(reduce(DataFrame.union, kinds), name)
 
     by_kind = [F.col(column).alias(kind) for kind, column in _KINDS.items()]
-    return run.for_each_batch(decode_transactions(raw).select(by_kind), handle)
+    query = run.for_each_batch(decode_transactions(raw).select(by_kind), handle)
+    return StreamJob(query, lambda: heavy_keys(summary.read()))
 
 
 def heavy_keys(summary: DataFrame, min_share: float = 0.0005) -> DataFrame:
@@ -47,27 +49,29 @@ def heavy_keys(summary: DataFrame, min_share: float = 0.0005) -> DataFrame:
     return heavy.select("key_kind", "key_id", "total", F.col("count").alias("approx_messages"))
 
 
-def check_first_visits(raw: DataFrame, known_visits: Table, target: Table, run: StreamRun) -> StreamingQuery:
+def check_first_visits(raw: DataFrame, known_visits: Table, output: Folder, run: StreamRun) -> StreamJob:
     """Start marking whether each card was ``seen_before`` at its terminal, from a stored ``BloomTable`` alone."""
-    known = BloomTable.read(known_visits, VISIT_KEY)
+    known, checked = BloomTable.read(known_visits, VISIT_KEY), output.table("checked_visits")
     visits = decode_transactions(raw).select("seq", *VISIT_KEY).where(present(*VISIT_KEY))
-    return run.write_each_batch(visits, lambda batch, name: target.append(known.probe(batch, "seen_before"), name))
+    query = run.write_each_batch(visits, lambda batch, name: checked.append(known.probe(batch, "seen_before"), name))
+    return StreamJob(query, checked.read)
 
 
 def score_with_scorecard(
-    raw: DataFrame, scorecard: Table, backgrounds: DataFrame, directory: DataFrame, target: SiftedTable, run: StreamRun
-) -> StreamingQuery:
-    """Start giving messages the saved scorecard's fraud probability. Those without card, amount or time are set aside."""
-    chance = fraud_probability(scorecard.read())
+    raw: DataFrame, scorecard: DataFrame, backgrounds: DataFrame, directory: DataFrame, output: Folder, run: StreamRun
+) -> StreamJob:
+    """Start scoring messages by the saved scorecard. Those without a card, an amount or a time are set aside."""
+    chance, scores = fraud_probability(scorecard), output.sifted("model_scores", raw="payload")
     unusable = F.col("card_id").isNull() | finite("amount").isNull() | F.col("txn_ts").isNull()
 
     def write(batch: DataFrame, name: str) -> bool:
         signalled = add_signals(batch, backgrounds, directory)
         scored = signalled.select(*batch.columns, F.when(~unusable, chance).alias("fraud_probability"))
-        return target.append(scored, unusable, name)
+        return scores.append(scored, unusable, name)
 
     txns = decode_transactions(raw).select("seq", "card_id", "amount", "postcode", "txn_ts", "payload")
-    return run.write_each_batch(txns.withColumn("payload", F.when(unusable, F.col("payload"))), write)
+    query = run.write_each_batch(txns.withColumn("payload", F.when(unusable, F.col("payload"))), write)
+    return StreamJob(query, scores.accepted)
 
 
 def _trimmed(counts: DataFrame, counters: int) -> DataFrame:

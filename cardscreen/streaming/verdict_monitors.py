@@ -1,89 +1,87 @@
-"""Jobs that screen the topic and act on the verdicts as they come."""
+"""Monitors that act on verdicts as they come. Pass their ``update`` to ``score_stream``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.functions.times import HOUR, period_start
 from cardscreen.functions.values import REJECTED, cents, finite, is_fraud, present
 from cardscreen.operators.rules import verdict
-from cardscreen.operators.timeline import Timeline, last_known, previous_row, running_sum
-from cardscreen.plans.screening import Screener
-from cardscreen.sources.messages import decode_transactions
-from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.table import Table
-from cardscreen.streaming.runner import StreamRun
-
-HOURLY_KEY = ("hour_start", "verdict")
+from cardscreen.operators.timeline import Timeline, last_known, next_row, previous_row, running_sum
+from cardscreen.store.folder import Folder
+
+_ALERT = ("seq", "card_id", "alert_no", "first_seq", "arrived_at", "reason")
 _STREAK = {"card_id": "BIGINT", "streak": "BIGINT", "first_seq": "BIGINT", "alert_no": "BIGINT"}
 
 
-def alert_on_streaks(
-    raw: DataFrame, screener: Screener, streaks: KeyedTable, alerts: Table, run: StreamRun, length: int = 3
-) -> StreamingQuery:
-    """Start raising one alert whenever a card's run of fraud verdicts reaches ``length``.
+class StreakAlerts:
+    """Appends one row to ``alerts`` whenever a card's run of fraud verdicts reaches ``length``.
 
-    Only a genuine verdict ends a run. ``streaks`` keeps each card's open run and its number of alerts.
+    Only a genuine verdict ends a run. Each card's open run and its number of alerts are kept in a table.
     """
-    streaks.create(_STREAK)
 
-    def handle(batch: DataFrame, name: str) -> None:
-        judged = screener.judge(batch, name).where(F.col("outcome") != REJECTED)
-        counted = _count_streaks(judged, streaks.read(only=judged.select("card_id")), length).persist()
+    def __init__(self, output: Folder, length: int = 3):
+        self.alerts = output.table("streak_alerts")
+        self._streaks = output.keyed("open_streaks", "card_id")
+        self._streaks.create(_STREAK)
+        self._length = length
+
+    def update(self, verdicts: DataFrame, name: str) -> None:
+        """Take in a batch. The runs are stored last, so a batch that comes again starts from the same ones."""
+        judged = verdicts.where(F.col("outcome") != REJECTED)
+        counted = _count_streaks(judged, self._streaks.read(only=judged.select("card_id")), self._length)
+        notable = counted.where("alert OR latest").persist()
         try:
-            alerts.append(counted.where("alert").select("seq", "card_id", "alert_no", "first_seq", "arrived_at", "reason"), name)
-            streaks.upsert_rows(counted.select(*_STREAK, "seq"), "seq", name)
+            self.alerts.append(notable.where("alert").select(*_ALERT).hint("rebalance"), name)
+            self._streaks.upsert_rows(notable.where("latest").select(*_STREAK).hint("rebalance"), name=name)
         finally:
-            counted.unpersist()
+            notable.unpersist()
 
-    return run.for_each_batch(decode_transactions(raw).drop("payload"), handle)
 
+class HourlyVerdicts:
+    """Keeps a table of messages and money by hour of arrival and verdict up to date, for a dashboard."""
 
-def count_hourly_verdicts(raw: DataFrame, screener: Screener, totals: KeyedTable, run: StreamRun) -> StreamingQuery:
-    """Start keeping ``totals``, keyed by ``HOURLY_KEY``, up to date. ``hourly_report`` presents them."""
+    def __init__(self, output: Folder):
+        self._totals = output.keyed("hourly_verdicts", "hour_start", "verdict")
 
-    def handle(batch: DataFrame, name: str) -> None:
-        rows = screener.judge(batch, name).select(
+    def update(self, verdicts: DataFrame, name: str) -> None:
+        """Add a batch to the totals of its hours, unless it has been added before."""
+        key = self._totals.key
+        rows = verdicts.select(
             period_start("arrived_at", HOUR).alias("hour_start"),
             verdict().alias("verdict"),
             F.lit(1).alias("messages"),
             finite("amount").alias("amount"),
         )
-        if totals.exists():
-            rows = rows.unionByName(totals.read(only=rows.select(*HOURLY_KEY)))
-        sums = rows.groupBy(*HOURLY_KEY).agg(F.sum("messages").alias("messages"), F.sum("amount").alias("amount"))
-        totals.upsert_rows(sums, name=name)
-
-    return run.for_each_batch(decode_transactions(raw).drop("payload"), handle)
-
+        if self._totals.exists():
+            rows = rows.unionByName(self._totals.read(only=rows.select(key)))
+        sums = rows.groupBy(key).agg(F.sum("messages").alias("messages"), F.sum("amount").alias("amount"))
+        self._totals.upsert_rows(sums, name=name)
 
-def hourly_report(totals: DataFrame) -> DataFrame:
-    """Messages and money by hour and verdict, with each verdict's share of its hour."""
-    share = F.col("messages") / F.sum("messages").over(Window.partitionBy("hour_start"))
-    return totals.select(*HOURLY_KEY, "messages", cents("amount").alias("total_amount"), share.alias("hour_share"))
+    def report(self) -> DataFrame:
+        """The totals so far, with each verdict's share of its hour."""
+        share = F.col("messages") / F.sum("messages").over(Window.partitionBy("hour_start"))
+        figures = ["messages", cents("amount").alias("total_amount"), share.alias("hour_share")]
+        return self._totals.read().select(*self._totals.key, *figures)
 
 
 def _count_streaks(judged: DataFrame, stored: DataFrame, length: int) -> DataFrame:
-    """Each verdict with the streak that it leaves behind.
+    """Each verdict with the streak that it leaves behind, and whether it is an ``alert`` or its card's ``latest``.
 
     A card's stored streak goes ahead of its verdicts as one more row, which weighs as many frauds as it is long.
     """
-    opening = stored.select("card_id", F.col("streak").alias("weight"), "first_seq", F.col("alert_no").alias("earlier_alerts"))
-    verdicts = judged.select(
-        "card_id", "seq", "arrived_at", "reason", is_fraud("outcome").cast("long").alias("weight"), F.col("seq").alias("first_seq")
-    )
+    opening = stored.withColumnsRenamed({"streak": "weight", "alert_no": "earlier_alerts"})
+    verdicts = judged.withColumns({"weight": is_fraud("outcome").cast("long"), "first_seq": F.col("seq")})
     weight = F.col("weight")
     starts = (weight > 0) & (F.zeroifnull("before.weight") == 0)
     streak = F.when(weight > 0, F.col("frauds") - F.col("start.frauds")).otherwise(0)
     alert = F.col("seq").isNotNull() & (streak == length)
     timeline = (
         Timeline.of(verdicts.unionByName(opening, allowMissingColumns=True), ["card_id"], ["seq"], census=judged)
-        .add(frauds=running_sum(weight), before=previous_row("weight"))
+        .add(frauds=running_sum(weight), before=previous_row("weight"), after=next_row("seq"))
         .add(start=last_known(F.when(starts, F.struct("first_seq", (F.col("frauds") - weight).alias("frauds")))))
         .add(alert_no=running_sum(F.coalesce("earlier_alerts", alert.cast("long"))))
     )
-    return timeline.rows().where(present("seq")).select(
-        "seq", "card_id", "arrived_at", "reason", "alert_no", "start.first_seq", streak.alias("streak"), alert.alias("alert")
-    )
+    counts = {"first_seq": F.col("start.first_seq"), "streak": streak, "alert": alert, "latest": ~present("after")}
+    return timeline.rows().where(present("seq")).withColumns(counts).select(*_ALERT, "streak", "alert", "latest")

@@ -28,7 +28,9 @@ class Sources:
     multiline: bool = False
 
 
-def run_system(store: CardStore, sources: Sources, raw: DataFrame, run: StreamRun, rules: Rules = Rules()) -> StreamingQuery:
+def run_system(
+    store: CardStore, sources: Sources, raw: DataFrame, run: StreamRun, rules: Rules = Rules()
+) -> StreamingQuery:
     """Create the tables, ingest the sources, build the profiles, and start screening the raw messages.
 
     The postcode directory is stored last and so marks a finished set-up. Called again after a stop, this only

@@ -17,7 +17,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "OFF",
     }

@@ -168,7 +168,8 @@ class _Maker(random.Random):
             line = self.csv_line([fields[name] for name in headers[file]], file)
             body.append({"file_name": file, "line_text": self.mostly(line, "", f"{line},", ",".join(names))})
         heads = [{"file_name": file, "line_text": self.csv_line(header, file)} for file, header in headers.items()]
-        return self.numbered([*heads, {"file_name": "bare.csv", "line_text": ",".join(names)}, *self.with_repeats(body)])
+        heads.append({"file_name": "bare.csv", "line_text": ",".join(names)})
+        return self.numbered([*heads, *self.with_repeats(body)])
 
     def csv_line(self, fields: list, file: str) -> str:
         text = io.StringIO()
@@ -189,8 +190,8 @@ class _Maker(random.Random):
     def score(self, member: int | None, usual: bool = True) -> dict:
         if usual and member == MEMBERS[0]:
             return {"member_id": member, "score": 700, "ucl": 100.0}
-        score, ucl = self.choice([700, 700, 250, 200, 199, -1, None]), self.choice([100.0, 100.0, 150.5, math.nan, None])
-        return {"member_id": member, "score": score, "ucl": ucl}
+        score = self.choice([700, 700, 250, 200, 199, -1, None])
+        return {"member_id": member, "score": score, "ucl": self.choice([100.0, 100.0, 150.5, math.nan, None])}
 
     def profile(self, card: int, usual: bool = True) -> dict:
         score = self.score(MEMBERS[0], usual and card == CARDS[0])

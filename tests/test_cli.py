@@ -47,6 +47,23 @@ def test_the_steps_run_one_by_one_with_other_thresholds(spark, tmp_path, run, ca
     assert "01-02-2024 10:00:00" in capsys.readouterr().out
 
 
+def test_streaming_commands_keep_their_tables(spark, tmp_path, run):
+    store = CardStore(spark, str(tmp_path / "store"))
+    store.card_lookup.upsert_rows(edge_cases.profiles(spark))
+    store.postcode_directory.replace(edge_cases.directory(spark))
+    edge_cases.messages(spark).write.parquet(str(tmp_path / "topic"))
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "late.csv").write_text((tmp_path / "history.csv").read_text())
+    topic = "--format parquet --option path=@/topic"
+    run(f"screen-stream --store @/store {topic} --checkpoint @/screening --monitor hourly --monitor streaks")
+    run(f"watch health --output @/store {topic} --checkpoint @/watching")
+    run(f"tap {topic} --checkpoint @/tapping")
+    run("merge-files --store @/store --inbox @/inbox --checkpoint @/merging")
+    for table in ("hourly_verdicts", "feed_health"):
+        assert_rows(store.folder.table(table).read().groupBy().sum("messages"), [(len(edge_cases.CASES),)])
+    assert_rows(store.card_transactions.read().where("card_id = 77").select("amount"), [(5.5,)])
+
+
 def test_a_query_writes_its_result(spark, odd_folder, tmp_path):
     main(["query", "audit_lookup_drift", "--data", odd_folder, "--output", str(tmp_path / "drift")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "drift")), expected_sql("audit_lookup_drift"), odd_folder)

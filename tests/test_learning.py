@@ -76,7 +76,7 @@ def test_the_classifier_beats_amount_on_unseen_rows_and_reports_so(spark, folder
     chances = {row.seq: row.fraud_probability for row in scored}
     assert len(scored) == len(later) and all(0 <= chance <= 1 for chance in chances.values())
     assert separation(later, chances) > max(0.9, separation(later))
-    reported = Table(spark, str(tmp_path / "quality")).read().first()
+    reported = Table(spark, str(tmp_path / "fraud_model_quality")).read().first()
     assert reported.auc == pytest.approx(separation(later, chances), abs=0.002)
 
 

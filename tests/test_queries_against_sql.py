@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+import cardscreen
 from cardscreen.catalog import QUERIES
 from cardscreen.expected import expected_sql
 from tests.support import assert_matches_sql, data_folder
 
-WITH_SQL = [name for name, query in QUERIES.items() if (Path(inspect.getfile(query)).parent / f"sql/{name}.sql").exists()]
+WITH_SQL = [name for name in QUERIES if any(Path(cardscreen.__file__).parent.glob(f"*/sql/{name}.sql"))]
 
 
 @pytest.fixture(scope="module")

@@ -68,9 +68,9 @@ def test_column_writes_keep_other_columns_and_create_missing_rows(spark, tmp_pat
     table.upsert_columns(frame(spark, ROW, [(1, None, 9), (3, "new", 9)]), ["a"])
     reopened = KeyedTable(spark, str(tmp_path), "key")
     assert_rows(reopened.read(), [(1, None, 1), (2, "old", 2), (3, "new", None)])
-    scanned = reopened.scan({"b": "number", "key": "id"})
-    assert scanned.columns == ["number", "id"]
-    assert_rows(scanned, [(1, 1), (2, 2), (None, 3)])
+    scanned = reopened.scan("key", number="b")
+    assert scanned.columns == ["key", "number"]
+    assert_rows(scanned, [(1, 1), (2, 2), (3, None)])
 
 
 def test_compaction_bounds_reads_and_still_refuses_old_replays(spark, tmp_path):

@@ -20,6 +20,7 @@ from cardscreen.sources.csv_files import watch_lines
 from cardscreen.sources.messages import read_stored_messages, read_transaction_stream
 from cardscreen.sources.replay import replay
 from cardscreen.store.card_store import CardStore
+from cardscreen.store.folder import Folder
 from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.table import SiftedTable, Table
 from cardscreen.streaming import activity, queries, summaries
@@ -38,9 +39,9 @@ class Topic:
     def __init__(self, spark, folder):
         self.spark, self.path, self.run = spark, str(folder / "topic"), StreamRun(str(folder / "checkpoint"))
 
-    def deliver(self, messages: DataFrame, job: Callable) -> None:
+    def deliver(self, messages: DataFrame) -> DataFrame:
         messages.write.parquet(self.path, mode="append")
-        job(read_transaction_stream(self.spark, "parquet", {"path": self.path}), self.run).awaitTermination()
+        return read_transaction_stream(self.spark, "parquet", {"path": self.path})
 
 
 @pytest.fixture
@@ -67,7 +68,7 @@ def assert_adaptive_limits(spark, folder):
 def test_positions_survive_a_stop_and_the_raw_copy_reads_back(spark, topic, screener, tmp_path):
     messages, copy = edge_cases.messages(spark), Table(spark, str(tmp_path / "copy"))
     for portion in ("seq <= 12", "seq > 12"):
-        topic.deliver(messages.where(portion), lambda raw, run: score_stream(raw, screener, run, raw_copy=copy))
+        score_stream(topic.deliver(messages.where(portion)), screener, topic.run, raw_copy=copy).awaitTermination()
     store = screener.store
     assert_rows(store.audit_log.read().select("seq", "outcome", "reason"), edge_cases.VERDICTS)
     assert_rows(store.card_lookup.read().where("card_id = 5"), [(5, 500, 1000.0, "10001", "01-02-2024 10:30:00")])
@@ -78,13 +79,12 @@ def test_positions_survive_a_stop_and_the_raw_copy_reads_back(spark, topic, scre
 
 def test_a_new_limit_applies_to_the_next_batch_of_a_running_query(spark, topic, screener):
     messages = edge_cases.messages(spark).coalesce(1)
-    messages.where("seq = 0").write.parquet(topic.path)
-    stream = read_transaction_stream(spark, "parquet", {"path": topic.path})
+    stream = topic.deliver(messages.where("seq = 0"))
     query = score_stream(stream, screener, StreamRun(topic.run.checkpoint, "0 seconds"), status_only=True)
     try:
         query.processAllAvailable()
         screener.store.card_lookup.upsert_columns(frame(spark, "card_id BIGINT, ucl DOUBLE", [(1, 5.0)]), ["ucl"])
-        messages.where("seq = 2").write.parquet(topic.path, mode="append")
+        topic.deliver(messages.where("seq = 2"))
         query.processAllAvailable()
     finally:
         query.stop()
@@ -102,9 +102,9 @@ def test_jobs_stay_exact_when_they_fail_after_every_single_write(spark, odd_fold
             raise OSError("made-up outage")
         return written
 
-    def restart_until_done(run, writer):
+    def restart_until_done(run, stream, sink):
         while True:
-            query = start(run, writer)
+            query = start(run, stream, sink)
             try:
                 query.awaitTermination()
                 return query
@@ -138,13 +138,11 @@ def test_adaptive_limits_match_a_plain_loop_across_blocks_and_batches(harsh):
 
 
 def test_a_late_message_joins_two_sessions(spark, topic, tmp_path):
-    sessions = KeyedTable(spark, str(tmp_path / "sessions"), activity.SESSION_KEY)
-
     def deliver(*seconds: int) -> DataFrame:
         times = [f"{NOON + timedelta(seconds=second):%d-%m-%Y %H:%M:%S}" for second in seconds]
         messages = raw_messages(spark, [{"card_id": 1, "amount": 1, "transaction_dt": time} for time in times])
-        topic.deliver(messages, lambda raw, run: activity.track_sessions(raw, sessions, run))
-        return activity.current_sessions(sessions).select("start_ts", "messages")
+        job = activity.track_sessions(topic.deliver(messages), Folder(spark, str(tmp_path)), topic.run)
+        return job.result().select("start_ts", "messages")
 
     assert_rows(deliver(0, 3600), [(NOON, 1), (NOON + timedelta(hours=1), 1)])
     assert_rows(deliver(0, 1800, 5401), [(NOON, 4), (NOON + timedelta(seconds=5401), 1)])
@@ -172,10 +170,10 @@ def test_frequent_ids_stay_within_their_error_in_a_summary_far_smaller_than_the_
     chance = random.Random(0)
     cards = sorted(int(chance.paretovariate(0.25)) % 10**9 for _ in range(3000))
     payloads = [{"card_id": card, "pos_id": at if at % 2 else None} for at, card in enumerate(cards)]
-    stream, summary = replay(raw_messages(harsh, payloads)), Table(harsh, str(tmp_path / "summary"))
-    summaries.track_heavy_keys(stream, summary, StreamRun.temporary(harsh), counters=50).awaitTermination()
+    stream, output = replay(raw_messages(harsh, payloads)), Folder(harsh, str(tmp_path))
+    summaries.track_heavy_keys(stream, output, StreamRun.temporary(harsh), counters=50).result()
 
-    kept = {(row.key_kind, row.key_id): row["count"] for row in summary.read().collect()}
+    kept = {(row.key_kind, row.key_id): row["count"] for row in output.table("frequent_ids").read().collect()}
     assert len(set(cards)) > 500 and len(kept) <= 102
     assert (kept["card", None], kept["terminal", None]) == (3000, 1500)
     assert all(0 <= count - kept.get(("card", card), 0) <= 3000 / 50 for card, count in Counter(cards).items())
