@@ -57,9 +57,10 @@ def _create_tables(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load_history(spark: SparkSession, options: Namespace) -> None:
-    """Load a history CSV into card_transactions."""
+    """Load a history CSV into a table keyed by card."""
     store = CardStore(spark, options.store)
-    print(ingest.load_history(store, options.history, options.expected_rows, options.multiline))
+    target, keyless = store.folder.keyed(options.table, "card_id"), store.rows_without_card
+    print(ingest.load_history(options.history, target, keyless, options.expected_rows, options.multiline))
 
 
 def _load_postcodes(spark: SparkSession, options: Namespace) -> None:
@@ -197,6 +198,10 @@ def _history_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--expected-rows", type=int, help="warn if the history has another number of rows")
 
 
+def _target_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", default="card_transactions", help="the store's table to load into")
+
+
 def _postcode_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--postcodes", required=True, help="postcode CSV file or folder")
 
@@ -285,7 +290,7 @@ def _parser() -> ArgumentParser:
     screening = (_store_arguments, _rule_arguments)
     tapping = (_stream_arguments, _copy_arguments)
     add("create-tables", _create_tables, _store_arguments)
-    add("load-history", _load_history, _store_arguments, _history_arguments, _csv_arguments)
+    add("load-history", _load_history, _store_arguments, _history_arguments, _csv_arguments, _target_arguments)
     add("load-postcodes", _load_postcodes, _store_arguments, _postcode_arguments, _csv_arguments)
     add("import-members", _import_members, _store_arguments, _database_arguments, _import_arguments)
     add("import-scores", _import_scores, _store_arguments, _database_arguments, _import_arguments)

@@ -6,25 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions.geo import distance_km
-from cardscreen.functions.times import utc_date, utc_hour
+from cardscreen.functions.times import MINUTE, seconds_between, utc_date, utc_hour
 from cardscreen.functions.values import present
 from cardscreen.operators.joins import lookup
+from cardscreen.operators.timeline import Timeline, previous_row
 from cardscreen.operators.travel import geocode
 from cardscreen.store.scratch import materialize
 
-_TRAITS = ("time_band", "place_band", "amount_band")
+_TRAITS = ("time_band", "pace_band", "place_band", "amount_band")
 # Each trait's bands get their own range of codes, so that one small map holds all counts of a card.
 _CODES_PER_TRAIT = 100
 # A card's own habits count as much as everybody's once it has this many transactions.
 _PRIOR_TXNS = 60
+_QUICK_SECONDS = 20 * MINUTE
+_AWAY_KM = 200
+# Each of the five bands of amounts spans a factor of about 4.5.
+_SIZE_STEP = 1.5
 
 
 def anomaly_scores(clean: DataFrame, directory: DataFrame) -> DataFrame:
     """Each transaction's surprise, in nats: the higher, the less it is like its card's other transactions.
 
-    A transaction falls in a band of time of day, of distance from the card's usual place and of amount relative
-    to the card's usual one. Its score adds up how rare each band is for the card, where a card with a short
-    history is assumed to behave like cards in general.
+    A transaction falls in a band of time of day, of time since the card's last use, of distance from the card's
+    usual place and of amount relative to its usual one. The score adds up how rare each band is for the card,
+    where a card with a short history is assumed to behave like cards in general.
     """
     banded = materialize(_banded(clean, directory))
     bands = banded.select("card_id", F.explode(F.array(*_TRAITS)).alias("band"))
@@ -46,27 +51,32 @@ def anomaly_scores(clean: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def _banded(clean: DataFrame, directory: DataFrame) -> DataFrame:
-    """A card's usual place is the whole-degree square that it was in on the most days, which a burst cannot move."""
+    """Each transaction's code for every trait; null where its place, size or pace is unknown."""
     txns = geocode(clean, directory).withColumn("size", F.when(F.col("amount") > 0, F.log("amount")))
+    paced = Timeline.of(txns, ["card_id"], ["txn_ts", "seq"], census=clean).add(before=previous_row("txn_ts")).rows()
+    steps = F.round((F.col("size") - F.col("usual_size")) / _SIZE_STEP)
+    bands = {
+        "time_band": F.floor(utc_hour("txn_ts") / 2),
+        "pace_band": seconds_between("before.txn_ts", "txn_ts") < _QUICK_SECONDS,
+        "place_band": distance_km(F.col("home.lat"), F.col("home.lon"), F.col("lat"), F.col("lon")) > _AWAY_KM,
+        "amount_band": F.when(present("size"), F.least(F.greatest(steps + 2, F.lit(0)), F.lit(4))),
+    }
+    codes = [(bands[trait].cast("int") + at * _CODES_PER_TRAIT).alias(trait) for at, trait in enumerate(_TRAITS)]
+    return lookup(paced, _usual_place_and_size(txns), "card_id").select("seq", "card_id", *codes)
+
+
+def _usual_place_and_size(txns: DataFrame) -> DataFrame:
+    """A card's usual place is the whole-degree square that it was in on the most days, which a burst cannot move."""
     squares = txns.groupBy("card_id", F.floor("lat").alias("north"), F.floor("lon").alias("east")).agg(
         F.count_distinct(utc_date("txn_ts")).alias("days"),
         F.struct(F.avg("lat").alias("lat"), F.avg("lon").alias("lon")).alias("centre"),
         F.sum("size").alias("total_size"),
         F.count("size").alias("sized"),
     )
-    usual = squares.groupBy("card_id").agg(
-        F.max_by("centre", F.when(F.col("north").isNotNull(), F.struct("days", "north", "east"))).alias("home"),
+    return squares.groupBy("card_id").agg(
+        F.max_by("centre", F.when(present("north"), F.struct("days", "north", "east"))).alias("home"),
         F.try_divide(F.sum("total_size"), F.sum("sized")).alias("usual_size"),
     )
-    km = distance_km(F.col("home.lat"), F.col("home.lon"), F.col("lat"), F.col("lon"))
-    relative_size = F.least(F.greatest(F.round((F.col("size") - F.col("usual_size")) / 1.5), F.lit(-2)), F.lit(2))
-    bands = [
-        F.floor(utc_hour("txn_ts") / 2),
-        F.when(km > 200, 1).when(km <= 200, 0),
-        F.when(F.col("size").isNotNull(), relative_size + 2),
-    ]
-    codes = [(at * _CODES_PER_TRAIT + band).cast("int").alias(_TRAITS[at]) for at, band in enumerate(bands)]
-    return lookup(txns, usual, "card_id").select("seq", "card_id", *codes)
 
 
 def _general_shares(habits: DataFrame) -> Column:

@@ -16,6 +16,7 @@ from cardscreen.analytics.backtests import limit_accuracy
 from cardscreen.dataset import Dataset
 from cardscreen.learning import anomalies, classifier, limits, scorecard, segments, tuning
 from cardscreen.learning.features import transaction_features
+from cardscreen.operators.travel import geocode
 from cardscreen.plans.limits import control_limits
 from cardscreen.store.folder import Folder
 from cardscreen.store.scratch import materialize
@@ -29,7 +30,7 @@ _CUTOFF = datetime(2024, 2, 1, tzinfo=timezone.utc)
 def learn_risk_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scorecard of four risk signals, as saved for the scoring stream."""
     data = Dataset(spark, data_dir)
-    signalled = scorecard.add_signals(data.clean(), data.backgrounds(), data.directory())
+    signalled = scorecard.add_signals(geocode(data.clean(), data.directory()), data.backgrounds())
     return Folder.at(spark, output).table("scorecard").replace(scorecard.fit_scorecard(signalled))
 
 

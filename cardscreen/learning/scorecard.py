@@ -27,10 +27,10 @@ def card_backgrounds(members: DataFrame, scores: DataFrame, directory: DataFrame
     return cards.select("card_id", F.col("member_id").alias("owner_id"), "credit_score", "ucl", "home_lat", "home_lon")
 
 
-def add_signals(txns: DataFrame, backgrounds: DataFrame, directory: DataFrame) -> DataFrame:
+def add_signals(geocoded: DataFrame, backgrounds: DataFrame) -> DataFrame:
     """Add the four signals, with ``km_from_home`` and the card's background. Training and scoring both use this."""
-    located = lookup(geocode(txns, directory), backgrounds, "card_id")
-    measured = located.withColumn("km_from_home", distance_km(*map(F.col, ("home_lat", "home_lon", "lat", "lon"))))
+    km_from_home = distance_km(F.col("home_lat"), F.col("home_lon"), F.col("lat"), F.col("lon"))
+    measured = lookup(geocoded, backgrounds, "card_id").withColumn("km_from_home", km_from_home)
     return measured.withColumns(
         {
             "over_limit": over_limit(),

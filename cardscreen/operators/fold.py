@@ -57,8 +57,9 @@ class Sequences:
         """Add the columns of a table with one row per key, at no cost of a further shuffle of the rows.
 
         Ordinary keys are not skewed, so their join shares the shuffle of ``fold``. The table's rows for busy
-        keys are broadcast: ``Cuts`` bounds their number.
+        keys are broadcast: ``Cuts`` bounds their number. It knows them by a hash, hence the cast to one type.
         """
+        table = table.withColumn(self.key, F.col(self.key).cast(self.ordinary.schema[self.key].dataType))
         busy = self.busy.join(F.broadcast(table.where(self.cuts.is_busy)), self.key, "left") if self.cuts else None
         return replace(self, ordinary=self.ordinary.join(table, self.key, "left"), busy=busy)
 

@@ -68,10 +68,11 @@ def reconcile_load(report: LoadReport, expected_rows: int | None, source: str) -
     return agrees
 
 
-def load_history(store: CardStore, path: str, expected_rows: int | None = None, multiline: bool = False) -> LoadReport:
-    """Load a history CSV into ``card_transactions``. A card's last row in the file wins, whatever its date."""
-    rows = read_history_csv(store.spark, path, multiline)
-    report = load_rows(rows, store.card_transactions, "seq", store.rows_without_card)
+def load_history(
+    path: str, target: KeyedTable, keyless: Table, expected_rows: int | None = None, multiline: bool = False
+) -> LoadReport:
+    """Load a history CSV into a table keyed by card. A card's last row in the file wins, whatever its date."""
+    report = load_rows(read_history_csv(target.spark, path, multiline), target, "seq", keyless)
     reconcile_load(report, expected_rows, path)
     return report
 
@@ -130,8 +131,9 @@ def ingest(
     score_table: str = "member_score",
 ) -> dict[str, LoadReport]:
     """Load the history and both member tables, and return a report for each of the store's tables."""
+    history_tables = store.card_transactions, store.rows_without_card
     loads = {
-        "card_transactions": lambda: load_history(store, history_path, expected_rows, multiline),
+        "card_transactions": lambda: load_history(history_path, *history_tables, expected_rows, multiline),
         "card_member": lambda: import_members(store, source, member_table),
         "member_score": lambda: import_scores(store, source, score_table),
     }

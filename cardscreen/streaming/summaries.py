@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardscreen.functions.values import finite, present
 from cardscreen.learning.scorecard import add_signals, fraud_probability
 from cardscreen.operators.bloom import BloomTable
+from cardscreen.operators.travel import geocode
 from cardscreen.sources.messages import decode_transactions
 from cardscreen.store.folder import Folder
 from cardscreen.store.table import Table
@@ -65,7 +66,7 @@ def score_with_scorecard(
     unusable = F.col("card_id").isNull() | finite("amount").isNull() | F.col("txn_ts").isNull()
 
     def write(batch: DataFrame, name: str) -> bool:
-        signalled = add_signals(batch, backgrounds, directory)
+        signalled = add_signals(geocode(batch, directory), backgrounds)
         scored = signalled.select(*batch.columns, F.when(~unusable, chance).alias("fraud_probability"))
         return scores.append(scored, unusable, name)
 

@@ -9,6 +9,7 @@ from cardscreen.operators.skew import BLOCK_ROWS_SETTING
 from cardscreen.session import build_session
 from cardscreen.sources.replay import MIN_BATCHES_SETTING
 from tests import odd_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,9 @@ def harsh(spark: SparkSession) -> SparkSession:
 def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of small tables full of odd rows."""
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
+
+
+@pytest.fixture(params=["sample", "odd"])
+def any_folder(request: pytest.FixtureRequest, odd_folder: str) -> str:
+    """The sample tables, and then the odd ones."""
+    return data_folder("sf0.01") if request.param == "sample" else odd_folder

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardscreen.analytics import cards, networks, queries, review, terminals
-from tests.support import assert_rows, data_folder, expected_records, frame, records
+from tests.support import assert_rows, expected_records, frame, records
 
 
 def assert_risk_solves_its_equations(result, clean: list[dict]) -> None:
@@ -59,13 +59,13 @@ def test_sketches_stay_small_and_count_a_card_once_over_months(spark):
     assert estimates == pytest.approx({"2024-01": 100_000, "2024-02": 100_000, "all": 150_000}, rel=0.04)
 
 
-def test_amount_quantiles_stand_near_their_rank(spark):
-    folder, amounts = data_folder("sf0.01"), defaultdict(list)
-    for row in expected_records("located_history", folder):
+def test_amount_quantiles_stand_near_their_rank(spark, any_folder):
+    amounts = defaultdict(list)
+    for row in expected_records("located_history", any_folder):
         if row["label"] == "genuine" and row["amount"] > 0:
             for area in (row["area"] or "(unknown)", "(all)"):
                 amounts[area].append(row["amount"])
-    rows = queries.approx_amount_quantiles(spark, folder).collect()
+    rows = queries.approx_amount_quantiles(spark, any_folder).collect()
     assert Counter(row.area for row in rows) == dict.fromkeys(amounts, 4)
     for row in rows:
         places = np.flatnonzero(np.sort(amounts[row.area]) == row.approx_amount) + 1
@@ -73,12 +73,12 @@ def test_amount_quantiles_stand_near_their_rank(spark):
         assert np.abs(places - row.txns * row.permille / 1000).min() <= 1 + row.txns / 2000
 
 
-def test_the_audit_sample_is_even_weighted_and_repeatable(spark):
-    folder, strata = data_folder("sf0.01"), defaultdict(list)
-    verdicts = [(row["seq"], row["card_id"], row["reason"]) for row in expected_records("screen_batch", folder)]
+def test_the_audit_sample_is_even_weighted_and_repeatable(spark, any_folder):
+    strata = defaultdict(list)
+    verdicts = [(row["seq"], row["card_id"], row["reason"]) for row in expected_records("screen_batch", any_folder)]
     for seq, _, reason in verdicts:
         strata[reason or "genuine"].append(seq)
-    sample = queries.sample_verdicts_for_audit(spark, folder).collect()
+    sample = queries.sample_verdicts_for_audit(spark, any_folder).collect()
     assert sum(row.weight for row in sample) == pytest.approx(len(verdicts))
     for verdict, seqs in strata.items():
         drawn = {row.seq for row in sample if (row.verdict, row.stratum_rows) == (verdict, len(seqs))}

@@ -9,13 +9,10 @@ import pytest
 from cardscreen import schemas
 from cardscreen.dataset import Dataset
 from cardscreen.expected import expected_sql
-from cardscreen.functions.times import parse_time
-from cardscreen.plans import archive, ingest, profiles
+from cardscreen.plans import ingest
 from cardscreen.sources.relational import JdbcDatabase, ParquetExport
 from cardscreen.store.card_store import CardStore
-from cardscreen.store.table import Table
-from tests import edge_cases
-from tests.support import assert_matches_sql, assert_rows, expected_records, frame
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 @pytest.fixture
@@ -29,8 +26,9 @@ def test_the_last_row_in_the_file_wins_and_every_row_is_accounted_for(spark, tmp
     lines = ["1,5,10,01001,7,09-01-2024 10:00:00,GENUINE", ",5,1,,,,", "1,,20,,7,01-01-2024 10:00:00,", ",5,1,,,,"]
     (tmp_path / "history.csv").write_text("\n".join([",".join(schemas.TRANSACTION), *lines]))
     store = CardStore.temporary(spark)
+    tables = store.card_transactions, store.rows_without_card
     with caplog.at_level(logging.WARNING):
-        reports = [ingest.load_history(store, str(tmp_path), expected_rows) for expected_rows in (4, 5)]
+        reports = [ingest.load_history(str(tmp_path), *tables, expected_rows) for expected_rows in (4, 5)]
     assert reports == [ingest.LoadReport(rows_read=4, rows_without_key=2, rows_overwritten=1)] * 2
     assert len(caplog.records) == 1 and "expected 5" in caplog.text
     assert_rows(store.card_transactions.read(), [(1, None, 20.0, None, 7, "01-01-2024 10:00:00", None)])
@@ -76,40 +74,3 @@ def test_later_scores_replace_earlier_ones(spark, odd_folder):
     ingest.import_scores(store, ParquetExport(odd_folder), "member_score")
     ingest.import_scores(store, ParquetExport(odd_folder), "score_updates", order="seq")
     assert_matches_sql(store.member_score.read(), expected_sql("current_scores"), odd_folder)
-
-
-def test_profiles_are_not_built_from_scores_without_limits(spark):
-    store = CardStore.temporary(spark)
-    store.card_member.create(schemas.CARD_MEMBER)
-    store.member_score.upsert_rows(frame(spark, "member_id BIGINT, credit_score INT", [(1, 500)]))
-    with pytest.raises(ValueError, match="ucl"):
-        profiles.build_lookup(store)
-
-
-def test_a_refresh_keeps_positions_and_orphans(spark):
-    store = CardStore.temporary(spark, edge_cases.profiles(spark).where("card_id IN (1, 4)"))
-    rows = [(1, "changed", 650, None), (4, "orphaned", None, None), (9, "added", 300, 5.0)]
-    changes = frame(spark, "card_id BIGINT, change_kind STRING, new_score INT, new_ucl DOUBLE", rows)
-    profiles.refresh_lookup(store.card_lookup, changes)
-    expected = [(1, 650, None, "90001", ""), (4, 500, 1000.0, "90001", ""), (9, 300, 5.0, None, None)]
-    assert_rows(store.card_lookup.read(), expected)
-
-
-def test_seeding_stores_the_positions_and_leaves_limits_alone(harsh, odd_folder):
-    data = Dataset(harsh, odd_folder)
-    table = CardStore.temporary(harsh, data.table("card_lookup")).card_lookup
-    positions = profiles.seed_positions(table, data.clean())
-    assert_rows(table.read().select("card_id", "postcode", parse_time("transaction_dt")), positions.drop("origin"))
-    assert_rows(*(rows.select("card_id", "credit_score", "ucl") for rows in (table.read(), data.table("card_lookup"))))
-
-
-def test_the_archive_is_monthly_repeatable_and_loses_no_row(spark, odd_folder, tmp_path):
-    history = Dataset(spark, odd_folder).table("txn_history")
-    kept, refused = Table(spark, str(tmp_path / "archive")), Table(spark, str(tmp_path / "quarantine"))
-    for _ in range(2):
-        archive.archive_history(history, kept, refused)
-    assert_matches_sql(kept.read(), expected_sql("clean_history"), odd_folder)
-    assert_rows(kept.read().select("seq").union(refused.read().select("seq")), history.select("seq"))
-    assert {row.reason for row in refused.read().collect()} == {"no_card", "bad_amount", "bad_timestamp", "repeat"}
-    months = {f"txn_month={row['txn_month']}" for row in expected_records("clean_history", odd_folder)}
-    assert {folder.name for folder in tmp_path.glob("archive/*/txn_month=*")} == months

@@ -7,15 +7,20 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardscreen.learning import queries
-from cardscreen.learning.classifier import NOTICES
+from cardscreen.learning.classifier import NOTICES, explain_alerts, train
+from cardscreen.learning.features import FEATURES
+from cardscreen.learning.scorecard import SIGNALS, fit_scorecard
+from cardscreen.learning.segments import assign_segments, fit_segments
+from cardscreen.operators.rules import FRAUD_REASONS
 from cardscreen.session import concurrently
 from cardscreen.store.table import Table
 from cardscreen.streaming.queries import stream_model_scoring
 from tests import odd_tables
 from tests.brute_force import area_under_curve, km
-from tests.support import assert_rows, data_folder, expected_records, records, run_sql
+from tests.support import assert_rows, data_folder, expected_records, frame, records, run_sql
 
 CUTOFF = datetime(2024, 2, 1)
 
@@ -177,3 +182,36 @@ def test_segments_are_tight_and_describe_the_right_habits(spark, folder, clean):
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(6)])
     assert np.mean(((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == segments) >= 0.95
     assert ((points - centres[segments]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+
+
+def test_a_constant_habit_is_ignored_and_new_cards_join_the_nearest_segment(spark):
+    schema = "card_id BIGINT, log_txns DOUBLE, mean_log_amount DOUBLE, terminal_variety DOUBLE"
+    model = fit_segments(frame(spark, schema, [(card, 2.0, float(card % 2), 0.5) for card in range(8)]))
+    newcomers = frame(spark, schema, [(20, 9.0, 0.2, 0.0), (21, 2.0, 0.9, 1.0)])
+    assert_rows(assign_segments(newcomers, model).select("card_id", "segment"), [(20, 0), (21, 1)])
+
+
+def test_reasons_are_the_exact_shares_of_the_odds(spark):
+    rows = [(seq, "fraud" if seq % 4 == 0 else "genuine", float(seq % 4 == 0)) for seq in range(40)] + [(40, None, 1.0)]
+    quiet = {name: F.lit(0.0) for name in FEATURES if name != "night"} | {"card_id": F.lit(1)}
+    features = frame(spark, "seq BIGINT, label STRING, night DOUBLE", rows).withColumns(quiet)
+    model = train(features)
+    explained = explain_alerts(model, features, features).collect()
+    assert sorted(row.seq for row in explained) == list(range(0, 41, 4))
+    for row in explained:
+        odds = row.fraud_probability / (1 - row.fraud_probability)
+        assert (row.reason, row.odds_factor) == ("unusual_hour", pytest.approx(odds / math.exp(model.intercept)))
+
+
+def test_tuning_counts_the_rules_on_odd_rows_as_screening_does(spark, odd_folder):
+    latest = {row["seq"] for row in expected_records("clean_history", odd_folder) if row["txn_month"] == "2024-02"}
+    verdicts = [row for row in expected_records("history_verdicts", odd_folder) if row["seq"] in latest]
+    tally = Counter((row["reason"], row["label"]) for row in verdicts)
+    rules = queries.tune_fraud_model(spark, odd_folder).where(F.col("candidate").isin(*FRAUD_REASONS))
+    expected = [(rule, tally[rule, "fraud"], tally[rule, "genuine"]) for rule in FRAUD_REASONS]
+    assert_rows(rules.select("candidate", "true_pos", "false_pos"), expected)
+
+
+def test_a_scorecard_needs_both_labels(spark):
+    only_genuine = spark.range(3).withColumns({"label": F.lit("genuine"), **dict.fromkeys(SIGNALS, F.lit(True))})
+    assert_rows(fit_scorecard(only_genuine), [(term, None, 3) for term in ("intercept", *SIGNALS)])

@@ -8,10 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cardscreen import schemas
 from cardscreen.dataset import Dataset
 from cardscreen.operators import fold, walks
 from cardscreen.operators.rules import Rules
 from cardscreen.operators.scoring import score_batch, speed_limit
+from cardscreen.sources.csv_files import read_history_csv
 from cardscreen.sources.messages import decode_transactions
 from tests import brute_force, edge_cases
 from tests.support import assert_rows, expected_records, frame
@@ -77,6 +79,16 @@ def test_a_position_dated_far_ahead_does_not_need_a_pass_for_each_block(harsh, p
     assert len(passes) <= 2 + passes[0].bit_length()
 
 
+def test_a_busy_card_in_a_csv_file_is_screened_in_file_order(harsh, tmp_path):
+    postcodes = ["90001" if minute % 7 == 6 else "10001" for minute in range(200)]
+    lines = [f"1,1,10,{postcode},1,1-2-2024 {at // 60}:{at % 60}:0," for at, postcode in enumerate(postcodes)]
+    (tmp_path / "history.csv").write_text("\n".join([",".join(schemas.TRANSACTION), *lines]))
+    limits = frame(harsh, "card_id INT, credit_score INT, ucl DOUBLE", [(1, 500, 100.0)])
+    scored = score_batch(read_history_csv(harsh, str(tmp_path)), limits, edge_cases.directory(harsh))
+    expected = [(postcode, "genuine" if postcode == "10001" else "fraud") for postcode in postcodes]
+    assert_rows(scored.select("postcode", "outcome"), expected)
+
+
 ROWS = st.tuples(
     st.integers(1, 2),
     st.integers(0, 40).map(lambda step: 400 * step),

@@ -179,9 +179,9 @@ def test_frequent_ids_stay_within_their_error_in_a_summary_far_smaller_than_the_
     assert all(0 <= count - kept.get(("card", card), 0) <= 3000 / 50 for card, count in Counter(cards).items())
 
 
-def test_heavy_keys_of_the_sample_stream(spark):
-    folder = data_folder("sf0.01")
-    found, messages = queries.approx_heavy_keys(spark, folder).collect(), expected_records("typed_messages", folder)
+def test_heavy_keys_are_all_found_and_light_ones_are_not(spark, any_folder):
+    found = queries.approx_heavy_keys(spark, any_folder).collect()
+    messages = expected_records("typed_messages", any_folder)
     for kind, column in (("card", "card_id"), ("terminal", "pos_id")):
         counts = Counter(row[column] for row in messages if row[column] is not None)
         total, estimates = counts.total(), {row.key_id: row for row in found if row.key_kind == kind}
@@ -191,11 +191,10 @@ def test_heavy_keys_of_the_sample_stream(spark):
             assert abs(row.approx_messages - counts[key]) <= math.ceil(total / 4000)
 
 
-def test_first_visits_are_never_invented_and_rarely_missed(spark):
-    folder = data_folder("sf0.01")
-    history, messages = expected_records("clean_history", folder), expected_records("typed_messages", folder)
+def test_first_visits_are_never_invented_and_rarely_missed(spark, any_folder):
+    history, messages = expected_records("clean_history", any_folder), expected_records("typed_messages", any_folder)
     known = {(row["card_id"], row["pos_id"]) for row in history if row["label"] == "genuine"}
-    rows = queries.approx_first_visit_check(spark, folder).collect()
+    rows = queries.approx_first_visit_check(spark, any_folder).collect()
     visits = [message["seq"] for message in messages if None not in (message["card_id"], message["pos_id"])]
     assert sorted(row.seq for row in rows) == sorted(visits)
     answers = {((row.card_id, row.pos_id), row.seen_before) for row in rows}
