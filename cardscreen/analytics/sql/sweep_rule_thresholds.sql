@@ -1,37 +1,17 @@
 -- The history's verdict counts under twelve combinations of thresholds.
 -- uses: history_inputs
-WITH inputs AS (
-    FROM history_inputs, unnest([1, 2]) a(limit_factor), unnest([200, 300]) b(min_score),
-         unnest([250, 500, 900]) c(max_kmh)
-), checked AS (
-    SELECT *, CASE WHEN card_id IS NULL THEN 'no_card'
-                   WHEN amount IS NULL OR isnan(amount) THEN 'bad_amount'
-                   WHEN amount > coalesce(ucl, 0) * limit_factor THEN 'over_limit'
-                   WHEN coalesce(credit_score, 0) < min_score THEN 'low_score'
-                   WHEN txn_ts IS NULL THEN 'bad_timestamp' END AS early_reason
-    FROM inputs
-), flagged AS (
-    SELECT limit_factor, min_score, max_kmh, card_id, unnest(list_reduce(
-        list({'ts': txn_ts, 'lat': lat, 'lon': lon, 'seqs': [seq]} ORDER BY seq),
-        lambda a, b: CASE
-            WHEN a.lat + b.lat IS NOT NULL AND (b.ts <= a.ts OR 111.18957696 * degrees(2 * asin(least(1, sqrt(
-                pow(sin(radians(b.lat - a.lat) / 2), 2)
-                + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))))
-                / (date_diff('second', a.ts, b.ts) / 3600) > max_kmh)
-            THEN {'ts': a.ts, 'lat': a.lat, 'lon': a.lon, 'seqs': a.seqs || b.seqs}
-            ELSE {'ts': b.ts, 'lat': b.lat, 'lon': b.lon, 'seqs': a.seqs} END,
-        first({'ts': start_ts, 'lat': start_lat, 'lon': start_lon, 'seqs': []::BIGINT[]})).seqs) AS seq,
-        'too_fast' AS speed_reason
-    FROM checked WHERE early_reason IS NULL GROUP BY limit_factor, min_score, max_kmh, card_id
+WITH grid AS (
+    FROM unnest([1, 2]) a(limit_factor), unnest([200, 300]) b(min_score), unnest([250, 500, 900]) c(max_kmh)
+), inputs AS (
+    SELECT * REPLACE (ucl * limit_factor AS ucl), concat_ws(' ', limit_factor, min_score, max_kmh) AS trial
+    FROM history_inputs, grid
 ), verdicts AS (
-    SELECT *, coalesce(early_reason, speed_reason) AS reason,
-           CASE WHEN reason IS NULL THEN 'genuine'
-                WHEN reason IN ('over_limit', 'low_score', 'too_fast') THEN 'fraud' ELSE 'rejected' END AS outcome
-    FROM checked LEFT JOIN flagged USING (limit_factor, min_score, max_kmh, card_id, seq)
+    -- include: verdicts_of_inputs
 )
 SELECT limit_factor, min_score, max_kmh,
        count(*) FILTER (outcome = 'genuine') AS genuine, count(*) FILTER (outcome = 'rejected') AS rejected,
        count(*) FILTER (reason = 'over_limit') AS over_limit, count(*) FILTER (reason = 'low_score') AS low_score,
        count(*) FILTER (reason = 'too_fast') AS too_fast,
        count(*) FILTER (outcome = 'fraud' AND label = 'fraud') AS caught
-FROM verdicts GROUP BY ALL
+FROM grid LEFT JOIN verdicts USING (limit_factor, min_score, max_kmh)
+GROUP BY ALL

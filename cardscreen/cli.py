@@ -96,7 +96,7 @@ def _screen_batch(spark: SparkSession, options: Namespace) -> None:
     screener = _screener(spark, options)
     messages = decode_transactions(read_stored_messages(spark, options.messages)).drop("payload")
     verdicts = screener.judge(materialize(messages), options.name)
-    write_verdicts(verdicts, screener.store.card_transactions, options.status_only, options.name)
+    write_verdicts(screener.store.card_transactions, verdicts, options.name, options.status_only)
     verdicts.groupBy("outcome", "reason").count().orderBy("outcome", "reason").show()
 
 

@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the queries must return. The tests hold the Spark jobs to it.
 
 Each statement is a file in the ``sql`` folder of its query's package, over views named after the input
-tables. A line ``-- uses: a, b`` lets it read the results of other files as tables.
+tables. A line ``-- uses: a, b`` lets it read the results of other files as tables, and a line
+``-- include: a`` stands for the text of another file.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"-- include: (\w+)\n")
 
 
 def expected_sql(name: str) -> str:
@@ -29,7 +31,8 @@ def with_dependencies(sql: str) -> str:
 
     gather(sql)
     tables = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in needed.items())
-    return f"WITH {tables}\nSELECT * FROM (\n{sql})" if needed else sql
+    whole = f"WITH {tables}\nSELECT * FROM (\n{sql})" if needed else sql
+    return _INCLUDE.sub(lambda line: _text(line[1]), whole)
 
 
 def _text(name: str) -> str:

@@ -3,19 +3,19 @@
 No window expresses these. Rows are shuffled by key, sorted, and streamed through a *walk* in Arrow
 batches, so memory does not grow with a key's length.
 
-A busy key is cut into blocks that are walked at the same time, each from a guessed state. Walks forget
-their past quickly, so a wrong guess mostly ends in the right state all the same. Blocks are walked again
-from their predecessor's end state until every one has been seen with the state that truly reaches it.
-That typically takes two passes, and at worst one for each block; the result is exact either way.
+A busy key is cut into blocks that are walked at the same time, each from a guessed state. Blocks are walked
+again from their predecessor's end state until every one has been seen with the state that truly reaches it.
+Walks mostly forget their past, so that a wrong guess still ends in the right state, and two passes suffice.
+Where a state lingers instead, as when a card is in constant use in many cities and stays tied to one, the
+last certain state makes the better guess. At worst each block takes a pass; the result is always exact.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,36 +89,45 @@ def _settle_entry_states(blocks: DataFrame, walks: Sequence[Walk]) -> dict[Piece
     Only one small state for each block and pass leaves the executors.
     """
     fresh = json.dumps([None] * len(walks))
-    ends: dict[Piece, dict[str, str]] = {}
-    entries: dict[Piece, str] = {}
-    unsettled = blocks
-    while True:
-        walker = Walker(walks, _PIECE, _PIECE, entries)
-        results = unsettled.select(walker.needs).mapInArrow(walker.end_states, "key BIGINT, block INT, state STRING")
+    ends: dict[tuple[Piece, str], str] = {}
+    guesses: dict[Piece, str] = {}
+
+    def walk(rows: DataFrame, entries: dict[Piece, str], rough: frozenset[Piece] = frozenset()) -> None:
+        walker = Walker(walks, _PIECE, _PIECE, entries, rough)
+        results = rows.select(walker.needs).mapInArrow(walker.end_states, "key BIGINT, block INT, state STRING")
         for key, block, state in results.collect():
-            ends.setdefault((key, block), {})[entries.get((key, block), fresh)] = state
-        entries = _chain(ends, fresh)
-        numbers = {block for (key, block), state in entries.items() if state not in ends[key, block]}
-        if not numbers:
-            return entries
-        unsettled = blocks.where(F.col(BLOCK).isin(list(numbers)))
+            guesses[key, block] = state
+            if (key, block) not in rough:
+                ends[(key, block), entries.get((key, block), fresh)] = state
 
+    walk(blocks, {})
+    open_before = math.inf
+    while True:
+        entries = _chain(ends, guesses, fresh)
+        unsettled = [piece for piece, state in entries.items() if (piece, state) not in ends]
+        if not unsettled:
+            return entries
+        if len(unsettled) > open_before / 2:
+            walk(blocks, *_from_last_certain(entries, unsettled))
+            open_before = math.inf
+        else:
+            walk(blocks.where(F.col(BLOCK).isin([block for _, block in unsettled])), entries)
+            open_before = len(unsettled)
 
-def _chain(ends: dict[Piece, dict[str, str]], fresh: str) -> dict[Piece, str]:
-    """Pass each key's state from block to block, guessing where a block's effect on it is not known yet.
 
-    The guess is the block's latest end state. But a state that has come through some blocks unchanged, such
-    as a position dated far ahead, is guessed to last as many more, so its reach doubles with every pass.
-    """
+def _chain(ends: dict[tuple[Piece, str], str], guesses: dict[Piece, str], fresh: str) -> dict[Piece, str]:
+    """Pass each key's state from block to block. Where a block's effect on it is unknown, its guess stands in."""
     entries: dict[Piece, str] = {}
-    for _, pieces in groupby(sorted(ends), key=itemgetter(0)):
-        state, unchanged = fresh, 0
-        for piece in pieces:
-            entries[piece], known = state, ends[piece]
-            if state in known:
-                state, unchanged = known[state], unchanged + 1 if known[state] == state else 0
-            elif unchanged:
-                unchanged -= 1
-            else:
-                state = next(reversed(known.values()))
+    reached: dict[int, str] = {}
+    for piece in sorted(guesses):
+        key, _ = piece
+        entries[piece] = reached.get(key, fresh)
+        reached[key] = ends.get((piece, entries[piece]), guesses[piece])
     return entries
+
+
+def _from_last_certain(entries: dict[Piece, str], unsettled: list[Piece]) -> tuple[dict[Piece, str], frozenset[Piece]]:
+    """Entries in which the blocks after a key's first unsettled one start from that one's state, and those blocks."""
+    first = {key: (key, block) for key, block in sorted(unsettled, reverse=True)}
+    later = {piece: entries[first[piece[0]]] for piece in entries if piece > first.get(piece[0], piece)}
+    return entries | later, frozenset(later)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import json
 import math
+import statistics
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
-from typing import Any, Protocol
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+State = list[float] | None
+"""What a walk remembers of a key, beginning with the epoch seconds at which it held; None if nothing has happened."""
+
 OPENS = "_opens"
 """The column that marks the first row of a key, or of a block."""
 
@@ -38,11 +42,10 @@ class Walk(Protocol):
     reads: Sequence[str]
     produces: Sequence[StructField]
 
-    def step(self, batch: pa.RecordBatch, runs: np.ndarray, state: Any) -> tuple[list[np.ndarray], Any]:
-        """Return the produced columns and the last key's state, which must be expressible as JSON.
+    def step(self, batch: pa.RecordBatch, runs: np.ndarray, state: State) -> tuple[list[np.ndarray], State]:
+        """Return the produced columns and the last key's state.
 
-        ``runs`` numbers the batch's keys from 0. ``state`` belongs to run 0, and is None if nothing has
-        happened to that key yet.
+        ``runs`` numbers the batch's keys from 0, and ``state`` belongs to run 0.
         """
 
 
@@ -51,13 +54,15 @@ class Walker:
     """Runs walks over the batches of one task, carrying their states from each batch to the next.
 
     For blocks of busy keys, ``piece`` names the columns that identify a block, and ``entries`` gives the states
-    (as JSON) that blocks start from.
+    (as JSON) that blocks start from. For the blocks in ``rough`` that state is an older one, which is taken to
+    have lasted until the block begins.
     """
 
     walks: Sequence[Walk]
     keep: Sequence[str]
     piece: Sequence[str] = ()
     entries: Mapping[tuple, str] = field(default_factory=dict)
+    rough: frozenset[tuple] = frozenset()
 
     @property
     def needs(self) -> list[str]:
@@ -86,13 +91,21 @@ class Walker:
         for batch in self._slices(batches):
             opens = _flags(batch, OPENS)
             if opens[0]:
-                entry = self.entries.get(self._piece_of(batch))
-                states = json.loads(entry) if entry else [None] * len(self.walks)
+                states = self._entry_states(batch)
             runs = opens.cumsum() - opens[0]
             results = [walk.step(batch, runs, state) for walk, state in zip(self.walks, states, strict=True)]
             states = [state for _, state in results]
             yield batch, [column for columns, _ in results for column in columns], states
 
+    def _entry_states(self, batch: pa.RecordBatch) -> list[State]:
+        piece = self._piece_of(batch)
+        states = json.loads(self.entries[piece]) if piece in self.entries else [None] * len(self.walks)
+        if piece not in self.rough:
+            return states
+        # The median of a few times, since any single one may come from a wrong clock.
+        begins = statistics.median(batch[POSITION[0]].drop_null()[:5].to_pylist() or [-math.inf])
+        return [state and [max(state[0], begins), *state[1:]] for state in states]
+
     def _slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Only a batch's first run can be handed a state, so every block begins a batch of its own."""
         for batch in batches:
@@ -150,7 +163,7 @@ class SpeedWalk:
     def produces(self) -> list[StructField]:
         return [StructField(name, BooleanType()) for name in (self.flag, self.skipped) if name]
 
-    def step(self, batch: pa.RecordBatch, runs: np.ndarray, state: Any) -> tuple[list[np.ndarray], Any]:
+    def step(self, batch: pa.RecordBatch, runs: np.ndarray, state: State) -> tuple[list[np.ndarray], State]:
         rows = np.flatnonzero(_flags(batch, self.eligible))
         here = _numbers(batch, POSITION)[:, rows]
         opens = np.diff(runs[rows], prepend=-1) > 0
@@ -201,7 +214,7 @@ class AdaptiveLimitWalk:
     reads = ("eligible", "amount", "start_ucl", "recent_amounts", *POSITION, *START_POSITION)
     produces = (StructField("ucl_used", DoubleType()), StructField("too_fast", BooleanType()))
 
-    def step(self, batch: pa.RecordBatch, runs: np.ndarray, state: Any) -> tuple[list[np.ndarray], Any]:
+    def step(self, batch: pa.RecordBatch, runs: np.ndarray, state: State) -> tuple[list[np.ndarray], State]:
         amounts, limits = _numbers(batch, ("amount", "start_ucl")).tolist()
         starts, too_fast = _numbers(batch, START_POSITION), np.zeros(len(runs), bool)
         rows = zip(runs.tolist(), _flags(batch, "eligible").tolist(), amounts, zip(*_numbers(batch, POSITION).tolist()))
@@ -209,8 +222,8 @@ class AdaptiveLimitWalk:
         for row, (run, eligible, amount, here) in enumerate(rows):
             if run != current_run:
                 if run > 0 or state is None:
-                    state = starts[:, row].tolist(), batch["recent_amounts"][row].as_py() or []
-                current_run, (position, recent) = run, state
+                    state = starts[:, row].tolist() + (batch["recent_amounts"][row].as_py() or [])
+                current_run, position, recent = run, state[: len(POSITION)], state[len(POSITION) :]
                 learned = self._control_limit(recent)
             if learned is not None:
                 limits[row] = learned
@@ -221,7 +234,7 @@ class AdaptiveLimitWalk:
             else:
                 position, recent = here, [*recent, amount][-self.window :]
                 learned = self._control_limit(recent)
-        return [np.array(limits), too_fast], (position, recent)
+        return [np.array(limits), too_fast], [*position, *recent]
 
     def _control_limit(self, amounts: list[float]) -> float | None:
         if len(amounts) < self.window:

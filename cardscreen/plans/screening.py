@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cardscreen.operators.rules import Rules
 from cardscreen.operators.scoring import score_batch
 from cardscreen.plans.profiles import advance_profiles
 from cardscreen.schemas import TRANSACTION
+from cardscreen.session import concurrently
 from cardscreen.store.card_store import CardStore
 from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.table import Table
@@ -20,6 +22,9 @@ from cardscreen.store.table import Table
 Scorer = Callable[[DataFrame, DataFrame, DataFrame, Rules], DataFrame]
 """Gives verdicts from transactions, profiles, the postcode directory and the rules, as ``score_batch`` does."""
 
+VerdictWriter = Callable[[DataFrame, str], None]
+"""Stores something derived from a portion's verdicts, once for the portion's name."""
+
 
 @dataclass(frozen=True)
 class Screener:
@@ -33,26 +38,30 @@ class Screener:
     directory: DataFrame
     rules: Rules = Rules()
 
-    def judge(self, txns: DataFrame, name: str, scorer: Scorer = score_batch) -> DataFrame:
+    def judge(
+        self, txns: DataFrame, name: str, scorer: Scorer = score_batch, writers: Sequence[VerdictWriter] = ()
+    ) -> DataFrame:
         """Screen the portion called ``name``, log every row, advance the positions, and return the verdicts.
 
-        The log is written first, and all else is derived from it. A portion that comes again after a failure
-        is therefore never judged against the positions that it has moved itself.
+        The log is written first, and all else, ``writers`` included, is derived from it. A portion that comes
+        again after a failure is therefore never judged against the positions that it has moved itself.
+        ``txns`` is read several times, so it should be stored or cached.
         """
         if not self.store.audit_log.has(name):
             profiles = self.store.card_lookup.read(only=txns.select("card_id"))
-            write_audit_log(scorer(txns, profiles, self.directory, self.rules), self.store.audit_log, name)
+            write_audit_log(self.store.audit_log, scorer(txns, profiles, self.directory, self.rules), name)
         verdicts = self.store.audit_log.read(name)
-        advance_profiles(self.store.card_lookup, verdicts, name)
+        writes = [partial(advance_profiles, self.store.card_lookup), *writers]
+        concurrently(self.store.spark, *(partial(write, verdicts, name) for write in writes))
         return verdicts
 
 
-def write_audit_log(scored: DataFrame, audit_log: Table, name: str) -> None:
+def write_audit_log(audit_log: Table, scored: DataFrame, name: str) -> None:
     """Record every transaction of a portion once, rejected ones included, with the values that decided it."""
     audit_log.append(scored, name)
 
 
-def write_verdicts(scored: DataFrame, table: KeyedTable, status_only: bool = False, name: str | None = None) -> None:
+def write_verdicts(table: KeyedTable, scored: DataFrame, name: str | None = None, status_only: bool = False) -> None:
     """Store each card's last fraud or genuine transaction: the whole row, or only its status."""
     judged = scored.where(F.col("outcome") != REJECTED).withColumn("status", F.col("outcome"))
     if status_only:

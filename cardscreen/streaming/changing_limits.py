@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,11 +67,12 @@ def screen_with_adaptive_limits(
         known = profiles.join(windows.read(only=txns.select("card_id")), "card_id", "full")
         return score_adaptively(txns, known, directory, rules)
 
-    def handle(batch: DataFrame, name: str) -> None:
-        genuine = screener.judge(batch, name, score).where(is_genuine("outcome")).select("card_id", "seq", "amount")
+    def slide(verdicts: DataFrame, name: str) -> None:
+        genuine = verdicts.where(is_genuine("outcome")).select("card_id", "seq", "amount")
         windows.upsert_rows(_slide_windows(windows.read(only=genuine.select("card_id")), genuine), name=name)
 
-    return run.for_each_batch(decode_transactions(raw).drop("payload"), handle)
+    judge = partial(screener.judge, scorer=score, writers=[slide])
+    return run.for_each_batch(decode_transactions(raw).drop("payload"), judge)
 
 
 def _score_with_writes(

@@ -5,6 +5,8 @@ Every function returns what its job's tables finally hold. Those tables are in s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cardscreen.learning.queries import learn_risk_weights
 from cardscreen.operators.bloom import BloomTable
 from cardscreen.plans.screening import Screener
 from cardscreen.schemas import MESSAGE_FIELDS
+from cardscreen.session import concurrently
 from cardscreen.sources.replay import arrival_lag_seconds, replay
 from cardscreen.store.card_store import CardStore
 from cardscreen.store.folder import Folder
@@ -35,25 +38,31 @@ class Trial:
         """The raw messages in order of arrival."""
         return replay(self.messages)
 
-    def screener(self) -> Screener:
-        """A screener on a new store that starts from the dataset's profiles."""
-        store = CardStore.temporary(self.data.spark, self.data.table("card_lookup"))
-        return Screener(store, store.postcode_directory.replace(self.data.directory()))
+    def screening(self, stream: Callable[[], DataFrame] | None = None) -> tuple[DataFrame, Screener]:
+        """The stream of messages (or another), and a screener on a new store with the dataset's profiles."""
+        store = CardStore.temporary(self.data.spark)
+        raw, directory, _ = concurrently(
+            store.spark,
+            stream or self.stream,
+            lambda: store.postcode_directory.replace(self.data.directory()),
+            lambda: store.card_lookup.upsert_rows(self.data.table("card_lookup")),
+        )
+        return raw, Screener(store, directory)
 
 
 def screen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of stream screening: every message with its outcome and reason."""
     trial = Trial(spark, data_dir)
-    screener = trial.screener()
-    screening.score_stream(trial.stream(), screener, trial.run).awaitTermination()
+    raw, screener = trial.screening()
+    screening.score_stream(raw, screener, trial.run).awaitTermination()
     return screener.store.audit_log.read().select("seq", *MESSAGE_FIELDS, "outcome", "reason")
 
 
 def screen_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's stored transaction and its audit counts, after screening that failed midway and was resumed."""
     trial = Trial(spark, data_dir)
-    screener = trial.screener()
-    screening.rehearse_restart(trial.stream(), screener, trial.run).awaitTermination()
+    raw, screener = trial.screening()
+    screening.rehearse_restart(raw, screener, trial.run).awaitTermination()
     counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in (GENUINE, FRAUD, REJECTED)]
     logged = screener.store.audit_log.read().groupBy("card_id").agg(*counts)
     return screener.store.card_transactions.read().join(logged, "card_id")
@@ -70,8 +79,8 @@ def tap_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_screen_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict under the score and limit that other writers had set by the time it arrived."""
     trial = Trial(spark, data_dir)
-    screener, write_log = trial.screener(), trial.output.table("writes")
-    both = changing_limits.replay_with_writes(trial.messages, trial.data.table("lookup_writes"))
+    writes, write_log = trial.data.table("lookup_writes"), trial.output.table("writes")
+    both, screener = trial.screening(lambda: changing_limits.replay_with_writes(trial.messages, writes))
     changing_limits.screen_with_live_profiles(both, screener, write_log, trial.run).awaitTermination()
     return screener.store.audit_log.read().select("seq", "card_id", "credit_score", "ucl", "outcome", "reason")
 
@@ -79,8 +88,9 @@ def stream_screen_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_adaptive_ucl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict under a limit that follows its card's last ten genuine amounts."""
     trial = Trial(spark, data_dir)
-    screener, windows = trial.screener(), trial.output.keyed("recent_amounts", "card_id")
-    changing_limits.screen_with_adaptive_limits(trial.stream(), screener, windows, trial.run).awaitTermination()
+    raw, screener = trial.screening()
+    windows = trial.output.keyed("recent_amounts", "card_id")
+    changing_limits.screen_with_adaptive_limits(raw, screener, windows, trial.run).awaitTermination()
     return screener.store.audit_log.read().select("seq", "card_id", F.col("ucl").alias("ucl_used"), "outcome", "reason")
 
 
@@ -88,7 +98,7 @@ def stream_fraud_streak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time that a card got three fraud verdicts in a row."""
     trial = Trial(spark, data_dir)
     streaks = StreakAlerts(trial.output)
-    screening.score_stream(trial.stream(), trial.screener(), trial.run, monitors=[streaks.update]).awaitTermination()
+    screening.score_stream(*trial.screening(), trial.run, monitors=[streaks.update]).awaitTermination()
     return streaks.alerts.read()
 
 
@@ -96,7 +106,7 @@ def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and money by hour of arrival and verdict."""
     trial = Trial(spark, data_dir)
     hourly = HourlyVerdicts(trial.output)
-    screening.score_stream(trial.stream(), trial.screener(), trial.run, monitors=[hourly.update]).awaitTermination()
+    screening.score_stream(*trial.screening(), trial.run, monitors=[hourly.update]).awaitTermination()
     return hourly.report()
 
 

@@ -8,16 +8,17 @@ tasks, other jobs can read and seed the positions, and every micro-batch sees th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardscreen.plans.screening import Screener, write_verdicts
+from cardscreen.plans.screening import Screener, VerdictWriter, write_verdicts
 from cardscreen.sources.messages import decode_transactions
 from cardscreen.store.table import Table
-from cardscreen.streaming.runner import BatchHandler, StreamRun
+from cardscreen.streaming.runner import StreamRun
 
 _DRILL = "stopped on purpose for a restart drill"
 
@@ -28,7 +29,7 @@ def score_stream(
     run: StreamRun,
     status_only: bool = False,
     raw_copy: Table | None = None,
-    monitors: Sequence[BatchHandler] = (),
+    monitors: Sequence[VerdictWriter] = (),
 ) -> StreamingQuery:
     """Start screening raw messages.
 
@@ -36,14 +37,12 @@ def score_stream(
     genuine one is stored in ``card_transactions``: whole, or with ``status_only`` just its status. Without a
     second read of the topic, ``raw_copy`` receives the undecoded messages and ``monitors`` each batch's verdicts.
     """
+    store_verdicts = partial(write_verdicts, screener.store.card_transactions, status_only=status_only)
 
     def handle(batch: DataFrame, name: str) -> None:
         if raw_copy:
             raw_copy.append(raw_text(batch), name)
-        verdicts = screener.judge(batch.drop("payload"), name)
-        write_verdicts(verdicts, screener.store.card_transactions, status_only, name)
-        for monitor in monitors:
-            monitor(verdicts, name)
+        screener.judge(batch.drop("payload"), name, writers=[store_verdicts, *monitors])
 
     decoded = decode_transactions(raw)
     return run.for_each_batch(decoded if raw_copy else decoded.drop("payload"), handle)

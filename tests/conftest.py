@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     yield session
     session.stop()
 

@@ -38,7 +38,7 @@ def purchases(spark, stops):
 def passes(monkeypatch) -> list[int]:
     """Gains the number of blocks once for each pass over the blocks of busy cards."""
     seen, chain = [], fold._chain
-    monkeypatch.setattr(fold, "_chain", lambda ends, fresh: seen.append(len(ends)) or chain(ends, fresh))
+    monkeypatch.setattr(fold, "_chain", lambda *known: seen.append(len(known[1])) or chain(*known))
     return seen
 
 
@@ -76,7 +76,16 @@ def test_a_busy_card_is_exact_when_its_first_row_decides_all_others(harsh):
 def test_a_position_dated_far_ahead_does_not_need_a_pass_for_each_block(harsh, passes):
     stops = [("10001", 10**6)] + [("10001", minute) for minute in range(800)]
     assert_rows(verdicts(harsh, purchases(harsh, stops)).groupBy("outcome").count(), [("genuine", 1), ("fraud", 800)])
-    assert len(passes) <= 2 + passes[0].bit_length()
+    assert len(passes) <= 5 and passes[0] > 15
+
+
+def test_a_card_in_constant_use_in_many_cities_does_not_need_a_pass_for_each_block(harsh, passes):
+    cities = [(f"{10000 + number}", 0.0, 30.0 * number - 150) for number in range(11)]
+    txns = purchases(harsh, [(cities[turn % 11][0], turn / 60) for turn in range(1100)])
+    directory = frame(harsh, "postcode STRING, lat DOUBLE, lon DOUBLE", cities)
+    scored = score_batch(txns, edge_cases.profiles(harsh), directory)
+    assert_rows(scored.where("outcome = 'genuine'").groupBy("postcode").count(), [("10000", 100)])
+    assert len(passes) <= 4 and passes[0] > 15
 
 
 def test_a_busy_card_in_a_csv_file_is_screened_in_file_order(harsh, tmp_path):
