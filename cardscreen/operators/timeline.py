@@ -20,8 +20,8 @@ from cardscreen.operators.skew import BLOCK, Cuts
 class Running:
     """How a running value is computed inside a block, and completed from the key's other blocks."""
 
-    within: Callable[[WindowSpec], Column]
-    """The value as far as one block shows it."""
+    within: Callable[[WindowSpec, Sequence[str]], Column]
+    """The value as far as one block shows it, given the block's window and the columns that order it."""
     summary: Callable[[Column, Column], Column]
     """An aggregate of a whole block, given the ``within`` value and the rows' positions."""
     across: Callable[[Column, WindowSpec], Column]
@@ -42,7 +42,7 @@ def previous_row(*columns: Column | str) -> Running:
     """Those columns of the row before, as a struct; null on a key's first row."""
     row = F.struct(*columns)
     return Running(
-        within=lambda window: F.lag(row).over(window),
+        within=lambda window, _: F.lag(row).over(window),
         summary=lambda _, position: F.max_by(row, position),
         across=lambda summary, window: F.lag(summary).over(window),
     )
@@ -52,7 +52,7 @@ def next_row(*columns: Column | str) -> Running:
     """Those columns of the row after, as a struct; null on a key's last row."""
     row = F.struct(*columns)
     return Running(
-        within=lambda window: F.lead(row).over(window),
+        within=lambda window, _: F.lead(row).over(window),
         summary=lambda _, position: F.min_by(row, position),
         across=lambda summary, window: F.lead(summary).over(window),
     )
@@ -61,7 +61,7 @@ def next_row(*columns: Column | str) -> Running:
 def last_known(value: Column) -> Running:
     """The latest non-null value up to and including this row."""
     return Running(
-        within=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
+        within=lambda window, _: F.last(value, ignorenulls=True).over(_so_far(window)),
         summary=lambda _, position: F.max_by(value, F.when(value.isNotNull(), position)),
         across=lambda summary, window: F.last(summary, ignorenulls=True).over(_before(window)),
     )
@@ -84,24 +84,35 @@ def running_min(value: Column) -> Running:
 
 def _running_aggregate(aggregate: Callable[[Column], Column], value: Column, merge: Callable) -> Running:
     return Running(
-        within=lambda window: aggregate(value).over(_so_far(window)),
+        within=lambda window, _: aggregate(value).over(_so_far(window)),
         summary=lambda *_: aggregate(value),
         across=lambda summary, window: aggregate(summary).over(_before(window)),
         merge=merge,
     )
 
 
-def trailing_values(value: Column, count: int) -> Running:
-    """An array of the last ``count`` values, this row's included, oldest first. Values must not be null."""
+def values_before(value: Column, count: int) -> Running:
+    """An array of the last ``count`` non-null values before this row, oldest first."""
 
-    def newest(values: Column) -> Column:
+    def newest(*arrays: Column) -> Column:
+        values = F.concat(*(F.coalesce(array, F.array()) for array in arrays))
         return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), F.lit(count))
 
+    def within(window: WindowSpec, order: Sequence[str]) -> Column:
+        # With the nulls sorted away, the latest values are neighbours and fit a short frame.
+        upto_here = F.collect_list(value).over(window.orderBy(value.isNull(), *order).rowsBetween(1 - count, 0))
+        latest = F.last(F.when(value.isNotNull(), upto_here), ignorenulls=True).over(_before(window))
+        return F.coalesce(latest, F.array())
+
+    def across(summary: Column, window: WindowSpec) -> Column:
+        some = F.when(F.size(summary) > 0, summary)
+        return newest(F.flatten(values_before(some, count).within(window, [BLOCK])))
+
     return Running(
-        within=lambda window: F.collect_list(value).over(window.rowsBetween(1 - count, 0)),
-        summary=F.max_by,
-        across=lambda summary, window: newest(F.flatten(F.collect_list(summary).over(window.rowsBetween(-count, -1)))),
-        merge=lambda own, inherited: F.coalesce(newest(F.concat(inherited, own)), own),
+        within=within,
+        summary=lambda own, position: F.max_by(newest(own, F.array_compact(F.array(value))), position),
+        across=across,
+        merge=lambda own, inherited: F.when(inherited.isNull(), own).otherwise(newest(inherited, own)),
     )
 
 
@@ -132,7 +143,7 @@ class Timeline:
     def add(self, **values: Running) -> Timeline:
         """Add one column for each running value. A later step may use the columns of an earlier one."""
         window = Window.partitionBy(*self.key, *([BLOCK] if self.cuts else [])).orderBy(*self.order)
-        own = self.frame.withColumns({name: value.within(window) for name, value in values.items()})
+        own = self.frame.withColumns({name: value.within(window, self.order) for name, value in values.items()})
         return replace(self, frame=self._stitched(own, values) if self.cuts else own)
 
     def rows(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def literal(path: str) -> str:
     """The path as a pattern that matches only itself. Spark's readers take every path for a pattern."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
@@ -37,10 +45,10 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
         raise OSError(f"the file system of {path} does not let modification times be set")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away with the application. An existing one is refused."""
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a unique name under ``parent``. It, and nothing else, goes away with the application."""
+    path = f"{parent}/cardscreen-{uuid.uuid4().hex}"
     file_system, hadoop_path = _resolve(spark, path)
-    if file_system.exists(hadoop_path):
-        raise FileExistsError(path)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    return path

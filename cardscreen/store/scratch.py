@@ -30,9 +30,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own part of the shared folder, which is removed when it ends."""
     shared = shared_folder(spark).rstrip("/")
     if shared not in _run_folders:
-        folder = f"{shared}/cardscreen-{uuid.uuid4().hex}"
-        files.make_temporary_folder(spark, folder)
-        _run_folders[shared] = folder
+        _run_folders[shared] = files.new_temporary_folder(spark, shared)
     return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +28,16 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # The parts that this object has written, whose files need not be opened to learn their columns.
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._complete_parts())
+        return any(self._complete_parts())
 
     def has(self, name: str) -> bool:
         """Whether the write of that name has completed."""
-        return bool(self._complete_parts(name))
+        return any(self._complete_parts(name))
 
     def append(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> bool:
         """Add the rows. If a write of that name has completed, do nothing and return False."""
@@ -49,13 +50,16 @@ class Table:
 
     def read(self, name: str | None = None) -> DataFrame:
         """The table's rows, or only those of the named write."""
-        return self.read_parts(self._complete_parts(name) if name else self.live_parts()).drop(PART)
+        return self.read_parts(list(self._complete_parts(name)) if name else self.live_parts()).drop(PART)
 
     def live_parts(self) -> list[str]:
         """The folders that make up the table now, oldest first: the last replacement and what followed."""
-        parts = self._complete_parts()
-        replacements = [at for at, part in enumerate(parts) if _PART_FOLDER.search(part)["kind"] == "replace"]
-        return parts[max(replacements, default=0) :]
+        live = []
+        for part in self._complete_parts():
+            live.append(part)
+            if _PART_FOLDER.search(part)["kind"] == "replace":
+                break
+        return live[::-1]
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
         """The rows of those folders, with a ``part`` column that sorts in the order of writing."""
@@ -68,9 +72,12 @@ class Table:
         schema = StructType(list(fields.values())).add(PART, "string")
         return reader.schema(schema).parquet(*paths).select(*fields, PART)
 
-    def _complete_parts(self, name: str = "*") -> list[str]:
-        markers = files.glob(self.spark, self.path, f"{PART}=*+{name}/_SUCCESS")
-        return [f"{self.path}/{marker.split('/')[0]}" for marker in markers]
+    def _complete_parts(self, name: str = "*") -> Iterator[str]:
+        """Newest first, and checked only as far as the caller reads, since a stream leaves very many."""
+        for folder in reversed(files.glob(self.spark, self.path, f"{PART}=*+{name}")):
+            part = f"{self.path}/{folder}"
+            if part in self._schemas or files.exists(self.spark, f"{part}/_SUCCESS"):
+                yield part
 
     def _write(self, rows: DataFrame, kind: str, name: str | None, partition_by: Sequence[str]) -> bool:
         if name is not None and not _NAME.fullmatch(name):

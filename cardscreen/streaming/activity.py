@@ -8,14 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscreen.functions.times import HOUR, MINUTE, period_number, period_start, seconds_between
+from cardscreen.functions.times import HOUR, MINUTE, period_number, seconds_between
 from cardscreen.functions.values import cents, finite, present
-from cardscreen.operators.joins import lookup
 from cardscreen.store.folder import Folder
 from cardscreen.streaming.feed import timely_messages, with_timely_watermark
 from cardscreen.streaming.runner import StreamJob, StreamRun
 
-_TESTING_KEY = ("pos_id", "window_start")
 _SESSION_KEY = ("card_id", "start_ts")
 
 
@@ -36,34 +34,32 @@ def alert_on_velocity(
 
 
 def alert_on_card_testing(
-    raw: DataFrame, output: Folder, run: StreamRun, max_probe: float = 2, min_cards: int = 4
+    raw: DataFrame,
+    output: Folder,
+    run: StreamRun,
+    arrival_lag_seconds: int = HOUR,
+    max_probe: float = 2,
+    min_cards: int = 4,
 ) -> StreamJob:
-    """Start alerting on terminals that try tiny amounts on many cards in ten minutes.
+    """Start alerting on terminals that try tiny amounts, or *probes*, on many cards in ten minutes.
 
-    An exact count of cards must remember them. A table does so with one row for each probed card, where a
-    set in the state store would make one huge value of a busy terminal.
+    A stream cannot count distinct cards, and a set of them would make one huge value of a busy terminal. So each
+    card's first probe is picked out by deduplication, which keeps a small entry for each card, and is counted.
     """
-    tallies, alerts = output.table("probe_tallies"), output.keyed("card_testing_alerts", *_TESTING_KEY)
+    timely = with_timely_watermark(timely_messages(raw).where(present("pos_id")), arrival_lag_seconds)
     probe = (F.col("amount") > 0) & (F.col("amount") <= max_probe)
-    messages = timely_messages(raw).where(present("pos_id")).select(
-        "pos_id",
-        period_start("txn_ts", 10 * MINUTE).alias("window_start"),
-        F.when(probe, F.col("card_id")).alias("probed"),
+    messages = timely.select("pos_id", F.window("txn_ts", "10 minutes"), "card_id", probe.alias("probe"))
+    first_probes = messages.where("probe").dropDuplicates(["pos_id", "window", "card_id"])
+    events = messages.withColumn("new_card", F.lit(False)).union(first_probes.withColumn("new_card", F.lit(True)))
+    windows = events.groupBy("pos_id", "window").agg(
+        F.count_if("new_card").alias("probe_cards"),
+        F.count_if(F.col("probe") & ~F.col("new_card")).alias("probes"),
+        F.count_if(~F.col("new_card")).alias("messages"),
     )
-
-    def handle(batch: DataFrame, name: str) -> None:
-        tallies.append(batch.groupBy(*_TESTING_KEY, "probed").count(), name)
-        recent = tallies.read().where(F.col("window_start") >= batch.agg(F.min("window_start")).scalar())
-        touched = lookup(recent, batch.select(*_TESTING_KEY).distinct(), *_TESTING_KEY, how="left_semi")
-        by_card = touched.groupBy(*_TESTING_KEY, "probed").agg(F.sum("count").alias("count"))
-        windows = by_card.groupBy(*_TESTING_KEY).agg(
-            F.count("probed").alias("probe_cards"),
-            F.sum(F.when(F.col("probed").isNotNull(), F.col("count"))).alias("probes"),
-            F.sum("count").alias("messages"),
-        )
-        alerts.upsert_rows(windows.where(F.col("probe_cards") >= min_cards), name=name)
-
-    return StreamJob(run.for_each_batch(messages, handle), alerts.read)
+    suspicious = windows.where(F.col("probe_cards") >= min_cards).select(
+        "pos_id", F.col("window.start").alias("window_start"), "probe_cards", "probes", "messages"
+    )
+    return run.upsert_changes(suspicious, output.keyed("card_testing_alerts", "pos_id", "window_start"))
 
 
 def track_sessions(raw: DataFrame, output: Folder, run: StreamRun, idle_seconds: int = 30 * MINUTE) -> StreamJob:

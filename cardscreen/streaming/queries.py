@@ -38,6 +38,10 @@ class Trial:
         """The raw messages in order of arrival."""
         return replay(self.messages)
 
+    def stream_by_clock(self) -> DataFrame:
+        """The raw messages by their time of arrival, in which order none can fall behind a watermark."""
+        return replay(self.messages, "arrived_at", "seq")
+
     def screening(self, stream: Callable[[], DataFrame] | None = None) -> tuple[DataFrame, Screener]:
         """The stream of messages (or another), and a screener on a new store with the dataset's profiles."""
         store = CardStore.temporary(self.data.spark)
@@ -133,13 +137,13 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows in which a card was used three times or more."""
     trial = Trial(spark, data_dir)
-    return activity.alert_on_velocity(replay(trial.messages, "arrived_at", "seq"), trial.output, trial.run).result()
+    return activity.alert_on_velocity(trial.stream_by_clock(), trial.output, trial.run).result()
 
 
 def stream_card_testing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute intervals in which a terminal tried tiny amounts on four cards or more."""
     trial = Trial(spark, data_dir)
-    return activity.alert_on_card_testing(trial.stream(), trial.output, trial.run).result()
+    return activity.alert_on_card_testing(trial.stream_by_clock(), trial.output, trial.run).result()
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardscreen.session import temporary_settings
 from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.scratch import scratch_path
 
@@ -18,7 +19,15 @@ BatchHandler = Callable[[DataFrame, str], object]
 BatchWriter = Callable[[DataFrame, str], bool]
 """Takes a micro-batch and its name, and returns False if it had been written before."""
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# Unless the session says otherwise, state is kept off the heap, where a day's messages fit. Results are emitted
+# as they change, so a batch without data would have nothing to do.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 _STARTING = Lock()
 
 
@@ -57,14 +66,13 @@ class StreamRun:
         """Start writing the stream to the sink that ``sink`` sets up."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = sink(stream.writeStream).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        settings = stream.sparkSession.conf
+        spark = stream.sparkSession
         with _STARTING:
-            usual = settings.get(_PARTITIONS)
-            settings.set(_PARTITIONS, self.state_partitions or usual)
-            try:
+            chosen = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+            if self.state_partitions:
+                chosen["spark.sql.shuffle.partitions"] = self.state_partitions
+            with temporary_settings(spark, chosen):
                 return writer.start()
-            finally:
-                settings.set(_PARTITIONS, usual)
 
     def write_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Start a query that makes one named write of each micro-batch, such as ``Table.append``.

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -65,22 +64,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     assert_rows(actual, expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(rows, (DataFrame, pa.Table)):
         return [tuple(record.values()) for record in records(rows)]

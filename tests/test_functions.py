@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardscreen.functions import csv_text, geo, times, values
+from cardscreen.session import temporary_settings
 from tests import brute_force
-from tests.support import assert_rows, frame, records, settings
+from tests.support import assert_rows, frame, records
 
 TIMES = {
     "31-01-2024 23:05:09": datetime(2024, 1, 31, 23, 5, 9),
@@ -46,7 +47,7 @@ NOT_TIMES = [
 
 @pytest.mark.parametrize("ansi", [True, False])
 def test_only_real_day_first_times_are_read_and_always_in_utc(harsh, ansi):
-    with settings(harsh, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(harsh, {"spark.sql.ansi.enabled": ansi}):
         texts = frame(harsh, "text STRING", [(text,) for text in [*TIMES, *NOT_TIMES]])
         parsed = texts.repartition(2).select("text", times.parse_time("text"))
         assert_rows(parsed, [*TIMES.items(), *((text, None) for text in NOT_TIMES)])

@@ -46,18 +46,21 @@ def test_running_values_are_exact_across_the_blocks_of_busy_keys(harsh):
         after=timeline.next_row("seq"),
         known=timeline.last_known(F.col("rare")),
         total=timeline.running_sum(F.col("rare")),
-        trailing=timeline.trailing_values(F.col("seq"), 90),
-    ).add(lowest=timeline.running_max(-F.col("known")))
+        trailing=timeline.values_before(F.col("seq"), 90),
+        sparse=timeline.values_before(F.col("rare"), 2),
+    ).add(highest=timeline.running_max(-F.col("known")), lowest=timeline.running_min(F.col("known")))
 
     expected = []
     for key, seq, _ in rows:
         seqs, values = zip(*(row[1:] for row in rows if row[0] == key))
         at = seqs.index(seq)
         rare = [value for value in values[: at + 1] if value is not None]
-        summaries = (rare[-1], sum(rare), -rare[0]) if rare else (None, None, None)
-        expected.append((seq, [None, *seqs][at], [*seqs, None][at + 1], list(seqs[: at + 1][-90:]), *summaries))
+        summaries = (rare[-1], sum(rare), -rare[0], rare[0]) if rare else (None,) * 4
+        arrays = list(seqs[:at][-90:]), [value for value in rare if value != seq][-2:]
+        expected.append((seq, [None, *seqs][at], [*seqs, None][at + 1], *arrays, *summaries))
     neighbours = [F.col(side).seq.alias(side) for side in ("before", "after")]
-    assert_rows(result.rows().select("seq", *neighbours, "trailing", "known", "total", "lowest"), expected)
+    shown = result.rows().select("seq", *neighbours, "trailing", "sparse", "known", "total", "highest", "lowest")
+    assert_rows(shown, expected)
 
 
 def test_components_of_long_chains_hubs_and_loops(harsh):

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from cardscreen import schemas
 from cardscreen.plans.deliveries import parse_lines
+from cardscreen.session import temporary_settings
 from cardscreen.sources import csv_files
 from cardscreen.sources.messages import decode_transactions, from_kafka_records
 from cardscreen.sources.replay import arrival_lag_seconds, replay
 from cardscreen.streaming.runner import StreamRun
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame
 
 HEADER = ",".join(schemas.TRANSACTION)
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
@@ -46,7 +47,7 @@ def test_a_history_without_a_needed_column_is_refused(spark, tmp_path):
 def test_seq_follows_file_order_across_files_and_splits(spark, tmp_path):
     for name, cards in (("a.csv", range(100)), ("b.csv", range(100, 900))):
         (tmp_path / name).write_text("\n".join([HEADER, *(f"{card},1,1,1,1,1,1" for card in cards)]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}):
         history = csv_files.read_history_csv(spark, str(tmp_path))
         for rows in (history, parse_lines(csv_files.read_lines(spark, str(tmp_path)))):
             assert [row.card_id for row in rows.orderBy("seq").collect()] == list(range(900))
