@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscreen.functions.times import HOUR, period_number
+from cardscreen.sources.messages import read_transaction_stream
 from cardscreen.store import files
 from cardscreen.store.scratch import scratch_path
 
@@ -18,10 +19,20 @@ _MAX_ROWS_PER_FILE = 1_000_000
 
 
 def replay(rows: DataFrame, *order: str) -> DataFrame:
-    """All rows as a stream whose micro-batches follow ``order`` (``seq`` unless given).
+    """All rows as a stream whose micro-batches follow ``order`` (``seq`` unless given)."""
+    return rows.sparkSession.readStream.load(format="parquet", schema=rows.schema, **replay_files(rows, *order))
 
-    The rows are copied into files of consecutive ranges, and a micro-batch takes at most one file for each
-    core. There are at least ``spark.cardscreen.replay.minBatches`` micro-batches (2 unless set).
+
+def replay_messages(messages: DataFrame, *order: str) -> DataFrame:
+    """``replay`` for raw messages, through the same reader as a live source."""
+    return read_transaction_stream(messages.sparkSession, "parquet", replay_files(messages, *order))
+
+
+def replay_files(rows: DataFrame, *order: str) -> dict[str, str]:
+    """Copy the rows into Parquet files of consecutive ranges, and return the options for streaming them.
+
+    A micro-batch takes at most one file of bounded size for each core. There are at least
+    ``spark.cardscreen.replay.minBatches`` micro-batches (2 unless set).
     """
     spark = rows.sparkSession
     total, cores = rows.count(), spark.sparkContext.defaultParallelism
@@ -34,7 +45,7 @@ def replay(rows: DataFrame, *order: str) -> DataFrame:
     names = files.glob(spark, folder, "part-*")
     for second, name in enumerate(names, start=int(time.time()) - len(names)):
         files.set_modified(spark, f"{folder}/{name}", second * 1000)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return {"path": folder, "maxFilesPerTrigger": str(files_per_batch)}
 
 
 def arrival_lag_seconds(messages: DataFrame) -> int:

@@ -17,7 +17,7 @@ from cardscreen.operators.bloom import BloomTable
 from cardscreen.plans.screening import Screener
 from cardscreen.schemas import MESSAGE_FIELDS
 from cardscreen.session import concurrently
-from cardscreen.sources.replay import arrival_lag_seconds, replay
+from cardscreen.sources.replay import arrival_lag_seconds, replay, replay_messages
 from cardscreen.store.card_store import CardStore
 from cardscreen.store.folder import Folder
 from cardscreen.streaming import activity, changing_limits, feed, low_scores, screening, summaries
@@ -36,11 +36,11 @@ class Trial:
 
     def stream(self) -> DataFrame:
         """The raw messages in order of arrival."""
-        return replay(self.messages)
+        return replay_messages(self.messages)
 
     def stream_by_clock(self) -> DataFrame:
         """The raw messages by their time of arrival, in which order none can fall behind a watermark."""
-        return replay(self.messages, "arrived_at", "seq")
+        return replay_messages(self.messages, "arrived_at", "seq")
 
     def screening(self, stream: Callable[[], DataFrame] | None = None) -> tuple[DataFrame, Screener]:
         """The stream of messages (or another), and a screener on a new store with the dataset's profiles."""

@@ -20,6 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "OFF",
+        "spark.stage.maxConsecutiveAttempts": "100",
+        "spark.sql.maxPlanStringLength": "20000",
+        "spark.driver.memory": "3g",
+        # The inputs are too small to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[8]", settings)
     yield session
