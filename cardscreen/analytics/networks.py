@@ -38,7 +38,7 @@ def propagate_risk(clean: DataFrame, damping: float = 0.5, tolerance: float = 0.
     """Spread risk from defrauded cards through shared terminals, by personalised PageRank.
 
     Every node's risk is within the relative ``tolerance`` of the exact solution, however far it lies from any
-    fraud. The iteration works on risk per link, for which a step is a plain average over neighbours.
+    fraud, and the risks sum to 1. The iteration works on risk per link, for which a step is a plain average.
     """
     pairs = materialize(clean.groupBy("card_id", "pos_id").agg(F.bool_or(is_fraud()).alias("defrauded")))
     links = pairs.where(present("pos_id")).select("card_id", "pos_id")
@@ -55,9 +55,11 @@ def propagate_risk(clean: DataFrame, damping: float = 0.5, tolerance: float = 0.
     terminals = lookup(links, cards, "card_id").groupBy("pos_id").agg(
         F.count("*").alias("degree"), (damping * F.avg("level")).alias("level")
     )
+    # The terminals together hold ``damping`` times what the cards do.
+    total = cards.agg((1 + damping) * F.sum(F.col("level") * F.col("degree"))).scalar()
 
     def nodes(rows: DataFrame, kind: str, key: str) -> DataFrame:
-        risk = F.col("level") * F.col("degree") / max(start["seeds"], 1)
+        risk = F.zeroifnull(F.try_divide(F.col("level") * F.col("degree"), total))
         return rows.select(F.lit(kind).alias("node_kind"), F.col(key).alias("node_id"), "degree", risk.alias("risk"))
 
     return nodes(cards, "card", "card_id").union(nodes(terminals, "terminal", "pos_id"))

@@ -24,6 +24,7 @@ def assert_risk_solves_its_equations(result, clean: list[dict]) -> None:
 
     found = {(row.node_kind, row.node_id): row for row in result.collect()}
     assert found.keys() == nodes.keys()
+    assert sum(row.risk for row in found.values()) == pytest.approx(1, abs=1e-12)
     for node, at in nodes.items():
         assert (found[node].degree, found[node].risk) == (degree[at], pytest.approx(risk[at], rel=0.001, abs=0))
 
@@ -40,6 +41,11 @@ def test_risk_is_accurate_far_along_a_chain_and_zero_away_from_it(spark):
     assert_risk_solves_its_equations(networks.propagate_risk(clean), records(clean))
 
 
+def test_there_is_no_risk_without_fraud(spark):
+    clean = frame(spark, "card_id BIGINT, pos_id BIGINT, label STRING", [(1, 1, "genuine")])
+    assert_rows(networks.propagate_risk(clean), [("card", 1, 1, 0.0), ("terminal", 1, 1, 0.0)])
+
+
 def test_cards_per_terminal_of_odd_rows(spark, odd_folder):
     visits = defaultdict(list)
     for row in expected_records("clean_history", odd_folder):
