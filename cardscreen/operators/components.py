@@ -3,6 +3,7 @@
 Every node joins the lowest-ranked node beside it, and each such group becomes one node of a smaller graph.
 With fresh pseudo-random ranks at each level, the number of levels grows with the logarithm of the graph's
 size, however long its chains are. Every step is a join or a pre-aggregated minimum, so hubs are no burden.
+The last level is the first whose edges are few enough for one task's memory.
 """
 
 from __future__ import annotations
@@ -16,23 +17,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.operators.joins import lookup
+from cardscreen.operators.skew import rows_per_block
 from cardscreen.store.scratch import materialize, materialize_measured
 
+_BLOCKS_IN_MEMORY = 10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between the integer nodes ``a`` and ``b``, each ``node`` with its ``component``.
 
     A component is named after one of its own nodes. Nodes whose only edges are loops are left out.
     """
+    limit = _BLOCKS_IN_MEMORY * rows_per_block(edges.sparkSession)
     levels: list[DataFrame] = []
     for level in count():
-        edges, size = materialize_measured(_as_stars(edges, level), edges=F.count("*"))
-        if not size["edges"]:
+        ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges, size = materialize_measured(ordered.distinct(), edges=F.count("*"))
+        if size["edges"] <= limit:
             break
+        edges = materialize(_as_stars(edges, level, limit).where("a != b"))
         levels.append(_leaders(edges, level))
         edges = _renamed(_renamed(edges, "a", levels[-1]), "b", levels[-1])
 
-    components = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    components = materialize(_as_stars(edges.coalesce(1), level, limit).toDF("node", "component"))
     for leaders in reversed(levels):
         components = materialize(_renamed(leaders, "component", components))
     return components
@@ -54,24 +61,35 @@ def _renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
     return lookup(rows, names, column).withColumn(column, F.coalesce("_name", column)).drop("_name")
 
 
-def _as_stars(edges: DataFrame, level: int) -> DataFrame:
+def _as_stars(edges: DataFrame, level: int, limit: int) -> DataFrame:
     """The same components with shorter paths, in the way of a combiner.
 
-    Whatever is connected within one Arrow batch becomes a star about its lowest-ranked node.
+    Each task takes about ``limit`` edges at a time, and links every node to the lowest-ranked one that those
+    edges connect it with, which may be itself.
     """
 
-    def stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        ranks = np.r_[table["rank_a"].to_numpy(), table["rank_b"].to_numpy()]
+        _, first, numbers = np.unique(ranks, return_index=True, return_inverse=True)
+        nodes = np.r_[table["a"].to_numpy(), table["b"].to_numpy()][first]
+        root, pairs = np.arange(len(nodes)), numbers.reshape(2, -1)
+        while (root[pairs[0]] != root[pairs[1]]).any():
+            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return pa.record_batch({"a": nodes, "b": nodes[root]})
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            ends = np.rec.fromarrays([np.r_[batch["rank_a"], batch["rank_b"]], np.r_[batch["a"], batch["b"]]])
-            nodes, numbers = np.unique(ends, return_inverse=True)
-            root, pairs = np.arange(len(nodes)), numbers.reshape(2, -1)
-            while (root[pairs[0]] != root[pairs[1]]).any():
-                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            spokes = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch({"a": nodes["f1"][spokes], "b": nodes["f1"][root[spokes]]})
-
-    distinct = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    ranked = distinct.withColumns({"rank_a": _rank("a", level), "rank_b": _rank("b", level)})
-    return ranked.mapInArrow(stars, "a BIGINT, b BIGINT")
+            held.append(batch)
+            if sum(map(len, held)) > limit:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
+
+    # The hash of one 64-bit integer is a permutation, so equal ranks mean equal nodes.
+    ranked = edges.withColumns({"rank_a": _rank("a", level), "rank_b": _rank("b", level)})
+    return ranked.mapInArrow(combine, "a BIGINT, b BIGINT")

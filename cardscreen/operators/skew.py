@@ -41,7 +41,7 @@ class Cuts:
         and not of the data, and a key that is passed over holds less than a quarter of an average task.
         """
         spark = rows.sparkSession
-        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
+        block_rows = rows_per_block(spark)
         most = _BLOCKS_PER_TASK * _task_count(spark)
         fingerprint = F.xxhash64(*key)
         counts = rows.groupBy(fingerprint).count().where(F.col("count") > block_rows)
@@ -68,5 +68,10 @@ class Cuts:
         return searched.drop("_points", "_at")
 
 
+def rows_per_block(spark: SparkSession) -> int:
+    """How many rows of one key a single task may be given."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
+
+
 def _task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,22 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return path
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new name, or fail."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.rename(hadoop_path, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a unique name under ``parent``, and remove it, and nothing else, after the block."""
+    path = new_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, hadoop_path = _resolve(spark, path)
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)
