@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -52,3 +53,23 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 def any_folder(request: pytest.FixtureRequest, odd_folder: str) -> str:
     """The sample tables, and then the odd ones."""
     return data_folder("sf0.01") if request.param == "sample" else odd_folder
+
+
+@pytest.fixture
+def losses(spark: SparkSession) -> Iterator[None]:
+    """Twice a second, makes Spark forget all that its only executor holds, as it does when one is lost."""
+    context, done = spark.sparkContext._jsc, threading.Event()
+
+    def lose_executor() -> None:
+        environment = context.sc().env()
+        while not done.wait(0.5):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs().keySet():
+                environment.blockManager().master().removeRdd(cached, False)
+
+    thread = threading.Thread(target=lose_executor)
+    thread.start()
+    yield
+    assert thread.is_alive()
+    done.set()
+    thread.join()

@@ -18,6 +18,8 @@ from cardscreen.expected import expected_sql
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-
-import pytest
-
 from cardscreen.catalog import QUERIES
 from cardscreen.expected import expected_sql
 from cardscreen.session import concurrently
@@ -15,26 +10,6 @@ from tests.support import assert_matches_sql
 NAMES = ("screen_batch", "screen_stream", "stream_dedup_messages", "amount_drift", "fraud_rings", "daily_review_queue")
 
 
-@pytest.fixture
-def losses(spark) -> Iterator[None]:
-    """Twice a second, makes Spark forget all that its only executor holds, as it does when one is lost."""
-    context, done = spark.sparkContext._jsc, threading.Event()
-
-    def lose_executor() -> None:
-        environment = context.sc().env()
-        while not done.wait(0.5):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in context.getPersistentRDDs().keySet():
-                environment.blockManager().master().removeRdd(cached, False)
-
-    thread = threading.Thread(target=lose_executor)
-    thread.start()
-    yield
-    assert thread.is_alive()
-    done.set()
-    thread.join()
-
-
 def test_results_do_not_change(harsh, odd_folder, losses):
     def check(name: str):
         return lambda: assert_matches_sql(QUERIES[name](harsh, odd_folder), expected_sql(name), odd_folder)
