@@ -40,7 +40,7 @@ class Signal:
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", least_spread=0.5, can_be_too_low=True),
     Signal("symbol_share", "n_symbols", "n_words", least_spread=0.03),
-    Signal("repeated_line_share", "n_dup_lines", "n_lines", least_spread=0.1),
+    Signal("repeated_line_share", "n_dup_lines", "n_lines", least_spread=0.15),
     Signal("repeated_word_share", "n_repeat_words", "n_words", least_spread=0.1),
 )
 
