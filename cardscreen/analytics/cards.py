@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from cardscreen.functions.times import DAY, HOUR, seconds_between
 from cardscreen.functions.values import cents, finite, is_fraud, is_genuine, present
 from cardscreen.operators.joins import lookup
-from cardscreen.operators.timeline import Timeline, last_known, next_row, previous_row, running_max, running_sum
+from cardscreen.operators.timeline import (
+    Timeline,
+    last_known,
+    next_row,
+    previous_row,
+    remaining_sum,
+    running_max,
+    running_sum,
+)
 from cardscreen.store.scratch import materialize
 
 _IN_TIME = ("txn_ts", "seq")
-# Taking a larger amount off a running total could leave cents behind, so such amounts have a total of their own.
-_OUTSIZED = 1e8
 
 
 def card_velocity(clean: DataFrame) -> DataFrame:
@@ -21,6 +27,9 @@ def card_velocity(clean: DataFrame) -> DataFrame:
 
     A sliding window costs the square of a busy card's rate. Instead every transaction becomes four events: it
     reads the running totals, joins them a second later, and leaves them an hour and a day after that.
+
+    Amounts are never subtracted, since a huge one would take the others' digits with it. The day's window holds
+    what has joined since midnight and what has yet to leave before the next, and those two are summed apart.
     """
     txns = clean.select("seq", "card_id", "pos_id", "amount", F.unix_seconds("txn_ts").alias("at"))
     age = F.col("age")
@@ -30,19 +39,21 @@ def card_velocity(clean: DataFrame) -> DataFrame:
     def change(enters: Column, exits: Column) -> Column:
         return F.when(enters, 1).when(exits, -1).otherwise(0)
 
-    in_day, outsized = change(joins, leaves_day), F.abs("amount") >= _OUTSIZED
-    ordered = events.withColumns({"at": F.col("at") + age, "reads": age == 0})
-    census = txns.withColumn("reads", F.explode(F.lit([False, True])))
-    totals = Timeline.of(ordered, ["card_id"], ["at", "reads", "seq"], census).add(
+    at = F.col("at") + age
+    ordered = events.withColumns({"at": at, "reads": age == 0, "day": F.floor(at / DAY)})
+    census = txns.select("*", F.explode(F.lit([False, True])).alias("reads"), F.floor(F.col("at") / DAY).alias("day"))
+    order = ["at", "reads", "seq"]
+    counts = Timeline.of(ordered, ["card_id"], order, census).add(
         txns_1h=running_sum(change(joins, leaves_hour)),
-        txns_24h=running_sum(in_day),
-        usual_amount=running_sum(F.when(outsized, 0.0).otherwise(in_day * F.col("amount"))),
-        outsized_amount=running_sum(F.when(outsized, in_day * F.col("amount"))),
-        outsized_txns=running_sum(F.when(outsized, in_day)),
+        txns_24h=running_sum(change(joins, leaves_day)),
         terminals_24h=running_sum(change(joins & F.col("opens_stay"), leaves_day & F.col("closes_stay"))),
         previous=running_max(F.when(joins, F.col("at") - 1)),
     )
-    amount = F.col("usual_amount") + F.when(F.col("outsized_txns") > 0, F.col("outsized_amount")).otherwise(0.0)
+    totals = Timeline.of(counts.rows().where(~leaves_hour), ["card_id", "day"], order, census).add(
+        of_today=running_sum(F.when(joins, F.col("amount"))),
+        of_yesterday=remaining_sum(F.when(leaves_day, F.col("amount"))),
+    )
+    amount = F.zeroifnull("of_today") + F.zeroifnull("of_yesterday")
     readings = totals.rows().where("reads")
     return readings.select(
         "seq",

@@ -69,7 +69,25 @@ def last_known(value: Column) -> Running:
 
 def running_sum(value: Column) -> Running:
     """The sum up to and including this row; null until there is a non-null value."""
-    return _running_aggregate(F.sum, value, lambda own, inherited: F.coalesce(own + inherited, own, inherited))
+    return _running_aggregate(F.sum, value, _added)
+
+
+def remaining_sum(value: Column) -> Running:
+    """The sum over the rows after this one; null if none has a value. It adds from the end, and never subtracts."""
+
+    def later(summed: Column, window: WindowSpec, order: Sequence[str]) -> Column:
+        return F.sum(summed).over(_before(window.orderBy(*map(F.desc, order))))
+
+    return Running(
+        within=lambda window, order: later(value, window, order),
+        summary=lambda *_: F.sum(value),
+        across=lambda summary, window: later(summary, window, [BLOCK]),
+        merge=_added,
+    )
+
+
+def _added(own: Column, inherited: Column) -> Column:
+    return F.coalesce(own + inherited, own, inherited)
 
 
 def running_max(value: Column) -> Running:

@@ -101,3 +101,15 @@ def test_an_enormous_amount_leaves_no_trace_in_later_velocity(spark):
     )
     expected = [(1, 0.0), (2, 1e25), (3, 1e25), (4, 11.01), (5, 0.0)]
     assert_rows(cards.card_velocity(clean).select("seq", "amount_24h"), expected)
+
+
+def test_velocity_matches_plain_sums_between_overlapping_extreme_amounts(harsh):
+    extremes = {3: 1e25, 20: 2e8, 40: -1e25, 45: 1e15, 70: 100000000.01, 200: 3e8}
+    rows = [(seq, seq * 1800 - seq % 3, extremes.get(seq, 0.01 * seq)) for seq in range(300)]
+    clean = frame(harsh, "seq BIGINT, second BIGINT, amount DOUBLE", rows).withColumns(
+        {"card_id": F.lit(1), "pos_id": F.lit(1), "txn_ts": F.timestamp_seconds("second")}
+    )
+    found = dict(cards.card_velocity(clean).select("seq", "amount_24h").collect())
+    for seq, second, _ in rows:
+        window = [amount for _, other, amount in rows if second - 86400 <= other < second]
+        assert found[seq] == pytest.approx(sum(window), rel=0, abs=1e-4 + 1e-14 * sum(map(abs, window)))
