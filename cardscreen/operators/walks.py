@@ -12,8 +12,11 @@ import statistics
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import pairwise
-from typing import Protocol
+from operator import add
+from types import ModuleType
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,7 @@ START_POSITION = ("start_seconds", "start_lat", "start_lon")
 
 # Shortcuts keep this far from the speed limit, so that only the full formula decides close cases.
 _SAFETY = 1.001
+_MIN_CARDS_TOGETHER = 24
 
 
 class Walk(Protocol):
@@ -205,6 +209,7 @@ class AdaptiveLimitWalk:
 
     Produces ``ucl_used``, the limit before each row, and ``too_fast``. The window starts as ``recent_amounts``,
     and until it is full the limit is ``start_ucl``. The state is the last genuine position and the window.
+    The cards of a batch advance together, one row of each at a time.
     """
 
     limit: SpeedLimit
@@ -215,34 +220,78 @@ class AdaptiveLimitWalk:
     produces = (StructField("ucl_used", DoubleType()), StructField("too_fast", BooleanType()))
 
     def step(self, batch: pa.RecordBatch, runs: np.ndarray, state: State) -> tuple[list[np.ndarray], State]:
-        amounts, limits = _numbers(batch, ("amount", "start_ucl")).tolist()
-        starts, too_fast = _numbers(batch, START_POSITION), np.zeros(len(runs), bool)
-        rows = zip(runs.tolist(), _flags(batch, "eligible").tolist(), amounts, zip(*_numbers(batch, POSITION).tolist()))
-        current_run = None
-        for row, (run, eligible, amount, here) in enumerate(rows):
-            if run != current_run:
-                if run > 0 or state is None:
-                    state = starts[:, row].tolist() + (batch["recent_amounts"][row].as_py() or [])
-                current_run, position, recent = run, state[: len(POSITION)], state[len(POSITION) :]
-                learned = self._control_limit(recent)
-            if learned is not None:
-                limits[row] = learned
-            if not eligible or amount > limits[row]:
+        firsts = np.flatnonzero(np.diff(runs, prepend=-1))
+        lengths = np.diff(firsts, append=len(runs))
+        states = np.vstack([_numbers(batch, START_POSITION)[:, firsts], self._windows(batch["recent_amounts"], firsts)])
+        if state is not None:
+            states[:, 0] = state
+        amounts, limits = _numbers(batch, ("amount", "start_ucl"))
+        rows = _Rows(_flags(batch, "eligible"), amounts, _numbers(batch, POSITION), limits, np.zeros(len(runs), bool))
+
+        turn, cards = 0, np.arange(len(firsts))
+        with np.errstate(all="ignore"):
+            while len(cards) >= _MIN_CARDS_TOGETHER:
+                states[:, cards] = self._step_cards(rows, firsts[cards] + turn, states[:, cards])
+                turn += 1
+                cards = cards[lengths[cards] > turn]
+            for card in cards:
+                rest = slice(firsts[card] + turn, firsts[card] + lengths[card])
+                states[:, card] = self._finish_card(rows, rest, states[:, card].tolist())
+        return [rows.limits, rows.too_fast], states[:, -1].tolist()
+
+    def _step_cards(self, rows: _Rows, at: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Judge one row of each of many cards at once. ``states`` has a column for each."""
+        position, recent = np.split(states, [len(POSITION)])
+        here, amounts = rows.here[:, at], rows.amounts[at]
+        rows.limits[at] = np.where(np.isnan(recent[0]), rows.limits[at], self._control_limit(recent, np))
+        genuine = rows.eligible[at] & ~(amounts > rows.limits[at])
+        suspects = np.flatnonzero(genuine & self.limit.maybe_broken(position, here))
+        broken = list(map(self.limit.broken, position[:, suspects].T.tolist(), *here[:, suspects].tolist()))
+        rows.too_fast[at[suspects]] = broken
+        return np.where(genuine & ~rows.too_fast[at], np.vstack([here, recent[1:], amounts]), states)
+
+    def _finish_card(self, rows: _Rows, rest: slice, state: list[float]) -> list[float]:
+        """Judge the remaining rows of one of the few longest cards, where arrays would have too little to do."""
+        position, recent = state[: len(POSITION)], state[len(POSITION) :]
+        limit, limits, has_moved = rows.limits[rest.start].item(), [], True
+        inputs = zip(rows.eligible[rest].tolist(), rows.amounts[rest].tolist(), zip(*rows.here[:, rest].tolist()))
+        for row, (eligible, amount, here) in enumerate(inputs, rest.start):
+            if has_moved and not math.isnan(recent[0]):
+                limit, has_moved = self._control_limit(recent, math), False
+            limits.append(limit)
+            if not eligible or amount > limit:
                 continue
             if self.limit.broken(position, *here):
-                too_fast[row] = True
+                rows.too_fast[row] = True
             else:
-                position, recent = here, [*recent, amount][-self.window :]
-                learned = self._control_limit(recent)
-        return [np.array(limits), too_fast], [*position, *recent]
-
-    def _control_limit(self, amounts: list[float]) -> float | None:
-        if len(amounts) < self.window:
-            return None
-        mean = sum(amounts) / len(amounts)
-        deviation = math.dist(amounts, [mean] * len(amounts)) / math.sqrt(len(amounts))
-        in_cents = (mean + self.deviations * deviation) * 100
-        return math.copysign(math.floor(abs(in_cents) + 0.5), in_cents) / 100 if math.isfinite(in_cents) else in_cents
+                position, recent, has_moved = here, [*recent[1:], amount], True
+        rows.limits[rest] = limits
+        return [*position, *recent]
+
+    def _control_limit(self, amounts: Sequence, maths: ModuleType) -> float | np.ndarray:
+        """For floats with ``math`` and for arrays with NumPy, by the same operations, so the two agree to the bit."""
+        mean = reduce(add, amounts) / self.window
+        variance = reduce(add, [(amount - mean) * (amount - mean) for amount in amounts]) / self.window
+        in_cents = (mean + self.deviations * maths.sqrt(variance)) * 100
+        return maths.modf(in_cents + maths.copysign(0.5, in_cents))[1] / 100
+
+    def _windows(self, recent_amounts: pa.Array, rows: np.ndarray) -> np.ndarray:
+        """The windows in those rows as columns, with NaN before the amounts of one that is not full."""
+        stored = recent_amounts.take(rows)
+        sizes = stored.value_lengths().fill_null(0).to_numpy()
+        windows = np.full((len(rows), self.window), np.nan)
+        windows[np.arange(self.window) >= self.window - sizes[:, None]] = stored.flatten().to_numpy()
+        return windows.T
+
+
+class _Rows(NamedTuple):
+    """The columns of a batch under an adaptive limit. The last two are filled in."""
+
+    eligible: np.ndarray
+    amounts: np.ndarray
+    here: np.ndarray
+    limits: np.ndarray
+    too_fast: np.ndarray
 
 
 def _numbers(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
