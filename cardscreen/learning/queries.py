@@ -8,7 +8,6 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,27 +38,33 @@ def learn_fraud_classifier(
 ) -> DataFrame:
     """The fraud probability of every row from ``cutoff`` on, by a model trained on the rows before.
 
-    The model and a report of its quality on the scored rows are saved under ``output``.
+    The model and a report of its quality on the scored rows are saved under ``output``, in place of earlier ones.
     """
     folder = Folder.at(spark, output)
     earlier, later = _split(_features(Dataset(spark, data_dir)), cutoff)
-    classifier.train(earlier).save(f"{folder.path}/fraud_model")
-    chance = classifier.probability(LogisticRegressionModel.load(f"{folder.path}/fraud_model"))
+    classifier.save_model(classifier.train(earlier), folder)
+    chance = classifier.probability(classifier.saved_model(folder))
     scored = later.select("seq", "card_id", "label", chance.alias("fraud_probability"))
     _publish(classifier.quality_report(scored), folder.table("fraud_model_quality"))
     return scored
 
 
-def tune_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_fraud_model(spark: SparkSession, data_dir: str, cutoff: datetime = _CUTOFF) -> DataFrame:
     """Model settings compared on successive months, and the best of them compared with the fixed rules."""
     data = Dataset(spark, data_dir)
-    return tuning.tune(_features(data), data.history_verdicts("seq"))
+    return tuning.tune(_features(data), data.history_verdicts("seq"), cutoff)
 
 
-def explain_model_alerts(spark: SparkSession, data_dir: str, cutoff: datetime = _CUTOFF) -> DataFrame:
-    """Up to three reasons for each row from ``cutoff`` on that the model takes to be more likely fraud than not."""
+def explain_model_alerts(
+    spark: SparkSession, data_dir: str, cutoff: datetime = _CUTOFF, output: str | None = None
+) -> DataFrame:
+    """Up to three reasons for each row from ``cutoff`` on that the model takes to be more likely fraud than not.
+
+    The model is the one that ``learn_fraud_classifier`` saved under ``output``. Without one, it is trained here.
+    """
     earlier, later = _split(_features(Dataset(spark, data_dir)), cutoff)
-    return classifier.explain_alerts(classifier.train(earlier), earlier, later)
+    model = classifier.saved_model(Folder.at(spark, output)) or classifier.train(earlier)
+    return classifier.explain_alerts(model, earlier, later)
 
 
 def learn_card_limits(

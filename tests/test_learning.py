@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardscreen.dataset import Dataset
 from cardscreen.learning import queries
 from cardscreen.learning.classifier import NOTICES, explain_alerts, train
 from cardscreen.learning.features import FEATURES
@@ -215,3 +216,25 @@ def test_tuning_counts_the_rules_on_odd_rows_as_screening_does(spark, odd_folder
 def test_a_scorecard_needs_both_labels(spark):
     only_genuine = spark.range(3).withColumns({"label": F.lit("genuine"), **dict.fromkeys(SIGNALS, F.lit(True))})
     assert_rows(fit_scorecard(only_genuine), [(term, None, 3) for term in ("intercept", *SIGNALS)])
+
+
+def test_a_row_dated_ahead_does_not_void_the_comparison_with_the_rules(spark, tmp_path):
+    data = Dataset(spark, data_folder("sf0.001"))
+    for name in ("card_member", "member_score", "postcodes"):
+        data.table(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    ahead = spark.sql("SELECT -1L, 1L, 1L, 5D, '10001', 1L, '01-03-2024 00:00:00', 'GENUINE'")
+    data.table("txn_history").union(ahead).write.parquet(str(tmp_path / "txn_history.parquet"))
+    rows = queries.tune_fraud_model(spark, str(tmp_path)).collect()
+    tested = [row for row in rows if row.stage == "test"]
+    assert {(row.first_month, row.last_month) for row in tested} == {("2024-02", "2024-03")}
+    assert all(row.f1 is not None for row in tested)
+    assert all(row.first_month <= "2023-10" for row in rows if row.stage == "validation")
+
+
+def test_the_classifier_is_retrained_into_its_folder_and_explained_from_there(spark, tmp_path, monkeypatch):
+    sample, output = data_folder("sf0.001"), str(tmp_path)
+    queries.learn_fraud_classifier(spark, sample, datetime(2023, 11, 1), output)
+    scores = queries.learn_fraud_classifier(spark, sample, output=output).select("seq", "fraud_probability")
+    monkeypatch.delattr(queries.classifier, "train")
+    explained = queries.explain_model_alerts(spark, sample, output=output).select(*scores.columns).distinct()
+    assert_rows(explained, scores.where("fraud_probability >= 0.5"))
