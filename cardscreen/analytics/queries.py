@@ -136,6 +136,14 @@ def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return terminals.common_points_of_purchase(clean)
 
 
+def cards_to_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards not yet defrauded that were used at a probably compromised terminal while it was copying."""
+    data = Dataset(spark, data_dir)
+    clean = data.archive("card_id", "pos_id", "txn_ts", "label")
+    compromised = materialize(terminals.common_points_of_purchase(clean))
+    return terminals.cards_to_reissue(clean, compromised, data.table("card_member"))
+
+
 def terminal_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's 20 terminals with the most recorded fraud."""
     return terminals.monthly_ranking(Dataset(spark, data_dir).clean())

@@ -32,6 +32,28 @@ def common_points_of_purchase(
     return terminals.where((F.col("victims") >= min_victims) & (F.col("victim_share") >= min_share))
 
 
+def cards_to_reissue(clean: DataFrame, compromised: DataFrame, members: DataFrame) -> DataFrame:
+    """Cards without recorded fraud that were used at one of ``common_points_of_purchase`` while its victims were.
+
+    ``worst_pos_id`` is the one of a card's terminals with the highest share of victims, and then the smallest id.
+    """
+    visits = lookup(clean, compromised, "pos_id", how="inner")
+    exposures = visits.where(F.col("txn_ts").between(F.col("first_visit_ts"), F.col("last_visit_ts")))
+    by_terminal = exposures.groupBy("card_id", "pos_id", "victim_share").agg(
+        F.count("*").alias("exposures"), F.max("txn_ts").alias("txn_ts")
+    )
+    exposed = by_terminal.groupBy("card_id").agg(
+        F.sum("exposures").alias("exposures"),
+        F.count("*").alias("terminals"),
+        F.max("txn_ts").alias("last_exposed_ts"),
+        F.min_by("pos_id", F.struct(-F.col("victim_share"), "pos_id")).alias("worst_pos_id"),
+        F.max("victim_share").alias("victim_share"),
+    )
+    unharmed = exposed.join(clean.where(is_fraud()).select("card_id").distinct(), "card_id", "left_anti")
+    owned = unharmed.join(members.select("card_id", "member_id"), "card_id", "left")
+    return owned.select("card_id", "member_id", *exposed.columns[1:])
+
+
 def monthly_ranking(clean: DataFrame, top: int = 20) -> DataFrame:
     """Each month's terminals with the most recorded fraud, beside their fraud in the month before."""
     labelled = clean.where(present("label", "pos_id"))
