@@ -16,7 +16,9 @@ from cardscreen.plans.ingest import project_member_scores
 from cardscreen.plans.profiles import card_limits
 from cardscreen.sources.messages import decode_transactions
 from cardscreen.store.scratch import materialize
+from cardscreen.store.table import Table
 
+ARCHIVE_SETTING = "spark.cardscreen.archive"
 _SCREENED = ("seq", "card_id", "amount", "postcode", "txn_ts")
 
 
@@ -48,12 +50,17 @@ class Dataset:
         return card_backgrounds(self.table("card_member"), self.scores(), self.directory())
 
     def clean(self) -> DataFrame:
-        """The valid history without repeats, for a query that reads it once."""
-        return clean_transactions(self.table("txn_history"))
+        """The valid history without repeats, for a query that reads it once.
+
+        It is derived from ``txn_history``, unless ``spark.cardscreen.archive`` names a stored archive.
+        """
+        path = self.spark.conf.get(ARCHIVE_SETTING, None)
+        return Table(self.spark, path).read() if path else clean_transactions(self.table("txn_history"))
 
     def archive(self, *columns: str) -> DataFrame:
         """Those columns of the clean history, computed once, for a query that reads it repeatedly."""
-        return materialize(self.clean().select(*columns))
+        rows = self.clean().select(*columns)
+        return rows if self.spark.conf.get(ARCHIVE_SETTING, None) else materialize(rows)
 
     def decoded(self) -> DataFrame:
         """The messages with their typed fields."""

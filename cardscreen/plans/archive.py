@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions.times import parse_time, utc_month
-from cardscreen.functions.values import finite, label_of
+from cardscreen.functions.values import finite, label_of, present
+from cardscreen.operators.timeline import Timeline, running_sum
 from cardscreen.operators.travel import normalize_postcodes
+from cardscreen.session import concurrently
+from cardscreen.store.scratch import materialize
 from cardscreen.store.table import Table
 
 _IDENTITY = ("card_id", "member_id", "amount", "postcode", "pos_id", "txn_ts")
+_CENSUS_SHARE = 0.02
 
 
 def clean_transactions(history: DataFrame) -> DataFrame:
@@ -18,29 +22,50 @@ def clean_transactions(history: DataFrame) -> DataFrame:
 
     ``postcode`` becomes its key, and the recorded status becomes ``label``: fraud, genuine or null.
     """
-    typed = F.struct(parse_time("transaction_dt").alias("txn_ts"), label_of("status").alias("label"))
-    # Through a generator the time is parsed once, and not again for the filter.
-    rows = normalize_postcodes(history).select("*", F.inline(F.array(typed)))
-    valid = rows.where(F.col("card_id").isNotNull() & finite("amount").isNotNull() & F.col("txn_ts").isNotNull())
+    valid = _typed(history).where(present("card_id", "txn_ts") & finite("amount").isNotNull())
     # With only fixed-width values to keep, Spark aggregates in a hash table instead of sorting.
     first = valid.groupBy(*_IDENTITY).agg(
         F.min("seq").alias("seq"), F.min_by(F.col("label") == "fraud", "seq").alias("fraud")
     )
-    label = F.when(F.col("fraud"), "fraud").when(~F.col("fraud"), "genuine")
-    return first.select("seq", *_IDENTITY, label.alias("label"), utc_month("txn_ts").alias("txn_month"))
+    return _as_archived(first.withColumn("label", F.when(F.col("fraud"), "fraud").when(~F.col("fraud"), "genuine")))
 
 
 def archive_history(history: DataFrame, archive: Table, quarantine: Table) -> DataFrame:
     """Store the clean history in one folder for each month, and every other row with the reason for its refusal."""
-    kept = archive.replace(clean_transactions(history), partition_by=["txn_month"])
-    quarantine.replace(history.join(kept, "seq", "left_anti").withColumn("reason", _refusal()))
+    sifted = materialize(sift_history(history))
+    refused = sifted.where(present("reason")).withColumn("postcode", F.col("raw_postcode"))
+    kept, _ = concurrently(
+        history.sparkSession,
+        lambda: archive.replace(_as_archived(sifted.where(~present("reason"))), partition_by=["txn_month"]),
+        lambda: quarantine.replace(refused.select(*history.columns, "reason")),
+    )
     return kept
 
 
-def _refusal() -> Column:
-    return (
+def sift_history(history: DataFrame) -> DataFrame:
+    """Every row, typed, with the ``reason`` for its refusal, if any. The history is shuffled once.
+
+    A row that is repeated often enough to overload a task shows in a sample, and its copies are then split.
+    """
+    rows = _typed(history.withColumn("raw_postcode", F.col("postcode")))
+    census = _typed(history.sample(_CENSUS_SHARE, seed=0))
+    reason = (
         F.when(F.col("card_id").isNull(), "no_card")
         .when(finite("amount").isNull(), "bad_amount")
-        .when(parse_time("transaction_dt").isNull(), "bad_timestamp")
-        .otherwise("repeat")
+        .when(F.col("txn_ts").isNull(), "bad_timestamp")
+        .when(F.col("copy") > 1, "repeat")
     )
+    numbered = Timeline.of(rows, _IDENTITY, ["seq"], census).add(copy=running_sum(F.lit(1))).rows()
+    return numbered.withColumn("reason", reason).drop("copy")
+
+
+def _typed(history: DataFrame) -> DataFrame:
+    # Adding zero makes the two zeros one value, also for a hash.
+    rows = normalize_postcodes(history).withColumn("amount", F.col("amount") + 0.0)
+    typed = F.struct(parse_time("transaction_dt").alias("txn_ts"), label_of("status").alias("label"))
+    # Through a generator the time is parsed once, and not again for a filter.
+    return rows.select("*", F.inline(F.array(typed)))
+
+
+def _as_archived(rows: DataFrame) -> DataFrame:
+    return rows.select("seq", *_IDENTITY, "label", utc_month("txn_ts").alias("txn_month"))

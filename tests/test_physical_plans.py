@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardscreen.dataset import Dataset
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.skew import BLOCK, BLOCK_ROWS_SETTING, Cuts
+from cardscreen.plans.archive import sift_history
 from cardscreen.plans.limits import control_limits
 from cardscreen.plans.queries import flag_limit_and_score
 from tests.support import data_folder
@@ -75,3 +76,8 @@ def test_control_limits_filter_in_the_scan_and_cut_each_card_before_the_shuffle(
     plan = final_plan(control_limits(Dataset(large, data_folder("sf0.001")).clean()))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
     assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(card_id\)", plan)
+
+
+def test_the_archive_and_its_quarantine_come_from_one_scan_and_one_shuffle(large, final_plan):
+    plan = final_plan(sift_history(Dataset(large, data_folder("sf0.001")).table("txn_history")))
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
