@@ -10,27 +10,31 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cardscreen import schemas
 from cardscreen.catalog import QUERIES
+from cardscreen.dataset import ARCHIVE_SETTING, Dataset
 from cardscreen.operators.rules import Rules
 from cardscreen.plans import ingest, profiles
-from cardscreen.plans.screening import Screener, write_verdicts
-from cardscreen.session import build_session
+from cardscreen.plans.queries import clean_history
+from cardscreen.plans.screening import Screener
+from cardscreen.session import build_session, temporary_settings
 from cardscreen.sources.csv_files import watch_lines
 from cardscreen.sources.messages import decode_transactions, read_stored_messages, read_transaction_stream
 from cardscreen.sources.relational import JdbcDatabase, ParquetExport, RelationalSource
 from cardscreen.store.card_store import KEYED_TABLES, CardStore
 from cardscreen.store.folder import Folder
 from cardscreen.store.scratch import materialize
-from cardscreen.store.table import Table
-from cardscreen.streaming import activity, feed, summaries
+from cardscreen.store.table import Log
+from cardscreen.streaming import activity, changing_limits, feed, summaries
 from cardscreen.streaming.history_files import merge_delivered_files
+from cardscreen.streaming.partitions import PartitionMerger
 from cardscreen.streaming.runner import StreamRun
 from cardscreen.streaming.screening import score_stream, tap_raw_stream
 from cardscreen.streaming.verdict_monitors import HourlyVerdicts, StreakAlerts
 from cardscreen.system import Sources, run_system
 
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
 _VERDICT_MONITORS = {"streaks": StreakAlerts, "hourly": HourlyVerdicts}
 _FEED_JOBS = {
     "route": feed.route_messages,
@@ -65,7 +69,8 @@ def _load_history(spark: SparkSession, options: Namespace) -> None:
 
 def _load_postcodes(spark: SparkSession, options: Namespace) -> None:
     """Store the directory of a postcode CSV."""
-    directory = ingest.load_postcodes(CardStore(spark, options.store), options.postcodes, options.multiline)
+    store, line_end = CardStore(spark, options.store), _LINE_ENDS.get(options.postcode_line_end)
+    directory = ingest.load_postcodes(store, options.postcodes, options.multiline, line_end)
     directory.groupBy("located").count().show()
 
 
@@ -91,12 +96,39 @@ def _build_lookup(spark: SparkSession, options: Namespace) -> None:
     profiles.build_lookup(CardStore(spark, options.store))
 
 
+def _refresh_lookup(spark: SparkSession, options: Namespace) -> None:
+    """Import changed members and scores, and update the profiles without clearing positions. Safe beside a scorer."""
+    store, tables = CardStore(spark, options.store), (options.member_table, options.score_table)
+    profiles.refresh_store(store, _database(options), *tables, options.order).groupBy("finding").count().show()
+
+
+def _patch_lookup(spark: SparkSession, options: Namespace) -> None:
+    """Apply a portion of other writers' column writes to the profiles."""
+    writes = spark.read.schema(schemas.ddl(schemas.EXTRACTS["lookup_writes"])).parquet(options.writes)
+    profiles.apply_writes(CardStore(spark, options.store).card_lookup, writes, options.name)
+
+
+def _seed_positions(spark: SparkSession, options: Namespace) -> None:
+    """Bring the profiles' positions up to date from the history, before screening starts."""
+    with temporary_settings(spark, {ARCHIVE_SETTING: options.archive}):
+        clean = Dataset(spark, options.data).clean()
+    profiles.seed_positions(CardStore(spark, options.store).card_lookup, clean).groupBy("origin").count().show()
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a keyed table in key order, and list the folders that are obsolete. Safe beside its writers."""
+    print(*getattr(CardStore(spark, options.store), options.table).compact(), sep="\n")
+
+
+def _archive_history(spark: SparkSession, options: Namespace) -> None:
+    """Store the clean history as history_archive, and the refused rows as history_quarantine."""
+    clean_history(spark, options.data, options.output).groupBy("txn_month").count().orderBy("txn_month").show()
+
+
 def _screen_batch(spark: SparkSession, options: Namespace) -> None:
     """Screen one portion of stored messages against the store."""
-    screener = _screener(spark, options)
     messages = decode_transactions(read_stored_messages(spark, options.messages)).drop("payload")
-    verdicts = screener.judge(materialize(messages), options.name)
-    write_verdicts(screener.store.card_transactions, verdicts, options.name, options.status_only)
+    verdicts = _screener(spark, options).screen(materialize(messages), options.name, options.status_only)
     verdicts.groupBy("outcome", "reason").count().orderBy("outcome", "reason").show()
 
 
@@ -108,6 +140,23 @@ def _screen_stream(spark: SparkSession, options: Namespace) -> None:
     query.awaitTermination()
 
 
+def _screen_live(spark: SparkSession, options: Namespace) -> None:
+    """Screen the message stream by the scores and limits that a folder of writes has set when each message arrives."""
+    writes = spark.readStream.schema(schemas.ddl(schemas.EXTRACTS["lookup_writes"])).parquet(options.writes)
+    both, screener = changing_limits.combine_feeds(_stream(spark, options), writes), _screener(spark, options)
+    changing_limits.screen_with_live_profiles(both, screener, screener.store.folder, _run(options)).awaitTermination()
+
+
+def _merge_partitions(spark: SparkSession, options: Namespace) -> None:
+    """Put the topic's records in order of arrival however far a partition lags, and optionally screen them so."""
+    consumers = [_screener(spark, options).screen] if options.screen else []
+    merger = PartitionMerger(Folder(spark, options.store), range(options.partitions), consumers)
+    records = read_transaction_stream(spark, options.format, dict(options.option), schemas.TOPIC_RECORD)
+    merger.start(records, _run(options)).query.awaitTermination()
+    if options.drain:
+        merger.drain(options.drain)
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Run a job that needs only the message stream."""
     job = _FEED_JOBS[options.job](_stream(spark, options), Folder(spark, options.output), _run(options))
@@ -129,20 +178,21 @@ def _tap(spark: SparkSession, options: Namespace) -> None:
 
 def _run_system(spark: SparkSession, options: Namespace) -> None:
     """Fill a new store from its sources and screen the stream; on a filled store, resume the stream."""
-    sources = Sources(options.history, options.postcodes, _database(options), options.expected_rows, options.multiline)
+    layout = options.multiline, _LINE_ENDS.get(options.postcode_line_end)
+    sources = Sources(options.history, options.postcodes, _database(options), options.expected_rows, *layout)
     store = CardStore(spark, options.store)
     run_system(store, sources, _stream(spark, options), _run(options), _rules(options)).awaitTermination()
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
-    """Show the current row of one key in a keyed table."""
-    table = getattr(CardStore(spark, options.store), options.table)
-    table.read().where(F.col(table.key[0]) == options.key).show(truncate=False)
+    """Show the current rows of some keys in a keyed table, without reading the rest."""
+    CardStore(spark, options.store).fetch(options.table, options.keys).show(len(options.keys), truncate=False)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a job, report or model over a folder of Parquet extracts."""
-    result = QUERIES[options.query](spark, options.data)
+    with temporary_settings(spark, {ARCHIVE_SETTING: options.archive}):
+        result = QUERIES[options.query](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -166,8 +216,8 @@ def _run(options: Namespace) -> StreamRun:
     return StreamRun(options.checkpoint, options.interval)
 
 
-def _raw_copy(spark: SparkSession, options: Namespace) -> Table | None:
-    return Table(spark, options.raw_copy) if options.raw_copy else None
+def _raw_copy(spark: SparkSession, options: Namespace) -> Log | None:
+    return Log(spark, options.raw_copy) if options.raw_copy else None
 
 
 def _database(options: Namespace) -> RelationalSource:
@@ -204,6 +254,7 @@ def _target_arguments(parser: ArgumentParser) -> None:
 
 def _postcode_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--postcodes", required=True, help="postcode CSV file or folder")
+    parser.add_argument("--postcode-line-end", choices=_LINE_ENDS, help="its line ending, if fields hold line breaks")
 
 
 def _database_arguments(parser: ArgumentParser) -> None:
@@ -255,7 +306,6 @@ def _monitor_arguments(parser: ArgumentParser) -> None:
 
 def _watch_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=_FEED_JOBS)
-    parser.add_argument("--output", required=True, help="folder for the job's tables")
 
 
 def _inbox_arguments(parser: ArgumentParser) -> None:
@@ -263,14 +313,48 @@ def _inbox_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--sequence-column", help="column by which the sender numbers rows across files")
 
 
-def _key_arguments(parser: ArgumentParser) -> None:
+def _table_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("table", choices=KEYED_TABLES)
-    parser.add_argument("key", type=int, help="card or member id")
+
+
+def _key_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("keys", type=int, nargs="+", help="card or member ids")
+
+
+def _refresh_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--member-table", help="source table with register rows")
+    parser.add_argument("--score-table", help="source table with score rows")
+    parser.add_argument("--order", help="for extracts of changes, the column that orders them")
+
+
+def _write_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--writes", required=True, help="Parquet files with the columns of lookup_writes")
+
+
+def _patch_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--name", help="name of the portion; a name is applied only once")
+
+
+def _partition_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--partitions", type=int, required=True, help="number of partitions of the topic")
+    parser.add_argument("--screen", action="store_true", help="screen the ordered records against the store")
+    parser.add_argument("--drain", metavar="NAME", help="at the end, release all waiting records as this portion")
+
+
+def _data_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder of <table>.parquet extracts")
+
+
+def _archive_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--archive", default="", help="stored history_archive to read instead of cleaning the history")
+
+
+def _output_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for the job's tables")
 
 
 def _query_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("query", choices=QUERIES, metavar="query", help="one of the names below")
-    parser.add_argument("--data", required=True, help="folder of <table>.parquet extracts")
     parser.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     parser.formatter_class = argparse.RawDescriptionHelpFormatter
     parser.epilog = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
@@ -296,12 +380,19 @@ def _parser() -> ArgumentParser:
     add("import-scores", _import_scores, _store_arguments, _database_arguments, _import_arguments)
     add("ingest", _ingest, _store_arguments, *sources)
     add("build-lookup", _build_lookup, _store_arguments)
+    add("refresh-lookup", _refresh_lookup, _store_arguments, _database_arguments, _refresh_arguments)
+    add("patch-lookup", _patch_lookup, _store_arguments, _write_arguments, _patch_arguments)
+    add("seed-positions", _seed_positions, _store_arguments, _data_arguments, _archive_arguments)
+    add("compact", _compact, _store_arguments, _table_arguments)
+    add("archive-history", _archive_history, _data_arguments, _output_arguments)
     add("screen-batch", _screen_batch, *screening, _verdict_arguments, _portion_arguments)
     add("screen-stream", _screen_stream, *screening, _verdict_arguments, *tapping, _monitor_arguments)
+    add("screen-live", _screen_live, *screening, _stream_arguments, _write_arguments)
+    add("merge-partitions", _merge_partitions, *screening, _stream_arguments, _partition_arguments)
     add("tap", _tap, *tapping)
-    add("watch", _watch, _watch_arguments, _stream_arguments)
+    add("watch", _watch, _watch_arguments, _output_arguments, _stream_arguments)
     add("merge-files", _merge_files, _store_arguments, _inbox_arguments, _run_arguments)
     add("run", _run_system, *screening, *sources, _postcode_arguments, _stream_arguments)
-    add("show", _show, _store_arguments, _key_arguments)
-    add("query", _query, _query_arguments)
+    add("show", _show, _store_arguments, _table_arguments, _key_arguments)
+    add("query", _query, _query_arguments, _data_arguments, _archive_arguments)
     return parser

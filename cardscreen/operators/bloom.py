@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.operators.joins import lookup
+from cardscreen.operators.joins import lookup, narrowed
 from cardscreen.store.table import Table
 
 _BITS_PER_KEY = 16
@@ -45,7 +45,8 @@ class BloomTable:
 
     def probe(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the boolean column ``name``: false if the row's key is certainly not in the set."""
-        found = lookup(rows.withColumn("word", _word(self.key, self.word_count)), self.words, "word")
+        addressed = rows.withColumn("word", _word(self.key, self.word_count))
+        found = lookup(addressed, narrowed(self.words, addressed, "word"), "word")
         mask = _mask(self.key)
         return found.withColumn(name, F.col("bits").bitwiseAND(mask).eqNullSafe(mask)).drop("word", "bits")
 

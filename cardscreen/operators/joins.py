@@ -20,3 +20,12 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     entries = table.where(present(*key)).withColumnsRenamed(renamed)
     same_key = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
     return rows.join(entries, same_key, how).drop(*renamed.values())
+
+
+def narrowed(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """Only the entries of a large table that a few rows refer to.
+
+    An outer join cannot broadcast the rows that it preserves, so it would shuffle the whole table. This join can
+    broadcast their keys, and leaves the outer join a small table.
+    """
+    return table.join(rows.select(*key).distinct(), list(key), "left_semi")

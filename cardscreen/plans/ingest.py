@@ -18,7 +18,7 @@ from cardscreen.sources.relational import RelationalSource
 from cardscreen.store.card_store import CardStore
 from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.scratch import materialize_measured
-from cardscreen.store.table import Table
+from cardscreen.store.table import Log
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +32,11 @@ class LoadReport:
     rows_overwritten: int
 
 
-def load_rows(
-    rows: DataFrame, target: KeyedTable, order: str | None = None, keyless: Table | None = None
-) -> LoadReport:
+def load_rows(rows: DataFrame, target: KeyedTable, order: str | None = None, keyless: Log | None = None) -> LoadReport:
     """Upsert whole rows, reading their source only once, and account for every one.
 
     A key's row with the highest ``order`` wins; without ``order`` keys are expected to be unique. Rows without
-    a key are set aside in ``keyless``, if given.
+    a key are set aside in ``keyless``, if given, under a fingerprint of the delivery, so loading it again adds none.
     """
     (key,) = target.key
     row = F.struct(*(column for column in rows.columns if column != order))
@@ -52,11 +50,13 @@ def load_rows(
         rows_read=F.sum("copies"),
         rows_without_key=F.sum(F.when(no_key, F.col("copies"))),
         rows_overwritten=F.sum(F.when(~no_key, F.col("copies") - 1)),
+        fingerprint=F.bit_xor(F.xxhash64(F.to_json("row"), "copies")),
     )
+    fingerprint = counts.pop("fingerprint")
     report = LoadReport(**{name: count or 0 for name, count in counts.items()})
     target.upsert_rows(stored.select("row.*"))
     if keyless is not None and report.rows_without_key:
-        keyless.append(stored.select("row.*", "copies").where(no_key))
+        keyless.append(stored.select("row.*", "copies").where(no_key), f"delivery_{fingerprint}")
     return report
 
 
@@ -69,7 +69,7 @@ def reconcile_load(report: LoadReport, expected_rows: int | None, source: str) -
 
 
 def load_history(
-    path: str, target: KeyedTable, keyless: Table, expected_rows: int | None = None, multiline: bool = False
+    path: str, target: KeyedTable, keyless: Log, expected_rows: int | None = None, multiline: bool = False
 ) -> LoadReport:
     """Load a history CSV into a table keyed by card. A card's last row in the file wins, whatever its date."""
     report = load_rows(read_history_csv(target.spark, path, multiline), target, "seq", keyless)
@@ -77,9 +77,9 @@ def load_history(
     return report
 
 
-def load_postcodes(store: CardStore, path: str, multiline: bool = False) -> DataFrame:
+def load_postcodes(store: CardStore, path: str, multiline: bool = False, line_end: str | None = None) -> DataFrame:
     """Store the directory of a postcode file for the other jobs, and return it."""
-    return store.postcode_directory.replace(postcode_directory(read_postcodes(store.spark, path, multiline)))
+    return store.postcode_directory.replace(postcode_directory(read_postcodes(store.spark, path, multiline, line_end)))
 
 
 def import_table(

@@ -11,7 +11,8 @@ from cardscreen.functions.times import format_time, parse_time
 from cardscreen.functions.values import is_genuine, present
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.picks import last_row_per_key
-from cardscreen.plans.ingest import require_limits
+from cardscreen.plans.ingest import import_members, import_scores, require_limits
+from cardscreen.sources.relational import RelationalSource
 from cardscreen.store.card_store import CardStore
 from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.scratch import materialize
@@ -132,6 +133,25 @@ def refresh_lookup(card_lookup: KeyedTable, changes: DataFrame) -> DataFrame:
     return stored
 
 
+def refresh_store(
+    store: CardStore, source: RelationalSource, member_table: str | None, score_table: str | None, order: str | None
+) -> DataFrame:
+    """Import extracts of the register and the scores, and carry what differs into the lookup. Returns the differences.
+
+    Only scores and limits are written, so this is safe beside a running scorer, which writes only positions and
+    sees the new values from its next micro-batch on. Cards whose owner has no score keep their profile.
+    """
+    if member_table:
+        import_members(store, source, member_table, order)
+    if score_table:
+        import_scores(store, source, score_table, order)
+    limits = card_limits(store.card_member.scan("card_id", "member_id"), store.member_score.read())
+    drift = materialize(lookup_drift(store.card_lookup.read(), limits))
+    stale = drift.where(F.col("finding") != "orphaned").select("card_id", "source_score", "source_ucl")
+    store.card_lookup.upsert_columns(stale.toDF("card_id", *LIMIT_COLUMNS), LIMIT_COLUMNS)
+    return drift
+
+
 def lookup_drift(profiles: DataFrame, limits: DataFrame) -> DataFrame:
     """The cards whose stored profile disagrees with ``card_limits``, each with a ``finding``."""
 

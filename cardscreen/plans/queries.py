@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscreen.dataset import Dataset
+from cardscreen.functions.times import utc_date
 from cardscreen.operators.rules import Rules, flag_low_score, flag_over_limit
 from cardscreen.operators.scoring import attach_profile, score_batch
 from cardscreen.plans import archive, deliveries, ledger, limits, profiles, score_history
@@ -103,6 +104,19 @@ def apply_lookup_writes(spark: SparkSession, data_dir: str, portions: int = 2) -
     return store.card_lookup.read()
 
 
+def fetch_cards_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles fetched by id from the stored lookup: its first and last card, each day's last written, and -1."""
+    data = Dataset(spark, data_dir)
+    stored, writes = data.table("card_lookup"), data.table("lookup_writes")
+    store = CardStore.temporary(spark, stored)
+    store.card_lookup.compact()
+    profiles.apply_writes(store.card_lookup, writes)
+
+    ends = [card for card in stored.agg(F.min("card_id"), F.max("card_id")).first() if card is not None]
+    by_day = writes.groupBy(utc_date("written_at")).agg(F.max_by("card_id", "seq")).collect()
+    return CardStore(spark, store.path).fetch("card_lookup", [*ends, *(card for _, card in by_day), -1])
+
+
 def scan_lookup_as_of(spark: SparkSession, data_dir: str, moment: datetime = _AUDIT_MOMENT) -> DataFrame:
     """Every card's score and limit as they stood just before a past moment."""
     data = Dataset(spark, data_dir)

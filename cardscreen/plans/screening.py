@@ -17,7 +17,7 @@ from cardscreen.schemas import TRANSACTION
 from cardscreen.session import concurrently
 from cardscreen.store.card_store import CardStore
 from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.table import Table
+from cardscreen.store.table import Log
 
 Scorer = Callable[[DataFrame, DataFrame, DataFrame, Rules], DataFrame]
 """Gives verdicts from transactions, profiles, the postcode directory and the rules, as ``score_batch`` does."""
@@ -38,6 +38,13 @@ class Screener:
     directory: DataFrame
     rules: Rules = Rules()
 
+    def screen(
+        self, txns: DataFrame, name: str, status_only: bool = False, monitors: Sequence[VerdictWriter] = ()
+    ) -> DataFrame:
+        """``judge`` decoded messages, and store each card's last verdict in ``card_transactions``."""
+        store_verdicts = partial(write_verdicts, self.store.card_transactions, status_only=status_only)
+        return self.judge(txns.drop("payload"), name, writers=[store_verdicts, *monitors])
+
     def judge(
         self, txns: DataFrame, name: str, scorer: Scorer = score_batch, writers: Sequence[VerdictWriter] = ()
     ) -> DataFrame:
@@ -56,7 +63,7 @@ class Screener:
         return verdicts
 
 
-def write_audit_log(audit_log: Table, scored: DataFrame, name: str) -> None:
+def write_audit_log(audit_log: Log, scored: DataFrame, name: str) -> None:
     """Record every transaction of a portion once, rejected ones included, with the values that decided it."""
     audit_log.append(scored, name)
 

@@ -47,6 +47,8 @@ POSTCODE_FILE = {"postcode": "STRING", "lat": "DOUBLE", "lon": "DOUBLE", "town":
 
 RAW_MESSAGE = {"seq": "BIGINT", "topic_partition": "INT", "arrived_at": "TIMESTAMP", "payload": "BINARY"}
 
+TOPIC_RECORD = {"topic_partition": "INT", "partition_offset": "BIGINT", "arrived_at": "TIMESTAMP", "payload": "BINARY"}
+
 _SOURCE_SCORE = {"member_id": "BIGINT", "score": "INT", "ucl": "DOUBLE"}
 
 # The tables of a folder of extracts. In each, seq is the order of arrival or of the file, not of time.

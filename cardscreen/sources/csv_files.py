@@ -30,9 +30,14 @@ def read_history_csv(spark: SparkSession, path: str, multiline: bool = False) ->
     return text.select(_file_order(_split()).alias("seq"), *columns)
 
 
-def read_postcodes(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The headerless five-column postcode file. Postcodes stay text, so their leading zeros survive."""
-    rows = spark.read.options(**CSV_DIALECT).csv(path, schemas.ddl(schemas.POSTCODE_FILE), multiLine=multiline)
+def read_postcodes(spark: SparkSession, path: str, multiline: bool = False, line_end: str | None = None) -> DataFrame:
+    """The headerless five-column postcode file. Postcodes stay text, so their leading zeros survive.
+
+    With ``multiline``, also give the file's ``line_end``. Spark would otherwise guess it from the first line break,
+    even if that lies inside a quoted field.
+    """
+    reader = spark.read.options(**CSV_DIALECT)
+    rows = reader.csv(path, schemas.ddl(schemas.POSTCODE_FILE), multiLine=multiline, lineSep=line_end)
     return rows.select(_file_order(_split()).alias("seq"), "*")
 
 

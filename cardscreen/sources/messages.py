@@ -9,10 +9,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardscreen import schemas
 from cardscreen.functions.times import parse_time
-from cardscreen.store.table import Table
+from cardscreen.operators.timeline import Timeline, running_max, running_sum
+from cardscreen.store.table import Log
 
 # Five-minute timeouts ride out a quiet or slow broker; the cap keeps a backlog from becoming one huge batch.
 KAFKA_DEFAULTS = {
@@ -20,39 +22,68 @@ KAFKA_DEFAULTS = {
     "kafka.request.timeout.ms": "300000",
     "maxOffsetsPerTrigger": "50000000",
 }
-_MAX_PARTITIONS = 1 << 16
+ARRIVAL_ORDER = ("order_ts", "topic_partition", "partition_offset")
 
 
-def read_transaction_stream(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
-    """A stream of raw messages from ``kafka``, or from files in any format that have the raw columns.
+def read_transaction_stream(
+    spark: SparkSession,
+    source_format: str,
+    options: Mapping[str, str],
+    columns: Mapping[str, str] = schemas.RAW_MESSAGE,
+) -> DataFrame:
+    """A stream of raw messages from ``kafka``, or from files in any format that have these ``columns``.
 
     ``options`` go to Spark's source: brokers and topic for Kafka, ``path`` for files.
     """
     reader = spark.readStream.format(source_format)
     if source_format == "kafka":
         return from_kafka_records(reader.options(**{**KAFKA_DEFAULTS, **options}).load())
-    return reader.schema(schemas.ddl(schemas.RAW_MESSAGE)).options(**options).load()
+    return reader.schema(schemas.ddl(columns)).options(**options).load()
 
 
 def read_stored_messages(spark: SparkSession, path: str) -> DataFrame:
     """Raw messages from Parquet files, or from a tap's table, which holds the payload as ``raw_value``."""
-    tapped = Table(spark, path)
+    tapped = Log(spark, path)
     stored = tapped.read().withColumnRenamed("raw_value", "payload") if tapped.exists() else spark.read.parquet(path)
     return stored.select([F.col(name).cast(kind) for name, kind in schemas.RAW_MESSAGE.items()])
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's columns as raw messages.
+    """Kafka's columns as raw messages in order of arrival, each with the ``partition_offset`` that identifies it.
 
-    Kafka orders messages only within a partition, and so does this ``seq``. Producers should therefore key
-    their messages by card.
+    Offsets of different partitions cannot be compared, so the order comes from the broker's times. A stream cannot
+    number its rows; there ``seq`` is the time, partition and offset, until ``StreamRun`` numbers each micro-batch.
     """
-    return records.select(
-        (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("seq"),
-        F.col("partition").alias("topic_partition"),
-        F.col("timestamp").alias("arrived_at"),
-        F.col("value").alias("payload"),
-    )
+    raw = records.select("partition", "offset", "timestamp", "value").toDF(*schemas.TOPIC_RECORD)
+    placed = raw.withColumn("seq", F.struct("arrived_at", "topic_partition", "partition_offset"))
+    return (placed if raw.isStreaming else number_by_arrival(placed)).select(*schemas.RAW_MESSAGE, "partition_offset")
+
+
+def awaits_numbers(rows: DataFrame) -> bool:
+    """Whether the rows come from a Kafka stream, and their ``seq`` is not yet a number."""
+    return any(field.name == "seq" and isinstance(field.dataType, StructType) for field in rows.schema)
+
+
+def number_by_arrival(rows: DataFrame, first: int = 0) -> DataFrame:
+    """Turn the ``seq`` of Kafka messages into numbers from ``first`` on. The rows are read several times."""
+    records = rows.select("seq.*", F.struct("*").alias("row"))
+    census = records.withColumnRenamed("arrived_at", "order_ts")
+    numbered = number_in_order(add_order_time(records), first, census)
+    seq = F.when(F.col("row.seq").isNotNull(), F.col("seq"))
+    return numbered.select(F.col("row").withField("seq", seq).alias("row")).select("row.*")
+
+
+def add_order_time(records: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    """Add ``order_ts``, the partition's latest ``arrived_at`` so far. A clock that steps back reverses no offsets."""
+    timeline = Timeline.of(records, ["topic_partition"], ["partition_offset"], census)
+    return timeline.add(order_ts=running_max(F.col("arrived_at"))).rows()
+
+
+def number_in_order(records: DataFrame, first: int, census: DataFrame) -> DataFrame:
+    """Add ``seq``, which counts from ``first`` in ``ARRIVAL_ORDER``. ``census`` is as in ``Timeline.of``."""
+    rows, census = (frame.withColumn("_topic", F.col("partition_offset").isNotNull()) for frame in (records, census))
+    counted = Timeline.of(rows, ["_topic"], ARRIVAL_ORDER, census).add(seq=running_sum(F.lit(1))).rows()
+    return counted.withColumn("seq", F.col("seq") + (first - 1)).drop("_topic")
 
 
 def decode_transactions(raw: DataFrame) -> DataFrame:

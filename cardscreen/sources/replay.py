@@ -5,10 +5,8 @@ from __future__ import annotations
 import math
 import time
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cardscreen.functions.times import HOUR, period_number
 from cardscreen.sources.messages import read_transaction_stream
 from cardscreen.store import files
 from cardscreen.store.scratch import scratch_path
@@ -23,9 +21,9 @@ def replay(rows: DataFrame, *order: str) -> DataFrame:
     return rows.sparkSession.readStream.load(format="parquet", schema=rows.schema, **replay_files(rows, *order))
 
 
-def replay_messages(messages: DataFrame, *order: str) -> DataFrame:
+def replay_messages(messages: DataFrame) -> DataFrame:
     """``replay`` for raw messages, through the same reader as a live source."""
-    return read_transaction_stream(messages.sparkSession, "parquet", replay_files(messages, *order))
+    return read_transaction_stream(messages.sparkSession, "parquet", replay_files(messages))
 
 
 def replay_files(rows: DataFrame, *order: str) -> dict[str, str]:
@@ -48,13 +46,19 @@ def replay_files(rows: DataFrame, *order: str) -> dict[str, str]:
     return {"path": folder, "maxFilesPerTrigger": str(files_per_batch)}
 
 
-def arrival_lag_seconds(messages: DataFrame) -> int:
-    """A bound on how far ``arrived_at`` ever falls back when the messages are taken in ``seq`` order.
+class PacedReplay:
+    """A replay of raw messages that the caller feeds, portion by portion, while its query runs."""
 
-    A watermark that allows for this loses nothing of a replay. The work is on one row for each hour.
-    """
-    hours = messages.groupBy(period_number("arrived_at", HOUR).alias("hour")).agg(
-        F.explode(F.array(F.min("seq"), F.max("seq"))).alias("seq")
-    )
-    behind = F.max("hour").over(Window.orderBy("seq")) - F.col("hour")
-    return ((hours.select(behind.alias("behind")).agg(F.max("behind")).first()[0] or 0) + 1) * HOUR
+    def __init__(self, spark: SparkSession):
+        self._spark, self._portions = spark, 0
+        self._folder = files.new_temporary_folder(spark, scratch_path(spark, "topic"))
+
+    def stream(self) -> DataFrame:
+        """The messages in order of delivery, and within a portion by ``seq``."""
+        options = {"path": f"{self._folder}/*", "maxFilesPerTrigger": str(self._spark.sparkContext.defaultParallelism)}
+        return read_transaction_stream(self._spark, "parquet", options)
+
+    def deliver(self, messages: DataFrame) -> None:
+        """Make a portion appear all at once. The query must have worked through the one before."""
+        self._portions += 1
+        files.rename(self._spark, replay_files(messages)["path"], f"{self._folder}/{self._portions}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,8 @@ class CardStore:
         self.member_score = self.folder.keyed("member_score", "member_id")
         self.card_lookup = self.folder.keyed("card_lookup", "card_id")
         self.postcode_directory = self.folder.table("postcode_directory")
-        self.audit_log = self.folder.table("audit_log")
-        self.rows_without_card = self.folder.table("rows_without_card")
+        self.audit_log = self.folder.log("audit_log")
+        self.rows_without_card = self.folder.log("rows_without_card")
 
     @classmethod
     def temporary(cls, spark: SparkSession, card_lookup: DataFrame | None = None) -> CardStore:
@@ -65,3 +66,9 @@ class CardStore:
                 )
             )
         return reduce(DataFrame.unionByName, reports)
+
+    def fetch(self, table: str, ids: Iterable[int]) -> DataFrame:
+        """The current rows of some cards or members in one of the keyed tables, as ``KeyedTable.fetch`` gives them."""
+        if table not in KEYED_TABLES:
+            raise ValueError(f"{table} is none of the keyed tables {list(KEYED_TABLES)}")
+        return getattr(self, table).fetch(ids)

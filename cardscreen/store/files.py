@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,7 +57,7 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a new name, or fail."""
+    """Give a file or folder a new name, or fail."""
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.rename(hadoop_path, _resolve(spark, new_path)[1]):
         raise OSError(f"could not rename {path} to {new_path}")
@@ -70,6 +70,33 @@ def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, hadoop_path = _resolve(spark, path)
-        file_system.delete(hadoop_path, True)
-        file_system.cancelDeleteOnExit(hadoop_path)
+        remove(spark, path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under the path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    unfinished = f"{path}.{uuid.uuid4().hex[:8]}"
+    file_system, hadoop_path = _resolve(spark, unfinished)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+    rename(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from cardscreen.store.daily import DailyTable
 from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.scratch import scratch_path
-from cardscreen.store.table import SiftedTable, Table
+from cardscreen.store.table import Log, SiftedTable, Table
 
 
 @dataclass(frozen=True)
@@ -24,13 +26,21 @@ class Folder:
         return cls(spark, path or scratch_path(spark, "tables"))
 
     def table(self, name: str) -> Table:
-        """A plain table."""
+        """A table that is replaced as a whole."""
         return Table(self.spark, f"{self.path}/{name}")
 
+    def log(self, name: str) -> Log:
+        """A table that is only appended to."""
+        return Log(self.spark, f"{self.path}/{name}")
+
     def keyed(self, name: str, *key: str) -> KeyedTable:
         """A table with one current row for each value of ``key``."""
         return KeyedTable(self.spark, f"{self.path}/{name}", key)
 
+    def daily(self, name: str, columns: Mapping[str, str], time: str, *key: str) -> DailyTable:
+        """A keyed table that is split by the day of ``time``."""
+        return DailyTable(self.spark, f"{self.path}/{name}", columns, time, key)
+
     def sifted(self, name: str, raw: str) -> SiftedTable:
         """A table with a quarantine, which alone keeps the column ``raw``."""
         return SiftedTable(self.spark, f"{self.path}/{name}", raw)

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscreen.functions.values import present
 from cardscreen.operators.picks import last_row_per_key
-from cardscreen.store.table import PART, Table
+from cardscreen.store import files
+from cardscreen.store.table import PART, Listing, Table
 
 _WRITTEN = "_written"
+_TIER_RATIO = 2
+_MAX_MERGE_BYTES = 1 << 30
 
 
 class KeyedTable:
-    """A table in which the last write of each key and column wins, and nothing is deleted.
+    """A table in which the last write of each key and column wins, and no key is deleted.
 
-    An upsert appends at most one row per key, together with the names of the columns that it sets, so its
-    cost follows the change and not the table. Reading is one aggregation over those rows. After
-    ``compact_after`` upserts the current rows are written out afresh, which bounds the work of a read.
+    An upsert appends at most one row per key, together with the names of the columns that it sets, so its cost
+    follows the change and not the table, and jobs that set different columns can write side by side. Reading is
+    one aggregation over those rows.
+
+    Beyond ``compact_after`` parts, an upsert merges the newest ones. It takes in an older part only if that is
+    under a gigabyte and not much larger than they are, so it never rewrites a large table. That is left to
+    ``compact``, which can run beside the writers.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], compact_after: int = 24):
@@ -40,8 +48,7 @@ class KeyedTable:
         """Create the table, empty, from ``{name: SQL type}``. An existing table is left alone and gives False."""
         if self.exists():
             return False
-        nothing = self.spark.range(0).select([F.lit(None).cast(kind).alias(name) for name, kind in columns.items()])
-        self.upsert_rows(nothing)
+        self.upsert_rows(no_rows(self.spark, columns))
         return True
 
     def upsert_rows(self, rows: DataFrame, order: str | None = None, name: str | None = None) -> bool:
@@ -50,7 +57,8 @@ class KeyedTable:
         Of several rows with one key, the one with the highest ``order`` wins; without ``order`` the keys
         must be unique. An upsert whose ``name`` has completed before is skipped, and returns False.
         """
-        return self._append(_as_whole_rows(self._one_per_key(rows, order)), name)
+        whole_row = F.lit(None).cast("array<string>")
+        return self._append(self._one_per_key(rows, order).withColumn(_WRITTEN, whole_row), name)
 
     def upsert_columns(
         self, rows: DataFrame, columns: Sequence[str], order: str | None = None, name: str | None = None
@@ -63,52 +71,87 @@ class KeyedTable:
         self, rows: DataFrame, columns: Sequence[str], written: str, order: str, name: str | None = None
     ) -> bool:
         """Like ``upsert_columns``, but each row sets only those of ``columns`` that its array ``written`` names."""
-        sets = {column: F.array_contains(written, column) for column in columns}
-        values = [F.max_by(column, F.when(sets[column], F.col(order))).alias(column) for column in columns]
-        names = F.array_compact(F.array(*(F.when(F.bool_or(sets[column]), column) for column in columns)))
+        values, names = _last_cells({column: F.array_contains(written, column) for column in columns}, order)
         changes = rows.where(present(*self.key)).groupBy(*self.key).agg(*values, names.alias(_WRITTEN))
         return self._append(changes.where(F.size(_WRITTEN) > 0), name)
 
-    def read(self, only: DataFrame | None = None, recent: Column | None = None) -> DataFrame:
-        """The current rows, narrowed before they are shuffled.
-
-        ``only`` holds some or all key columns, and keeps those keys. ``recent`` is applied in the scan, so it must
-        be a condition that stays true in every later write of a key, such as a bound on a time that only rises.
-        """
-        parts = self._writes.live_parts()
-        writes = self._writes.read_parts(parts)
-        columns = [column for column in writes.columns if column not in (*self.key, _WRITTEN, PART)]
-        if recent is not None:
-            writes = writes.where(recent)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``only`` holds some or all key columns, and keeps those keys before any aggregation."""
+        return self.read_together([self], only)
+
+    @staticmethod
+    def read_together(tables: Sequence[KeyedTable], only: DataFrame | None = None) -> DataFrame:
+        """``read`` for tables with the same key columns and no key in common, in one aggregation."""
+        live = [table._writes.listing().live for table in tables]
+        frames = [table._numbered(parts) for table, parts in zip(tables, live)]
+        writes = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+        key = tables[0].key
+        columns = [column for column in writes.columns if column not in (*key, _WRITTEN, PART)]
         if only is not None:
             writes = writes.join(only.distinct(), only.columns, "left_semi")
-        if len(parts) == 1:
-            return writes.select(*self.key, *columns)
-        whole_row = F.col(_WRITTEN).isNull()
-        latest = [
-            F.max_by(column, F.when(whole_row | F.array_contains(_WRITTEN, column), F.col(PART))).alias(column)
-            for column in columns
-        ]
-        return writes.groupBy(*self.key).agg(*latest)
+        return (writes if max(map(len, live)) == 1 else _merged(writes, key)).select(*key, *columns)
 
     def scan(self, *columns: str, **renamed: str) -> DataFrame:
         """Only those columns of the current rows; ``limit="ucl"`` gives the stored ``ucl`` as ``limit``."""
         return self.read().select(*columns, *(F.col(stored).alias(name) for name, stored in renamed.items()))
 
-    def compact(self) -> None:
-        """Write the current rows as one part, from which later reads start."""
-        self._writes.replace(_as_whole_rows(self.read()))
+    def fetch(self, ids: Iterable[int]) -> DataFrame:
+        """One row for each distinct id: whether it was ``found``, and its current values.
+
+        The ids reach the Parquet scan. Every file is sorted by key and a compaction gives each its own range, so
+        the statistics rule out nearly all files, and nearly all pages of the others.
+        """
+        (key,), wanted = self.key, sorted(set(ids))
+        asked = self.spark.range(0, 1, 1, 1).select(F.explode(F.lit(wanted).cast("array<bigint>")).alias(key))
+        stored = self.read().where(F.col(key).isin(wanted)).select(F.lit(True).alias("found"), "*")
+        return asked.join(stored, key, "left").fillna({"found": False})
+
+    def compact(self) -> list[str]:
+        """Write the current rows as one part in key order. Returns the obsolete folders, for a retention policy."""
+        self._merge(self._writes.listing(), 0)
+        return [f"{self._writes.path}/{part}" for part in self._writes.listing().obsolete]
 
     def _one_per_key(self, rows: DataFrame, order: str | None) -> DataFrame:
         keyed = rows.where(present(*self.key))
         return last_row_per_key(keyed, self.key, order).drop(order) if order else keyed
 
+    def _numbered(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of the parts, in which ``part`` is a number that rises in the order of writing."""
+        names = F.lit([part.removeprefix(f"{PART}=") for part in parts])
+        return self._writes.read_parts(parts).withColumn(PART, F.array_position(names, F.col(PART)))
+
     def _append(self, changes: DataFrame, name: str | None) -> bool:
-        written = self._writes.append(changes, name)
-        if len(self._writes.live_parts()) > self._compact_after:
-            self.compact()
+        written = self._writes.append(changes.sortWithinPartitions(*self.key), name)
+        listing = self._writes.listing()
+        if len(listing.live) > self._compact_after:
+            sizes = [files.size(self.spark, f"{self._writes.path}/{part}") for part in listing.live]
+            first = self._compact_after // 2
+            while first and sizes[first - 1] <= min(_TIER_RATIO * sum(sizes[first:]), _MAX_MERGE_BYTES):
+                first -= 1
+            self._merge(listing, first)
         return written
 
+    def _merge(self, listing: Listing, first: int) -> None:
+        merged = _merged(self._numbered(listing.live[first:]), self.key)
+        in_order = merged.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        self._writes.replace_newest(in_order, listing, first)
+
+
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty DataFrame from ``{name: SQL type}``."""
+    return spark.range(0).select([F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]).limit(0)
+
+
+def _merged(writes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One write for each key that has the effect of all of them."""
+    whole_row = F.col(_WRITTEN).isNull()
+    columns = [column for column in writes.columns if column not in (*key, _WRITTEN, PART)]
+    values, names = _last_cells({column: whole_row | F.array_contains(_WRITTEN, column) for column in columns}, PART)
+    return writes.groupBy(*key).agg(*values, F.when(~F.bool_or(whole_row), names).alias(_WRITTEN))
+
 
-def _as_whole_rows(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_WRITTEN, F.lit(None).cast("array<string>"))
+def _last_cells(sets: Mapping[str, Column], order: str) -> tuple[list[Column], Column]:
+    """Aggregates for each column's last value among the rows that set it, and for the names of those set at all."""
+    values = [F.max_by(column, F.when(is_set, F.col(order))).alias(column) for column, is_set in sets.items()]
+    names = F.array(*(F.when(F.bool_or(is_set), column) for column, is_set in sets.items()))
+    return values, F.array_compact(names.cast("array<string>"))

@@ -1,10 +1,17 @@
-"""Result tables whose writes are all-or-nothing and safe to repeat."""
+"""Result tables whose writes are all-or-nothing and safe to repeat.
+
+Every write is a new folder of Parquet files, its *part*, which counts only once it is marked as complete. So
+readers never see half a write, and a failed job damages nothing. A write under a name that has completed before
+is skipped, which is what makes a redelivered micro-batch harmless.
+"""
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,94 +20,178 @@ from pyspark.sql.types import StructType
 from cardscreen.store import files
 
 PART = "part"
+_ENTRY = "entry"
 _NAME = re.compile(r"[A-Za-z0-9_.-]+")
-_PART_FOLDER = re.compile(rf"{PART}=(?P<number>[0-9]+)\+(?P<kind>append|replace)\+[^/]+\Z")
+_PART_FOLDER = re.compile(rf"{PART}=(?P<number>[0-9]+)\+(?P<kind>append|replace)\+.+")
+_KEPT_FOR_READERS = 8
 
 
-class Table:
-    """A Parquet table in which every write is a new numbered folder, its *part*.
+class _Parts:
+    """Writing and reading parts, which are named by their path within the table."""
 
-    A part counts once Spark has marked it with ``_SUCCESS``, so readers never see half a write and a
-    failed job damages nothing. A write under a name that is already there is skipped, which is what makes
-    a redelivered micro-batch harmless. Nothing is overwritten or deleted. A table has one writer at a time.
-    """
+    _FOLDER_COLUMNS: tuple[str, ...] = (PART,)
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        # The parts that this object has written, whose files need not be opened to learn their columns.
+        # Parts never change, so their files are opened for their columns once at most.
         self._schemas: dict[str, StructType] = {}
 
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of those parts, with the column ``part``."""
+        if not parts:
+            raise FileNotFoundError(f"nothing has been written to the table at {self.path}")
+        paths = [files.literal(f"{self.path}/{part}") for part in parts]
+        if unknown := [part for part in parts if part not in self._schemas]:
+            found = self.spark.read.options(mergeSchema=True, basePath=self.path).parquet(*paths)
+            self._schemas |= dict.fromkeys(unknown, found.drop(*self._FOLDER_COLUMNS).schema)
+        fields = {field.name: field for part in parts for field in self._schemas[part]}
+        schema = StructType(list(fields.values()))
+        for column in self._FOLDER_COLUMNS:
+            schema.add(column, "string")
+        reader = self.spark.read.option("basePath", self.path).schema(schema)
+        return reader.parquet(*paths).select(*fields, PART)
+
+    def _write(self, rows: DataFrame, part: str, partition_by: Sequence[str]) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/{part}")
+        previous = next(reversed(self._schemas.values()), None)
+        self._schemas[part] = previous if previous == rows.schema else rows.schema
+
+
+class Log(_Parts):
+    """A table that only grows. A write, and reading it back, cost the same however many came before."""
+
+    _FOLDER_COLUMNS = (_ENTRY, PART)
+
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(self._complete_parts())
+        return self.has("*")
 
     def has(self, name: str) -> bool:
         """Whether the write of that name has completed."""
-        return any(self._complete_parts(name))
+        return bool(self._complete_parts(name))
 
     def append(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> bool:
         """Add the rows. If a write of that name has completed, do nothing and return False."""
-        return self._write(rows, "append", name, partition_by)
+        name = _checked(name)
+        if self.has(name):
+            return False
+        self._write(rows, f"{_ENTRY}={name}/{PART}={uuid.uuid4().hex[:8]}", partition_by)
+        return True
+
+    def read(self, name: str | None = None) -> DataFrame:
+        """All rows, or only those of the named write."""
+        return self.read_parts(self._complete_parts(name or "*")).drop(PART)
+
+    def _complete_parts(self, name: str) -> list[str]:
+        marks = files.glob(self.spark, self.path, f"{_ENTRY}={name}/{PART}=*/_SUCCESS")
+        return [mark.removesuffix("/_SUCCESS") for mark in marks]
+
+
+@dataclass(frozen=True)
+class Listing:
+    """A table's parts at one moment."""
+
+    live: list[str]
+    """What the table consists of, oldest first."""
+    obsolete: list[str]
+    """What has been replaced, and is still there."""
+    next_number: int
+
+
+class Table(_Parts):
+    """A table of ordered parts, of which the newest can be replaced by one.
+
+    A replacement is complete once it has a manifest, which names the parts that it covers and the older ones that
+    it keeps. All other appends stay live, so one that another job finishes meanwhile is never lost.
+
+    An object removes the obsolete parts that it wrote itself, two replacements later, so that running readers can
+    finish. It leaves an empty file in the name of each named write, which is thus still refused.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._own: dict[str, str | None] = {}
+
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return bool(self.listing().live)
+
+    def has(self, name: str) -> bool:
+        """Whether the write of that name has completed."""
+        attempts = files.glob(self.spark, self.path, f"{PART}=*+{name}")
+        return any(map(self._is_complete, attempts)) or files.exists(self.spark, f"{self.path}/_removed/{name}")
+
+    def append(self, rows: DataFrame, name: str | None = None) -> bool:
+        """Add the rows. If a write of that name has completed, do nothing and return False."""
+        if name is not None and self.has(_checked(name)):
+            return False
+        self._write_numbered(rows, self.listing(), "append", name)
+        return True
 
     def replace(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        self._write(rows, "replace", name, partition_by)
+        if name is None or not self.has(_checked(name)):
+            self.replace_newest(rows, self.listing(), 0, name, partition_by)
         return self.read()
 
-    def read(self, name: str | None = None) -> DataFrame:
-        """The table's rows, or only those of the named write."""
-        return self.read_parts(list(self._complete_parts(name)) if name else self.live_parts()).drop(PART)
-
-    def live_parts(self) -> list[str]:
-        """The folders that make up the table now, oldest first: the last replacement and what followed."""
-        live = []
-        for part in self._complete_parts():
-            live.append(part)
-            if _PART_FOLDER.search(part)["kind"] == "replace":
-                break
-        return live[::-1]
+    def replace_newest(
+        self, rows: DataFrame, listing: Listing, first: int, name: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Put the rows in the place of the parts ``listing.live[first:]``."""
+        part = self._write_numbered(rows, listing, "replace", name, partition_by)
+        manifest = {"keeps": listing.live[:first], "covers": listing.obsolete + listing.live[first:]}
+        files.write_text(self.spark, f"{self.path}/{part}/_MANIFEST", json.dumps(manifest))
+        for old in listing.obsolete[:-_KEPT_FOR_READERS]:
+            if old in self._own:
+                self._remove_own(old)
 
-    def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        """The rows of those folders, with a ``part`` column that sorts in the order of writing."""
-        if not parts:
-            raise FileNotFoundError(f"nothing has been written to the table at {self.path}")
-        reader, paths = self.spark.read.option("basePath", self.path), map(files.literal, parts)
-        if not all(part in self._schemas for part in parts):
-            return reader.option("mergeSchema", True).parquet(*paths)
-        fields = {field.name: field for part in parts for field in self._schemas[part]}
-        schema = StructType(list(fields.values())).add(PART, "string")
-        return reader.schema(schema).parquet(*paths).select(*fields, PART)
-
-    def _complete_parts(self, name: str = "*") -> Iterator[str]:
-        """Newest first, and checked only as far as the caller reads, since a stream leaves very many."""
-        for folder in reversed(files.glob(self.spark, self.path, f"{PART}=*+{name}")):
-            part = f"{self.path}/{folder}"
-            if part in self._schemas or files.exists(self.spark, f"{part}/_SUCCESS"):
-                yield part
-
-    def _write(self, rows: DataFrame, kind: str, name: str | None, partition_by: Sequence[str]) -> bool:
-        if name is not None and not _NAME.fullmatch(name):
-            raise ValueError(f"a write's name may hold only letters, digits, '_', '.' and '-': {name!r}")
-        if name is not None and self.has(name):
-            return False
-        begun = files.glob(self.spark, self.path, f"{PART}=*")
-        number = int(_PART_FOLDER.search(begun[-1])["number"]) + 1 if begun else 0
-        part = f"{self.path}/{PART}={number:010d}+{kind}+{name or uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(part)
-        self._schemas[part] = rows.schema
-        return True
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return self.read_parts(self.listing().live).drop(PART)
+
+    def listing(self) -> Listing:
+        """List the folder, once."""
+        begun = {part: _PART_FOLDER.fullmatch(part) for part in files.glob(self.spark, self.path, f"{PART}=*")}
+        replacements = (part for part in reversed(begun) if begun[part]["kind"] == "replace")
+        live, covered = [], set()
+        if newest := next(filter(self._is_complete, replacements), None):
+            manifest = json.loads(files.read_text(self.spark, f"{self.path}/{newest}/_MANIFEST"))
+            live, covered = [*manifest["keeps"], newest], set(manifest["covers"])
+        appends = [part for part in begun if begun[part]["kind"] == "append" and part not in covered]
+        live += [part for part in appends if part not in live and self._is_complete(part)]
+        last_number = max((int(fields["number"]) for fields in begun.values()), default=-1)
+        return Listing(live, [part for part in begun if part in covered], last_number + 1)
+
+    def _is_complete(self, part: str) -> bool:
+        if _PART_FOLDER.fullmatch(part)["kind"] == "replace":
+            return files.exists(self.spark, f"{self.path}/{part}/_MANIFEST")
+        return part in self._schemas or files.exists(self.spark, f"{self.path}/{part}/_SUCCESS")
+
+    def _write_numbered(
+        self, rows: DataFrame, listing: Listing, kind: str, name: str | None, partition_by: Sequence[str] = ()
+    ) -> str:
+        part = f"{PART}={listing.next_number:010d}+{kind}+{_checked(name)}"
+        self._write(rows, part, partition_by)
+        self._own[part] = name
+        return part
+
+    def _remove_own(self, part: str) -> None:
+        if name := self._own.pop(part):
+            files.write_text(self.spark, f"{self.path}/_removed/{name}", "")
+        files.remove(self.spark, f"{self.path}/{part}")
+        del self._schemas[part]
 
 
 class SiftedTable:
-    """Accepted rows and a quarantine of refused ones, written in one pass as two folders.
+    """A log of accepted rows and a quarantine of refused ones, written in one pass as two folders.
 
     ``raw`` names the column with the original input, which only the quarantine keeps.
     """
 
     def __init__(self, spark: SparkSession, path: str, raw: str):
-        self._table = Table(spark, path)
+        self._log = Log(spark, path)
         self._raw = raw
 
     def append(self, rows: DataFrame, refused: Column, name: str | None = None) -> bool:
@@ -111,16 +202,23 @@ class SiftedTable:
                 "destination": F.when(refused, "quarantine").otherwise("accepted"),
             }
         )
-        return self._table.append(sifted, name, partition_by=["destination"])
+        return self._log.append(sifted, name, partition_by=["destination"])
 
     def read(self) -> DataFrame:
         """Accepted and quarantined rows together."""
-        return self._table.read().drop("destination")
+        return self._log.read().drop("destination")
 
     def accepted(self, name: str | None = None) -> DataFrame:
         """The accepted rows of the table, or of the named write."""
-        return self._table.read(name).where(F.col("destination") == "accepted").drop("destination", self._raw)
+        return self._log.read(name).where(F.col("destination") == "accepted").drop("destination", self._raw)
 
     def quarantine(self) -> DataFrame:
         """The refused rows, with their original input."""
-        return self._table.read().where(F.col("destination") == "quarantine").drop("destination")
+        return self._log.read().where(F.col("destination") == "quarantine").drop("destination")
+
+
+def _checked(name: str | None) -> str:
+    """The name of a write, or a new one for a write without."""
+    if name is not None and not _NAME.fullmatch(name):
+        raise ValueError(f"a write's name may hold only letters, digits, '_', '.' and '-': {name!r}")
+    return name or uuid.uuid4().hex[:12]

@@ -1,104 +1,127 @@
 """Bursts and sessions in the timely messages, by transaction time.
 
-Results are upserted as they change, so an alert shows at once and does not wait a day for late messages.
+Partial results are stored by day and merged with each micro-batch. So an alert shows at once, and a message still
+counts however far its topic partition lags.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscreen.functions.times import HOUR, MINUTE, period_number, seconds_between
+from cardscreen.functions.times import DAY, MINUTE, period_number, period_start, seconds_between
 from cardscreen.functions.values import cents, finite, present
+from cardscreen.operators.picks import last_row_per_key
 from cardscreen.store.folder import Folder
-from cardscreen.streaming.feed import timely_messages, with_timely_watermark
+from cardscreen.streaming.feed import timely_messages
 from cardscreen.streaming.runner import StreamJob, StreamRun
 
-_SESSION_KEY = ("card_id", "start_ts")
+_CARD_WINDOW = {"card_id": "BIGINT", "window_start": "TIMESTAMP"}
+_TERMINAL_WINDOW = {"pos_id": "BIGINT", "window_start": "TIMESTAMP"}
+_SESSION_KEY = {"card_id": "BIGINT", "start_ts": "TIMESTAMP"}
 
 
-def alert_on_velocity(
-    raw: DataFrame, output: Folder, run: StreamRun, arrival_lag_seconds: int = HOUR, min_messages: int = 3
-) -> StreamJob:
-    """Start alerting on cards used that often in a ten-minute window that slides by five."""
-    timely = with_timely_watermark(timely_messages(raw), arrival_lag_seconds)
-    windows = timely.groupBy("card_id", F.window("txn_ts", "10 minutes", "5 minutes")).agg(
-        F.count("*").alias("messages"),
-        cents(F.sum(finite("amount"))).alias("total_amount"),
-        F.max(finite("amount")).alias("max_amount"),
-    )
-    busy = windows.where(F.col("messages") >= min_messages).select(
-        "card_id", F.col("window.start").alias("window_start"), "messages", "total_amount", "max_amount"
-    )
-    return run.upsert_changes(busy, output.keyed("velocity_alerts", "card_id", "window_start"))
+def alert_on_velocity(raw: DataFrame, output: Folder, run: StreamRun, min_messages: int = 3) -> StreamJob:
+    """Start alerting on cards used that often in a ten-minute window that slides by five.
+
+    The log ``velocity_alerts`` gets a row when a window first qualifies, and another whenever it grows.
+    """
+    columns = {**_CARD_WINDOW, "messages": "BIGINT", "total_amount": "DOUBLE", "max_amount": "DOUBLE"}
+    totals = {"messages": F.sum("messages"), "total_amount": F.sum("total_amount"), "max_amount": F.max("max_amount")}
+    windows = output.daily("card_windows", columns, "window_start", *_CARD_WINDOW)
+    alerts = output.log("velocity_alerts")
+
+    def handle(batch: DataFrame, name: str) -> None:
+        days = windows.days_of(batch)
+        windows.accumulate(batch, days, name, **totals)
+        busy = windows.read(days, batch.select(*_CARD_WINDOW)).where(F.col("messages") >= min_messages)
+        alerts.append(busy.withColumn("total_amount", cents("total_amount")), name)
+
+    windowed = timely_messages(raw).withColumn("window", F.window("txn_ts", "10 minutes", "5 minutes"))
+    uses = windowed.select("card_id", "window.start", F.lit(1), finite("amount"), finite("amount")).toDF(*columns)
+    return StreamJob(run.for_each_batch(uses, handle), lambda: last_row_per_key(alerts.read(), windows.key, "messages"))
 
 
 def alert_on_card_testing(
-    raw: DataFrame,
-    output: Folder,
-    run: StreamRun,
-    arrival_lag_seconds: int = HOUR,
-    max_probe: float = 2,
-    min_cards: int = 4,
+    raw: DataFrame, output: Folder, run: StreamRun, max_probe: float = 2, min_cards: int = 4
 ) -> StreamJob:
     """Start alerting on terminals that try tiny amounts, or *probes*, on many cards in ten minutes.
 
-    A stream cannot count distinct cards, and a set of them would make one huge value of a busy terminal. So each
-    card's first probe is picked out by deduplication, which keeps a small entry for each card, and is counted.
+    A set of cards would make one huge value of a busy terminal. So each probed card has a row of its own, and a
+    window counts the rows that are new. The log ``card_testing_alerts`` is kept like ``velocity_alerts``.
     """
-    timely = with_timely_watermark(timely_messages(raw).where(present("pos_id")), arrival_lag_seconds)
-    probe = (F.col("amount") > 0) & (F.col("amount") <= max_probe)
-    messages = timely.select("pos_id", F.window("txn_ts", "10 minutes"), "card_id", probe.alias("probe"))
-    first_probes = messages.where("probe").dropDuplicates(["pos_id", "window", "card_id"])
-    events = messages.withColumn("new_card", F.lit(False)).union(first_probes.withColumn("new_card", F.lit(True)))
-    windows = events.groupBy("pos_id", "window").agg(
-        F.count_if("new_card").alias("probe_cards"),
-        F.count_if(F.col("probe") & ~F.col("new_card")).alias("probes"),
-        F.count_if(~F.col("new_card")).alias("messages"),
-    )
-    suspicious = windows.where(F.col("probe_cards") >= min_cards).select(
-        "pos_id", F.col("window.start").alias("window_start"), "probe_cards", "probes", "messages"
-    )
-    return run.upsert_changes(suspicious, output.keyed("card_testing_alerts", "pos_id", "window_start"))
+    counts = dict.fromkeys(("probe_cards", "probes", "messages"), "BIGINT")
+    probed_key = {**_TERMINAL_WINDOW, "card_id": "BIGINT"}
+    windows = output.daily("terminal_windows", {**_TERMINAL_WINDOW, **counts}, "window_start", *_TERMINAL_WINDOW)
+    probed = output.daily("probed_cards", probed_key, "window_start", *probed_key)
+    alerts = output.log("card_testing_alerts")
+
+    def handle(batch: DataFrame, name: str) -> None:
+        days, cards = windows.days_of(batch), batch.where("probes = 1").select(*probed_key).distinct()
+        new_cards = cards.join(probed.read(days, cards), probed.key, "left_anti")
+        events = batch.unionByName(new_cards.withColumn("probe_cards", F.lit(1)), allowMissingColumns=True)
+        # The cards are stored after the counts, so that a batch that comes again still finds the same ones new.
+        windows.accumulate(events.drop("card_id"), days, name, **{count: F.sum(count) for count in counts})
+        probed.upsert_rows(cards, days, name)
+        alerts.append(windows.read(days, batch.select(*windows.key)).where(F.col("probe_cards") >= min_cards), name)
+
+    is_probe = (F.col("amount") > 0) & (F.col("amount") <= max_probe)
+    timely = timely_messages(raw).where(present("pos_id"))
+    windowed = timely.withColumn("window_start", period_start("txn_ts", 10 * MINUTE))
+    uses = windowed.select(*probed_key, is_probe.cast("int").alias("probes"), F.lit(1).alias("messages"))
+    return StreamJob(run.for_each_batch(uses, handle), lambda: last_row_per_key(alerts.read(), windows.key, "messages"))
 
 
 def track_sessions(raw: DataFrame, output: Folder, run: StreamRun, idle_seconds: int = 30 * MINUTE) -> StreamJob:
     """Start keeping each card's spending sessions in a table. A session ends after ``idle_seconds``.
 
     Spark's session windows show a session only once it has closed. Here open ones show too, and a late message
-    can extend one or join two; a session that is absorbed by another stays behind with no messages.
+    can extend one or join two; a session that is absorbed by another stays behind with no messages. A session
+    that passes midnight is stored as a row for each day, and those are joined on reading.
     """
-    sessions = output.keyed("card_sessions", *_SESSION_KEY)
+    columns = {**_SESSION_KEY, "end_ts": "TIMESTAMP", "messages": "BIGINT", "amount": "DOUBLE"}
+    sessions = output.daily("card_sessions", columns, "start_ts", *_SESSION_KEY)
 
     def handle(batch: DataFrame, name: str) -> None:
         # Messages in one period of the idle time always share a session, so a busy card shrinks to a row for each.
-        spans = batch.groupBy("card_id", period_number("txn_ts", idle_seconds).alias("period")).agg(
-            F.min("txn_ts").alias("start_ts"),
-            F.max("txn_ts").alias("end_ts"),
+        spans = batch.groupBy("card_id", sessions.day, period_number("start_ts", idle_seconds).alias("period")).agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("start_ts").alias("end_ts"),
             F.count("*").alias("messages"),
             F.sum(finite("amount")).alias("amount"),
         )
-        if sessions.exists():
-            reachable = batch.agg(F.min("txn_ts") - F.make_dt_interval(secs=F.lit(idle_seconds))).scalar()
-            stored = sessions.read(batch.select("card_id"), F.col("end_ts") >= reachable).where(F.col("messages") > 0)
-            spans = spans.unionByName(stored, allowMissingColumns=True)
-        sessions.upsert_rows(_merge_spans(spans, idle_seconds), name=name)
+        days = sessions.days_of(batch)
+        stored = sessions.read(days, batch.select("card_id")).where(F.col("messages") > 0)
+        both = spans.select(*columns, "period").unionByName(stored, allowMissingColumns=True)
+        sessions.upsert_rows(_merge_spans(both, idle_seconds), days, name)
 
     def read() -> DataFrame:
-        standing = sessions.read().where(F.col("messages") > 0)
-        return standing.select(*_SESSION_KEY, "end_ts", "messages", cents("amount").alias("total_amount"))
+        pieces = _in_sessions(sessions.read().where(F.col("messages") > 0), ["card_id"], ["start_ts"], idle_seconds)
+        return pieces.groupBy("card_id", F.col("session_start").alias("start_ts")).agg(
+            F.max("end_ts").alias("end_ts"),
+            F.sum("messages").alias("messages"),
+            cents(F.sum("amount")).alias("total_amount"),
+        )
 
-    return StreamJob(run.for_each_batch(timely_messages(raw).select("card_id", "txn_ts", "amount"), handle), read)
+    messages = timely_messages(raw).select("card_id", F.col("txn_ts").alias("start_ts"), "amount")
+    return StreamJob(run.for_each_batch(messages, handle), read)
 
 
-def _merge_spans(spans: DataFrame, idle_seconds: int) -> DataFrame:
-    """The sessions that new spans (those with a ``period``) change, and an empty row for each one they absorb."""
-    in_time = Window.partitionBy("card_id").orderBy("start_ts", "period")
+def _in_sessions(spans: DataFrame, key: Sequence[Column | str], order: Sequence[str], idle_seconds: int) -> DataFrame:
+    """Add whether a span ``opens`` a session, and its ``session_start``."""
+    in_time = Window.partitionBy(*key).orderBy(*order)
     reached = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("opens", F.coalesce(seconds_between(reached, "start_ts") > idle_seconds, F.lit(True)))
-    numbered = marked.withColumn("session_start", F.max(F.when(F.col("opens"), F.col("start_ts"))).over(in_time))
+    return marked.withColumn("session_start", F.max(F.when(F.col("opens"), F.col("start_ts"))).over(in_time))
+
 
-    session = Window.partitionBy("card_id", "session_start")
+def _merge_spans(spans: DataFrame, idle_seconds: int) -> DataFrame:
+    """The sessions that new spans (those with a ``period``) change, and an empty row for each one they absorb."""
+    dated = spans.withColumn("day", period_number("start_ts", DAY))
+    numbered = _in_sessions(dated, ["card_id", "day"], ["start_ts", "period"], idle_seconds)
+    session = Window.partitionBy("card_id", "day", "session_start")
     absorbed = F.col("period").isNull() & (F.col("start_ts") > F.col("session_start"))
     totals = numbered.select(
         *_SESSION_KEY,

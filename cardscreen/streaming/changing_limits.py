@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardscreen.functions.times import HOUR, period_number
+from cardscreen.functions.times import DAY, HOUR, period_number
 from cardscreen.functions.values import is_genuine
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.picks import top_rows_per_key
@@ -17,12 +17,16 @@ from cardscreen.operators.scoring import CONTROL_WINDOW, judge_prepared, prepare
 from cardscreen.operators.timeline import as_of
 from cardscreen.plans.profiles import LIMIT_COLUMNS, written_value
 from cardscreen.plans.screening import Screener
+from cardscreen.schemas import CARD_LOOKUP
 from cardscreen.sources.messages import decode_transactions
 from cardscreen.sources.replay import replay
+from cardscreen.store.folder import Folder
 from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.table import Table
 from cardscreen.streaming.runner import StreamRun
 
+_NEW_VALUES = {f"new_{column}": f"STRUCT<seq: BIGINT, value: {CARD_LOOKUP[column]}>" for column in LIMIT_COLUMNS}
+_FIRST_DAY = -(2**31)
+
 
 def combine_feeds(raw: DataFrame, writes: DataFrame) -> DataFrame:
     """Raw messages and profile writes as one feed, in which a write is a row with the struct ``write``."""
@@ -38,21 +42,62 @@ def replay_with_writes(raw: DataFrame, writes: DataFrame) -> DataFrame:
     # This window holds one row for each hour.
     deadlines = hours.select("hour", F.min("seq").over(Window.orderBy(F.desc("hour"))).alias("deadline"))
     due = lookup(feed, deadlines, "hour").withColumn("due", F.coalesce("seq", "deadline"))
-    return replay(due.drop("hour", "deadline"), "due", "seq").drop("due")
+    return replay(due.drop("hour", "deadline"), "due", "seq", "write.seq").drop("due")
+
 
+class ProfileWrites:
+    """Other writers' scores and limits, stored so that a micro-batch reads recent days and not the whole past.
+
+    Writes are logged by day. Those before a *horizon*, which follows the messages a day behind, are also folded
+    into one row for each card. Only a batch with a message from before the horizon reads the older days.
+    """
 
-def screen_with_live_profiles(feed: DataFrame, screener: Screener, write_log: Table, run: StreamRun) -> StreamingQuery:
+    def __init__(self, output: Folder):
+        columns = {"card_id": "BIGINT", **_NEW_VALUES}
+        logged = {**columns, "seq": "BIGINT", "written_at": "TIMESTAMP"}
+        self._log = output.daily("profile_writes", logged, "written_at", "seq")
+        self._folded = output.keyed("folded_writes", "card_id")
+        self._folded.create(columns)
+        self._stored_horizon = output.table("folded_until")
+        self._horizon = self._stored_horizon.read().first()[0] if self._stored_horizon.exists() else _FIRST_DAY
+
+    def add(self, writes: DataFrame, arrival_days: range, name: str) -> None:
+        """Store a batch's writes, and move the horizon up to the days on which its messages arrived."""
+        values = [written_value(column).alias(f"new_{column}") for column in LIMIT_COLUMNS]
+        rows = writes.select("card_id", *values, "seq", "written_at").dropDuplicates(["seq"])
+        days = self._log.days_of(writes)
+        self._log.upsert_rows(rows, days, name)
+
+        horizon = max(self._horizon, arrival_days.start - 1)
+        if min([self._horizon, *days]) < horizon:
+            due = rows.where(self._log.day < horizon).union(self._log.read(range(self._horizon, horizon)))
+            both = due.unionByName(self._folded.read(only=due.select("card_id")), allowMissingColumns=True)
+            self._folded.upsert_rows(_latest_values(both, "card_id"), name=name)
+        if horizon > self._horizon:
+            self._stored_horizon.replace(writes.sparkSession.range(horizon, horizon + 1, 1, 1))
+            self._horizon = horizon
+
+    def visible(self, cards: DataFrame, arrival_days: range) -> DataFrame:
+        """The writes that messages of those cards and days can see. Folded ones have no ``written_at``."""
+        if arrival_days.start < self._horizon:
+            return self._log.read(range(_FIRST_DAY, arrival_days.stop), cards)
+        recent = self._log.read(range(self._horizon, arrival_days.stop), cards)
+        return recent.unionByName(self._folded.read(only=cards), allowMissingColumns=True)
+
+
+def screen_with_live_profiles(feed: DataFrame, screener: Screener, output: Folder, run: StreamRun) -> StreamingQuery:
     """Start screening ``combine_feeds``, judging each message by the writes made up to its moment of arrival.
 
-    Writes are kept in ``write_log``, and must be delivered no later than the messages that should see them.
+    Writes are kept in ``output``, and must be delivered no later than the messages that should see them.
     """
+    writes = ProfileWrites(output)
 
     def handle(batch: DataFrame, name: str) -> None:
-        write_log.append(batch.where("write IS NOT NULL").select("write.*"), name)
-        screener.judge(batch.where("write IS NULL").drop("write"), name, score)
-
-    def score(txns: DataFrame, profiles: DataFrame, directory: DataFrame, rules: Rules) -> DataFrame:
-        return _score_with_writes(txns, profiles, write_log.read(), directory, rules)
+        txns, day = batch.where("write IS NULL").drop("write"), period_number("arrived_at", DAY)
+        first, last = txns.agg(F.min(day), F.max(day)).first()
+        days = range(_FIRST_DAY, _FIRST_DAY) if first is None else range(first, last + 1)
+        writes.add(batch.where("write IS NOT NULL").select("write.*"), days, name)
+        screener.judge(txns, name, partial(_score_with_writes, writes.visible(txns.select("card_id"), days)))
 
     return run.for_each_batch(decode_transactions(feed).drop("payload"), handle)
 
@@ -76,20 +121,21 @@ def screen_with_adaptive_limits(
 
 
 def _score_with_writes(
-    txns: DataFrame, profiles: DataFrame, writes: DataFrame, directory: DataFrame, rules: Rules
+    writes: DataFrame, txns: DataFrame, profiles: DataFrame, directory: DataFrame, rules: Rules
 ) -> DataFrame:
     """Writes from before the batch's first arrival apply to all of it, so they shrink to one row for each card."""
     first_arrival = txns.agg(F.min("arrived_at")).scalar()
-    relevant = lookup(writes, txns.select("card_id").distinct(), "card_id", how="left_semi")
-    changes = relevant.withColumn("arrived_at", F.greatest("written_at", first_arrival))
-    latest = changes.groupBy("card_id", "arrived_at").agg(
-        *(F.max(written_value(column)).alias(f"new_{column}") for column in LIMIT_COLUMNS)
-    )
+    changes = writes.withColumn("arrived_at", F.greatest("written_at", first_arrival))
+    latest = _latest_values(changes, "card_id", "arrived_at")
     cards = prepare(as_of(txns, latest, "card_id", "arrived_at", census=txns), profiles, directory, census=txns)
     current = {column: F.nvl2(f"new_{column}", f"new_{column}.value", column) for column in LIMIT_COLUMNS}
     return judge_prepared(cards.map(lambda rows: rows.withColumns(current)), rules, [*txns.columns, *LIMIT_COLUMNS])
 
 
+def _latest_values(writes: DataFrame, *key: str) -> DataFrame:
+    return writes.groupBy(*key).agg(*(F.max(column).alias(column) for column in _NEW_VALUES))
+
+
 def _slide_windows(windows: DataFrame, genuine: DataFrame) -> DataFrame:
     newest = top_rows_per_key(genuine, ["card_id"], [F.desc("seq")], CONTROL_WINDOW, "recency")
     added = newest.groupBy("card_id").agg(F.sort_array(F.collect_list(F.struct("seq", "amount"))).amount.alias("added"))

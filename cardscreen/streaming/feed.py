@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions.times import DAY, HOUR, MINUTE, period_start, seconds_between
+from cardscreen.operators.picks import first_row_per_key
 from cardscreen.schemas import MESSAGE_FIELDS
 from cardscreen.sources.messages import decode_transactions
 from cardscreen.store.folder import Folder
@@ -35,14 +36,6 @@ def timely_messages(raw: DataFrame) -> DataFrame:
     return add_route(raw).where(F.col("route") == "timely").select("seq", "arrived_at", *MESSAGE_FIELDS, "txn_ts")
 
 
-def with_timely_watermark(timely: DataFrame, arrival_lag_seconds: int) -> DataFrame:
-    """A watermark that lets old state go and drops no timely message.
-
-    ``arrival_lag_seconds`` is how far the stream's ``arrived_at`` may fall back, as when one partition lags.
-    """
-    return timely.withWatermark("txn_ts", f"{MAX_EARLY_SECONDS + MAX_LATE_SECONDS + arrival_lag_seconds + 1} seconds")
-
-
 def route_messages(raw: DataFrame, output: Folder, run: StreamRun) -> StreamJob:
     """Start accepting the timely messages, and quarantining the others with their route and payload."""
     routed, refused = output.sifted("routed_messages", raw="payload"), F.col("route") != "timely"
@@ -50,22 +43,26 @@ def route_messages(raw: DataFrame, output: Folder, run: StreamRun) -> StreamJob:
     return StreamJob(query, routed.read)
 
 
-def drop_resent_messages(raw: DataFrame, output: Folder, run: StreamRun, arrival_lag_seconds: int = HOUR) -> StreamJob:
+def drop_resent_messages(raw: DataFrame, output: Folder, run: StreamRun) -> StreamJob:
     """Start appending the first copy of each timely message to a table.
 
-    Spark's own deduplication keeps any one copy from a micro-batch, not the first. So copies are aggregated
-    instead, and a set of copies is passed on by the batch that sees it first, known by the batch's timestamp.
+    Copies have the same transaction time. So the messages seen so far are stored by day, and a micro-batch is
+    compared with its own days only, however old they are.
     """
-    stamped = timely_messages(raw).withColumn("batch", F.current_timestamp())
-    timely = with_timely_watermark(stamped, arrival_lag_seconds)
-    copies = timely.groupBy("txn_ts", *MESSAGE_FIELDS).agg(
-        F.min("seq").alias("seq"),
-        F.min_by("arrived_at", "seq").alias("arrived_at"),
-        (F.min("batch") == F.max("batch")).alias("new"),
-    )
-    first_copies = copies.where("new").select("seq", "arrived_at", *MESSAGE_FIELDS)
-    unique = output.table("unique_messages")
-    return StreamJob(run.write_each_batch(first_copies, unique.append, "update"), unique.read)
+    columns = {"txn_ts": "TIMESTAMP", "content": "STRING"}
+    seen, unique = output.daily("seen_messages", columns, "txn_ts", *columns), output.log("unique_messages")
+    # Adding zero makes the two zeros equal. As text, so are nulls, and NaNs.
+    content = F.to_json(F.struct(*MESSAGE_FIELDS).withField("amount", F.col("amount") + 0.0))
+
+    def handle(batch: DataFrame, name: str) -> None:
+        messages, days = batch.withColumn("content", content), seen.days_of(batch)
+        if not unique.has(name):
+            known = seen.read(days, messages.select(*columns))
+            new = first_row_per_key(messages, seen.key, "seq").join(known, seen.key, "left_anti")
+            unique.append(new.select(*batch.columns), name)
+        seen.upsert_rows(unique.read(name).withColumn("content", content), days, name)
+
+    return StreamJob(run.for_each_batch(timely_messages(raw), handle), lambda: unique.read().drop("txn_ts"))
 
 
 def watch_feed_health(raw: DataFrame, output: Folder, run: StreamRun) -> StreamJob:

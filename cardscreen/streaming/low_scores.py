@@ -13,6 +13,15 @@ from cardscreen.store.folder import Folder
 from cardscreen.streaming.runner import StreamJob, StreamRun
 
 _PERIOD = "INTERVAL 24 HOURS"
+_FEED = {
+    "is_update": "BOOLEAN",
+    "seq": "BIGINT",
+    "member_id": "BIGINT",
+    "at": "TIMESTAMP",
+    "card_id": "BIGINT",
+    "amount": "DOUBLE",
+    "score": "INT",
+}
 
 
 def match_spend_after_low_score(
@@ -21,24 +30,26 @@ def match_spend_after_low_score(
     """Start matching each score below the minimum with its member's messages of the next 24 hours, each pair once.
 
     An update may be delivered any time later, so no message can be forgotten, and a stream-stream join would
-    hold them all in executor state. They are kept in a table instead, of which a micro-batch reads only the
-    stretch of time that its own rows can match.
+    hold them all in executor state. They are stored by day instead, and a micro-batch reads only its own members,
+    on its own days and those next to them.
     """
-    seen, matches = output.table("low_score_feed"), output.table("low_score_spending")
+    seen, matches = output.daily("low_score_feed", _FEED, "at", "is_update", "seq"), output.log("low_score_spending")
     spending = drop_missing_card(decode_transactions(raw)).select(
-        F.col("seq").alias("message_seq"), "member_id", F.col("arrived_at").alias("at"), "card_id", "amount"
+        "seq", "member_id", F.col("arrived_at").alias("at"), "card_id", "amount"
     )
     drops = score_updates.where(F.col("score") < min_score).select(
         F.col("seq").alias("update_seq"), "member_id", F.col("changed_at").alias("at"), "score"
     )
     feed = spending.unionByName(drops, allowMissingColumns=True).where(present("member_id", "at"))
 
-    def handle(batch: DataFrame, name: str) -> None:
-        earliest = batch.agg(F.min("at") - F.expr(_PERIOD)).scalar()
-        earlier = seen.read().where(F.col("at") >= earliest) if seen.exists() else batch.limit(0)
+    def handle(rows: DataFrame, name: str) -> None:
+        key = {"is_update": present("update_seq"), "seq": F.coalesce("seq", "update_seq")}
+        batch = rows.withColumns(key).select(*_FEED)
+        days = seen.days_of(batch)
+        earlier = seen.read({day + step for day in days for step in (-1, 0, 1)}, batch.select("member_id"))
         # The matches go first: until they are written, a batch that comes again must not find itself in ``seen``.
         matches.append(_new_matches(batch, earlier), name)
-        seen.append(batch, name)
+        seen.upsert_rows(batch.distinct(), days, name)
 
     return StreamJob(run.for_each_batch(feed, handle), matches.read)
 
@@ -51,12 +62,11 @@ def _new_matches(batch: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _messages(feed: DataFrame) -> DataFrame:
-    return feed.where("message_seq IS NOT NULL").select("message_seq", "member_id", "at", "card_id", "amount")
+    return feed.where("NOT is_update").selectExpr("seq AS message_seq", "member_id", "at", "card_id", "amount")
 
 
 def _updates(feed: DataFrame) -> DataFrame:
-    updates = feed.where("update_seq IS NOT NULL")
-    return updates.select("update_seq", "member_id", F.col("at").alias("since"), "score").distinct()
+    return feed.where("is_update").selectExpr("seq AS update_seq", "member_id", "at AS since", "score").distinct()
 
 
 def _match(messages: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ Every function returns what its job's tables finally hold. Those tables are in s
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +16,20 @@ from cardscreen.dataset import Dataset
 from cardscreen.functions.values import FRAUD, GENUINE, REJECTED, is_genuine, present
 from cardscreen.learning.queries import learn_risk_weights
 from cardscreen.operators.bloom import BloomTable
+from cardscreen.plans import ingest, profiles
 from cardscreen.plans.screening import Screener
 from cardscreen.schemas import MESSAGE_FIELDS
 from cardscreen.session import concurrently
-from cardscreen.sources.replay import arrival_lag_seconds, replay, replay_messages
+from cardscreen.sources.relational import ParquetExport
+from cardscreen.sources.replay import PacedReplay, replay, replay_messages
 from cardscreen.store.card_store import CardStore
 from cardscreen.store.folder import Folder
 from cardscreen.streaming import activity, changing_limits, feed, low_scores, screening, summaries
 from cardscreen.streaming.runner import StreamRun
 from cardscreen.streaming.verdict_monitors import HourlyVerdicts, StreakAlerts
 
+_REFRESH_MOMENT = datetime(2024, 3, 8, tzinfo=timezone.utc)
+
 
 class Trial:
     """What a job needs for a run over stored messages: the replay, a checkpoint, and somewhere to write."""
@@ -38,10 +44,6 @@ class Trial:
         """The raw messages in order of arrival."""
         return replay_messages(self.messages)
 
-    def stream_by_clock(self) -> DataFrame:
-        """The raw messages by their time of arrival, in which order none can fall behind a watermark."""
-        return replay_messages(self.messages, "arrived_at", "seq")
-
     def screening(self, stream: Callable[[], DataFrame] | None = None) -> tuple[DataFrame, Screener]:
         """The stream of messages (or another), and a screener on a new store with the dataset's profiles."""
         store = CardStore.temporary(self.data.spark)
@@ -72,10 +74,35 @@ def screen_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return screener.store.card_transactions.read().join(logged, "card_id")
 
 
+def refresh_store_while_screening(spark: SparkSession, data_dir: str, moment: datetime = _REFRESH_MOMENT) -> DataFrame:
+    """The lookup table and each card's verdict counts, after another job refreshed it under the running scorer."""
+    trial, topic, database = Trial(spark, data_dir), PacedReplay(spark), ParquetExport(data_dir)
+    raw, screener = trial.screening(topic.stream)
+    store, beside = screener.store, CardStore(spark, screener.store.path)
+    ingest.import_members(beside, database, "card_member")
+    ingest.import_scores(beside, database, "member_score")
+    first_later = trial.messages.where(F.col("arrived_at") >= F.lit(moment)).agg(F.min("seq")).first()[0]
+    is_later = F.lit(False) if first_later is None else F.col("seq") >= first_later
+
+    scorer = screening.score_stream(raw, screener, replace(trial.run, interval="0 seconds"))
+    try:
+        topic.deliver(trial.messages.where(~is_later))
+        scorer.processAllAvailable()
+        profiles.refresh_store(beside, database, "member_updates", "score_updates", order="seq")
+        topic.deliver(trial.messages.where(is_later))
+        scorer.processAllAvailable()
+    finally:
+        scorer.stop()
+
+    counts = {f"{name}_count": F.count_if(F.col("outcome") == name) for name in (GENUINE, FRAUD)}
+    logged = store.audit_log.read().groupBy("card_id").agg(*(count.alias(name) for name, count in counts.items()))
+    return store.card_lookup.read().join(logged, "card_id", "left").fillna(0, list(counts))
+
+
 def tap_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undecoded copy of every message."""
     trial = Trial(spark, data_dir)
-    copy = trial.output.table("raw")
+    copy = trial.output.log("raw")
     screening.tap_raw_stream(trial.stream(), trial.run, copy).awaitTermination()
     return copy.read()
 
@@ -83,9 +110,9 @@ def tap_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_screen_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict under the score and limit that other writers had set by the time it arrived."""
     trial = Trial(spark, data_dir)
-    writes, write_log = trial.data.table("lookup_writes"), trial.output.table("writes")
+    writes = trial.data.table("lookup_writes")
     both, screener = trial.screening(lambda: changing_limits.replay_with_writes(trial.messages, writes))
-    changing_limits.screen_with_live_profiles(both, screener, write_log, trial.run).awaitTermination()
+    changing_limits.screen_with_live_profiles(both, screener, trial.output, trial.run).awaitTermination()
     return screener.store.audit_log.read().select("seq", "card_id", "credit_score", "ucl", "outcome", "reason")
 
 
@@ -124,8 +151,7 @@ def stream_route_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely messages without their resent copies."""
     trial = Trial(spark, data_dir)
-    lag = arrival_lag_seconds(trial.messages)
-    return feed.drop_resent_messages(trial.stream(), trial.output, trial.run, lag).result()
+    return feed.drop_resent_messages(trial.stream(), trial.output, trial.run).result()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +163,13 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows in which a card was used three times or more."""
     trial = Trial(spark, data_dir)
-    return activity.alert_on_velocity(trial.stream_by_clock(), trial.output, trial.run).result()
+    return activity.alert_on_velocity(trial.stream(), trial.output, trial.run).result()
 
 
 def stream_card_testing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute intervals in which a terminal tried tiny amounts on four cards or more."""
     trial = Trial(spark, data_dir)
-    return activity.alert_on_card_testing(trial.stream_by_clock(), trial.output, trial.run).result()
+    return activity.alert_on_card_testing(trial.stream(), trial.output, trial.run).result()
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

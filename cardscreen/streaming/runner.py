@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardscreen.session import temporary_settings
+from cardscreen.sources.messages import awaits_numbers, number_by_arrival
 from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.scratch import scratch_path
+from cardscreen.store.scratch import cached, scratch_path
 
 BatchHandler = Callable[[DataFrame, str], object]
 """Takes a micro-batch and its name."""
@@ -19,8 +21,8 @@ BatchHandler = Callable[[DataFrame, str], object]
 BatchWriter = Callable[[DataFrame, str], bool]
 """Takes a micro-batch and its name, and returns False if it had been written before."""
 
-# Unless the session says otherwise, state is kept off the heap, where a day's messages fit. Results are emitted
-# as they change, so a batch without data would have nothing to do.
+# Unless the session says otherwise, state is kept off the heap. Results are emitted as they change, so a
+# batch without data would have nothing to do.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,6 +31,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _STARTING = Lock()
+_SEQS_PER_BATCH = 1 << 36
+_DRILL = "stopped on purpose for a restart drill"
 
 
 @dataclass(frozen=True)
@@ -75,17 +79,22 @@ class StreamRun:
                 return writer.start()
 
     def write_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
-        """Start a query that makes one named write of each micro-batch, such as ``Table.append``.
+        """Start a query that makes one named write of each micro-batch, such as ``Log.append``.
 
         Batch numbers start again with a new checkpoint, so a batch's name also holds the id that the checkpoint
         gives the query. An error stops the query, and the batch comes again on restart under the same name.
+        Messages from Kafka get their numeric ``seq`` here, which rises from batch to batch.
         """
         spark = stream.sparkSession
 
         def process(batch: DataFrame, number: int) -> None:
             # A query runs in a copy of the session. Moved back, the batch reuses compiled code and Python workers.
             rows = spark.range(0).select().limit(0).unionByName(batch, allowMissingColumns=True)
-            if not write(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"):
+            name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+            if awaits_numbers(rows):
+                with cached(rows):
+                    write(number_by_arrival(rows, number * _SEQS_PER_BATCH), name)
+            elif not write(rows, name):
                 # Stateful steps commit only when their batch is computed.
                 rows.write.save(format="noop", mode="append")
 
@@ -100,11 +109,25 @@ class StreamRun:
         """Like ``write_each_batch``, for a job that reads each micro-batch several times. It is computed once."""
 
         def write(batch: DataFrame, name: str) -> bool:
-            try:
-                batch.persist().count()
+            with cached(batch):
                 handle(batch, name)
-            finally:
-                batch.unpersist()
             return True
 
         return self.write_each_batch(stream, write)
+
+
+def restart_drill(start: Callable[[Sequence[BatchHandler]], StreamingQuery]) -> StreamingQuery:
+    """Fail at the worst moment, after the first batch is stored but before it is acknowledged, and resume.
+
+    ``start`` starts the query, with further steps to run on each batch once that is stored.
+    """
+
+    def fail(batch: DataFrame, name: str) -> None:
+        raise RuntimeError(_DRILL)
+
+    try:
+        start([fail]).awaitTermination()
+    except StreamingQueryException as error:
+        if _DRILL not in str(error):
+            raise
+    return start([])

@@ -8,19 +8,15 @@ tasks, other jobs can read and seed the positions, and every micro-batch sees th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardscreen.plans.screening import Screener, VerdictWriter, write_verdicts
+from cardscreen.plans.screening import Screener, VerdictWriter
 from cardscreen.sources.messages import decode_transactions
-from cardscreen.store.table import Table
-from cardscreen.streaming.runner import StreamRun
-
-_DRILL = "stopped on purpose for a restart drill"
+from cardscreen.store.table import Log
+from cardscreen.streaming.runner import StreamRun, restart_drill
 
 
 def score_stream(
@@ -28,7 +24,7 @@ def score_stream(
     screener: Screener,
     run: StreamRun,
     status_only: bool = False,
-    raw_copy: Table | None = None,
+    raw_copy: Log | None = None,
     monitors: Sequence[VerdictWriter] = (),
 ) -> StreamingQuery:
     """Start screening raw messages.
@@ -37,32 +33,22 @@ def score_stream(
     genuine one is stored in ``card_transactions``: whole, or with ``status_only`` just its status. Without a
     second read of the topic, ``raw_copy`` receives the undecoded messages and ``monitors`` each batch's verdicts.
     """
-    store_verdicts = partial(write_verdicts, screener.store.card_transactions, status_only=status_only)
 
     def handle(batch: DataFrame, name: str) -> None:
         if raw_copy:
             raw_copy.append(raw_text(batch), name)
-        screener.judge(batch.drop("payload"), name, writers=[store_verdicts, *monitors])
+        screener.screen(batch, name, status_only, monitors)
 
     decoded = decode_transactions(raw)
     return run.for_each_batch(decoded if raw_copy else decoded.drop("payload"), handle)
 
 
 def rehearse_restart(raw: DataFrame, screener: Screener, run: StreamRun) -> StreamingQuery:
-    """A drill: fail at the worst moment, after the first batch is stored but before it is acknowledged, and resume."""
-
-    def fail(verdicts: DataFrame, name: str) -> None:
-        raise RuntimeError(_DRILL)
-
-    try:
-        score_stream(raw, screener, run, monitors=[fail]).awaitTermination()
-    except StreamingQueryException as error:
-        if _DRILL not in str(error):
-            raise
-    return score_stream(raw, screener, run)
+    """``score_stream`` in a ``restart_drill``."""
+    return restart_drill(lambda last_steps: score_stream(raw, screener, run, monitors=last_steps))
 
 
-def tap_raw_stream(raw: DataFrame, run: StreamRun, target: Table | None = None) -> StreamingQuery:
+def tap_raw_stream(raw: DataFrame, run: StreamRun, target: Log | None = None) -> StreamingQuery:
     """Start copying undecoded messages to ``target``, or without one to the console."""
     if target is None:
         return run.start(raw_text(raw), lambda writer: writer.format("console").option("truncate", False))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from cardscreen.functions.values import finite, present
 from cardscreen.learning.scorecard import add_signals, fraud_probability
 from cardscreen.operators.bloom import BloomTable
+from cardscreen.operators.joins import narrowed
 from cardscreen.operators.travel import geocode
 from cardscreen.sources.messages import decode_transactions
 from cardscreen.store.folder import Folder
+from cardscreen.store.scratch import materialize
 from cardscreen.store.table import Table
 from cardscreen.streaming.runner import StreamJob, StreamRun
 
@@ -52,26 +54,30 @@ def heavy_keys(summary: DataFrame, min_share: float = 0.0005) -> DataFrame:
 
 def check_first_visits(raw: DataFrame, known_visits: Table, output: Folder, run: StreamRun) -> StreamJob:
     """Start marking whether each card was ``seen_before`` at its terminal, from a stored ``BloomTable`` alone."""
-    known, checked = BloomTable.read(known_visits, VISIT_KEY), output.table("checked_visits")
+    known, checked = BloomTable.read(known_visits, VISIT_KEY), output.log("checked_visits")
     visits = decode_transactions(raw).select("seq", *VISIT_KEY).where(present(*VISIT_KEY))
-    query = run.write_each_batch(visits, lambda batch, name: checked.append(known.probe(batch, "seen_before"), name))
+    query = run.for_each_batch(visits, lambda batch, name: checked.append(known.probe(batch, "seen_before"), name))
     return StreamJob(query, checked.read)
 
 
 def score_with_scorecard(
     raw: DataFrame, scorecard: DataFrame, backgrounds: DataFrame, directory: DataFrame, output: Folder, run: StreamRun
 ) -> StreamJob:
-    """Start scoring messages by the saved scorecard. Those without a card, an amount or a time are set aside."""
+    """Start scoring messages by the saved scorecard. Those without a card, an amount or a time are set aside.
+
+    The cards' backgrounds and the directory are computed once, as they stand at the start.
+    """
+    backgrounds, directory = materialize(backgrounds), materialize(directory)
     chance, scores = fraud_probability(scorecard), output.sifted("model_scores", raw="payload")
     unusable = F.col("card_id").isNull() | finite("amount").isNull() | F.col("txn_ts").isNull()
 
     def write(batch: DataFrame, name: str) -> bool:
-        signalled = add_signals(geocode(batch, directory), backgrounds)
+        signalled = add_signals(geocode(batch, directory), narrowed(backgrounds, batch, "card_id"))
         scored = signalled.select(*batch.columns, F.when(~unusable, chance).alias("fraud_probability"))
         return scores.append(scored, unusable, name)
 
     txns = decode_transactions(raw).select("seq", "card_id", "amount", "postcode", "txn_ts", "payload")
-    query = run.write_each_batch(txns.withColumn("payload", F.when(unusable, F.col("payload"))), write)
+    query = run.for_each_batch(txns.withColumn("payload", F.when(unusable, F.col("payload"))), write)
     return StreamJob(query, scores.accepted)
 
 

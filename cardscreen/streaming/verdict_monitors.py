@@ -10,6 +10,7 @@ from cardscreen.functions.values import REJECTED, cents, finite, is_fraud, prese
 from cardscreen.operators.rules import verdict
 from cardscreen.operators.timeline import Timeline, last_known, next_row, previous_row, running_sum
 from cardscreen.store.folder import Folder
+from cardscreen.store.scratch import cached
 
 _ALERT = ("seq", "card_id", "alert_no", "first_seq", "arrived_at", "reason")
 _STREAK = {"card_id": "BIGINT", "streak": "BIGINT", "first_seq": "BIGINT", "alert_no": "BIGINT"}
@@ -22,7 +23,7 @@ class StreakAlerts:
     """
 
     def __init__(self, output: Folder, length: int = 3):
-        self.alerts = output.table("streak_alerts")
+        self.alerts = output.log("streak_alerts")
         self._streaks = output.keyed("open_streaks", "card_id")
         self._streaks.create(_STREAK)
         self._length = length
@@ -31,12 +32,9 @@ class StreakAlerts:
         """Take in a batch. The runs are stored last, so a batch that comes again starts from the same ones."""
         judged = verdicts.where(F.col("outcome") != REJECTED)
         counted = _count_streaks(judged, self._streaks.read(only=judged.select("card_id")), self._length)
-        notable = counted.where("alert OR latest").persist()
-        try:
+        with cached(counted.where("alert OR latest")) as notable:
             self.alerts.append(notable.where("alert").select(*_ALERT).hint("rebalance"), name)
             self._streaks.upsert_rows(notable.where("latest").select(*_STREAK).hint("rebalance"), name=name)
-        finally:
-            notable.unpersist()
 
 
 class HourlyVerdicts:

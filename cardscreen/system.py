@@ -26,6 +26,7 @@ class Sources:
     members: RelationalSource
     expected_history_rows: int | None = None
     multiline: bool = False
+    postcode_line_end: str | None = None
 
 
 def run_system(
@@ -40,5 +41,5 @@ def run_system(
         store.ensure_tables()
         ingest(store, sources.history_csv, sources.members, sources.expected_history_rows, sources.multiline)
         build_lookup(store)
-        load_postcodes(store, sources.postcode_csv, sources.multiline)
+        load_postcodes(store, sources.postcode_csv, sources.multiline, sources.postcode_line_end)
     return score_stream(raw, Screener(store, store.postcode_directory.read(), rules), run)

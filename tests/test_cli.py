@@ -7,7 +7,7 @@ from cardscreen.cli import main
 from cardscreen.expected import expected_sql
 from cardscreen.store.card_store import CardStore
 from tests import edge_cases
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 @pytest.fixture
@@ -64,6 +64,43 @@ def test_streaming_commands_keep_their_tables(spark, tmp_path, run):
     assert_rows(store.card_transactions.read().where("card_id = 77").select("amount"), [(5.5,)])
 
 
+def test_profiles_are_refreshed_patched_seeded_and_compacted_in_a_real_store(spark, tmp_path, run):
+    def store_as(name: str, schema: str, row: tuple) -> None:
+        frame(spark, schema, [row]).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    lookup = CardStore(spark, str(tmp_path / "store")).card_lookup
+    store_as("later", "seq BIGINT, member_id BIGINT, score INT, ucl DOUBLE", (1, 1, 777, 5.0))
+    store_as("writes", "seq BIGINT, card_id BIGINT, written ARRAY<STRING>, ucl DOUBLE", (1, 1, ["ucl"], 9.0))
+    purchase = (1, 1, 1, 1.0, "10001", 1, "02-01-2024 10:00:00", "GENUINE")
+    store_as("txn_history", schemas.ddl(schemas.EXTRACTS["txn_history"]), purchase)
+    run("create-tables --store @/store")
+    run("refresh-lookup --store @/store --export @ --member-table card_member --score-table member_score")
+    run("seed-positions --store @/store --data @")
+    run("refresh-lookup --store @/store --export @ --score-table later --order seq")
+    assert_rows(lookup.fetch([1]), [(1, True, 777, 5.0, "10001", "02-01-2024 10:00:00")])
+    run("patch-lookup --store @/store --writes @/writes.parquet --name monday")
+    run("compact --store @/store card_lookup")
+    assert_rows(lookup.fetch([1]), [(1, True, 777, 9.0, "10001", "02-01-2024 10:00:00")])
+
+
+@pytest.mark.parametrize("command", ["merge-partitions --partitions 2 --screen --drain z", "screen-live --writes @/w"])
+def test_the_other_ways_of_screening_give_the_same_verdicts(spark, tmp_path, run, command):
+    store = CardStore(spark, str(tmp_path / "store"))
+    store.card_lookup.upsert_rows(edge_cases.profiles(spark))
+    store.postcode_directory.replace(edge_cases.directory(spark))
+    columns = ["int(seq % 2) AS topic_partition", "seq DIV 2 AS partition_offset", "timestamp(seq) AS arrived_at"]
+    edge_cases.messages(spark).selectExpr("seq", "payload", *columns).write.parquet(str(tmp_path / "topic"))
+    (tmp_path / "w").mkdir()
+    run(f"{command} --store @/store --format parquet --option path=@/topic --checkpoint @/progress")
+    assert_rows(store.audit_log.read().select("seq", "outcome", "reason"), edge_cases.VERDICTS)
+
+
+def test_a_report_gives_the_same_rows_from_the_stored_archive_alone(spark, odd_folder, tmp_path, run):
+    run(f"archive-history --data {odd_folder} --output @/kept")
+    run("query double_charges --data @/nothing --archive @/kept/history_archive --output @/charges")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "charges")), expected_sql("double_charges"), odd_folder)
+
+
 def test_a_query_writes_its_result(spark, odd_folder, tmp_path):
     main(["query", "audit_lookup_drift", "--data", odd_folder, "--output", str(tmp_path / "drift")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "drift")), expected_sql("audit_lookup_drift"), odd_folder)

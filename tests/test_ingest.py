@@ -32,7 +32,7 @@ def test_the_last_row_in_the_file_wins_and_every_row_is_accounted_for(spark, tmp
     assert reports == [ingest.LoadReport(rows_read=4, rows_without_key=2, rows_overwritten=1)] * 2
     assert len(caplog.records) == 1 and "expected 5" in caplog.text
     assert_rows(store.card_transactions.read(), [(1, None, 20.0, None, 7, "01-01-2024 10:00:00", None)])
-    assert_rows(store.rows_without_card.read().select("member_id", "copies"), [(5, 2)] * 2)
+    assert_rows(store.rows_without_card.read().select("member_id", "copies"), [(5, 2)])
 
 
 def test_the_postcode_file_keeps_zeros_and_its_first_line_wins(spark, tmp_path):
@@ -41,6 +41,21 @@ def test_the_postcode_file_keeps_zeros_and_its_first_line_wins(spark, tmp_path):
     assert_rows(directory, [("01001", 1.5, 2.5, "A, B", None, True), ("00002", None, None, "C", "D", False)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("town", ["A\rB", "A\r\nB"])
+def test_a_line_break_in_the_first_postcode_row_is_kept_and_loses_no_row(spark, tmp_path, line_end, town):
+    (tmp_path / "postcodes.csv").write_bytes(line_end.join([f'1,1,1,"{town}",X', "2,2,2,C,Y", ""]).encode())
+    directory = ingest.load_postcodes(CardStore.temporary(spark), str(tmp_path), multiline=True, line_end=line_end)
+    assert_rows(directory.select("postcode", "town", "area"), [("00001", town, "X"), ("00002", "C", "Y")])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_plain_postcode_file_may_end_its_lines_in_carriage_returns(spark, tmp_path, multiline):
+    (tmp_path / "postcodes.csv").write_bytes(b"1,1,1,A,X\r\n2,2,2,C,Y\r\n")
+    directory = ingest.load_postcodes(CardStore.temporary(spark), str(tmp_path), multiline)
+    assert_rows(directory.select("postcode", "area"), [("00001", "X"), ("00002", "Y")])
+
+
 def test_the_register_and_its_changes_come_over_jdbc_verbatim(spark, odd_folder, database):
     for table in ("card_member", "member_updates"):
         Dataset(spark, odd_folder).table(table).write.jdbc(database.url, table)

@@ -8,14 +8,13 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardscreen import schemas
 from cardscreen.plans.deliveries import parse_lines
 from cardscreen.session import temporary_settings
 from cardscreen.sources import csv_files
 from cardscreen.sources.messages import decode_transactions, from_kafka_records
-from cardscreen.sources.replay import arrival_lag_seconds, replay
+from cardscreen.sources.replay import replay
 from cardscreen.streaming.runner import StreamRun
 from tests.support import assert_rows, frame
 
@@ -80,12 +79,14 @@ def test_decoding_agrees_with_a_strict_json_parser(spark):
     assert_rows(decode_transactions(raw).drop("txn_ts"), expected)
 
 
-def test_kafka_records_get_a_seq_that_is_unique_and_follows_offsets(spark):
-    rows = [(b"{}", partition, offset, NOON) for partition in (0, 1, 999) for offset in (0, 1, 10**12)]
-    raw = from_kafka_records(frame(spark, "value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP", rows))
-    assert schemas.ddl(dict(raw.dtypes)) == schemas.ddl(schemas.RAW_MESSAGE).lower()
-    seqs = [row.seq for row in raw.collect()]
-    assert len(set(seqs)) == 9 and all(seqs[at : at + 3] == sorted(seqs[at : at + 3]) for at in (0, 3, 6))
+def test_kafka_records_follow_the_brokers_time_but_never_against_their_offsets(spark):
+    in_order = [(1, 10**12, 0), (0, 0, 1), (0, 1, 5), (0, 2, 2), (1, 10**12 + 1, 5), (999, 0, 5), (0, 3, 6)]
+    rows = [(b"{}", partition, offset, NOON + timedelta(seconds=second)) for partition, offset, second in in_order]
+    records = frame(spark, "value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP", rows[::-1])
+    raw = from_kafka_records(records)
+    assert schemas.ddl(dict(raw.drop("partition_offset").dtypes)) == schemas.ddl(schemas.RAW_MESSAGE).lower()
+    expected = [(seq, partition, offset) for seq, (partition, offset, _) in enumerate(in_order)]
+    assert_rows(raw.select("seq", "topic_partition", "partition_offset"), expected)
 
 
 def test_a_replay_delivers_every_row_once_in_consecutive_batches(harsh):
@@ -96,11 +97,3 @@ def test_a_replay_delivers_every_row_once_in_consecutive_batches(harsh):
     query.awaitTermination()
     assert len(batches) == 3
     assert [row.seq for batch in batches for row in batch] == sorted(seqs)
-
-
-def test_arrival_lag_covers_the_furthest_step_back(spark):
-    minutes = [0, 30, 600, 45, 700, 650]
-    rows = [(seq, NOON + timedelta(minutes=minute)) for seq, minute in enumerate(minutes)]
-    messages = frame(spark, "seq INT, arrived_at TIMESTAMP", rows)
-    assert 555 * 60 <= arrival_lag_seconds(messages) <= 555 * 60 + 7200
-    assert arrival_lag_seconds(messages.where(F.col("seq") < 3)) == 3600

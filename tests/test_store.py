@@ -1,26 +1,39 @@
 from __future__ import annotations
 
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cardscreen import schemas
 from cardscreen.store import scratch
 from cardscreen.store.card_store import KEYED_TABLES, CardStore
+from cardscreen.store.folder import Folder
 from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.table import SiftedTable, Table
+from cardscreen.store.table import Log, SiftedTable, Table
 from tests import edge_cases
 from tests.support import assert_rows, frame
 
 ROW = "key INT, a STRING, b INT"
 
 
-def test_a_named_write_happens_once_also_from_another_process(spark, tmp_path):
+@pytest.mark.parametrize("kind", [Table, Log])
+def test_a_named_write_happens_once_also_from_another_process(spark, tmp_path, kind):
     path = str(tmp_path / "odd, [name] {x}*")
-    assert Table(spark, path).append(spark.range(2), "batch-1")
-    assert not Table(spark, path).append(spark.range(9), "batch-1")
-    assert Table(spark, path).append(spark.range(1), "batch-11")
-    assert_rows(Table(spark, path).read(), [(0,), (1,), (0,)])
-    assert_rows(Table(spark, path).read("batch-11"), [(0,)])
+    assert kind(spark, path).append(spark.range(2), "batch-1")
+    assert not kind(spark, path).append(spark.range(9), "batch-1")
+    assert kind(spark, path).append(spark.range(1), "batch-11")
+    assert_rows(kind(spark, path).read(), [(0,), (1,), (0,)])
+
+
+def test_a_log_reads_back_one_write_without_its_failed_attempt(spark, tmp_path):
+    log = Log(spark, str(tmp_path))
+    log.append(spark.range(2), "batch-1")
+    with pytest.raises(Exception, match="made-up failure"):
+        log.append(spark.range(1).where(F.assert_true(F.col("id") < 0, "made-up failure").isNull()), "batch-11")
+    assert log.append(spark.range(1), "batch-11")
+    assert_rows(Log(spark, str(tmp_path)).read("batch-11"), [(0,)])
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -83,6 +96,71 @@ def test_compaction_bounds_reads_and_still_refuses_old_replays(spark, tmp_path):
     assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) <= 2
 
 
+def test_writes_that_overlap_a_compaction_survive_it(spark, tmp_path, monkeypatch):
+    table, other, write = KeyedTable(spark, str(tmp_path), "key"), KeyedTable(spark, str(tmp_path), "key"), Table._write
+    table.upsert_rows(frame(spark, ROW, [(1, "first", 100)]))
+
+    def before_the_next_write(action):
+        def interrupted(*arguments):
+            monkeypatch.undo()
+            action()
+            write(*arguments)
+
+        monkeypatch.setattr(Table, "_write", interrupted)
+
+    before_the_next_write(lambda: other.upsert_columns(frame(spark, ROW, [(1, None, 5)]), ["b"]))
+    table.compact()
+    assert_rows(table.read(), [(1, "first", 5)])
+
+    before_the_next_write(lambda: (table.upsert_rows(frame(spark, ROW, [(2, "new", 2)])), table.compact()))
+    other.upsert_columns(frame(spark, ROW, [(1, "slow", None)]), ["a"])
+    assert_rows(table.read(), [(1, "slow", 5), (2, "new", 2)])
+
+
+def test_many_small_upserts_leave_a_large_base_alone_and_a_bounded_folder(spark, tmp_path):
+    base = spark.range(20_000).selectExpr("int(id) AS key", "sha1(string(id)) AS a", "0 AS b")
+    table = KeyedTable(spark, str(tmp_path), "key", compact_after=6)
+    table.upsert_rows(base, name="load")
+    KeyedTable(spark, str(tmp_path), "key").upsert_rows(frame(spark, ROW, [(-1, "other", 0)]), name="foreign")
+    for number in range(1, 61):
+        table.upsert_columns(frame(spark, ROW, [(number % 2, None, number)]), ["b"], name=f"write-{number}")
+        assert len(list(tmp_path.glob("part=*"))) <= 22
+
+    reopened = KeyedTable(spark, str(tmp_path), "key")
+    assert not list(tmp_path.glob("part=*+write-1")) and list(tmp_path.glob("part=*+foreign"))
+    assert not reopened.upsert_columns(frame(spark, ROW, [(1, None, 1)]), ["b"], name="write-1")
+    assert any("+load/" in path for path in reopened.read().inputFiles())
+    expected = [(-1, 5, 0), (0, 40, 60), (1, 40, 59), (2, 40, 0)]
+    assert_rows(reopened.read().where("key < 3").select("key", F.length("a"), "b"), expected)
+
+
+def test_fetching_a_key_can_skip_all_but_one_file_of_a_compacted_table(spark, tmp_path, capsys):
+    session, first = spark.newSession(), 2**60
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = KeyedTable(session, str(tmp_path), "id")
+    table.upsert_rows(session.range(first, first + 900).withColumn("b", F.lit(None).cast("int")).repartition(3))
+    assert len(table.compact()) == 1
+    table.upsert_columns(frame(session, "id BIGINT, b INT", [(first + 1, 7)]), ["b"])
+    expected = [(first, True, None), (first + 1, True, 7), (-1, False, None)]
+    assert_rows(table.fetch([first, first + 1, first, -1]), expected)
+    assert_rows(table.fetch([]), [])
+
+    table.fetch([first + 5]).explain()
+    assert f"EqualTo(id,{first + 5})" in capsys.readouterr().out
+    ranges = [pq.read_metadata(path).row_group(0).column(0).statistics for path in tmp_path.glob("*replace*/*.parquet")]
+    assert len(ranges) == 3 and sum(own.min <= first + 5 <= own.max for own in ranges) == 1
+
+
+def test_a_daily_table_opens_only_the_days_asked_for(spark, tmp_path):
+    table = Folder(spark, str(tmp_path)).daily("counts", {"at": "TIMESTAMP", "n": "BIGINT"}, "at", "at")
+    rows = frame(spark, "at TIMESTAMP, n BIGINT", [(datetime(1970, 1, day), 1) for day in (1, 3, 3)])
+    assert_rows(table.read(), [])
+    for name in ("first", "second", "second"):
+        table.accumulate(rows, table.days_of(rows), name, n=F.sum("n"))
+    assert_rows(table.read([1, 2]), [(datetime(1970, 1, 3), 4)])
+    assert all("/day=2/" in path for path in table.read([1, 2]).inputFiles())
+
+
 def test_creating_tables_twice_changes_nothing(spark):
     store = CardStore.temporary(spark, edge_cases.profiles(spark))
     assert sum(row.created for row in store.ensure_tables().collect()) == 3

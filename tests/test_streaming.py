@@ -22,7 +22,7 @@ from cardscreen.sources.replay import replay
 from cardscreen.store.card_store import CardStore
 from cardscreen.store.folder import Folder
 from cardscreen.store.keyed import KeyedTable
-from cardscreen.store.table import SiftedTable, Table
+from cardscreen.store.table import Log, SiftedTable, Table
 from cardscreen.streaming import activity, queries, summaries
 from cardscreen.streaming.history_files import merge_delivered_files
 from cardscreen.streaming.runner import StreamRun
@@ -66,7 +66,7 @@ def assert_adaptive_limits(spark, folder):
 
 
 def test_positions_survive_a_stop_and_the_raw_copy_reads_back(spark, topic, screener, tmp_path):
-    messages, copy = edge_cases.messages(spark), Table(spark, str(tmp_path / "copy"))
+    messages, copy = edge_cases.messages(spark), Log(spark, str(tmp_path / "copy"))
     for portion in ("seq <= 12", "seq > 12"):
         score_stream(topic.deliver(messages.where(portion)), screener, topic.run, raw_copy=copy).awaitTermination()
     store = screener.store
@@ -93,14 +93,17 @@ def test_a_new_limit_applies_to_the_next_batch_of_a_running_query(spark, topic,
 
 
 def test_jobs_stay_exact_when_they_fail_after_every_single_write(spark, odd_folder, monkeypatch):
-    write, start, failures = Table._write, StreamRun.start, []
+    start, failures = StreamRun.start, []
 
-    def write_and_fail(table, rows, kind, name, partition_by):
-        written = write(table, rows, kind, name, partition_by)
-        if written and name:
-            failures.append(name)
-            raise OSError("made-up outage")
-        return written
+    def failing(append: Callable) -> Callable:
+        def append_and_fail(table, rows, name=None, **options):
+            written = append(table, rows, name, **options)
+            if written and name:
+                failures.append(name)
+                raise OSError("made-up outage")
+            return written
+
+        return append_and_fail
 
     def restart_until_done(run, stream, sink):
         while True:
@@ -111,7 +114,8 @@ def test_jobs_stay_exact_when_they_fail_after_every_single_write(spark, odd_fold
             except StreamingQueryException as error:
                 assert "made-up outage" in str(error)
 
-    monkeypatch.setattr(Table, "_write", write_and_fail)
+    for kind in (Table, Log):
+        monkeypatch.setattr(kind, "append", failing(kind.append))
     monkeypatch.setattr(StreamRun, "start", restart_until_done)
 
     def check(query: Callable) -> Callable:
