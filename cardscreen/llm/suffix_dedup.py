@@ -272,9 +272,11 @@ def _judge_range(runs: pa.Table, anchoring: Anchoring) -> pa.Table:
     # The neighbours beyond the ends of the range are unknown, and may agree in full.
     between = np.r_[width, merged_lcp[merged_lcp < width][1:], width]
     agreed = np.maximum(between[:-1], between[1:])[rank[key]]
-    firsts = np.flatnonzero(~later & (agreed >= anchoring.anchor))
-    chosen, texts = anchoring.in_question(keys[key[firsts]], agreed[firsts])
-    return pa.concat_tables([_passages(places[later]), _passages(places[firsts[chosen]], texts)])
+    firsts, judged = np.flatnonzero(~later & (agreed >= anchoring.anchor)), [_passages(places[later])]
+    for some in np.array_split(firsts, shares(len(firsts), _WINDOWS_IN_CACHE)):
+        chosen, texts = anchoring.in_question(keys[key[some]], agreed[some])
+        judged.append(_passages(places[some[chosen]], texts))
+    return pa.concat_tables(judged)
 
 
 def _in_later_document(doc_ids: np.ndarray, group: np.ndarray) -> np.ndarray:
