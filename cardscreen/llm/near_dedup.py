@@ -3,12 +3,14 @@
 Documents that agree in a band of their signatures share a bucket, and any two of them are linked if their
 measured similarity reaches the threshold. A bucket can hold a third of the corpus, so its pairs are never listed:
 
-1. Every member is compared with the bucket's *pivot*, its lightest member. That settles groups of copies.
+1. Every member is compared with the bucket's *pivot*, the member whose buckets are the fullest. In a family of
+   edited copies that is the original, which settles most of the family.
 2. Where other members are still in different classes, a bound rules out those that share too few shingles with
    other classes to reach the threshold. That settles buckets that only a common passage holds together.
-3. What is left is compared exhaustively, in tiles of bounded size that emit only links between classes.
+3. What is left around each pivot is compared exhaustively, in tiles of bounded size that emit only links between
+   classes. This step alone is quadratic, in the distinct texts of a family that just miss the threshold.
 
-No step caps a bucket, so the classes are those that comparing all pairs in all buckets would give.
+No step caps a bucket, so no link is lost that comparing all pairs in all buckets would find.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscreen.llm.arrays import (
@@ -45,7 +47,9 @@ Weights = TypeVar("Weights", np.ndarray, Column)
 
 _LINKS = "a BIGINT, b BIGINT"
 _PORTION_BYTES = 1 << 20
-_BLOCK_BYTES_PER_SHINGLE = 64
+_BLOCK_BYTES_PER_SHINGLE = 8
+_WEIGHT_OF_A_ROW = 64
+_COMMON_ONE_IN = 32
 _ROUNDING = 1e-12
 
 
@@ -106,17 +110,14 @@ class Similarity:
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Enough links to connect all similar documents of a tile, and no more than it has documents."""
         units = self.shingles(tile["text"]).units()
-        kind = pa.array(units.elements).dictionary_encode().indices.to_numpy()
         ids, classes, weights = tile["doc_id"].to_numpy(), tile["class_id"].to_numpy().copy(), np.diff(units.offsets)
         links = []
-        for doc in np.flatnonzero(~tile["in_majority"].to_numpy()):
-            has = np.zeros(len(kind), bool)
-            has[kind[units.offsets[doc] : units.offsets[doc + 1]]] = True
-            shared = np.add.reduceat(has[kind], units.offsets[:-1], dtype=np.int64)
+        for doc, shared in _overlaps(units, np.flatnonzero(tile["probes"].to_numpy())):
             similar = np.flatnonzero(self.reached(shared, weights + weights[doc]) & (classes != classes[doc]))
-            joined, first = np.unique(classes[similar], return_index=True)
-            links += [(ids[doc], other) for other in ids[similar[first]]]
-            classes[np.isin(classes, joined)] = classes[doc]
+            if len(similar):
+                joined, first = np.unique(classes[similar], return_index=True)
+                links += [(ids[doc], other) for other in ids[similar[first]]]
+                classes[np.isin(classes, joined)] = classes[doc]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
@@ -132,9 +133,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     corpus = document_texts(docs)
     with workspace(docs.sparkSession) as work:
         signed = work.store(corpus.mapInArrow(similarity.sign, "doc_id BIGINT, weight BIGINT, buckets ARRAY<BIGINT>"))
-        members = work.store(_shared_buckets(signed))
-        texts = work.store(corpus.join(members.select("doc_id").distinct(), "doc_id", "semi"))
-        members = members.where("doc_id != pivot")
+        sharing = work.store(_shared_buckets(signed))
+        texts = work.store(corpus.join(sharing.select("doc_id").distinct(), "doc_id", "semi"))
+        members = work.store(_with_pivots(sharing))
 
         classes = connected_components(_links_to_pivots(members, texts, similarity))
         contenders = _contenders(_with_class(members, classes), texts, similarity, work)
@@ -154,15 +155,23 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The members of buckets with more than one, each with the bucket's ``pivot`` and its ``pivot_weight``."""
+    """The members of buckets with more than one, each with the bucket's ``size``."""
     members = signed.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
-    lightest = F.min(F.struct(F.col("weight").alias("pivot_weight"), F.col("doc_id").alias("pivot")))
-    buckets = members.groupBy("bucket").agg(lightest.alias("lightest"), F.count("*").alias("size"))
-    return lookup(members, buckets.where("size > 1").select("bucket", "lightest.*"), "bucket", how="inner")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return lookup(members, sizes.where("size > 1"), "bucket", how="inner")
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """The members other than pivots, each with its bucket's ``pivot``, ``pivot_weight`` and ``least_weight``."""
+    supported = members.withColumn("support", F.sum("size").over(Window.partitionBy("doc_id")))
+    claim = F.struct(-F.col("support"), F.col("weight").alias("pivot_weight"), F.col("doc_id").alias("pivot"))
+    buckets = supported.groupBy("bucket").agg(F.min(claim).alias("best"), F.min("weight").alias("least_weight"))
+    pivots = buckets.select("bucket", "best.pivot", "best.pivot_weight", "least_weight")
+    return lookup(members, pivots, "bucket", how="inner").where("doc_id != pivot")
 
 
 def _links_to_pivots(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    close_in_weight = similarity.reached(F.col("pivot_weight"), F.col("pivot_weight") + F.col("weight"))
+    close_in_weight = similarity.reached(F.least("pivot_weight", "weight"), F.col("pivot_weight") + F.col("weight"))
     pairs = members.where(close_in_weight).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     both = lookup(lookup(pairs, texts.toDF("b", "other_text"), "b"), texts.toDF("a", "text"), "a")
     return both.mapInArrow(similarity.confirm, _LINKS)
@@ -180,28 +189,31 @@ def _where_classes_meet(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _contenders(members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """The members that might be similar to a member of another class in their bucket.
+    """The members that might be similar to a member of another class in their bucket; of copies in a class, one.
 
     A document shares with such a partner at most the units that occur in other classes at all, and the partner
-    weighs at least as much as those units, and as the pivot.
+    weighs at least as much as those units, and as the bucket's lightest member.
     """
     unsettled = work.store(_where_classes_meet(members, "bucket"))
-    involved = texts.join(unsettled.select("doc_id", "class_id").distinct(), "doc_id")
-    listed = work.store(involved.mapInArrow(similarity.list_units, "doc_id LONG, class_id LONG, units ARRAY<LONG>"))
+    copies = texts.join(unsettled.select("doc_id", "class_id").distinct(), "doc_id").groupBy("text", "class_id")
+    involved = copies.agg(F.min("doc_id").alias("doc_id"))
+    listed = work.store(involved.mapInArrow(similarity.list_units, "class_id LONG, doc_id LONG, units ARRAY<LONG>"))
     units = listed.select("doc_id", "class_id", F.explode("units").alias("unit"))
     bounds = _where_classes_meet(units, "unit").groupBy("doc_id").agg(F.count("*").alias("shared"))
-    hopeful = similarity.reached(F.col("shared"), F.col("weight") + F.greatest("shared", "pivot_weight"))
-    return work.store(unsettled.join(bounds, "doc_id").where(hopeful).select("bucket", "doc_id", "class_id", "weight"))
+    hopeful = similarity.reached(F.col("shared"), F.col("weight") + F.greatest("shared", "least_weight"))
+    contenders = unsettled.join(bounds, "doc_id").where(hopeful)
+    return work.store(contenders.select("pivot", "doc_id", "class_id", "weight").distinct())
 
 
 def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal each bucket into slabs, and compare slabs two at a time.
+    """Deal the members of each pivot's buckets into slabs, and compare slabs two at a time.
 
-    The bucket's heaviest class gets slabs of its own, which never meet each other.
+    Their heaviest class gets the last slabs to itself, and those never meet each other.
     """
     slab_weight = max(1, block_bytes(members.sparkSession) // _BLOCK_BYTES_PER_SHINGLE)
-    classes = members.groupBy("bucket", "class_id").agg(F.sum(F.least("weight", F.lit(slab_weight))).alias("load"))
-    buckets = classes.groupBy("bucket").agg(
+    load = F.least(F.col("weight") + _WEIGHT_OF_A_ROW, F.lit(slab_weight))
+    classes = members.groupBy("pivot", "class_id").agg(F.sum(load).alias("load"))
+    families = classes.groupBy("pivot").agg(
         F.max(F.struct("load", "class_id"))["class_id"].alias("majority"),
         F.ceil(F.max("load") / slab_weight).alias("majority_slabs"),
         F.ceil((F.sum("load") - F.max("load")) / slab_weight).alias("other_slabs"),
@@ -209,12 +221,35 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity
     in_majority, lot = F.col("class_id") == F.col("majority"), F.xxhash64("doc_id")
     slab = F.when(in_majority, F.col("other_slabs") + F.pmod(lot, "majority_slabs"))
     partners = F.col("other_slabs") + F.when(in_majority, 0).otherwise(F.col("majority_slabs"))
-    seats = lookup(members, buckets.where("other_slabs > 0"), "bucket", how="inner").select(
-        *("bucket", "doc_id", "class_id"),
-        in_majority.alias("in_majority"),
+    seats = lookup(members, families.where("other_slabs > 0"), "pivot", how="inner").join(texts, "doc_id")
+    dealt = seats.select(
+        *("pivot", "doc_id", "class_id", "text"),
         slab.otherwise(F.pmod(lot, "other_slabs")).alias("slab"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
     )
     corners = {"low": F.least("slab", "partner"), "high": F.greatest("slab", "partner")}
-    tiles = lookup(seats.withColumns(corners), texts, "doc_id").groupBy("bucket", *corners)
+    tiles = dealt.withColumns({**corners, "probes": F.col("slab") <= F.col("partner")}).groupBy("pivot", *corners)
     return tiles.applyInArrow(lambda tile: similarity.link_tile(tile), _LINKS)
+
+
+def _overlaps(sets: WeightedSets, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each chosen set with the number of elements that it has in common with every set.
+
+    Elements that many sets have are compared as bits, 64 at a time. The others are looked up in lists of holders.
+    """
+    count = len(sets.offsets) - 1
+    holder = np.repeat(np.arange(count), np.diff(sets.offsets))
+    kind = pa.array(sets.elements).dictionary_encode().indices.to_numpy()
+    n_holders = np.bincount(kind)
+    is_common = n_holders > 1 + count // _COMMON_ONE_IN
+
+    has = np.zeros((count, (is_common.sum() // 64 + 1) * 64), bool)
+    has[holder[is_common[kind]], (np.cumsum(is_common) - 1)[kind[is_common[kind]]]] = True
+    bits = np.ascontiguousarray(np.packbits(has, axis=1).view(np.uint64).T)
+    rare = np.flatnonzero(~is_common[kind])
+    holders, list_sizes = holder[rare[np.argsort(kind[rare])]], n_holders * ~is_common
+    list_starts = offsets_of(list_sizes)
+    for one in chosen:
+        own = kind[sets.offsets[one] : sets.offsets[one + 1]]
+        listed = np.bincount(holders[ranges(list_starts[own], list_sizes[own])], minlength=count)
+        yield one, listed + np.bitwise_count(bits & bits[:, one, None]).sum(axis=0, dtype=np.int64)

@@ -10,7 +10,16 @@ from cardscreen.llm import near_dedup
 from cardscreen.llm.dart_minhash import WeightedSets, signatures
 from cardscreen.llm.exact_dedup import HashIndex, find_exact_duplicates
 from cardscreen.llm.near_dedup import find_near_duplicates
-from tests.llm.corpora import documents, odd_corpus, prose, sha256, similar_classes, untidy_documents, words_of
+from tests.llm.corpora import (
+    documents,
+    odd_corpus,
+    prose,
+    reworded,
+    sha256,
+    similar_classes,
+    untidy_documents,
+    words_of,
+)
 from tests.support import assert_rows, records
 
 
@@ -68,6 +77,24 @@ def test_near_duplicate_classes_are_those_of_comparing_all_pairs(cramped):
     assert_rows(find_near_duplicates(untidy_documents(cramped, corpus)), class_rows(corpus))
 
 
+def test_links_that_no_pivot_sees_are_found_in_tiles(cramped, monkeypatch):
+    chance, tiled, links_in_tiles = random.Random(4), [], near_dedup._links_in_tiles
+    family = [prose(chance, 300)]
+    for _ in range(60):
+        family.append(reworded(chance, chance.choice(family[:12]), chance.randint(2, 7)))
+    corpus = dict(enumerate(family + family[:1] * 9))
+
+    def recorded(*arguments):
+        links = links_in_tiles(*arguments)
+        tiled.extend(links.collect())
+        return links
+
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", recorded)
+    few_wide_buckets = near_dedup.Similarity(bands=8, band_size=1)
+    assert_rows(find_near_duplicates(documents(cramped, corpus), few_wide_buckets), class_rows(corpus))
+    assert tiled
+
+
 def test_a_pair_right_on_the_threshold_is_linked_and_chains_are_followed(spark):
     words = prose(random.Random(1), 200).split()
     corpus = {n_shingles: " ".join(words[: n_shingles + 4]) for n_shingles in (50, 64, 80, 100, 126)}
