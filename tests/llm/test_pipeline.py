@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from cardscreen.expected import expected_sql
 from cardscreen.llm import queries
+from cardscreen.llm.__main__ import main
 from cardscreen.store.scratch import materialize
 from tests.llm import corpora
 from tests.llm.corpora import documents, odd_corpus, prose, reworded, untidy_documents
@@ -54,6 +55,13 @@ def test_an_empty_table_gives_an_empty_result(spark, tmp_path, query):
     assert not query(spark, str(tmp_path)).collect()
 
 
+def test_an_operator_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, {1: "the the the", 2: "the", 3: "the"}).write.parquet(f"{tmp_path}/documents")
+    main(["pack", f"{tmp_path}/documents", f"{tmp_path}/sequences", "--sequence-tokens", "4"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").select("doc_ids", "offsets")
+    assert_rows(sequences, [([1], [0]), ([2, 3], [0, 2])])
+
+
 def test_every_stage_takes_effect_while_executors_are_lost(spark, tmp_path, losses):
     chance = random.Random(5)
     clean, passage, own = prose(chance, 200), prose(chance, 60), prose(chance, 80)
