@@ -19,6 +19,8 @@ from cardscreen.store.card_store import CardStore
 from cardscreen.store.keyed import KeyedTable
 from cardscreen.store.table import Log
 
+_BROADCAST_CARDS = 4_000_000
+
 Scorer = Callable[[DataFrame, DataFrame, DataFrame, Rules], DataFrame]
 """Gives verdicts from transactions, profiles, the postcode directory and the rules, as ``score_batch`` does."""
 
@@ -55,7 +57,9 @@ class Screener:
         ``txns`` is read several times, so it should be stored or cached.
         """
         if not self.store.audit_log.has(name):
-            profiles = self.store.card_lookup.read(only=txns.select("card_id"))
+            # While the cards can be broadcast, the lookup is only scanned. Beyond that it is shuffled as well.
+            cards = txns.select("card_id")
+            profiles = self.store.card_lookup.read(F.broadcast(cards) if cards.count() <= _BROADCAST_CARDS else cards)
             write_audit_log(self.store.audit_log, scorer(txns, profiles, self.directory, self.rules), name)
         verdicts = self.store.audit_log.read(name)
         writes = [partial(advance_profiles, self.store.card_lookup), *writers]

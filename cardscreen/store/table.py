@@ -106,8 +106,8 @@ class Table(_Parts):
     A replacement is complete once it has a manifest, which names the parts that it covers and the older ones that
     it keeps. All other appends stay live, so one that another job finishes meanwhile is never lost.
 
-    An object removes the obsolete parts that it wrote itself, two replacements later, so that running readers can
-    finish. It leaves an empty file in the name of each named write, which is thus still refused.
+    An object removes the obsolete parts that it wrote itself, a few replacements later, so that running readers
+    can finish. It leaves an empty file in the name of each named write, which is thus still refused.
     """
 
     def __init__(self, spark: SparkSession, path: str):
