@@ -73,3 +73,5 @@ def encode_by_word(batches: Iterable[pa.RecordBatch], encode: Encode) -> Iterato
         # Frequent words are met early, so a full cache keeps its older half.
         while known.nbytes + known_ids.nbytes > _CACHE_BYTES:
             known, known_ids = known[: len(known) // 2], known_ids[: len(known) // 2]
+        # Every portion allocates a larger cache, and Arrow would hold on to all the outgrown ones.
+        pa.default_memory_pool().release_unused()
