@@ -139,6 +139,14 @@ def test_old_profile_writes_are_read_again_only_for_an_old_message(spark, tmp_pa
     assert limit_seen(3, 4) == 3 and days_read == {1, 3}
 
 
+def test_the_writes_of_one_hour_are_replayed_from_several_files(harsh):
+    rows = [(seq, hour(0), ["ucl"], 1, None, 1.0, None, None) for seq in range(300)]
+    writes, sizes = frame(harsh, schemas.ddl(schemas.EXTRACTS["lookup_writes"]), rows), []
+    stream = changing_limits.replay_with_writes(messages(harsh, (0, 1, 1)), writes)
+    StreamRun.temporary(harsh).for_each_batch(stream, lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    assert sum(sizes) == 301 and max(sizes) < 150
+
+
 def test_model_scoring_scans_no_member_table_in_a_batch(spark, monkeypatch):
     scanned, append = set(), SiftedTable.append
 
