@@ -20,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPANS_TYPE = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 BLOCK_BYTES_SETTING = "spark.cardscreen.llm.blockBytes"
 _DEFAULT_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES_PER_RECEIVER = 512
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
@@ -58,6 +59,19 @@ def shares(amount: float, share: float) -> int:
     return max(1, math.ceil(amount / share))
 
 
+def hop_spans(spark: SparkSession, destinations: int) -> list[int]:
+    """Plan an exchange in which every block has something for every destination.
+
+    A block cannot be cut into arbitrarily many pieces that are worth a row each. So very many destinations are
+    reached in several hops, each of which narrows them down by the same factor. The result is the number still
+    open at the start and after each hop: ``[100, 1]`` for a direct exchange, ``[100, 10, 1]`` for two hops. By
+    default one hop serves 32 GiB of text, and two serve 256 TiB.
+    """
+    hops = shares(math.log(destinations), math.log(max(2, block_bytes(spark) // _BLOCK_BYTES_PER_RECEIVER)))
+    factor = max(2, math.ceil(destinations ** (1 / hops)))
+    return [factor**left for left in range(hops, -1, -1)]
+
+
 @dataclass(frozen=True)
 class Block:
     """Whole documents in the memory of one task, in order of id, so that every pass sees them alike."""

@@ -5,6 +5,9 @@ shards, and all counters of an item lie in one shard. Each block sketches its ow
 part in sparse form: a 32-bit code, which names one counter in each row, and the count to add to them. The shard's
 task sums the parts, and answers each with one bit per code. An item therefore costs about four bytes of shuffle,
 and a very frequent item is sent once per block.
+
+With very many shards, parts would shrink to single items. They then go by way of relays, each of which merges the
+parts of many blocks and passes the sum on as a block does.
 """
 
 from __future__ import annotations
@@ -15,16 +18,19 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from cardscreen.llm.arrays import Texts, join_bytes, mix, offsets_of, ranges, run_offsets, split_bytes
-from cardscreen.llm.corpus import Block, Blocks, shares
+from cardscreen.llm.corpus import Block, Blocks, hop_spans, shares
 
 Items = TypeVar("Items")
 
 # With these, at most about one in 400 of the items that occur once is taken for repeated.
 _DEPTH = 4
 _COUNTERS_PER_CODE = 4
+_MAX_COUNT = 2
+_PARTS = "block BIGINT, sender BIGINT, codes BINARY, counts BINARY"
+_ANSWERS = "block BIGINT, sender BIGINT, repeated BINARY"
 
 
 def with_repeat_estimates(
@@ -37,35 +43,16 @@ def with_repeat_estimates(
     """Pass over the blocks twice, first to sketch their items and then to hand them to ``finish``.
 
     ``scan`` finds a block's items and their 64-bit hashes. ``finish`` also gets, for each item, whether its
-    estimated count exceeds one. Estimates are never too low, so no repeated item is missed.
+    estimated count exceeds one. That is so for every repeated item.
     """
-    addresses = np.uint64(shares(blocks.count, blocks_per_shard) << 32)
-
-    def sketch(rows: pa.Table) -> pa.Table:
-        entries, counts = np.unique(mix(scan(Block.of(rows))[1]) % addresses, return_counts=True)
-        shard = (entries >> np.uint64(32)).astype(np.int64)
-        parts = run_offsets(shard)
-        return pa.table(
-            {
-                "shard": shard[parts[:-1]],
-                "block": np.full(len(parts) - 1, rows["block"][0].as_py()),
-                "codes": split_bytes(entries.astype(np.uint32), parts),
-                "counts": split_bytes(np.minimum(counts, 255).astype(np.uint8), parts),
-            }
-        )
+    spans = hop_spans(blocks.docs.sparkSession, shares(blocks.count, blocks_per_shard))
 
-    def second_pass(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def read(rows: pa.Table) -> tuple[tuple[Block, Items], np.ndarray]:
         block = Block.of(rows)
         items, hashes = scan(block)
-        own = mix(hashes) % addresses
-        entries, _ = np.unique(own, return_counts=True)
-        _, bits = _bit_layout(np.diff(run_offsets(entries >> np.uint64(32))))
-        repeated = np.unpackbits(join_bytes(answers.sort_by("shard")["repeated"], np.uint8))[bits].view(bool)
-        return finish(block, items, pc.is_in(own, pa.array(entries[repeated])).to_numpy(zero_copy_only=False))
+        return (block, items), mix(hashes) % np.uint64(spans[0] << 32)
 
-    parts = blocks.grouped().applyInArrow(sketch, "shard BIGINT, block BIGINT, codes BINARY, counts BINARY")
-    answers = parts.groupBy("shard").applyInArrow(_merge_shard, "block BIGINT, shard BIGINT, repeated BINARY")
-    return blocks.grouped().cogroup(answers.groupBy("block")).applyInArrow(second_pass, schema)
+    return _ask(blocks.grouped(), read, lambda found, repeated: finish(*found, repeated), schema, spans, hop=1)
 
 
 def estimate_counts(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -78,12 +65,68 @@ def estimate_counts(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return estimates
 
 
+def _ask(
+    senders: GroupedData,
+    read: Callable[[pa.Table], tuple[Items, np.ndarray]],
+    finish: Callable[[Items, np.ndarray], pa.Table],
+    schema: str,
+    spans: list[int],
+    hop: int,
+) -> DataFrame:
+    """One hop there and back. ``read`` gives a group's addresses, each a shard followed by a code.
+
+    The leading digit of an address chooses the receiver, whose number also keeps all but one digit of the
+    sender's. So there are as many receivers at every hop, and after the last their numbers are those of shards.
+    """
+    is_last, digit_size = spans[hop] == 1, np.uint64(spans[hop] << 32)
+
+    def sketch(rows: pa.Table) -> pa.Table:
+        entries, counts = np.unique(read(rows)[1], return_counts=True)
+        digit, sender = (entries // digit_size).astype(np.int64), rows["block"][0].as_py()
+        parts = run_offsets(digit)
+        return pa.table(
+            {
+                "block": sender % spans[1] * spans[-2] + digit[parts[:-1]],
+                "sender": np.full(len(parts) - 1, sender),
+                "codes": split_bytes(entries.astype(np.uint32) if is_last else entries % digit_size, parts),
+                "counts": split_bytes(np.minimum(counts, _MAX_COUNT).astype(np.uint8), parts),
+            }
+        )
+
+    def second_pass(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        items, own = read(rows)
+        entries, _ = np.unique(own, return_counts=True)
+        _, bits = _bit_layout(np.diff(run_offsets(entries // digit_size)))
+        repeated = np.unpackbits(join_bytes(answers.sort_by("sender")["repeated"], np.uint8))[bits].view(bool)
+        return finish(items, pc.is_in(own, pa.array(entries[repeated])).to_numpy(zero_copy_only=False))
+
+    receivers = senders.applyInArrow(sketch, _PARTS).groupBy("block")
+    if is_last:
+        answers = receivers.applyInArrow(_merge_shard, _ANSWERS)
+    else:
+        answers = _ask(receivers, _read_relayed, _answer_relayed, _ANSWERS, spans, hop + 1)
+    return senders.cogroup(answers.groupBy("block")).applyInArrow(second_pass, schema)
+
+
 def _merge_shard(parts: pa.Table) -> pa.Table:
-    counts = Texts.of(parts["counts"])
-    offsets, bits = _bit_layout(np.diff(counts.offsets))
-    repeated = np.zeros(8 * offsets[-1], bool)
-    repeated[bits] = estimate_counts(join_bytes(parts["codes"], np.uint32), counts.data) > 1
-    return parts.select(["block", "shard"]).append_column("repeated", split_bytes(np.packbits(repeated), offsets))
+    estimates = estimate_counts(join_bytes(parts["codes"], np.uint32), join_bytes(parts["counts"], np.uint8))
+    return _answer(parts, estimates > 1)
+
+
+def _read_relayed(parts: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    return parts, np.repeat(join_bytes(parts["codes"], np.uint64), join_bytes(parts["counts"], np.uint8))
+
+
+def _answer_relayed(parts: pa.Table, repeated: np.ndarray) -> pa.Table:
+    return _answer(parts, repeated[offsets_of(join_bytes(parts["counts"], np.uint8))[:-1]])
+
+
+def _answer(parts: pa.Table, repeated: np.ndarray) -> pa.Table:
+    offsets, places = _bit_layout(np.diff(Texts.of(parts["counts"]).offsets))
+    bits = np.zeros(8 * offsets[-1], bool)
+    bits[places] = repeated
+    bitmaps = split_bytes(np.packbits(bits), offsets)
+    return pa.table({"block": parts["sender"], "sender": parts["block"], "repeated": bitmaps})
 
 
 def _bit_layout(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ fed in three steps, none of which can lose a match:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -37,7 +38,7 @@ from cardscreen.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from cardscreen.llm.corpus import SPANS_TYPE, Block, Blocks, Removal, block_bytes, shares, total
+from cardscreen.llm.corpus import SPANS_TYPE, Block, Blocks, Removal, block_bytes, hop_spans, shares, total
 from cardscreen.llm.count_min import with_repeat_estimates
 from cardscreen.llm.sorted_runs import as_keys, common_prefixes, front_code, front_decode, merge_runs
 from cardscreen.llm.workspace import workspace
@@ -179,26 +180,33 @@ def _sort_suffixes(passages: DataFrame, anchoring: Anchoring) -> DataFrame:
     sample = sampled.select(F.substring("text", F.col("col").cast("int"), anchoring.window)).toArrow()[0]
     splitters = np.sort(np.array(sample.to_pylist(), f"S{anchoring.key_bytes}"))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
-    sorter = _RangeSort(anchoring, splitters, shares(parts, _MAX_SPLITTERS), size)
-    runs = passages.mapInArrow(sorter.runs, _RUNS)
+    slices = shares(parts, _MAX_SPLITTERS)
+    sender, *relays = (
+        _RangeSort(anchoring, splitters, slices, span, size) for span in hop_spans(passages.sparkSession, parts)[1:]
+    )
+    runs = passages.mapInArrow(sender.runs, _RUNS)
+    for hop in relays:
+        runs = hop.relay(runs)
     return runs.groupBy("part").applyInArrow(lambda received: _judge_range(received, anchoring), _PASSAGES)
 
 
 @dataclass(frozen=True)
 class _RangeSort:
-    """The sending side of the sort.
+    """The sending side of one hop of the sort.
 
     The splitters are bounded in number. Where that leaves a range too large for one task, it is dealt into
-    ``slices`` by a hash of the anchor, which keeps together all keys that could match.
+    ``slices`` by a hash of the anchor, which keeps together all keys that could match. Before the last hop, a run
+    is cut only at every ``span`` parts, and each such group of parts has as many tasks, which share the senders.
     """
 
     anchoring: Anchoring
     splitters: np.ndarray
     slices: int
+    span: int
     block_bytes: int
 
     def runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sorted, front-coded runs of the passages' suffixes, one row for each part of the key range."""
+        """Sorted, front-coded runs of the passages' suffixes, one row for each receiver."""
         run_size = shares(self.block_bytes, _BLOCK_BYTES_PER_SUFFIX)
         for batch in portions(batches, self.block_bytes):
             texts = Texts.of(batch["text"])
@@ -207,20 +215,32 @@ class _RangeSort:
                 row = owners(texts.offsets, stretches[:, 0])
                 starts = batch["start"].to_numpy()[row] + stretches[:, 0] - texts.offsets[row]
                 places = np.c_[batch["doc_id"].to_numpy()[row], starts, stretches[:, 2] - stretches[:, 0]]
-                yield from self._sorted(self.anchoring.keys(texts.data, stretches), places)
+                keys = self.anchoring.keys(texts.data, stretches)
+                order = np.argsort(as_keys(keys))
+                yield from self._cut(keys[order], places[order], sender=zlib.crc32(places[0].tobytes()))
+
+    def relay(self, runs: DataFrame) -> DataFrame:
+        """Merge the runs that each task has received into one, and cut that more finely."""
+
+        def merge(received: pa.Table) -> pa.Table:
+            part = received["part"][0].as_py()
+            if part < 0:
+                return received
+            keys, key, rank, _ = _merge(received, self.anchoring.key_bytes)
+            order = np.argsort(rank)
+            return pa.Table.from_batches(self._cut(keys[key[order]], _places(received)[order], sender=part))
 
-    def _sorted(self, keys: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Repeats within the run are settled here, so a frequent key burdens no range.
+        return runs.groupBy("part").applyInArrow(merge, _RUNS)
 
-        They travel without their keys, to a negative part that is chosen by the run.
+    def _cut(self, keys: np.ndarray, places: np.ndarray, sender: int) -> Iterator[pa.RecordBatch]:
+        """Encode a sorted run. Repeats within it are settled here, so a frequent key burdens no range.
+
+        They travel on without their keys, in a negative part of the sender's own.
         """
-        settled_part = -1 - (places.sum() & 0xFFFFFFFF)
-        order = np.argsort(as_keys(keys))
-        keys, places = keys[order], places[order]
         later = _in_later_document(places[:, 0], np.cumsum(np.r_[0, as_keys(keys)[1:] != as_keys(keys)[:-1]]))
         if later.any():
             lcp = np.full(later.sum(), keys.shape[1], np.uint16)
-            yield _encode_runs(np.full(len(lcp), settled_part), keys[later], lcp, places[later])
+            yield _encode_runs(np.full(len(lcp), -1 - sender), keys[later], lcp, places[later])
 
         keys, places = keys[~later], places[~later]
         sizes = np.diff(np.searchsorted(as_keys(keys), self.splitters), prepend=0, append=len(keys))
@@ -229,8 +249,9 @@ class _RangeSort:
             width = self.anchoring.anchor
             hashes = Texts(keys[:, :width].ravel(), np.arange(len(keys) + 1) * width).hashes()
             part = part * self.slices + (hashes % np.uint64(self.slices)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            part, keys, places = part[order], keys[order], places[order]
+        part += sender % self.span - part % self.span
+        order = np.argsort(part, kind="stable")
+        part, keys, places = part[order], keys[order], places[order]
         lcp = np.r_[0, common_prefixes(keys[:-1], keys[1:]) * (part[1:] == part[:-1])]
         yield _encode_runs(part, keys, lcp.astype(np.uint16), places)
 
@@ -249,29 +270,40 @@ def _encode_runs(part: np.ndarray, keys: np.ndarray, lcp: np.ndarray, places: np
     )
 
 
-def _judge_range(runs: pa.Table, anchoring: Anchoring) -> pa.Table:
-    """Merge the runs of one part of the key range, and read the repeats off the common prefixes."""
+def _places(runs: pa.Table) -> np.ndarray:
     columns = {"doc_ids": np.int64, "starts": np.int32, "lengths": np.uint16}
-    places = np.column_stack([join_bytes(runs[name], dtype) for name, dtype in columns.items()])
-    if runs["part"][0].as_py() < 0:
-        return _passages(places)
+    return np.column_stack([join_bytes(runs[name], dtype) for name, dtype in columns.items()])
+
 
-    width, coded = anchoring.key_bytes, Texts.of(runs["lcp"])
+def _merge(runs: pa.Table, width: int) -> tuple[np.ndarray, ...]:
+    """Decode and merge runs.
+
+    Returns their keys; for each entry the number of its key, and its rank among the distinct keys; and for each
+    rank the prefix that it shares with the one before.
+    """
+    coded = Texts.of(runs["lcp"])
     lcp, run = coded.data.view(np.uint16), np.repeat(np.arange(len(runs)), np.diff(coded.offsets) // 2)
     is_new = lcp < width
     keys = front_decode(join_bytes(runs["tails"], np.uint8), lcp[is_new], width)
     order, merged_lcp = merge_runs(keys, lcp[is_new], run[is_new])
-
-    rank = np.empty(len(keys), np.int64)
+    key, rank = np.cumsum(is_new) - 1, np.empty(len(keys), np.int64)
     rank[order] = np.cumsum(merged_lcp < width) - 1
-    key = np.cumsum(is_new) - 1
-    later = _in_later_document(places[:, 0], rank[key])
+    return keys, key, rank[key], merged_lcp[merged_lcp < width]
+
+
+def _judge_range(runs: pa.Table, anchoring: Anchoring) -> pa.Table:
+    """Merge the runs of one part of the key range, and read the repeats off the common prefixes."""
+    places, width = _places(runs), anchoring.key_bytes
+    if runs["part"][0].as_py() < 0:
+        return _passages(places)
+    keys, key, rank, lcp = _merge(runs, width)
+    later = _in_later_document(places[:, 0], rank)
     if not anchoring.reach:
         return _passages(places[later])
 
     # The neighbours beyond the ends of the range are unknown, and may agree in full.
-    between = np.r_[width, merged_lcp[merged_lcp < width][1:], width]
-    agreed = np.maximum(between[:-1], between[1:])[rank[key]]
+    between = np.r_[width, lcp[1:], width]
+    agreed = np.maximum(between[:-1], between[1:])[rank]
     firsts, judged = np.flatnonzero(~later & (agreed >= anchoring.anchor)), [_passages(places[later])]
     for some in np.array_split(firsts, shares(len(firsts), _WINDOWS_IN_CACHE)):
         chosen, texts = anchoring.in_question(keys[key[some]], agreed[some])

@@ -9,7 +9,7 @@ from cardscreen.operators.skew import BLOCK_ROWS_SETTING
 
 @pytest.fixture(scope="session")
 def cramped(spark: SparkSession) -> SparkSession:
-    """A session in which a small corpus needs many blocks, shards, ranges and tiles, and nothing is broadcast."""
+    """A session in which a small corpus needs many blocks, hops, ranges and tiles, and nothing is broadcast."""
     session = spark.newSession()
     session.conf.set(BLOCK_BYTES_SETTING, 4096)
     session.conf.set(BLOCK_ROWS_SETTING, 5)

@@ -3,12 +3,14 @@ from __future__ import annotations
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardscreen.llm import sorted_runs, suffix_dedup
-from cardscreen.llm.count_min import estimate_counts
+from cardscreen.llm.corpus import Blocks, hop_spans
+from cardscreen.llm.count_min import estimate_counts, with_repeat_estimates
 from cardscreen.llm.sorted_runs import as_keys, common_prefixes, front_code, front_decode, merge_runs
 from cardscreen.llm.substring_dedup import _in_buckets, remove_repeated_windows
 from cardscreen.llm.suffix_dedup import remove_repeated_passages
@@ -68,6 +70,19 @@ def test_the_sketch_never_underestimates_and_rarely_overestimates():
     assert (estimates[1000:60_000] > 1).mean() < 1 / 300
 
 
+def test_sketches_merged_over_several_hops_find_every_repeat_and_little_else(cramped):
+    blocks = Blocks(Blocks.of(documents(cramped, dict.fromkeys(range(3000)))).docs, count=100)
+    assert hop_spans(cramped, blocks.count) == [125, 25, 5, 1]
+    suspects = with_repeat_estimates(
+        blocks,
+        lambda block: (None, block.doc_ids.astype(np.uint64) % np.uint64(2500)),
+        lambda block, _, repeated: pa.table({"doc_id": block.doc_ids[repeated]}),
+        "doc_id BIGINT",
+    )
+    found = {row["doc_id"] for row in records(suspects)}
+    assert found >= {*range(500), *range(2500, 3000)} and len(found) < 1020
+
+
 @pytest.mark.parametrize("width", [50, 7])
 def test_repeated_bytes_go_as_by_brute_force(cramped, width):
     corpus = odd_corpus() if width == 50 else {key: (text or "")[:150] for key, text in odd_corpus().items()}
