@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import base64
-import random
+import zlib
 from collections import defaultdict
 from functools import cache
 from pathlib import Path
@@ -14,11 +14,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cardscreen.llm import bpe, word_cache
+from cardscreen.llm import bpe, queries, word_cache
 from cardscreen.llm.packing import Packing, assemble_sequences, best_fit, cut_pieces, place_pieces
 from cardscreen.llm.queries import BYTE_BPE_RANKS, PACKING_TOKENIZER, tokenizer_file
-from tests.llm.corpora import odd_corpus, untidy_documents
-from tests.support import assert_rows, frame, records
+from tests.llm.corpora import odd_corpus, sha256, untidy_documents
+from tests.support import assert_rows, data_folder, frame, records
 
 FRAGMENTS = [*"aaest .,'\n\r\t0é字😀\u00a0\u2003\u3000\u0085\x1c\u0301ΣİS=-", "  ", "'ll", " the", "<|endoftext|>"]
 awkward_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
@@ -102,6 +102,21 @@ def test_rows_of_edits_append_delete_and_replace(spark):
     assert_rows(bpe.apply_edits(edits, tokenizer_file(BYTE_BPE_RANKS)), [(key, encode(texts[key])) for key in texts])
 
 
+def test_the_queries_report_digests_of_the_libraries_ids(spark):
+    folder = data_folder("sf0.001")
+    texts = {row["doc_id"]: row["text"] for row in records(queries.read_documents(spark, folder))}
+    encoded = {doc_id: merging_encoder().encode_ordinary(text) for doc_id, text in texts.items()}
+    digests = [(key, len(ids), sha256(" ".join(map(str, ids))), sha256(texts[key])) for key, ids in encoded.items()]
+    assert_rows(queries.byte_bpe_round_trip(spark, folder), digests)
+
+    pieces = []
+    for doc_id, text in texts.items():
+        ids = np.array([*word_ids(text), 1], "<u4")
+        for number, own in enumerate(np.split(ids, range(4096, len(ids), 4096))):
+            pieces.append((doc_id, number, 4096 * number, len(own), zlib.crc32(own)))
+    assert_rows(queries.best_fit_packing(spark, folder).drop("sequence_id", "offset"), pieces)
+
+
 def test_an_item_goes_to_the_fullest_bin_with_room():
     bins, offsets = best_fit(np.array([1, 7, 5, 4, 3]), 10)
     assert list(zip(bins, offsets)) == [(1, 9), (0, 0), (1, 0), (1, 5), (0, 7)]
