@@ -44,9 +44,9 @@ class DailyTable:
 
     def upsert_rows(self, rows: DataFrame, days: Collection[int], name: str) -> None:
         """Insert or replace rows that fall on those days. A day that has had an upsert of that name is skipped."""
-        with cached(rows.select(*self._columns).hint("rebalance")) as ready:
-            writes = (partial(self._table(day).upsert_rows, ready.where(self.day == day), name=name) for day in days)
-            concurrently(self.spark, *writes)
+        with cached(rows.select(*self._columns)) as ready:
+            by_day = {self._table(day): ready.where(self.day == day).hint("rebalance") for day in days}
+            concurrently(self.spark, *(partial(table.upsert_rows, own, name=name) for table, own in by_day.items()))
 
     def accumulate(self, rows: DataFrame, days: Collection[int], name: str, **totals: Column) -> None:
         """Upsert the ``totals`` of each key's new rows together with its stored one."""

@@ -16,6 +16,7 @@ from cardscreen.store.table import PART, Listing, Table
 _WRITTEN = "_written"
 _TIER_RATIO = 2
 _MAX_MERGE_BYTES = 1 << 30
+_MAX_PUSHED_RANGES = 256
 
 
 class KeyedTable:
@@ -103,7 +104,8 @@ class KeyedTable:
         """
         (key,), wanted = self.key, sorted(set(ids))
         asked = self.spark.range(0, 1, 1, 1).select(F.explode(F.lit(wanted).cast("array<bigint>")).alias(key))
-        stored = self.read().where(F.col(key).isin(wanted)).select(F.lit(True).alias("found"), "*")
+        is_wanted = F.col(key).isin(wanted) & _within_ranges(F.col(key), wanted, _MAX_PUSHED_RANGES)
+        stored = self.read().where(is_wanted).select(F.lit(True).alias("found"), "*")
         return asked.join(stored, key, "left").fillna({"found": False})
 
     def compact(self) -> list[str]:
@@ -142,6 +144,14 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]).limit(0)
 
 
+def _within_ranges(key: Column, ids: Sequence[int], count: int) -> Column:
+    """At most ``count`` ranges that cover the sorted ids. For a long IN list, Parquet would use only its two ends."""
+    if len(ids) <= 1 or count == 1:
+        return key.between(ids[0], ids[-1]) if ids else F.lit(False)
+    half = len(ids) // 2
+    return _within_ranges(key, ids[:half], count // 2) | _within_ranges(key, ids[half:], count // 2)
+
+
 def _merged(writes: DataFrame, key: Sequence[str]) -> DataFrame:
     """One write for each key that has the effect of all of them."""
     whole_row = F.col(_WRITTEN).isNull()
