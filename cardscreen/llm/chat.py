@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscreen.llm.corpus import block_bytes
+from cardscreen.llm.corpus import block_bytes, task_count
 
 TURN, TEXT, END = "<turn>", "<text>", "</turn>"
 _ESCAPES = {"\\": "\\b", TURN: "\\o", TEXT: "\\t", END: "\\c"}
@@ -36,7 +36,7 @@ def prefix_examples(turns: DataFrame, target_role: str = "assistant", keep_unans
 
     sliced = sized.where("slices > 1").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     own = F.filter("targets", lambda _, at: at % F.col("slices") == F.col("slice"))
-    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(turns.sparkSession)
     spread = sliced.withColumn("targets", own).repartition(tasks, "conv_id", "slice").drop("slice")
 
     examples = sized.where("slices = 1").union(spread).select("conv_id", "transcript", F.inline("targets"))

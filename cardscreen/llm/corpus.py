@@ -54,6 +54,11 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_BYTES_SETTING, str(_DEFAULT_BLOCK_BYTES)))
 
 
+def task_count(spark: SparkSession) -> int:
+    """The tasks of a shuffle. Units of work are made smaller than their bound where tasks would idle otherwise."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shares(amount: float, share: float) -> int:
     """How many shares of that size the amount needs; one at least."""
     return max(1, math.ceil(amount / share))

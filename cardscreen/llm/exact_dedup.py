@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardscreen.llm.corpus import WHITE_SPACE, block_bytes, document_texts, shares, total
+from cardscreen.llm.corpus import WHITE_SPACE, block_bytes, document_texts, shares, task_count, total
 from cardscreen.llm.workspace import workspace
 from cardscreen.operators.joins import lookup
 from cardscreen.store.scratch import materialize
@@ -55,8 +55,7 @@ class HashIndex:
         """Index the documents in a new folder. A bucket holds a block of text, or less where tasks would idle."""
         index, texts = cls(docs.sparkSession, path, hash_bits), document_texts(docs)
         size = total(texts, F.octet_length("text") + _ENTRY_BYTES)
-        tasks = int(index.spark.conf.get("spark.sql.shuffle.partitions"))
-        capacity = min(block_bytes(index.spark), shares(size, _BUCKETS_PER_TASK * tasks))
+        capacity = min(block_bytes(index.spark), shares(size, _BUCKETS_PER_TASK * task_count(index.spark)))
         max_depth = min(shares(size, capacity).bit_length() + _SPARE_DOUBLINGS, hash_bits)
         keyed = index._keyed(texts)
         _doubled_directory(materialize(_split_buckets(keyed, capacity, max_depth))).write.parquet(f"{path}/directory")
