@@ -277,7 +277,7 @@ class AdaptiveLimitWalk:
 
     def _windows(self, recent_amounts: pa.Array, rows: np.ndarray) -> np.ndarray:
         """The windows in those rows as columns, with NaN before the amounts of one that is not full."""
-        stored = recent_amounts.take(rows)
+        stored = recent_amounts.take(rows).cast(pa.list_(pa.float64()))
         sizes = stored.value_lengths().fill_null(0).to_numpy()
         windows = np.full((len(rows), self.window), np.nan)
         windows[np.arange(self.window) >= self.window - sizes[:, None]] = stored.flatten().to_numpy()

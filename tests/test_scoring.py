@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -120,6 +121,8 @@ def test_walks_match_a_plain_loop_however_rows_fall_into_batches(rows, batch_row
     ]
     limit = speed_limit(Rules())
     walker = walks.Walker([walks.AdaptiveLimitWalk(limit, 10, 3) if adaptive else walks.SpeedWalk(limit)], ["seq"])
-    walked = pa.Table.from_batches(walker.rows(pa.Table.from_pylist(inputs).to_batches(batch_rows)))
+    # Odd batch sizes also step these few cards together, as is otherwise done only with many.
+    with patch("cardscreen.operators.walks._MIN_CARDS_TOGETHER", 1 if batch_rows % 2 else 24):
+        walked = pa.Table.from_batches(walker.rows(pa.Table.from_pylist(inputs).to_batches(batch_rows)))
     expected = [reason == "too_fast" for _, _, reason in brute_force.screen(inputs, adaptive=adaptive)]
     assert walked["too_fast"].to_pylist() == expected
