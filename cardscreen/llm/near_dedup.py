@@ -15,6 +15,7 @@ No step caps a bucket, so no link is lost that comparing all pairs in all bucket
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -36,7 +37,7 @@ from cardscreen.llm.arrays import (
     window_hashes,
     window_starts,
 )
-from cardscreen.llm.corpus import block_bytes, document_texts
+from cardscreen.llm.corpus import block_bytes, document_texts, task_count
 from cardscreen.llm.dart_minhash import WeightedSets, signatures
 from cardscreen.llm.workspace import Workspace, workspace
 from cardscreen.operators.components import connected_components
@@ -48,6 +49,7 @@ Weights = TypeVar("Weights", np.ndarray, Column)
 _LINKS = "a BIGINT, b BIGINT"
 _PORTION_BYTES = 1 << 20
 _BLOCK_BYTES_PER_SHINGLE = 8
+_MIN_SLAB_WEIGHT = 16_384
 _WEIGHT_OF_A_ROW = 64
 _COMMON_ONE_IN = 32
 _ROUNDING = 1e-12
@@ -208,10 +210,13 @@ def _contenders(members: DataFrame, texts: DataFrame, similarity: Similarity, wo
 def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the members of each pivot's buckets into slabs, and compare slabs two at a time.
 
-    Their heaviest class gets the last slabs to itself, and those never meet each other.
+    Their heaviest class gets the last slabs to itself, and those never meet each other. A large family gets about as
+    many tiles as there are tasks, and more if that is needed to bound them.
     """
-    slab_weight = max(1, block_bytes(members.sparkSession) // _BLOCK_BYTES_PER_SHINGLE)
-    load = F.least(F.col("weight") + _WEIGHT_OF_A_ROW, F.lit(slab_weight))
+    max_weight = max(1, block_bytes(members.sparkSession) // _BLOCK_BYTES_PER_SHINGLE)
+    load = F.least(F.col("weight") + _WEIGHT_OF_A_ROW, F.lit(max_weight))
+    even_weight = F.sum("load") / math.sqrt(task_count(members.sparkSession))
+    slab_weight = F.least(F.greatest(even_weight, F.lit(_MIN_SLAB_WEIGHT)), F.lit(max_weight))
     classes = members.groupBy("pivot", "class_id").agg(F.sum(load).alias("load"))
     families = classes.groupBy("pivot").agg(
         F.max(F.struct("load", "class_id"))["class_id"].alias("majority"),
