@@ -38,7 +38,7 @@ from cardscreen.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from cardscreen.llm.corpus import SPANS_TYPE, Block, Blocks, Removal, block_bytes, hop_spans, shares, total
+from cardscreen.llm.corpus import SPANS_TYPE, Block, Blocks, Removal, block_bytes, hop_spans, shares, task_count, total
 from cardscreen.llm.count_min import with_repeat_estimates
 from cardscreen.llm.sorted_runs import as_keys, common_prefixes, front_code, front_decode, merge_runs
 from cardscreen.llm.workspace import workspace
@@ -48,6 +48,7 @@ from cardscreen.store.scratch import materialize
 _PASSAGES = "doc_id BIGINT, start BIGINT, length BIGINT, text BINARY"
 _RUNS = "part BIGINT, lcp BINARY, tails BINARY, doc_ids BINARY, starts BINARY, lengths BINARY"
 _BLOCK_BYTES_PER_SUFFIX = 16
+_MIN_SUFFIXES_PER_PART = 1024
 _MAX_SPLITTERS = 8192
 _SAMPLES_PER_RANGE = 32
 _WINDOWS_IN_CACHE = 1 << 15
@@ -172,7 +173,9 @@ def _sort_suffixes(passages: DataFrame, anchoring: Anchoring) -> DataFrame:
     size = block_bytes(passages.sparkSession)
     windows = F.length("text") - anchoring.window + 1
     n_windows = total(passages, windows)
-    parts = shares(n_windows / (1 + anchoring.reach / 2), size / _BLOCK_BYTES_PER_SUFFIX)
+    n_suffixes = n_windows / (1 + anchoring.reach / 2)
+    busy_tasks = min(task_count(passages.sparkSession), shares(n_suffixes, _MIN_SUFFIXES_PER_PART))
+    parts = max(shares(n_suffixes, size / _BLOCK_BYTES_PER_SUFFIX), busy_tasks)
 
     step = shares(n_windows, _SAMPLES_PER_RANGE * min(parts, _MAX_SPLITTERS))
     first = F.pmod(F.xxhash64("doc_id", "start"), F.lit(step)) + 1
