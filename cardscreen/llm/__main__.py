@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardscreen.llm.bpe import encode_documents
 from cardscreen.llm.chat import prefix_examples
-from cardscreen.llm.exact_dedup import find_exact_duplicates
+from cardscreen.llm.exact_dedup import HashIndex, find_exact_duplicates
 from cardscreen.llm.licenses import scan_licenses
 from cardscreen.llm.near_dedup import find_near_duplicates
 from cardscreen.llm.packing import Packing, assemble_sequences, cut_pieces, place_pieces
@@ -30,6 +30,7 @@ def _pack(docs: DataFrame, options: Namespace) -> DataFrame:
 _OPERATORS: dict[str, Callable[[DataFrame, Namespace], DataFrame]] = {
     "quality": lambda docs, _: judge_quality(docs),
     "exact-duplicates": lambda docs, options: find_exact_duplicates(docs, options.index),
+    "extend-index": lambda docs, options: HashIndex(docs.sparkSession, options.index).extend(docs).groups(),
     "near-duplicates": lambda docs, _: find_near_duplicates(docs),
     "repeated-passages": lambda docs, _: remove_repeated_passages(docs, whole_characters=True),
     "repeated-windows": lambda docs, _: remove_repeated_windows(docs),
@@ -46,11 +47,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("operator", choices=[*_OPERATORS, "convert-arc"])
     parser.add_argument("source", help="Parquet documents or chat turns, or ARC files")
     parser.add_argument("target", help="new folder for the result")
-    parser.add_argument("--index", help="new folder in which exact-duplicates leaves its index")
+    parser.add_argument("--index", help="folder of the index that exact-duplicates leaves, or extend-index adds to")
     parser.add_argument("--vocabulary", help="file for encode or pack, instead of the usual one in TOKENIZER_DIR")
     parser.add_argument("--end-id", type=int, default=PACKING_END_ID, help="id that pack puts after each document")
     parser.add_argument("--sequence-tokens", type=int, default=Packing.capacity, help="length of a packed sequence")
     options = parser.parse_args(arguments)
+    if options.operator == "extend-index" and not options.index:
+        parser.error("extend-index needs --index")
 
     spark = SparkSession.getActiveSession() or build_session()
     if options.operator == "convert-arc":

@@ -6,7 +6,11 @@ a bucket needs more bits than it has. One task owns each bucket: it chains the k
 tells them apart by their bytes, so no result depends on the hash.
 
 Copies of one text cannot be split by any bit. Their bucket gets overflow pages, each with an owner of its own,
-and only the heads of those pages' chains meet again. Everything here is built from DataFrame functions.
+and only the heads of those pages' chains meet again.
+
+The index grows by *generations*. Each is a folder with a whole directory and the entries of those buckets that got
+new documents; for the others, the directory points to earlier generations. No file is ever changed, and a
+generation counts only once it is complete. Everything here is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -20,12 +24,15 @@ from pyspark.sql import functions as F
 from cardscreen.llm.corpus import WHITE_SPACE, block_bytes, document_texts, shares, task_count, total
 from cardscreen.llm.workspace import workspace
 from cardscreen.operators.joins import lookup
+from cardscreen.store import files
 from cardscreen.store.scratch import materialize
 
 HASH_BITS = 63
 _ENTRY_BYTES = 128
 _SPARE_DOUBLINGS = 3
 _BUCKETS_PER_TASK = 4
+_BUCKET = ("bucket", "depth", "load", "pages", "generation")
+_COMPLETE = "complete"
 
 
 def find_exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFrame:
@@ -44,7 +51,7 @@ def find_exact_duplicates(docs: DataFrame, index_path: str | None = None) -> Dat
 
 @dataclass(frozen=True)
 class HashIndex:
-    """The tables ``directory`` and ``entries`` under ``path``. Fewer ``hash_bits`` only make the chains longer."""
+    """The generations of an index under ``path``. Fewer ``hash_bits`` only make the chains longer."""
 
     spark: SparkSession
     path: str
@@ -52,23 +59,49 @@ class HashIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str, hash_bits: int = HASH_BITS) -> HashIndex:
-        """Index the documents in a new folder. A bucket holds a block of text, or less where tasks would idle."""
+        """Index the documents in a folder that holds no index yet."""
         index, texts = cls(docs.sparkSession, path, hash_bits), document_texts(docs)
-        size = total(texts, F.octet_length("text") + _ENTRY_BYTES)
-        capacity = min(block_bytes(index.spark), shares(size, _BUCKETS_PER_TASK * task_count(index.spark)))
-        max_depth = min(shares(size, capacity).bit_length() + _SPARE_DOUBLINGS, hash_bits)
-        keyed = index._keyed(texts)
-        _doubled_directory(materialize(_split_buckets(keyed, capacity, max_depth))).write.parquet(f"{path}/directory")
-        _chains(index._addressed(keyed)).write.parquet(f"{path}/entries")
+        if index._generations(_COMPLETE):
+            raise FileExistsError(f"{path} already holds an index; extend it instead")
+        index._write_generation(index._keyed(texts).withColumn("least_depth", F.lit(0)), _size(texts))
         return index
 
+    def extend(self, docs: DataFrame) -> HashIndex:
+        """Add documents, rewriting only the buckets that they fall into. One job at a time may do so.
+
+        An id that the index has already keeps its text, so a failed or finished extension can be run again.
+        """
+        directory, entries = self.directory(), self.entries()
+        buckets = directory.select(*_BUCKET).distinct()
+        with workspace(self.spark) as work:
+            texts = work.store(document_texts(docs).join(entries.select("doc_id"), "doc_id", "anti"))
+            arrivals = _addressed(self._keyed(texts), directory)
+            touched = work.store(arrivals.select("bucket", "depth").distinct())
+            residents = _with_keys(lookup(entries, touched, "bucket", how="inner"))
+            # A slot that was empty has no bucket, and gets one of its own.
+            least_depth = F.coalesce("depth", F.lit(_global_depth(directory))).alias("least_depth")
+            columns = ("doc_id", "n_chars", "key", "hash", least_depth)
+            keyed = work.store(residents.select(*columns).union(arrivals.select(*columns)))
+            size = total(buckets, F.col("load")) + _size(texts)
+            self._write_generation(keyed, size, buckets.join(touched, "bucket", "anti"), _global_depth(directory))
+        return self
+
     def directory(self) -> DataFrame:
-        """Each ``slot`` of ``global_depth`` bits with its ``bucket``, and the bucket's ``depth`` and ``pages``."""
-        return self.spark.read.parquet(f"{self.path}/directory")
+        """Each ``slot`` of ``global_depth`` bits with its ``bucket``, which is named after its lowest hash.
+
+        A bucket has a ``depth``, a ``load`` in bytes, a number of ``pages``, and the ``generation`` that holds them.
+        """
+        complete = self._generations(_COMPLETE)
+        if not complete:
+            raise FileNotFoundError(f"{self.path} holds no index")
+        return self.spark.read.parquet(self._file(max(complete), "directory"))
 
     def entries(self) -> DataFrame:
         """Each document's ``bucket``, ``page``, ``hash`` and ``link`` in the chain. A link's head holds its key."""
-        return self.spark.read.parquet(f"{self.path}/entries")
+        current = self.directory().select("bucket", "generation")
+        in_use = current.agg(F.collect_set("generation")).first()[0] or self._generations(_COMPLETE)
+        stored = self.spark.read.parquet(*(self._file(generation, "entries") for generation in in_use))
+        return stored if len(in_use) == 1 else lookup(stored, current, "bucket", "generation", how="semi")
 
     def groups(self) -> DataFrame:
         """The result of ``find_exact_duplicates``."""
@@ -88,7 +121,7 @@ class HashIndex:
         """For other documents, ``doc_id`` and the ``keep_id`` of their copies in the index; null if there are none."""
         single = self._heads().where("pages = 1").select("bucket", "hash", "key", F.col("head_id").alias("keep_id"))
         known = single.union(self._overflow_groups().drop("group_size"))
-        asked = self._addressed(self._keyed(document_texts(docs)))
+        asked = _addressed(self._keyed(document_texts(docs)), self.directory())
         return lookup(asked, known, "bucket", "hash", "key").select("doc_id", "keep_id")
 
     def _keyed(self, texts: DataFrame) -> DataFrame:
@@ -97,11 +130,25 @@ class HashIndex:
         keyed = texts.select("doc_id", F.length("text").alias("n_chars"), key.cast("binary").alias("key"))
         return keyed.withColumn("hash", F.shiftleft(bits, HASH_BITS - self.hash_bits))
 
-    def _addressed(self, keyed: DataFrame) -> DataFrame:
-        directory = self.directory()
-        depth = directory.agg(F.max("global_depth")).first()[0] or 0
-        slots = directory.select("slot", "bucket", "pages")
-        return lookup(keyed.withColumn("slot", F.shiftright("hash", HASH_BITS - depth)), slots, "slot")
+    def _write_generation(
+        self, keyed: DataFrame, size: int, untouched: DataFrame | None = None, global_depth: int = 0
+    ) -> None:
+        """Put the rows into buckets for an index of ``size`` bytes: a block each, or less where tasks would idle."""
+        generation = max(self._generations("directory"), default=-1) + 1
+        capacity = min(block_bytes(self.spark), shares(size, _BUCKETS_PER_TASK * task_count(self.spark)))
+        max_depth = max(global_depth, min(shares(size, capacity).bit_length() + _SPARE_DOUBLINGS, self.hash_bits))
+        split = _split_buckets(keyed, capacity, max_depth).withColumn("generation", F.lit(generation))
+        buckets = materialize(split if untouched is None else split.unionByName(untouched))
+        _doubled_directory(buckets).write.parquet(self._file(generation, "directory"))
+        directory = self.spark.read.parquet(self._file(generation, "directory"))
+        _chains(_addressed(keyed, directory)).write.parquet(self._file(generation, "entries"))
+        files.write_text(self.spark, self._file(generation, _COMPLETE), "")
+
+    def _generations(self, having: str) -> list[int]:
+        return [int(name.split("/")[0]) for name in files.glob(self.spark, self.path, f"[0-9]*/{having}")]
+
+    def _file(self, generation: int, name: str) -> str:
+        return f"{self.path}/{generation:06d}/{name}"
 
     def _heads(self) -> DataFrame:
         return self.entries().where("doc_id = head_id")
@@ -112,31 +159,51 @@ class HashIndex:
         return heads.groupBy("bucket", "hash", "key").agg(best.alias("keep_id"), F.sum("copies").alias("group_size"))
 
 
+def _size(texts: DataFrame) -> int:
+    return total(texts, F.octet_length("text") + _ENTRY_BYTES)
+
+
 def _split_buckets(keyed: DataFrame, capacity: int, max_depth: int) -> DataFrame:
     """The buckets that are left when overfull ones have been split again and again, up to ``max_depth`` bits.
 
-    All splits are decided at once from the load of every hash prefix: a prefix is a bucket if its parent was
-    overfull, and it is not.
+    All splits are decided at once from the load of every hash prefix: a prefix is a bucket if its parent is split,
+    and it is not. Earlier splits are never undone, so no row's bucket is shallower than its ``least_depth``.
     """
+    depth, sums = F.col("depth"), (F.sum("load").alias("load"), F.max("least_depth").alias("least_depth"))
     cell = F.shiftright("hash", HASH_BITS - max_depth).alias("cell")
-    cells = keyed.groupBy(cell).agg(F.sum(F.length("key") + _ENTRY_BYTES).alias("load"))
+    cells = keyed.withColumn("load", F.length("key") + _ENTRY_BYTES).groupBy(cell).agg(*sums)
     levels = cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(max_depth))))
-    prefix = _shifted("shiftright", F.col("cell"), max_depth - F.col("depth"))
-    loads = levels.groupBy("depth", prefix.alias("prefix")).agg(F.sum("load").alias("load"))
+    loads = levels.groupBy("depth", _shifted("shiftright", F.col("cell"), max_depth - depth).alias("prefix")).agg(*sums)
+
     siblings = Window.partitionBy("depth", F.shiftright("prefix", 1))
-    reached = loads.withColumn("parent_load", F.sum("load").over(siblings)).where(
-        (F.col("depth") == 0) | (F.col("parent_load") > capacity)
-    )
-    final = reached.where((F.col("load") <= capacity) | (F.col("depth") == max_depth))
-    return final.select("depth", "prefix", F.ceil(F.col("load") / capacity).alias("pages"))
+    parent_is_split = (F.sum("load").over(siblings) > capacity) | (F.max("least_depth").over(siblings) >= depth)
+    is_split = ((F.col("load") > capacity) | (F.col("least_depth") > depth)) & (depth < max_depth)
+    final = loads.withColumn("reached", (depth == 0) | parent_is_split).where(F.col("reached") & ~is_split)
+    lowest_hash = _shifted("shiftleft", F.col("prefix"), HASH_BITS - depth)
+    return final.select(lowest_hash.alias("bucket"), "depth", "load", F.ceil(F.col("load") / capacity).alias("pages"))
 
 
 def _doubled_directory(buckets: DataFrame) -> DataFrame:
     """The directory, doubled until it is as deep as the deepest bucket. Shallower buckets own several slots."""
-    global_depth = buckets.agg(F.max("depth")).first()[0] or 0
-    first, beyond = (_shifted("shiftleft", F.col("prefix") + n, global_depth - F.col("depth")) for n in (0, 1))
-    slot = F.explode(F.sequence(first, beyond - 1)).alias("slot")
-    return buckets.select(slot, first.alias("bucket"), "depth", "pages", F.lit(global_depth).alias("global_depth"))
+    global_depth = _global_depth(buckets)
+    first = F.shiftright("bucket", HASH_BITS - global_depth)
+    slots = _shifted("shiftleft", F.lit(1).cast("long"), global_depth - F.col("depth"))
+    slot = F.explode(F.sequence(first, first + slots - 1)).alias("slot")
+    return buckets.select(slot, *_BUCKET, F.lit(global_depth).alias("global_depth"))
+
+
+def _global_depth(buckets: DataFrame) -> int:
+    return buckets.agg(F.max("depth")).first()[0] or 0
+
+
+def _addressed(keyed: DataFrame, directory: DataFrame) -> DataFrame:
+    slot = F.shiftright("hash", HASH_BITS - _global_depth(directory))
+    return lookup(keyed.withColumn("slot", slot), directory.drop("load", "global_depth"), "slot")
+
+
+def _with_keys(entries: DataFrame) -> DataFrame:
+    """Give every entry the key that only its head stores. A head has at most a page of copies."""
+    return lookup(entries.drop("key"), entries.where("doc_id = head_id").select("head_id", "key"), "head_id")
 
 
 def _chains(addressed: DataFrame) -> DataFrame:
@@ -147,7 +214,7 @@ def _chains(addressed: DataFrame) -> DataFrame:
     grouped = owned.withColumns({"head_id": F.first("doc_id").over(link), "copies": F.count("*").over(link)})
     chain = Window.partitionBy("bucket", "page", "hash").orderBy("key")
     return grouped.withColumn("link", F.dense_rank().over(chain)).select(
-        *("bucket", "page", "pages", "hash", "link", "doc_id", "n_chars", "head_id", "copies"),
+        *("generation", "bucket", "page", "pages", "hash", "link", "doc_id", "n_chars", "head_id", "copies"),
         F.sha2("key", 256).alias("text_sha256"),
         F.when(F.col("doc_id") == F.col("head_id"), F.col("key")).alias("key"),
     )

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from cardscreen.llm import near_dedup
+from cardscreen.llm import exact_dedup, near_dedup
+from cardscreen.llm.__main__ import main
 from cardscreen.llm.dart_minhash import WeightedSets, signatures
 from cardscreen.llm.exact_dedup import HashIndex, find_exact_duplicates
 from cardscreen.llm.near_dedup import find_near_duplicates
@@ -60,6 +61,35 @@ def test_colliding_hashes_are_chained_and_told_apart_by_their_bytes(spark, tmp_p
     assert max(entry["link"] for entry in records(index.entries())) > 3
 
 
+def test_an_index_that_grew_has_the_groups_of_one_built_at_once(cramped, tmp_path):
+    corpus = odd_corpus()
+    first = {doc_id: text for doc_id, text in corpus.items() if doc_id % 7 == 0 and len(text or "") < 2000}
+    index = HashIndex.build(documents(cramped, first), str(tmp_path))
+    shallow = index.directory().first()["global_depth"]
+    index.extend(untidy_documents(cramped, {**corpus, **dict.fromkeys(first, "a known id keeps its text")}))
+    index.extend(documents(cramped, {1000: "o  n  e"}))
+    assert_rows(index.groups(), equal_groups({**corpus, 1000: "o  n  e"}))
+
+    slots = records(index.directory())
+    assert slots[0]["global_depth"] > shallow and len({slot["slot"] for slot in slots}) == len(slots)
+    assert 4 <= index.entries().where("generation = 2").count() < len(corpus) / 3, "one bucket must be rewritten"
+
+
+def test_a_failed_extension_is_not_seen_and_can_be_run_again(spark, tmp_path, monkeypatch):
+    corpus, (source, target, path) = {1: "a b", 2: "ab", 3: None}, (str(tmp_path / name) for name in "abc")
+    documents(spark, corpus).write.parquet(source)
+    index = HashIndex.build(documents(spark, {}), path)
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(exact_dedup, "_chains", None)
+        index.extend(documents(spark, corpus))
+    assert index.entries().isEmpty()
+
+    main(["extend-index", source, target, "--index", path])
+    assert_rows(spark.read.parquet(target), equal_groups(corpus))
+    with pytest.raises(FileExistsError):
+        HashIndex.build(documents(spark, corpus), path)
+
+
 @pytest.mark.parametrize("scale", [0.05, 1, 20])
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(scale):
     chance = np.random.default_rng(1)
