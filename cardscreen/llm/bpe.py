@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,6 +109,17 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int] | None
     return (ranks[parts[0]], ranks[parts[1]]) if parts else None
 
 
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that cuts a text into the matches of a split pattern.
+
+    What is a letter or a digit depends on the version of Unicode, and ``regex`` is ahead of the libraries that
+    models are served with. It is quicker, so it gets the ASCII texts, and the engine of ``tokenizers`` the others.
+    """
+    split_ascii = regex.compile(pattern).findall
+    split_any = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "isolated").pre_tokenize_str
+    return lambda text: split_ascii(text) if text.isascii() else [match for match, _ in split_any(text)]
+
+
 class PrefixEncoder:
     """Holds the table of last tokens for one piece of text. The next piece reuses it as far as the two agree."""
 
@@ -118,7 +130,7 @@ class PrefixEncoder:
         # Every beginning of a token, with the tokens that it ends in once they have been asked for.
         self._endings = dict.fromkeys(token[:end] for token in tokens for end in range(1, len(token) + 1))
         self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = splitter(SPLIT_PATTERN)
         self._piece, self._last_tokens, self._tails = b"", [], [b""]
 
     def encode(self, text: str) -> list[int]:

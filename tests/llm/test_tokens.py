@@ -53,7 +53,7 @@ def by_word(texts, encode) -> list[list[int]]:
 
 @pytest.mark.parametrize("name", [BYTE_BPE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 @settings(max_examples=150, deadline=None)
-@given(texts=st.lists(awkward_texts | st.text(st.characters(exclude_categories=["Cs", "Cn"])), max_size=5))
+@given(texts=st.lists(awkward_texts | st.text(st.characters(exclude_categories=["Cs"])), max_size=5))
 def test_last_tokens_give_the_ids_of_merging_by_rank(name, texts):
     assert by_word(texts, prefix_encoder(name).encode) == list(map(merging_encoder(name).encode_ordinary, texts))
 
@@ -64,6 +64,18 @@ def test_encoding_word_by_word_changes_no_id_of_the_tokenizer(texts):
     assert by_word(texts, word_ids) == list(map(word_ids, texts))
 
 
+def test_every_character_is_a_letter_digit_or_neither_as_for_the_merging_encoder():
+    # An apostrophe goes with a symbol before it, and with the letter after it otherwise, so the ids tell the class.
+    codes = [*range(0xD800), *range(0xF900, 0x20000), *range(0x20000, 0x40000, 7)]
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    assert np.array_equal(prefix_encoder().encode(text), merging_encoder().encode_ordinary(text))
+
+
+def test_a_very_long_match_is_not_cut():
+    matches = ["字" * 500_000, "\u2003" * 499_999, "\u2003", "é"]
+    assert list(map(len, bpe.splitter(bpe.SPLIT_PATTERN)("".join(matches)))) == list(map(len, matches))
+
+
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(word_cache, "_CACHE_BYTES", 500)
     texts = [(text or "")[:500] for text in odd_corpus().values()]
