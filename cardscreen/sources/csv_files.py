@@ -6,10 +6,12 @@ and then by position in the file.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscreen import schemas
+from cardscreen.operators.joins import lookup
 
 # Quotes are doubled inside a quoted field, and spaces around a field belong to it.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -27,7 +29,7 @@ def read_history_csv(spark: SparkSession, path: str, multiline: bool = False) ->
     if missing:
         raise ValueError(f"the header of {path} lacks or repeats the columns {missing}")
     columns = [F.nullif(name, F.lit("")).try_cast(kind).alias(name) for name, kind in schemas.TRANSACTION.items()]
-    return text.select(_file_order(_split()).alias("seq"), *columns)
+    return _in_file_order(text, *columns)
 
 
 def read_postcodes(spark: SparkSession, path: str, multiline: bool = False, line_end: str | None = None) -> DataFrame:
@@ -38,7 +40,7 @@ def read_postcodes(spark: SparkSession, path: str, multiline: bool = False, line
     """
     reader = spark.read.options(**CSV_DIALECT)
     rows = reader.csv(path, schemas.ddl(schemas.POSTCODE_FILE), multiLine=multiline, lineSep=line_end)
-    return rows.select(_file_order(_split()).alias("seq"), "*")
+    return _in_file_order(rows, *rows.columns)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,6 +59,19 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.select(_file_order(F.col("split")).alias("seq"), F.col("split.path").alias("file_name"), "line_text")
 
 
+def _in_file_order(scan: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns after a ``seq`` of three numbers, so that no sort or shuffle has to carry a path in every row."""
+    rows = scan.select(_file_order(_split()).alias("seq"), *columns)
+    # The scan's listing spells an empty host out, and its rows do not.
+    paths = sorted(path.replace(":///", ":/", 1) for path in scan.inputFiles())
+    rank = F.lit(0).cast("long")
+    if len(paths) > 1:
+        ranks = scan.sparkSession.createDataFrame(pa.table({"_path": paths, "_rank": range(len(paths))}))
+        rows = lookup(rows.withColumn("_path", F.col("seq.path")), ranks, "_path")
+        rank = F.coalesce("_rank", F.raise_error(F.concat("_path", F.lit(" is not among the listed files"))))
+    return rows.withColumn("seq", F.struct(rank.alias("file"), "seq.offset", "seq.row")).drop("_path", "_rank")
+
+
 def _lines(text: DataFrame) -> DataFrame:
     return text.select(_split().alias("split"), F.col("value").alias("line_text"))
 

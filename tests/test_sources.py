@@ -52,6 +52,16 @@ def test_seq_follows_file_order_across_files_and_splits(spark, tmp_path):
             assert [row.card_id for row in rows.orderBy("seq").collect()] == list(range(900))
 
 
+def test_files_with_awkward_names_are_ranked_by_number(spark, tmp_path):
+    folder = tmp_path / "late delivery"
+    folder.mkdir()
+    for card, name in enumerate(["a 100%.csv", "b#1+é.csv", "c%20字?.csv"]):
+        (folder / name).write_text(f"{HEADER}\n{card},1,1,1,1,1,1\n")
+    history = csv_files.read_history_csv(spark, str(folder))
+    assert_rows(history.select("seq.file", "card_id"), [(0, 0), (1, 1), (2, 2)])
+    assert "string" not in dict(history.dtypes)["seq"]
+
+
 def decoded_by_python(payload: str) -> tuple:
     try:
         card, member, amount, pos, postcode, time = map(json.loads(payload).get, schemas.MESSAGE_FIELDS)
