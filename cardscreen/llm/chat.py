@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscreen.llm.corpus import block_bytes, task_count
+from cardscreen.operators.joins import lookup
+from cardscreen.store.scratch import materialize
 
 TURN, TEXT, END = "<turn>", "<text>", "</turn>"
 _ESCAPES = {"\\": "\\b", TURN: "\\o", TEXT: "\\t", END: "\\c"}
 _CLOSING = f"{END}\n"
+# Examples stream out of a task one by one, so it can make many more of them than it could hold.
+_BLOCKS_PER_PART = 8
 
 
 def prefix_examples(turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
@@ -24,24 +28,18 @@ def prefix_examples(turns: DataFrame, target_role: str = "assistant", keep_unans
     ``loss_start`` up to ``loss_end``, and whether the example ``is_whole`` conversation. With ``keep_unanswered``,
     a conversation that does not end in a reply gets a last example with an empty mask, so that no turn is lost.
 
+    The examples grow with the square of a conversation's length, so those of a long one are dealt into several
+    ``parts``. One task makes each ``part``, and grouping by ``conv_id`` and ``part`` needs no further shuffle.
+
     A null role or text is empty, and rows without ``conv_id`` belong to no conversation and are left out. Null
     turn numbers come last, ties go by role and then text, and repeated rows are separate turns. Nothing is
-    shortened, so a conversation must fit in one row, as its last example does. Since the examples grow with the
-    square of its length, those of a long conversation are made by many tasks.
+    shortened, so a conversation must fit in one row, as its last example does.
     """
-    transcripts = _transcripts(turns, target_role, keep_unanswered)
-    effort = F.size("targets").cast("long") * F.octet_length("transcript")
-    slices = F.least(F.ceil(effort / block_bytes(turns.sparkSession)), F.size("targets"))
-    sized = transcripts.withColumn("slices", slices)
-
-    sliced = sized.where("slices > 1").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    own = F.filter("targets", lambda _, at: at % F.col("slices") == F.col("slice"))
-    tasks = task_count(turns.sparkSession)
-    spread = sliced.withColumn("targets", own).repartition(tasks, "conv_id", "slice").drop("slice")
-
-    examples = sized.where("slices = 1").union(spread).select("conv_id", "transcript", F.inline("targets"))
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    rows = _dealt_to_parts(turns.where("conv_id IS NOT NULL").select("conv_id", "turn", *fields), target_role)
+    examples = _transcripts(rows, target_role, keep_unanswered).select("*", F.inline("targets"))
     text = F.substring("transcript", 1, F.col("end").cast("int")).alias("text")
-    return examples.select("conv_id", "n_turns", text, "loss_start", "loss_end", "is_whole")
+    return examples.select("conv_id", "n_turns", text, "loss_start", "loss_end", "is_whole", "part", "parts")
 
 
 def read_turns(example: Column | str) -> Column:
@@ -74,25 +72,38 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def _transcripts(turns: DataFrame, target_role: str, keep_unanswered: bool) -> DataFrame:
-    """Each conversation formatted once, with the ``targets`` at which its examples end."""
-    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", *fields).repartition("conv_id")
+def _dealt_to_parts(rows: DataFrame, target_role: str) -> DataFrame:
+    """The turns, once for each part of their conversation, in the partition of that part."""
+    spark, replies = rows.sparkSession, F.count_if(F.col("role") == target_role)
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + len(TURN + TEXT + _CLOSING))
+    parts = F.least(F.ceil(size / (_BLOCKS_PER_PART * block_bytes(spark)) * replies), replies)
+    long_ones = materialize(rows.groupBy("conv_id").agg(parts.cast("int").alias("parts")).where("parts > 1"))
+    counted = lookup(rows, long_ones, "conv_id").fillna({"parts": 1})
+    dealt = counted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.repartition(task_count(spark), "conv_id", "part")
+
+
+def _transcripts(rows: DataFrame, target_role: str, keep_unanswered: bool) -> DataFrame:
+    """Each part's conversation formatted once, with the ``targets`` at which the part's examples end."""
+    is_reply, loss_end = F.col("role") == target_role, F.col("end") - len(_CLOSING)
     written = rows.withColumn("body", escape(F.col("text"))).withColumn(
         "written", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT), "body", F.lit(_CLOSING))
     )
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     placed = written.withColumns(
         {
             "n_turns": F.row_number().over(order).cast("long"),
-            "end": F.sum(F.length("written")).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+            "n_replies": F.count_if(is_reply).over(so_far),
+            "end": F.sum(F.length("written")).over(so_far),
             "is_whole": F.lead("role").over(order).isNull(),
         }
     )
-    is_reply, loss_end = F.col("role") == target_role, F.col("end") - len(_CLOSING)
     loss_start = loss_end - F.when(is_reply, F.length("body")).otherwise(0)
     target = F.struct("n_turns", "end", loss_start.alias("loss_start"), loss_end.alias("loss_end"), "is_whole")
-    return placed.groupBy("conv_id").agg(
+    is_target = is_reply | (F.col("is_whole") & keep_unanswered)
+    is_own = F.col("n_replies") % F.col("parts") == F.col("part")
+    return placed.groupBy("conv_id", "part", "parts").agg(
         F.concat_ws("", F.sort_array(F.collect_list(F.struct("n_turns", "written")))["written"]).alias("transcript"),
-        F.sort_array(F.collect_list(F.when(is_reply | (F.col("is_whole") & keep_unanswered), target))).alias("targets"),
+        F.sort_array(F.collect_list(F.when(is_target & is_own, target))).alias("targets"),
     )

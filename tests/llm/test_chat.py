@@ -45,3 +45,9 @@ def test_a_long_conversation_is_expanded_whole_by_several_tasks(cramped):
     found = examples.select("n_turns", F.size(read_turns("text")), masked_text(), F.spark_partition_id()).collect()
     assert sorted(row[:3] for row in found) == [(n + 1, n + 1, f"{n} " * 200) for n in range(1, 100, 2)]
     assert len({row[3] for row in found}) > 1
+
+
+def test_texts_are_shuffled_once_even_if_the_examples_of_each_part_are_summed_up(spark):
+    turns = frame(spark, TURN, [(1, 0, "user", "?"), (1, 1, "assistant", "!")]).coalesce(1)
+    sizes = prefix_examples(turns).groupBy("conv_id", "part").agg(F.sum(F.length("text")))
+    assert sizes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
