@@ -63,9 +63,9 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 def apply_edits(edits: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and its ``ids`` after the bytes from ``start`` to ``end`` have been replaced by ``replacement``.
 
-    The result is that of encoding the edited text, but only the words around the edit are encoded again. Offsets
-    must lie between characters. A null offset means the end of the text, so two of them append; a null replacement
-    deletes.
+    The result is that of encoding the edited text, but only the words around the edit are encoded again. A null
+    offset means the end of the text, so two of them append; a null replacement deletes. An offset outside the text
+    means its nearer end, and one inside a character the start of that character. An ``end`` before ``start`` inserts.
     """
     shared = edits.sparkSession.sparkContext.broadcast(load_vocabulary(ranks_path))
 
@@ -109,6 +109,14 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int] | None
     return (ranks[parts[0]], ranks[parts[1]]) if parts else None
 
 
+def _character_start(data: bytes, offset: int | None) -> int:
+    """The offset, brought into the UTF-8 data and back to where a character starts. None is the end."""
+    offset = len(data) if offset is None else min(max(offset, 0), len(data))
+    while 0 < offset < len(data) and data[offset] & 0xC0 == 0x80:
+        offset -= 1
+    return offset
+
+
 def splitter(pattern: str) -> Callable[[str], list[str]]:
     """A function that cuts a text into the matches of a split pattern.
 
@@ -183,7 +191,8 @@ class PrefixEncoder:
         """Replace a span of the encoded bytes by ``text``, keeping the ids beyond the nearest word borders."""
         pieces = [self._tokens[token] for token in ids]
         data, offsets = b"".join(pieces), offsets_of([len(piece) for piece in pieces])
-        start, end = (len(data) if offset is None else offset for offset in (start, end))
+        start = _character_start(data, start)
+        end = max(start, _character_start(data, end))
         borders = word_borders(Texts(np.frombuffer(data, np.uint8), offsets[[0, -1]]))
         left, right = borders[borders < start].max(initial=0), borders[borders > end].min(initial=len(data))
         middle = self.encode(data[left:start].decode() + text + data[end:right].decode())

@@ -98,6 +98,15 @@ def test_an_edit_gives_the_ids_of_the_edited_text(before, old, new, after):
     assert edited == encode(before + new + after)
 
 
+@pytest.mark.parametrize(
+    ("start", "end", "edited"),
+    [(99, 99, "a café trees"), (-4, 1, "s café tree"), (7, 2, "a cafés tree"), (6, 7, "a cafs tree")],
+)
+def test_an_edit_with_odd_offsets_gives_the_ids_of_a_defined_text(start, end, edited):
+    encode = merging_encoder().encode_ordinary
+    assert prefix_encoder().edit(encode("a café tree"), start, end, "s") == encode(edited)
+
+
 def test_every_row_is_encoded_and_decodes_to_its_bytes(cramped):
     docs, ranks = untidy_documents(cramped, odd_corpus()), tokenizer_file(BYTE_BPE_RANKS)
     texts = [(row["doc_id"], row["text"] or "") for row in records(docs)]
