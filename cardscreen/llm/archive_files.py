@@ -43,7 +43,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """The records of plain or gzipped ARC files, version blocks included, with the fields of their header lines.
 
     ``offset`` counts inflated bytes. ``http_headers`` is null unless the record is an HTTP response. A damaged
-    stretch gives one row with a ``problem``, and reading resumes at the next header line.
+    stretch gives one row with a ``problem``, and reading resumes at the next header line. Only damage to the
+    compression, ``bad_compression``, ends the reading of its file.
     """
     return _read_records(spark, path, _parse_arc, _ARC_FIELDS)
 
