@@ -89,7 +89,9 @@ class KeyedTable:
         key = tables[0].key
         columns = [column for column in writes.columns if column not in (*key, _WRITTEN, PART)]
         if only is not None:
-            writes = writes.join(only.distinct(), only.columns, "left_semi")
+            # Spark pushes a semi join into every branch of a union, where each would gather and sort all the keys
+            # again, in as few as one task. An inner join with distinct keys keeps the same rows, and runs once.
+            writes = writes.join(only.distinct(), only.columns, "inner" if len(tables) > 1 else "left_semi")
         return (writes if max(map(len, live)) == 1 else _merged(writes, key)).select(*key, *columns)
 
     def scan(self, *columns: str, **renamed: str) -> DataFrame:

@@ -14,7 +14,8 @@ from cardscreen.operators.skew import BLOCK, BLOCK_ROWS_SETTING, Cuts
 from cardscreen.plans.archive import sift_history
 from cardscreen.plans.limits import control_limits
 from cardscreen.plans.queries import flag_limit_and_score
-from tests.support import data_folder
+from cardscreen.store.folder import Folder
+from tests.support import assert_rows, data_folder
 
 
 @pytest.fixture
@@ -81,3 +82,13 @@ def test_control_limits_filter_in_the_scan_and_cut_each_card_before_the_shuffle(
 def test_the_archive_and_its_quarantine_come_from_one_scan_and_one_shuffle(large, final_plan):
     plan = final_plan(sift_history(Dataset(large, data_folder("sf0.001")).table("txn_history")))
     assert plan.count("Exchange") == plan.count("FileScan") == 1
+
+
+def test_a_daily_table_meets_the_wanted_keys_once_however_many_days_it_reads(large, final_plan):
+    table = Folder.at(large).daily("counts", {"key": "BIGINT", "at": "TIMESTAMP", "n": "BIGINT"}, "at", "key", "at")
+    rows = large.range(0, 12, 1, 1).selectExpr("id % 3 AS key", "timestamp_seconds(id % 4 * 86400) AS at", "id AS n")
+    table.upsert_rows(rows, range(4), "first")
+    table.upsert_rows(rows.where("n = 1").withColumn("n", -F.col("n")), [1], "second")
+    found = table.read(range(4), large.sql("SELECT * FROM VALUES 1L, 1L, NULL, 7L AS wanted(key)"))
+    assert_rows(found.select("n"), [(-1,), (4,), (7,), (10,)])
+    assert final_plan(found).count("Join") == 1
