@@ -15,6 +15,7 @@ from cardscreen.plans.archive import sift_history
 from cardscreen.plans.limits import control_limits
 from cardscreen.plans.queries import flag_limit_and_score
 from cardscreen.store.folder import Folder
+from cardscreen.streaming.changing_limits import ProfileWrites
 from tests.support import assert_rows, data_folder
 
 
@@ -92,3 +93,15 @@ def test_a_daily_table_meets_the_wanted_keys_once_however_many_days_it_reads(lar
     found = table.read(range(4), large.sql("SELECT * FROM VALUES 1L, 1L, NULL, 7L AS wanted(key)"))
     assert_rows(found.select("n"), [(-1,), (4,), (7,), (10,)])
     assert final_plan(found).count("Join") == 1
+
+
+def test_a_batch_of_many_days_joins_its_cards_to_the_logged_profile_writes_once(large, final_plan):
+    values = "array('ucl') AS written", "1 AS credit_score", "double(id) AS ucl"
+    rows = large.range(0, 10, 1, 1).selectExpr(
+        "id AS seq", "id % 2 AS card_id", "timestamp_seconds(id div 2 * 86400) AS written_at", *values
+    )
+    writes, days = ProfileWrites(Folder.at(large)), range(2, 5)
+    writes.add(rows, days, "first")
+    visible = writes.visible(rows.where("card_id = 1").select("card_id"), days)
+    assert_rows(visible.select("new_ucl.value"), [(1.0,), (3.0,), (5.0,), (7.0,), (9.0,)])
+    assert final_plan(visible).count("Join") == 2, "one for the log, and one for the folded writes"
