@@ -31,7 +31,7 @@ def match_spend_after_low_score(
 
     An update may be delivered any time later, so no message can be forgotten, and a stream-stream join would
     hold them all in executor state. They are stored by day instead, and a micro-batch reads only its own members,
-    on its own days and those next to them.
+    on its own days and those next to them. Of stored messages, it takes only those of members that it updates.
     """
     seen, matches = output.daily("low_score_feed", _FEED, "at", "is_update", "seq"), output.log("low_score_spending")
     spending = drop_missing_card(decode_transactions(raw)).select(
@@ -46,19 +46,21 @@ def match_spend_after_low_score(
         key = {"is_update": present("update_seq"), "seq": F.coalesce("seq", "update_seq")}
         batch = rows.withColumns(key).select(*_FEED)
         days = seen.days_of(batch)
-        earlier = seen.read({day + step for day in days for step in (-1, 0, 1)}, batch.select("member_id"))
+        nearby = {day + step for day in days for step in (-1, 0, 1)}
+        old_updates = _updates(seen.read(nearby, batch.select("member_id")))
+        old_messages = _messages(seen.read(nearby, batch.where("is_update").select("member_id")))
         # The matches go first: until they are written, a batch that comes again must not find itself in ``seen``.
-        matches.append(_new_matches(batch, earlier), name)
+        matches.append(_new_matches(batch, old_messages, old_updates), name)
         seen.upsert_rows(batch.distinct(), days, name)
 
     return StreamJob(run.for_each_batch(feed, handle), matches.read)
 
 
-def _new_matches(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+def _new_matches(batch: DataFrame, old_messages: DataFrame, old_updates: DataFrame) -> DataFrame:
     """The pairs of which at least one side is new. An update that is delivered again is not new."""
-    new_updates = _updates(batch).join(_updates(earlier), "update_seq", "left_anti")
-    of_new_messages = _match(_messages(batch), new_updates.unionByName(_updates(earlier)))
-    return of_new_messages.union(_match(_messages(earlier), new_updates))
+    new_updates = _updates(batch).join(old_updates, "update_seq", "left_anti")
+    of_new_messages = _match(_messages(batch), new_updates.unionByName(old_updates))
+    return of_new_messages.union(_match(old_messages, new_updates))
 
 
 def _messages(feed: DataFrame) -> DataFrame:

@@ -121,6 +121,25 @@ def test_a_late_score_update_reads_only_the_days_that_it_can_match(spark, tmp_pa
     assert days_read == {2, 3, 4}
 
 
+def test_stored_messages_are_fetched_only_for_members_with_a_score_update(spark, tmp_path, monkeypatch):
+    output, run, match, fetched = Folder.at(spark), StreamRun.temporary(spark), low_scores._match, set()
+
+    def recorded(spending: DataFrame, updates: DataFrame) -> DataFrame:
+        fetched.update(row.message_seq for row in spending.collect())
+        return match(spending, updates)
+
+    def matches(spending: DataFrame, *updates: tuple) -> DataFrame:
+        fetched.clear()
+        scores = deliver(frame(spark, schemas.ddl(schemas.EXTRACTS["score_updates"]), updates), tmp_path / "scores")
+        job = low_scores.match_spend_after_low_score(deliver(spending, tmp_path / "topic"), scores, output, run)
+        return job.result().select("update_seq", "message_seq")
+
+    monkeypatch.setattr(low_scores, "_match", recorded)
+    assert_rows(matches(messages(spark, (0, 1, 1), (1, 25, 1)), (7, hour(20), 1, 100, None)), [(7, 1)])
+    assert_rows(matches(messages(spark, (2, 26, 1))), [(7, 1), (7, 2)])
+    assert fetched == {2}
+
+
 def test_old_profile_writes_are_read_again_only_for_an_old_message(spark, tmp_path, days_read):
     screener = Screener(CardStore.temporary(spark, edge_cases.profiles(spark)), edge_cases.directory(spark))
     output, run = Folder.at(spark), StreamRun.temporary(spark)
