@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardscreen.dataset import Dataset
-from cardscreen.learning import queries
-from cardscreen.learning.classifier import NOTICES, explain_alerts, train
+from cardscreen.learning import queries, tuning
+from cardscreen.learning.classifier import NOTICES, explain_alerts, log_loss, probability, train
 from cardscreen.learning.features import FEATURES
 from cardscreen.learning.scorecard import SIGNALS, fit_scorecard
 from cardscreen.learning.segments import assign_segments, fit_segments
 from cardscreen.operators.rules import FRAUD_REASONS
 from cardscreen.session import concurrently
+from cardscreen.store.scratch import materialize
 from cardscreen.store.table import Table
 from cardscreen.streaming.queries import stream_model_scoring
 from tests import odd_tables
@@ -213,6 +214,30 @@ def test_tuning_counts_the_rules_on_odd_rows_as_screening_does(spark, odd_folder
     assert_rows(rules.select("candidate", "true_pos", "false_pos"), expected)
 
 
+def test_tuning_fits_its_trials_together_and_gets_the_losses_of_separate_fits(spark, monkeypatch):
+    values = {name: F.rand(at) * at for at, name in enumerate(FEATURES)}
+    month = F.when(F.col("id") < 4, 10).otherwise(11 + F.col("id") % 3).cast("int")
+    fraud = F.when(month == 10, F.col("id") == 0).otherwise(F.col(FEATURES[1]) + F.rand(99) > 1.4)
+    columns = {
+        "seq": F.col("id"),
+        "txn_ts": F.add_months(F.lit("2022-12-15"), month).cast("timestamp"),
+        "label": F.when(fraud, "fraud").otherwise("genuine"),
+    }
+    features = materialize(spark.range(0, 900, 1, 2).withColumns(values).withColumns(columns))
+
+    def loss(penalty: float) -> float:
+        models = {number: train(features.where(month < number), penalty) for number in (11, 12)}
+        chance = F.when(month == 11, probability(models[11])).otherwise(probability(models[12]))
+        return features.where(month.isin(11, 12)).agg(F.avg(log_loss(chance))).first()[0]
+
+    alone = []
+    monkeypatch.setattr(tuning, "train", lambda rows, penalty: alone.append(penalty) or train(rows, penalty))
+    verdicts = frame(spark, "seq BIGINT, outcome STRING, reason STRING", [])
+    rows = tuning.tune(features, verdicts, datetime(2024, 1, 1), (0.0001, 0.1)).where("stage = 'validation'").collect()
+    assert {row.penalty: row.log_loss for row in rows} == pytest.approx({0.0001: loss(0.0001), 0.1: loss(0.1)})
+    assert alone == [row.penalty for row in rows if row.chosen]
+
+
 def test_a_scorecard_needs_both_labels(spark):
     only_genuine = spark.range(3).withColumns({"label": F.lit("genuine"), **dict.fromkeys(SIGNALS, F.lit(True))})
     assert_rows(fit_scorecard(only_genuine), [(term, None, 3) for term in ("intercept", *SIGNALS)])
