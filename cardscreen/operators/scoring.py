@@ -60,12 +60,13 @@ def prepare(
     """Each card's transactions, with what the rules look at: their time and place, and the card's profile.
 
     ``txns`` has ``seq``, ``card_id``, ``amount``, ``postcode``, and ``transaction_dt`` or ``txn_ts``.
-    ``profiles`` gives ``credit_score`` and ``ucl``; without it the transactions bring their own. If it has
-    ``postcode`` and ``transaction_dt``, they are where each card starts; otherwise cards start nowhere.
+    ``profiles`` gives ``credit_score`` and ``ucl``. If it has ``postcode`` and ``transaction_dt``, they are where
+    each card starts; otherwise cards start nowhere. Without it the transactions bring their own score and limit,
+    and may bring the other columns of ``starting_points``.
     """
     timed = txns if "txn_ts" in txns.columns else txns.withColumn("txn_ts", parse_time("transaction_dt"))
-    starts = None if profiles is None else _starting_points(profiles, directory)
-    given = [] if starts is None else starts.columns
+    starts = None if profiles is None else starting_points(profiles, directory)
+    given = txns.columns if starts is None else starts.columns
     nowhere = {column: F.lit(None).cast("double") for column in START_POSITION if column not in given}
     placed = geocode(timed, directory).withColumns({"seconds": F.unix_seconds("txn_ts"), **nowhere})
     cards = Sequences.of(placed, "card_id", order, timed if census is None else census)
@@ -108,7 +109,8 @@ def speed_limit(rules: Rules) -> SpeedLimit:
     return SpeedLimit(rules.max_kmh, KM_PER_DEGREE)
 
 
-def _starting_points(profiles: DataFrame, directory: DataFrame) -> DataFrame:
+def starting_points(profiles: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each card's limits, and the time and place at which it starts if the profiles have those."""
     limits = [column for column in _LIMITS if column in profiles.columns]
     if "transaction_dt" not in profiles.columns:
         return profiles.select("card_id", *limits)

@@ -13,7 +13,7 @@ from cardscreen.functions.values import is_genuine
 from cardscreen.operators.joins import lookup
 from cardscreen.operators.picks import top_rows_per_key
 from cardscreen.operators.rules import Rules
-from cardscreen.operators.scoring import CONTROL_WINDOW, judge_prepared, prepare, score_adaptively
+from cardscreen.operators.scoring import CONTROL_WINDOW, judge_prepared, prepare, score_adaptively, starting_points
 from cardscreen.operators.timeline import as_of
 from cardscreen.plans.profiles import LIMIT_COLUMNS, written_value
 from cardscreen.plans.screening import Screener
@@ -39,9 +39,9 @@ def replay_with_writes(raw: DataFrame, writes: DataFrame) -> DataFrame:
     hour = period_number(F.coalesce("arrived_at", "write.written_at"), HOUR)
     feed = combine_feeds(raw, writes).withColumn("hour", hour)
     hours = feed.groupBy("hour").agg(F.min("seq").alias("seq"))
-    # This window holds one row for each hour.
+    # This window holds one row for each hour. Broadcasting them spares a shuffle and a sort of the whole feed.
     deadlines = hours.select("hour", F.min("seq").over(Window.orderBy(F.desc("hour"))).alias("deadline"))
-    due = lookup(feed, deadlines, "hour").withColumn("due", F.coalesce("seq", "deadline"))
+    due = lookup(feed, F.broadcast(deadlines), "hour").withColumn("due", F.coalesce("seq", "deadline"))
     return replay(due.drop("hour", "deadline"), "due", "seq", "write.seq").drop("due")
 
 
@@ -123,13 +123,20 @@ def screen_with_adaptive_limits(
 def _score_with_writes(
     writes: DataFrame, txns: DataFrame, profiles: DataFrame, directory: DataFrame, rules: Rules
 ) -> DataFrame:
-    """Writes from before the batch's first arrival apply to all of it, so they shrink to one row for each card."""
+    """Writes from before the batch's first arrival apply to all of it, so they shrink to one row for each card.
+
+    A stored profile reaches the messages together with the writes, as a change that has always been in force.
+    Joining it afterwards would make each task of the speed rule hold its messages in two sorts at once.
+    """
     first_arrival = txns.agg(F.min("arrived_at")).scalar()
     changes = writes.withColumn("arrived_at", F.greatest("written_at", first_arrival))
-    latest = _latest_values(changes, "card_id", "arrived_at")
-    cards = prepare(as_of(txns, latest, "card_id", "arrived_at", census=txns), profiles, directory, census=txns)
+    starts = starting_points(profiles, directory)
+    stored = starts.select("card_id", F.struct(*starts.drop("card_id").columns).alias("stored"))
+    latest = _latest_values(changes, "card_id", "arrived_at").unionByName(stored, allowMissingColumns=True)
+    known = as_of(txns, latest, "card_id", "arrived_at", census=txns).select(*txns.columns, *_NEW_VALUES, "stored.*")
     current = {column: F.nvl2(f"new_{column}", f"new_{column}.value", column) for column in LIMIT_COLUMNS}
-    return judge_prepared(cards.map(lambda rows: rows.withColumns(current)), rules, [*txns.columns, *LIMIT_COLUMNS])
+    cards = prepare(known.withColumns(current), None, directory, census=txns)
+    return judge_prepared(cards, rules, [*txns.columns, *LIMIT_COLUMNS])
 
 
 def _latest_values(writes: DataFrame, *key: str) -> DataFrame:

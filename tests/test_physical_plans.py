@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from cardscreen.dataset import Dataset
 from cardscreen.operators.joins import lookup
+from cardscreen.operators.rules import Rules
 from cardscreen.operators.skew import BLOCK, BLOCK_ROWS_SETTING, Cuts
 from cardscreen.plans.archive import sift_history
 from cardscreen.plans.limits import control_limits
 from cardscreen.plans.queries import flag_limit_and_score
 from cardscreen.store.folder import Folder
+from cardscreen.streaming import changing_limits
 from cardscreen.streaming.changing_limits import ProfileWrites
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, data_folder, frame
 
 
 @pytest.fixture
@@ -105,3 +107,34 @@ def test_a_batch_of_many_days_joins_its_cards_to_the_logged_profile_writes_once(
     visible = writes.visible(rows.where("card_id = 1").select("card_id"), days)
     assert_rows(visible.select("new_ucl.value"), [(1.0,), (3.0,), (5.0,), (7.0,), (9.0,)])
     assert final_plan(visible).count("Join") == 2, "one for the log, and one for the folded writes"
+
+
+def test_writes_get_their_place_in_a_replay_without_a_sort_of_all_messages(large, final_plan, monkeypatch):
+    monkeypatch.setattr(changing_limits, "replay", lambda rows, *order: rows.withColumn("place", F.col(order[0])))
+    raw = large.range(0, 4, 1, 1).selectExpr("id AS seq", "timestamp_seconds(id * 1800) AS arrived_at")
+    values = "1L AS card_id", "array('ucl') AS written", "1 AS credit_score", "1D AS ucl"
+    writes = large.range(0, 1, 1, 1).selectExpr("id AS seq", "timestamp_seconds(5000) AS written_at", *values)
+    feed = changing_limits.replay_with_writes(raw, writes)
+    assert_rows(feed.select("seq", "place"), [(0, 0), (1, 1), (None, 2), (2, 2), (3, 3)])
+    assert re.findall(r"\w+Join", final_plan(feed)) == ["BroadcastHashJoin"]
+
+
+def test_a_task_that_judges_by_live_profiles_sorts_its_messages_once_beside_a_busy_card(large, final_plan):
+    large.conf.set(BLOCK_ROWS_SETTING, 3)
+    times = "timestamp_seconds(id + 1) AS arrived_at", "timestamp_seconds(id + 1) AS txn_ts"
+    txns = large.range(0, 7, 1, 1).selectExpr(
+        "id AS seq", "id % 2 AS card_id", "50D AS amount", "if(id < 2, '20002', '10001') AS postcode", *times
+    )
+    directory = frame(large, "postcode STRING, lat DOUBLE, lon DOUBLE", [("10001", 0.0, 0.0), ("20002", 40.0, 40.0)])
+    start = "'10001' AS postcode", "'01-01-1970 00:00:00' AS transaction_dt"
+    profiles = large.range(0, 2, 1, 1).selectExpr("id AS card_id", "700 AS credit_score", "100D AS ucl", *start)
+    values = "timestamp_seconds(5) AS written_at", "array('ucl') AS written", "1 AS credit_score", "10D AS ucl"
+    writes = ProfileWrites(Folder.at(large))
+    writes.add(profiles.selectExpr("card_id AS seq", "card_id", *values), range(1), "first")
+
+    visible = writes.visible(txns.select("card_id"), range(1))
+    verdicts = changing_limits._score_with_writes(visible, txns, profiles, directory, Rules())
+    expected = [(100.0, "fraud")] * 2 + [(100.0, "genuine")] * 2 + [(10.0, "fraud")] * 3
+    assert_rows(verdicts.select("seq", "ucl", "outcome"), [(seq, *row) for seq, row in enumerate(expected)])
+    judging_stage = final_plan(verdicts).split("MapInArrow")[1].split("ShuffleQueryStage")[0]
+    assert re.findall(r"Sort\w*", judging_stage) == ["Sort"]
